@@ -6,7 +6,6 @@ from skylag.delays import airports, carriers, extracts, routes, standard
 from skylag.delays.study import DelayStudy
 from skylag.operators.ranking import sorted_evenly
 from skylag.plans.workspace import new_folder
-from skylag.presets import FOCUS_AIRPORT, STUDY_YEAR
 from skylag.sources.sinks import Publisher
 from skylag.sources.tables import FlightTables, load_airports, load_carriers, load_flights
 
@@ -63,12 +62,6 @@ def east_coast_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard.east_coast_arrival_delay(_study(spark, data_dir))
 
 
-def sfo_most_delayed_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten routes out of SFO with the worst late arrivals of 2008."""
-    tables = FlightTables.load(spark, data_dir).for_year(STUDY_YEAR)
-    return routes.most_delayed_routes(tables, FOCUS_AIRPORT, k=10)
-
-
 def worst_routes_per_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every airport's ten worst routes, year by year."""
     return routes.worst_routes_per_origin(FlightTables.load(spark, data_dir), k=10)

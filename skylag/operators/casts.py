@@ -26,6 +26,21 @@ def cast_columns(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return frame.withColumns(casts) if casts else frame
 
 
+def infer_number_types(frame: DataFrame, columns: Sequence[str]) -> dict[str, str]:
+    """For each text column, the narrowest type that holds all its cells. Takes one pass."""
+    narrowest_first = ["int", "bigint", "double", "string"]
+    whole = ~F.col("cell").contains(".")
+    width = (
+        F.when(whole & lenient_integer("cell", "int").isNotNull(), 0)
+        .when(whole & lenient_integer("cell", "bigint").isNotNull(), 1)
+        .when(lenient_double("cell").isNotNull(), 2)
+        .otherwise(3)
+    )
+    cells = frame.unpivot([], list(columns), "name", "cell").where("cell IS NOT NULL")
+    widths = dict(cells.groupBy("name").agg(F.max(width)).collect())
+    return {name: narrowest_first[widths.get(name, -1)] for name in columns}
+
+
 def normalize_flights(flights: DataFrame) -> DataFrame:
     """Turn the month and whichever of the seven delay columns are present into integers."""
     names = [name for name in flights.columns if name.lower() in NUMBER_TEXT_COLUMNS]

@@ -63,5 +63,11 @@ def load_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load(spark, data_dir, "flight_updates", schema.FLIGHT_UPDATES)
 
 
+def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    """No rows with the given columns, in a form that the optimizer knows to be empty."""
+    nulls = [f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in columns.items()]
+    return spark.range(0).selectExpr(*nulls).limit(0)
+
+
 def _load(spark: SparkSession, data_dir: str, table: str, columns: Mapping[str, str]) -> DataFrame:
     return spark.read.schema(schema.ddl(columns)).parquet(f"{data_dir}/{table}.parquet")
