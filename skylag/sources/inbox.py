@@ -66,7 +66,8 @@ class Inbox:
     def _starts_of_small(self, file_names: Sequence[str]) -> list[Row]:
         if not file_names:
             return []
-        line = F.regexp_extract(F.substring_index("line_text", "\n", 1), "^\N{BYTE ORDER MARK}?([^\r]*)", 1)
+        start = F.substring_index("line_text", "\n", 1)
+        line = F.regexp_extract(start, "^\N{BYTE ORDER MARK}?([^\r]*)", 1)
         texts = self._scan(self._spark, file_names, wholetext=True)
         return texts.select("file_name", line).collect()
 

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from skylag.plans.sessions import side_by_side
+
+CSV_NULL_TEXT = r"\N"
 
 # Options under which a copy reads back exactly as it was written: nulls, empty text, padding,
 # quotes and line breaks included. The caller's options take precedence.
@@ -13,7 +18,7 @@ _LOSSLESS_OPTIONS = {
     "csv": {
         "header": "true",
         "escape": '"',
-        "nullValue": r"\N",
+        "nullValue": CSV_NULL_TEXT,
         "multiLine": "true",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
@@ -56,6 +61,14 @@ class Publisher:
         reader = result.sparkSession.read.format(self.sink_format).schema(result.schema)
         return reader.options(**_options(self.sink_format, self.options)).load(path)
 
+    def publish_all(self, analyses: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        """Compute and ``publish`` independent analyses at the same time."""
+        actions = {name: partial(self._publish_computed, name, analyses[name]) for name in analyses}
+        return side_by_side(SparkSession.active(), actions)
+
+    def _publish_computed(self, name: str, analysis: Callable[[], DataFrame]) -> DataFrame:
+        return self.publish(name, analysis())
+
 
 def _options(sink_format: str, chosen: Mapping[str, str]) -> dict[str, str]:
     return {**_LOSSLESS_OPTIONS.get(sink_format.lower(), {}), **chosen}
