@@ -16,8 +16,11 @@ def equivalent_sql(query: Callable) -> str | None:
     """One self-contained statement over the input tables, or None if SQL cannot state the query."""
     package = sys.modules[query.__module__].__package__
     own = resources.files(package) / "sql" / f"{query.__name__}.sql"
-    if not own.is_file():
-        return None
-    shared = resources.files(__package__) / "shared_relations.sql"
-    statement = f"{shared.read_text('utf-8')}SELECT * FROM (\n{own.read_text('utf-8')})"
-    return re.sub(r"whole_number\(([\w.\[\]]+)\)", _WHOLE_NUMBER, statement)
+    return with_shared_relations(own.read_text("utf-8")) if own.is_file() else None
+
+
+def with_shared_relations(statement: str) -> str:
+    """``statement`` with the shared relations put before it and ``whole_number`` spelt out."""
+    shared = (resources.files(__package__) / "shared_relations.sql").read_text("utf-8")
+    whole = f"{shared}SELECT * FROM (\n{statement})"
+    return re.sub(r"whole_number\(([\w.\[\]]+)\)", _WHOLE_NUMBER, whole)

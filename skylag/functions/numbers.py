@@ -18,16 +18,17 @@ def lenient_integer(name: str, sql_type: str = "int") -> Column:
     plain integers, without a regular expression, which halves the cost of typing a table.
     """
     text = quoted(name)
-    return F.expr(
-        f"""CASE
-            WHEN {text} >= 'A' THEN NULL
-            WHEN octet_length({text}) IN (1, 2, 3, 4) AND NOT contains({text}, '.')
-                AND CAST(try_cast({text} AS {sql_type}) AS string) = {text}
-                THEN try_cast({text} AS {sql_type})
-            WHEN {text} RLIKE r'{INTEGER_PATTERN}'
-                THEN try_cast(substring_index({text}, '.', 1) AS {sql_type})
-        END"""
-    )
+    number = f"""CASE
+        WHEN {text} >= 'A' THEN NULL
+        WHEN octet_length({text}) IN (1, 2, 3, 4) AND NOT contains({text}, '.')
+            AND CAST(try_cast({text} AS {sql_type}) AS string) = {text}
+            THEN try_cast({text} AS {sql_type})
+        WHEN {text} RLIKE r'{INTEGER_PATTERN}'
+            THEN try_cast(substring_index({text}, '.', 1) AS {sql_type})
+    END"""
+    # Spark gives an expression that occurs twice a generated method of its own. Inlined instead,
+    # the casts of a wide table make one method so long that the JVM compiles it late or never.
+    return F.expr(f"coalesce({number}, {number})")
 
 
 def lenient_double(name: str) -> Column:

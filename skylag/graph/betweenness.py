@@ -36,5 +36,11 @@ def betweenness(links: DataFrame) -> DataFrame:
         )
 
     start = reached.frame.selectExpr("source", "id", "paths", f"{depth} - hops turn", "0D onward")
-    credited = iterate(start, pass_back, max_steps=max(depth - 1, 0)).frame
-    return credited.groupBy("id").agg(F.expr("sum(paths * onward) AS betweenness"))
+    credited = iterate(
+        start,
+        pass_back,
+        max_steps=max(depth - 1, 0),
+        steps_per_checkpoint=6,
+        partition_by=["source"] if saved.is_small else (),
+    )
+    return credited.frame.groupBy("id").agg(F.expr("sum(paths * onward) AS betweenness"))

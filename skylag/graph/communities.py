@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skylag.graph.messages import send
 from skylag.graph.model import reversed_links
-from skylag.plans.lineage import Checkpoint, checkpoint, store
+from skylag.plans.lineage import Checkpoint, checkpoint, spread_by, store
 
 
 def communities(
@@ -59,7 +59,7 @@ def _singletons(level: DataFrame) -> DataFrame:
 def _settle(level: Checkpoint, total: float, sweeps: int, draw: str) -> DataFrame:
     """The community ``label`` of each ``trial`` and ``id`` after the sweeps of one level."""
     neighbours = level.join_side.where("src != dst")
-    state = _singletons(level.frame)
+    state = _singletons(spread_by(level.frame, ["trial"] if level.is_small else ()))
     for sweep_no in range(sweeps):
         state = _sweep(state, neighbours, total, f"{draw}/{sweep_no}")
     return store(state.select("trial", "id", "label"), "community-labels")

@@ -68,7 +68,8 @@ def _lowest_labels(links: DataFrame, ways: dict[str, list[tuple[str, str]]]) ->
         )
 
     start = endpoints(directed.frame, ["way"]).selectExpr("*", "id AS label", "true AS fresh")
-    labels = iterate(start, spread, until=F.expr("NOT bool_or(fresh)")).frame
+    apart = ["way"] if directed.is_small else ()
+    labels = iterate(start, spread, until=F.expr("NOT bool_or(fresh)"), partition_by=apart).frame
     by_way = [F.expr(f"min(if(way = '{way}', label, NULL)) AS {way}") for way in ways]
     return checkpoint(labels.groupBy("id").agg(*by_way))
 

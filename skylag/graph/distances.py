@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skylag.graph.messages import send
-from skylag.graph.model import endpoints
-from skylag.plans.lineage import Checkpoint, checkpoint, iterate
+from skylag.plans.lineage import Checkpoint, checkpoint, iterate, spread_by
 
 
 def hop_distances(
@@ -18,13 +17,17 @@ def hop_distances(
     max_hops: int | None = None,
     count_type: str = "double",
 ) -> Checkpoint:
-    """Breadth-first searches that advance together, one for each row of ``starts``.
+    """Breadth-first searches that advance together, one for each distinct row of ``starts``.
 
     ``starts`` has the ``id`` to start from; its other columns name the search, and those in ``by``
     also choose the links that it may use. The result has a row per search and vertex reached, with
     the fewest ``hops`` and the number of such ``paths`` as ``count_type``. Its metric ``depth`` is
     the greatest number of hops.
+
+    If the links can be broadcast, each search stays in its partition from hop to hop.
     """
+    apart = [name for name in starts.columns if name != "id"] if links.is_small else []
+    first = spread_by(starts, apart).distinct()
 
     def advance(reached: DataFrame) -> DataFrame:
         return (
@@ -38,10 +41,12 @@ def hop_distances(
         )
 
     return iterate(
-        starts.selectExpr("*", "0 AS hops", f"CAST(1 AS {count_type}) AS paths", "true AS fresh"),
+        first.selectExpr("*", "0 AS hops", f"CAST(1 AS {count_type}) AS paths", "true AS fresh"),
         advance,
         until=F.expr("NOT bool_or(fresh)"),
         max_steps=max_hops,
+        steps_per_checkpoint=5,
+        partition_by=apart,
         depth=F.expr("coalesce(max(hops), 0)"),
     )
 
@@ -54,7 +59,8 @@ def all_distances(
     count_type: str = "double",
 ) -> Checkpoint:
     """``hop_distances`` from every linked vertex, which the result calls ``source``."""
-    starts = endpoints(links.frame, by).withColumn("source", F.col("id"))
+    ends = links.frame.select(*by, F.explode(F.array("src", "dst")).alias("source"))
+    starts = ends.withColumn("id", F.col("source"))
     return hop_distances(links, starts, by=by, max_hops=max_hops, count_type=count_type)
 
 

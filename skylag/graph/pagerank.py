@@ -95,5 +95,11 @@ def _iterate_ranks(
     def spread(ranks: DataFrame) -> DataFrame:
         return send(ranks, shares.join_side, by=by).groupBy(*by, "id").agg(rank)
 
-    start = vertices.withColumn("rank", F.lit(1.0))
-    return iterate(start, spread, max_steps=iterations, steps_per_checkpoint=5, **metrics)
+    return iterate(
+        vertices.withColumn("rank", F.lit(1.0)),
+        spread,
+        max_steps=iterations,
+        steps_per_checkpoint=5,
+        partition_by=by if shares.is_small else (),
+        **metrics,
+    )

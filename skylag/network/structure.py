@@ -48,7 +48,7 @@ def single_carrier_reach(tables: FlightTables, origin: str, max_legs: int = 10)
     networks = F.explode(F.array("uniquecarrier", F.lit(None))).alias("uniquecarrier")
     links = checkpoint(carrier_routes(tables).select(networks, "src", "dst").distinct())
     starts = links.frame.where(F.col("src") == origin).selectExpr("uniquecarrier", "src AS id")
-    reached = hop_distances(links, starts.distinct(), by=["uniquecarrier"], max_hops=max_legs)
+    reached = hop_distances(links, starts, by=["uniquecarrier"], max_hops=max_legs)
     return (
         reached.frame.where("hops > 0")
         .withColumn("any_carrier_hops", F.min("hops").over(Window.partitionBy("id")))

@@ -1,8 +1,8 @@
 """Choosing flights. All filters take typed flights and compare codes exactly."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylag.functions.calendar import flight_date
@@ -35,5 +35,15 @@ def before_month(flights: DataFrame, month: int) -> DataFrame:
 
 def dated(flights: DataFrame) -> DataFrame:
     """Flights whose year, month and day form a real date, which is added as ``flight_date``."""
-    with_date = flights.withColumn("flight_date", evaluated_once(flight_date()))
-    return with_date.where(all_present("flight_date"))
+    with_date = flights.withColumn("flight_date", flight_date())
+    return where_computed(with_date, ["flight_date"], all_present("flight_date"))
+
+
+def where_computed(frame: DataFrame, columns: Sequence[str], condition: Column) -> DataFrame:
+    """``where``, for a condition on ``columns`` that are costly to compute and needed afterwards.
+
+    Each is computed once, instead of once more for every mention in the condition.
+    """
+    packed = frame.withColumn("computed", evaluated_once(F.struct(*columns)))
+    unpacked = packed.withColumns({name: F.col("computed")[name] for name in columns})
+    return unpacked.drop("computed").where(condition)

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 
 def join_on_values(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """A join on ``key`` in which null equals null, as in ``groupBy``. Keeps the left key."""
+    """A join on ``key`` in which null equals null, as in ``groupBy``. Keeps the left key.
+
+    The key columns must have the same types on both sides. Their hash leads the condition, because
+    a sort-merge join sorts much faster when its first key already tells most rows apart.
+    """
     renamed = {name: f"right_{name}" for name in key}
-    same_key = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in renamed.items()))
+    same_hash = f"xxhash64({', '.join(renamed)}) = xxhash64({', '.join(renamed.values())})"
+    same_values = [f"{name} <=> {other}" for name, other in renamed.items()]
+    same_key = F.expr(" AND ".join([same_hash, *same_values]))
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())

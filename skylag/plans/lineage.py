@@ -1,7 +1,7 @@
 """Lineage cuts on shared storage, and the loop that iterative algorithms run in."""
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -65,12 +65,14 @@ def iterate(
     until: Column | None = None,
     max_steps: int | None = None,
     steps_per_checkpoint: int = 4,
+    partition_by: Sequence[str] = (),
     **metrics: Column,
 ) -> Checkpoint:
     """Apply ``step`` until the aggregate ``until`` holds of the state, or ``max_steps`` times.
 
     ``until`` is only looked at when a checkpoint is taken, so steps beyond the first one that
-    satisfies it must do no harm.
+    satisfies it must do no harm. If no step mixes rows that differ in the columns ``partition_by``,
+    naming them lets all steps between two checkpoints share one shuffle.
     """
     if until is None and max_steps is None:
         raise ValueError("a loop needs a stop condition or a number of steps")
@@ -79,6 +81,7 @@ def iterate(
     finished = F.lit(False) if until is None else until
     taken = 0
     while True:
+        state = spread_by(state, partition_by)
         for _ in range(steps_per_checkpoint):
             if taken == max_steps:
                 break
@@ -90,6 +93,16 @@ def iterate(
         state = saved.frame
 
 
+def spread_by(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Hash-partition by ``columns``, if any, over all cores, however small the input is.
+
+    This is for few rows that are about to multiply; Spark would size the tasks by the few.
+    """
+    if not columns:
+        return frame
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *columns)
+
+
 def _named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 

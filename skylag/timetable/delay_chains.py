@@ -1,34 +1,136 @@
-"""How a late arrival carries on through an aircraft's day."""
+"""How a late arrival carries on through an aircraft's day.
 
-from pyspark.sql import DataFrame, Window
+A leg continues the one before it if that one arrived late at its origin and it left late itself.
+A *run* is a stretch of legs that continue each other, summed up in one row. A single leg is a run
+too, so the same step that joins legs into runs also joins runs into longer ones.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skylag.functions.columns import all_present
-from skylag.operators.filters import dated
-
-_AIRCRAFT_DAY = ["tailnum", "flight_date"]
-_LEG_ORDER = ["crsdeptime", "origin", "dest", "depdelay", "arrdelay"]
-
-
-def delay_chains(flights: DataFrame) -> DataFrame:
-    """One row per run of two or more legs in which each inherits the delay of the one before."""
-    usable = flights.where(~F.col("tailnum").isin("", "NA") & all_present(*_LEG_ORDER))
-    legs = dated(usable).select(*_AIRCRAFT_DAY, *_LEG_ORDER).distinct()
-    day = Window.partitionBy(*_AIRCRAFT_DAY).orderBy(*_LEG_ORDER)
-    late_at = F.lag(F.when(F.col("arrdelay") > 0, F.col("dest"))).over(day)
-    continues = (F.col("depdelay") > 0) & late_at.eqNullSafe(F.col("origin"))
-    runs = (
-        legs.withColumns({"continues": continues, "leg_no": F.row_number().over(day)})
-        .withColumn("run", F.count_if(~F.col("continues")).over(day.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*_AIRCRAFT_DAY, "run")
-        .agg(
-            F.expr("min_by(origin, leg_no) AS first_origin"),
-            F.expr("max_by(dest, leg_no) AS last_dest"),
-            F.expr("int(count(*)) AS legs"),
-            F.expr("min_by(arrdelay, leg_no) AS first_arrdelay"),
-            F.expr("sum(if(continues, depdelay, 0)) AS knock_on_minutes"),
-        )
-        .where("legs > 1")
+from skylag.operators.filters import dated, where_computed
+from skylag.operators.skew import crowded_groups
+from skylag.plans.lineage import store
+
+_DAY = ["tailnum", "flight_date"]
+_SLOT = [*_DAY, "crsdeptime"]
+_LEG_ORDER = ["crsdeptime", "first_origin", "last_dest", "first_depdelay", "first_arrdelay"]
+_CHAIN = ["chain_no", "first_origin", "last_dest", "legs", "first_arrdelay", "knock_on_minutes"]
+
+# The parts of a slot, in order: its first run, all runs in between, and its last run.
+_HEAD, _MIDDLE, _TAIL = range(3)
+
+
+def delay_chains(flights: DataFrame, *, crowded_rows: int = 100_000) -> DataFrame:
+    """One row per maximal run of two or more legs, numbered per aircraft and date.
+
+    ``knock_on_minutes`` adds the departure delays of all legs but the first. Repeated legs count
+    once. A real aircraft flies a few legs a day, but a placeholder tail number can gather any
+    number; a day with about ``crowded_rows`` or more is split by departure time and stitched
+    together again, with the same result.
+    """
+    tracked = flights.where(~F.col("tailnum").isin("", "NA"))
+    crowded = crowded_groups(dated(tracked), _DAY, crowded_rows)
+    legs = _legs(tracked)
+    if not crowded.row_count:
+        return _chains_of_whole_days(legs)
+    ordinary = _chains_of_whole_days(legs.join(crowded.join_side, _DAY, "left_anti"))
+    return ordinary.union(_chains_of_split_days(legs.join(crowded.join_side, _DAY, "left_semi")))
+
+
+def _legs(flights: DataFrame) -> DataFrame:
+    known = flights.where(all_present("crsdeptime", "origin", "dest"))
+    delays = ["depdelay", "arrdelay"]
+    complete = dated(where_computed(known, delays, all_present(*delays)))
+    return complete.select(*_SLOT, "origin", "dest", *delays).toDF(*_DAY, *_LEG_ORDER)
+
+
+def _chains_of_whole_days(legs: DataFrame) -> DataFrame:
+    linked = _link(_as_runs(legs.repartition(*_DAY).distinct()), _DAY, _LEG_ORDER)
+    chains = _merge(linked.where("continues OR continued"), _DAY, _LEG_ORDER)
+    return chains.withColumnRenamed("run_no", "chain_no").select(*_DAY, *_CHAIN)
+
+
+def _chains_of_split_days(legs: DataFrame) -> DataFrame:
+    """Find the runs of each slot of equal departure time, then join up the slots.
+
+    Only a slot's first and last run can reach into another slot. All others are stood in for by one
+    row that counts their chains, so a day's outline has at most three rows per slot.
+    """
+    slot = Window.partitionBy(*_SLOT).orderBy("run_no")
+    is_last = F.lead("run_no").over(slot).isNull()
+    part = F.when(F.col("run_no") == 1, _HEAD).when(is_last, _TAIL).otherwise(_MIDDLE)
+    is_inner_chain = (F.col("part") == _MIDDLE) & (F.col("legs") > 1)
+    runs = store(
+        _merge(_link(_as_runs(legs.distinct()), _SLOT, _LEG_ORDER), _SLOT, _LEG_ORDER)
+        .withColumn("part", part)
+        .where((F.col("part") != _MIDDLE) | is_inner_chain)
+        .withColumn("inner_no", F.count_if(is_inner_chain).over(slot)),
+        "delay-runs",
     )
-    chain_no = F.row_number().over(Window.partitionBy(*_AIRCRAFT_DAY).orderBy("run"))
-    return runs.withColumn("run", chain_no).withColumnRenamed("run", "chain_no")
+    inner = runs.where(is_inner_chain)
+    stand_ins = inner.groupBy(*_SLOT, "part").agg(F.count("*").alias("inner_chains"))
+    outline = runs.where(~is_inner_chain).unionByName(stand_ins, allowMissingColumns=True)
+
+    order = ["crsdeptime", "part"]
+    chains_so_far = F.expr("sum(coalesce(inner_chains, int(legs > 1)))").over(_up_to(_DAY, order))
+    joined = _merge(_link(outline, _DAY, order), _DAY, order).withColumn("chain_no", chains_so_far)
+    offsets = joined.where(all_present("inner_chains")).selectExpr(
+        *_SLOT, "chain_no - inner_chains AS chains_before"
+    )
+    inner = inner.join(offsets, _SLOT).withColumn("chain_no", F.expr("chains_before + inner_no"))
+    outer = joined.where("inner_chains IS NULL AND legs > 1")
+    chains = outer.select(*_DAY, *_CHAIN).union(inner.select(*_DAY, *_CHAIN))
+    return chains.withColumn("chain_no", F.col("chain_no").cast("int"))
+
+
+def _as_runs(legs: DataFrame) -> DataFrame:
+    return legs.selectExpr("*", "first_arrdelay AS last_arrdelay", "1 legs", "0L knock_on_minutes")
+
+
+def _link(runs: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Mark each run that ``continues`` the one before it, or is ``continued`` by the next."""
+    in_turn = Window.partitionBy(*group).orderBy(*order)
+    arrives_late_at = F.expr("if(last_arrdelay > 0, last_dest, NULL)")
+    leaves_late_from = F.expr("if(first_depdelay > 0, first_origin, NULL)")
+    continues = F.lag(arrives_late_at).over(in_turn) == leaves_late_from
+    continued = F.lead(leaves_late_from).over(in_turn) == arrives_late_at
+    return runs.withColumns(
+        {"continues": continues.eqNullSafe(True), "continued": continued.eqNullSafe(True)}
+    )
+
+
+def _merge(linked: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Fold linked runs into the last of them, and number the results as ``run_no``.
+
+    Running totals do this in the order that the rows are already in, where a grouping would sort
+    them again.
+    """
+    so_far = _up_to(group, order)
+
+    def at_start(value: Column) -> Column:
+        return F.last(F.when(~F.col("continues"), value), ignorenulls=True).over(so_far)
+
+    totalled = linked.withColumns(
+        {
+            "run_no": F.count_if(~F.col("continues")).over(so_far).cast("int"),
+            "all_legs": F.sum("legs").over(so_far),
+            "all_minutes": F.expr("sum(knock_on_minutes + first_depdelay)").over(so_far),
+        }
+    )
+    firsts = ("first_origin", "first_depdelay", "first_arrdelay")
+    merged = {
+        **{name: at_start(F.col(name)) for name in firsts},
+        "legs": (F.col("all_legs") - at_start(F.expr("all_legs - legs"))).cast("int"),
+        "knock_on_minutes": F.col("all_minutes")
+        - at_start(F.expr("all_minutes - knock_on_minutes")),
+    }
+    last_runs = totalled.withColumns(merged).where("NOT continued")
+    return last_runs.drop("continues", "continued", "all_legs", "all_minutes")
+
+
+def _up_to(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

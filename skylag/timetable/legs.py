@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skylag.functions.calendar import is_real_time, minute_of_day
 from skylag.functions.columns import all_present
 from skylag.operators.casts import cast_columns
-from skylag.operators.filters import dated
+from skylag.operators.filters import dated, where_computed
 
 
 def scheduled_legs(flights: DataFrame) -> DataFrame:
@@ -15,14 +15,12 @@ def scheduled_legs(flights: DataFrame) -> DataFrame:
     ``leaves`` and ``lands`` are scheduled minutes after the start of ``flight_date``, all on one
     clock. ``lands`` may exceed a day.
     """
-    planned = cast_columns(flights, {"crselapsedtime": "int"}).where(
-        all_present("origin", "dest")
-        & ~F.col("cancelled").eqNullSafe(1)
-        & is_real_time("crsdeptime")
-        & (F.col("crselapsedtime") > 0)
-    )
+    kept = ~F.col("cancelled").eqNullSafe(1)
+    planned = flights.where(all_present("origin", "dest") & kept & is_real_time("crsdeptime"))
+    typed = cast_columns(planned, {"crselapsedtime": "int"})
+    timed = where_computed(typed, ["crselapsedtime"], F.col("crselapsedtime") > 0)
     leaves = minute_of_day("crsdeptime").cast("bigint")
-    return dated(planned).select(
+    return dated(timed).select(
         *("flight_date", "uniquecarrier", "origin", "dest"),
         leaves.alias("leaves"),
         (leaves + F.col("crselapsedtime")).alias("lands"),

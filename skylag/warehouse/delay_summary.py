@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.operators.filters import delayed
+from skylag.operators.joins import join_on_values
 from skylag.plans.lineage import Checkpoint
 from skylag.schema import FLIGHT_KEY, TYPED_FLIGHTS
 from skylag.warehouse.updates import PRECEDENCE, superseding, winners
@@ -52,7 +53,11 @@ class CarrierDelaySummary:
     def apply(self, updates: DataFrame) -> None:
         """Take in a batch of updates, as received, changing only the groups that they alter."""
         candidates = self.effects.stage(winners(updates))
-        self.effects.upsert(self._new_effects(candidates), FLIGHT_KEY)
+        newer = self.effects.stage(
+            superseding(candidates.frame, self.effects.read_touched(candidates))
+        )
+        if newer.row_count:
+            self.effects.upsert(self._effects_of(newer), FLIGHT_KEY)
         self.totals.upsert(self._changed_totals(candidates), _GROUP)
 
     def read(self) -> DataFrame:
@@ -64,17 +69,13 @@ class CarrierDelaySummary:
         )
         return current.where("late_flights > 0")
 
-    def _new_effects(self, candidates: Checkpoint) -> DataFrame:
+    def _effects_of(self, newer: Checkpoint) -> DataFrame:
         key = list(FLIGHT_KEY)
-        touched = candidates.metrics["partitions"]
-        replaced = (
-            self._flights.where(F.col("year").isin({year for year, _ in touched}))
-            .where(F.col("month").isin({month for _, month in touched}))
-            .join(candidates.join_side, key, "left_semi")
-        )
+        years, months = map(set, zip(*newer.metrics["partitions"]))
+        nearby = self._flights.where(F.col("year").isin(years) & F.col("month").isin(months))
+        replaced = join_on_values(nearby, newer.join_side.select(key), key, "left_semi")
         return (
-            superseding(candidates.frame, self.effects.read_touched(candidates))
-            .join(_filed_totals(replaced, key), key, "left")
+            newer.frame.join(_filed_totals(replaced, key), key, "left")
             .withColumn("late", F.expr("NOT withdrawn AND arrdelay > 0"))
             .selectExpr(
                 *key,

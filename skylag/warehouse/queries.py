@@ -13,8 +13,6 @@ from skylag.warehouse.delay_summary import CarrierDelaySummary
 from skylag.warehouse.updates import receipt_period
 from skylag.warehouse.yearly_table import YearlyFlightTable
 
-_REFRESH_BATCHES = 3
-
 
 def build_flight_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the flights typed and by year, reload 2008, and return the control totals."""
@@ -26,20 +24,26 @@ def build_flight_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_flight_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the flights, merge the whole correction feed into them, and return the result."""
+    """Store the flights and merge the correction feed into them, twice as after a retry."""
     table = CorrectedFlights(spark, new_folder(spark, "corrected-flights"))
     table.create(load_flights(spark, data_dir))
-    table.merge(load_updates(spark, data_dir))
+    updates = load_updates(spark, data_dir)
+    table.merge(updates)
+    table.merge(updates)
     return table.read()
 
 
 def refresh_delay_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each carrier's monthly delays, then catch up on the correction feed batch by batch."""
-    path = new_folder(spark, "carrier-delay-summary")
-    summary = CarrierDelaySummary(spark, path, load_flights(spark, data_dir))
-    summary.create()
+    """Store each carrier's monthly delays, then catch up on the correction feed batch by batch.
+
+    The work is done in two sittings, and the second repeats the batch that the first ended with.
+    """
+    path, flights = new_folder(spark, "carrier-delay-summary"), load_flights(spark, data_dir)
+    CarrierDelaySummary(spark, path, flights).create()
     updates = load_updates(spark, data_dir)
-    period = receipt_period(updates, _REFRESH_BATCHES)
-    for batch in range(_REFRESH_BATCHES):
-        summary.apply(updates.where(period == batch))
+    period = receipt_period(updates, periods=3)
+    for sitting in ((0, 1), (1, 2)):
+        summary = CarrierDelaySummary(spark, path, flights)
+        for batch in sitting:
+            summary.apply(updates.where(period == batch))
     return summary.read()

@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-pytest.register_assert_rewrite("tests.support")
+from tests import awkward
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -34,3 +35,34 @@ def data_root():
 @pytest.fixture(scope="session")
 def sample_dir(data_root):
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_tables(
+        tmp_path_factory.mktemp("awkward"),
+        flights=awkward.flights(),
+        carriers=awkward.CARRIERS,
+        airports=awkward.AIRPORTS,
+        flight_updates=awkward.flight_updates(),
+    )
+
+
+@pytest.fixture
+def setting(spark):
+    """Changes session settings for one test."""
+    before = {}
+
+    def change(key, value):
+        before.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def without_broadcast(setting):
+    """Makes every table count as too large to broadcast."""
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")

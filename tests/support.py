@@ -1,8 +1,11 @@
 """Building small tables and comparing results."""
 
+import itertools
 import math
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -11,6 +14,7 @@ import pyarrow.parquet as pq
 from skylag import schema
 from skylag.equivalent_sql import equivalent_sql
 from skylag.operators.casts import normalize_flights
+from skylag.sources.filesystem import Folder
 
 TABLE_COLUMNS = {
     "flights": schema.RAW_FLIGHTS,
@@ -104,6 +108,24 @@ def write_tables(folder, **records):
     return str(folder)
 
 
+class Stopped(Exception):
+    """Stands in for the application dying."""
+
+
+@contextmanager
+def stop_at_commit(commit_no):
+    """Dies when the data of that commit has been written but its version file has not."""
+    create, commits = Folder.create, itertools.count(1)
+
+    def create_or_die(*arguments):
+        if next(commits) == commit_no:
+            raise Stopped
+        create(*arguments)
+
+    with mock.patch.object(Folder, "create", create_or_die):
+        yield
+
+
 def tuples(result):
     return [tuple(row) for row in result.collect()]
 
