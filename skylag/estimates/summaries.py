@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylag.functions.columns import all_present
@@ -30,12 +30,17 @@ def delay_percentiles(flights: DataFrame, percents: Sequence[int] = (50, 90, 99)
     return cumulative.groupBy(*group, "flights").agg(*percentiles)
 
 
-def distinct_services(flights: DataFrame, sketch_bits: int = 14) -> DataFrame:
-    """Per origin, its exact ``flights`` and estimates of its different ``services`` and ``aircraft``.
+def distinct_services(flights: DataFrame, sketch_bits: int = 12) -> DataFrame:
+    """Per origin, its exact ``flights`` and about how many ``services`` and ``aircraft`` leave it.
 
-    The estimates come from HyperLogLog sketches with ``2 ** sketch_bits`` registers; the default
-    has a standard error of 0.8%.
+    A theta sketch keeps the ``2 ** sketch_bits`` lowest hashes. Counts up to that number are exact,
+    larger ones have a standard error of 1.6% by default, and neither the order nor the repetition
+    of rows affects them.
     """
+
+    def distinct(hashes: Column) -> Column:
+        return F.theta_sketch_estimate(F.theta_sketch_agg(hashes, sketch_bits))
+
     service = F.xxhash64("dest", F.isnull("dest"), "uniquecarrier", "flightnum")
     aircraft = F.when(~F.col("tailnum").isin("", "NA"), F.xxhash64("tailnum"))
     return (
@@ -43,8 +48,8 @@ def distinct_services(flights: DataFrame, sketch_bits: int = 14) -> DataFrame:
         .groupBy("origin")
         .agg(
             F.count("*").alias("flights"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(service, sketch_bits)).alias("services"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(aircraft, sketch_bits)).alias("aircraft"),
+            distinct(service).alias("services"),
+            distinct(aircraft).alias("aircraft"),
         )
     )
 

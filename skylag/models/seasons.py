@@ -65,7 +65,7 @@ def _assign(profiles: DataFrame, k: int, seed: int) -> Checkpoint:
         return checkpoint(profiles.withColumn("cluster", F.lit(0)))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     for attempt in range(_MAX_ATTEMPTS):
-        kmeans = KMeans(k=k, seed=seed + attempt, tol=0.0, maxIter=1000, predictionCol="cluster")
+        kmeans = KMeans(k=k, seed=seed + attempt, tol=1e-9, maxIter=1000, predictionCol="cluster")
         model = kmeans.setInitSteps(2 + attempt).fit(points)
         members = checkpoint(
             model.transform(points).drop("features"), clusters=F.size(F.collect_set("cluster"))

@@ -15,7 +15,8 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     sibling = spark.newSession()
     inherited = sibling.conf.getAll
     for key, value in {**spark.conf.getAll, **settings}.items():
-        if inherited.get(key) != value:
+        is_hadoop_setting = not key.startswith("spark.")
+        if inherited.get(key) != value and (is_hadoop_setting or sibling.conf.isModifiable(key)):
             sibling.conf.set(key, value)
     return sibling
 

@@ -67,13 +67,12 @@ def _chains_of_split_days(legs: DataFrame) -> DataFrame:
     runs = store(
         _merge(_link(_as_runs(legs.distinct()), _SLOT, _LEG_ORDER), _SLOT, _LEG_ORDER)
         .withColumn("part", part)
-        .where((F.col("part") != _MIDDLE) | is_inner_chain)
         .withColumn("inner_no", F.count_if(is_inner_chain).over(slot)),
         "delay-runs",
     )
-    inner = runs.where(is_inner_chain)
-    stand_ins = inner.groupBy(*_SLOT, "part").agg(F.count("*").alias("inner_chains"))
-    outline = runs.where(~is_inner_chain).unionByName(stand_ins, allowMissingColumns=True)
+    middle, ends = runs.where(F.col("part") == _MIDDLE), runs.where(F.col("part") != _MIDDLE)
+    stand_ins = middle.groupBy(*_SLOT, "part").agg(F.max("inner_no").alias("inner_chains"))
+    outline = ends.unionByName(stand_ins, allowMissingColumns=True)
 
     order = ["crsdeptime", "part"]
     chains_so_far = F.expr("sum(coalesce(inner_chains, int(legs > 1)))").over(_up_to(_DAY, order))
@@ -81,7 +80,11 @@ def _chains_of_split_days(legs: DataFrame) -> DataFrame:
     offsets = joined.where(all_present("inner_chains")).selectExpr(
         *_SLOT, "chain_no - inner_chains AS chains_before"
     )
-    inner = inner.join(offsets, _SLOT).withColumn("chain_no", F.expr("chains_before + inner_no"))
+    inner = (
+        middle.where("legs > 1")
+        .join(offsets, _SLOT)
+        .withColumn("chain_no", F.expr("chains_before + inner_no"))
+    )
     outer = joined.where("inner_chains IS NULL AND legs > 1")
     chains = outer.select(*_DAY, *_CHAIN).union(inner.select(*_DAY, *_CHAIN))
     return chains.withColumn("chain_no", F.col("chain_no").cast("int"))

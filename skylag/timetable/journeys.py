@@ -14,13 +14,17 @@ def earliest_arrivals(
 
     All legs of a journey leave on one date, each at least ``min_connection`` minutes after the one
     before has landed. Journeys are never listed: whatever a later arrival at an airport connects
-    to, the earliest does too, so each step keeps one row per date and airport.
+    to, the earliest does too, so each step keeps one row per date and airport. Likewise only the
+    fastest of the flights that leave on a route in the same minute is kept.
     """
     if max_legs < 1:
         raise ValueError("a journey has at least one leg")
-    timetable = store(
-        scheduled_legs(flights.where(F.col("dest") != origin)).drop("uniquecarrier"), "timetable"
+    fastest = (
+        scheduled_legs(flights.where(F.col("dest") != origin))
+        .groupBy("flight_date", "origin", "dest", "leaves")
+        .agg(F.min("lands").alias("lands"))
     )
+    timetable = store(fastest, "timetable")
     latest = checkpoint(_first_landings(timetable.where(F.col("origin") == origin), legs=1))
     landings = latest.frame
     for legs in range(2, max_legs + 1):
