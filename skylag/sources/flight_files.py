@@ -24,8 +24,7 @@ from skylag.sources.tables import empty_table
 
 logger = logging.getLogger(__name__)
 
-# Where each column stands in a file with the standard header.
-STANDARD_LAYOUT = {name: position for position, name in enumerate(TYPED_FLIGHTS)}
+STANDARD_COLUMNS = tuple(TYPED_FLIGHTS)
 
 
 @dataclass(frozen=True)
@@ -53,9 +52,11 @@ def read_standard_files(
             refused |= dict.fromkeys(file_names, header)
     for file_name, header in refused.items():
         logger.warning("refused %s: not the standard header: %.300r", file_name, header)
-    cells = _read_cells(spark, inbox, accepted, list(TYPED_FLIGHTS), null_text="")
-    types = infer_number_types(cells, list(TYPED_FLIGHTS)) if infer_types else TYPED_FLIGHTS
-    return FlightScan(cast_columns(cells, types), refused)
+    types = TYPED_FLIGHTS
+    if infer_types:
+        texts = _read_records(spark, inbox, accepted, dict.fromkeys(TYPED_FLIGHTS, "string"))
+        types = infer_number_types(texts, STANDARD_COLUMNS)
+    return FlightScan(_read_records(spark, inbox, accepted, types), refused)
 
 
 def read_by_header(
@@ -75,8 +76,8 @@ def read_by_header(
     files = inbox.by_first_line(inbox.listing(pattern))
     if not files:
         logger.warning("no file in %s matches %s", location, pattern)
-    cells = _read_cells(spark, inbox, files, columns, null_text)
-    return cast_columns(cells, {name: TYPED_FLIGHTS[name] for name in columns})
+    types = {name: TYPED_FLIGHTS[name] for name in columns}
+    return _read_records(spark, inbox, files, types, null_text)
 
 
 def read_year(spark: SparkSession, location: str, year: int, *, null_text: str = "") -> DataFrame:
@@ -89,7 +90,7 @@ def read_year(spark: SparkSession, location: str, year: int, *, null_text: str =
 
 def is_standard_header(line: str) -> bool:
     """Whether a line names exactly the 29 flight columns, in order, in any case."""
-    return line.lower() == ",".join(STANDARD_LAYOUT)
+    return line.lower() == ",".join(STANDARD_COLUMNS)
 
 
 def is_record(header: str) -> Column:
@@ -97,32 +98,33 @@ def is_record(header: str) -> Column:
     return (F.col("line_text") != header) & (F.trim("line_text") != "")
 
 
-def named_cells(layout: Mapping[str, int | None], null_text: str = "") -> list[Column]:
-    """Text columns taken from the array ``fields`` at the positions in ``layout``."""
-    marker = null_text.replace("\\", "\\\\").replace("'", "\\'")
-    return [
-        F.lit(None).cast("string").alias(name)
-        if position is None
-        else F.expr(f"nullif(get(fields, {position}), '{marker}') AS {name}")
-        for name, position in layout.items()
-    ]
+def unpack_fields(
+    records: DataFrame, names: Sequence[str], types: Mapping[str, str], null_text: str = ""
+) -> DataFrame:
+    """Replace the array ``fields``, whose elements are called ``names``, by columns of ``types``."""
+    cells = {}
+    for name, sql_type in types.items():
+        cell = F.expr(f"get(fields, {names.index(name)})" if name in names else "string(NULL)")
+        # Typing a cell as a number makes it null anyway, unless the marker looks like a number.
+        typing_nulls_it = sql_type != "string" and not any(map(str.isdigit, null_text))
+        cells[name] = cell if typing_nulls_it else F.nullif(cell, F.lit(null_text))
+    return cast_columns(records.withColumns(cells).drop("fields"), types)
 
 
-def _read_cells(
+def _read_records(
     spark: SparkSession,
     inbox: Inbox,
     files: Mapping[str, Sequence[str]],
-    columns: Sequence[str],
-    null_text: str,
+    types: Mapping[str, str],
+    null_text: str = "",
 ) -> DataFrame:
     scans = []
     for header, file_names in files.items():
         names = next(csv.reader([header.lower()]))
-        layout = {name: names.index(name) if name in names else None for name in columns}
-        width = 1 + max(position or 0 for position in layout.values())
-        fields = evaluated_once(split_fields(F.col("line_text"), width))
-        records = inbox.lines(file_names).where(is_record(header)).withColumn("fields", fields)
-        scans.append(records.select("file_name", *named_cells(layout, null_text)))
+        width = 1 + max((names.index(name) for name in types if name in names), default=0)
+        fields = evaluated_once(split_fields(F.col("line_text"), width)).alias("fields")
+        records = inbox.lines(file_names).where(is_record(header)).select("file_name", fields)
+        scans.append(unpack_fields(records, names, types, null_text))
     if not scans:
-        return empty_table(spark, dict.fromkeys(["file_name", *columns], "string"))
+        return empty_table(spark, {"file_name": "string", **types})
     return reduce(DataFrame.union, scans)

@@ -3,21 +3,17 @@
 import re
 from collections import defaultdict
 from collections.abc import Sequence
-from itertools import islice
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.plans.sessions import session_with
 from skylag.sources.filesystem import Folder
 
-# Up to this size, reading a file whole costs less than starting a task for its first line.
-_SMALL_FILE_BYTES = 16 * 2**20
-
 # Under these settings a scan neither splits a file nor packs two files into one task.
 _ONE_TASK_PER_FILE = {
-    "spark.sql.files.maxPartitionBytes": "8t",
-    "spark.sql.files.openCostInBytes": "8t",
+    "spark.sql.files.maxPartitionBytes": "4t",
+    "spark.sql.files.openCostInBytes": "4t",
     "spark.sql.files.maxPartitionNum": str(2**31 - 1),
 }
 
@@ -29,20 +25,16 @@ class Inbox:
     Spark, empty files and names that start with ``_`` or ``.`` count as not delivered yet.
     """
 
-    def __init__(
-        self, spark: SparkSession, location: str, *, small_file_bytes: int = _SMALL_FILE_BYTES
-    ) -> None:
+    def __init__(self, spark: SparkSession, location: str) -> None:
         self._spark = spark
         self._location = location
-        self._small_file_bytes = small_file_bytes
         root = Folder(spark, location).enclosing()
         self._root_path, self._root_uri = root.path, root.uri
 
     def listing(self, pattern: str = "*") -> DataFrame:
-        """The ``file_name`` and ``size`` of the files whose own name matches; none is opened."""
+        """The ``file_name`` of each file whose own name matches the glob; none is opened."""
         reader = self._spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
-        files = reader.load(self._location, "binaryFile")
-        return files.select(self._file_name(), F.col("length").alias("size"))
+        return reader.load(self._location, "binaryFile").select(self._file_name())
 
     def lines(self, file_names: Sequence[str]) -> DataFrame:
         """Every line of the files, as ``file_name`` and ``line_text``. Large files are split."""
@@ -52,37 +44,30 @@ class Inbox:
         """The names of the listed files, grouped by their first line.
 
         This is what scans are planned from. Like Spark's own file index it has one entry per file,
-        however many rows the files hold. Of a large file only the start is read.
+        however many rows the files hold.
         """
-        files = listing.collect()
-        small = [file.file_name for file in files if file.size <= self._small_file_bytes]
-        large = [file.file_name for file in files if file.size > self._small_file_bytes]
-        first_lines = dict([*self._starts_of_small(small), *self._starts_of_large(large)])
+        file_names = sorted(file.file_name for file in listing.collect())
+        first_lines = self._first_lines(file_names) if file_names else {}
         groups = defaultdict(list)
-        for file_name in sorted(small + large):
+        for file_name in file_names:
             groups[first_lines.get(file_name, "")].append(file_name)
         return dict(groups)
 
-    def _starts_of_small(self, file_names: Sequence[str]) -> list[Row]:
-        if not file_names:
-            return []
-        start = F.substring_index("line_text", "\n", 1)
-        line = F.regexp_extract(start, "^\N{BYTE ORDER MARK}?([^\r]*)", 1)
-        texts = self._scan(self._spark, file_names, wholetext=True)
-        return texts.select("file_name", line).collect()
-
-    def _starts_of_large(self, file_names: Sequence[str]) -> list[Row]:
-        if not file_names:
-            return []
+    def _first_lines(self, file_names: Sequence[str]) -> dict[str, str]:
+        """Read only the start of each file, in parallel.
+
+        Spark applies a limit within every task before it applies it overall. With a task per file,
+        each stops after one line, and the observation has seen those lines on their way.
+        """
         lines = self._scan(session_with(self._spark, _ONE_TASK_PER_FILE), file_names)
-        # No DataFrame operation stops reading a partition after its first row.
-        return lines.rdd.mapPartitions(lambda rows: islice(rows, 1)).collect()
+        observation = Observation()
+        observed = lines.observe(observation, F.collect_list(F.struct("*")).alias("lines"))
+        observed.limit(1).write.format("noop").mode("append").save()
+        return dict(reversed(observation.get["lines"]))
 
-    def _scan(
-        self, spark: SparkSession, file_names: Sequence[str], wholetext: bool = False
-    ) -> DataFrame:
+    def _scan(self, spark: SparkSession, file_names: Sequence[str]) -> DataFrame:
         paths = [_escape_glob(f"{self._root_path}/{name}") for name in file_names]
-        text = spark.read.text(paths, wholetext=wholetext, recursiveFileLookup=True)
+        text = spark.read.text(paths, recursiveFileLookup=True)
         return text.select(self._file_name(), F.col("value").alias("line_text"))
 
     def _file_name(self) -> Column:

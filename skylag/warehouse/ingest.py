@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.functions.csv_lines import is_well_quoted, split_fields
-from skylag.operators.casts import cast_columns
 from skylag.schema import TYPED_FLIGHTS
-from skylag.sources.flight_files import STANDARD_LAYOUT, is_record, is_standard_header, named_cells
+from skylag.sources.flight_files import (
+    STANDARD_COLUMNS,
+    is_record,
+    is_standard_header,
+    unpack_fields,
+)
 from skylag.sources.inbox import Inbox
 from skylag.warehouse.versioned_table import VersionedTable
 
@@ -128,7 +132,7 @@ def _read_lines(inbox: Inbox, files: Mapping[str, Sequence[str]]) -> DataFrame:
 
 
 def _route(lines: DataFrame) -> DataFrame:
-    width = len(STANDARD_LAYOUT)
+    width = len(STANDARD_COLUMNS)
     record = F.col("record")
     reason = (
         F.when(~is_well_quoted(record), "broken quoting")
@@ -146,5 +150,4 @@ def _route(lines: DataFrame) -> DataFrame:
         "if(reason IS NULL, NULL, record) AS line_text",
         "if(reason IS NULL, fields, NULL) AS fields",
     )
-    cells = routed.select("*", *named_cells(STANDARD_LAYOUT)).drop("fields")
-    return cast_columns(cells, TYPED_FLIGHTS)
+    return unpack_fields(routed, STANDARD_COLUMNS, TYPED_FLIGHTS)

@@ -87,18 +87,24 @@ def test_a_year_is_read_by_each_header_and_other_files_stay_closed(spark, inbox)
     assert read_year(spark, str(inbox), 1999).count() == 0
 
 
-@pytest.mark.parametrize("small_file_bytes", [0, 10**6])
-def test_first_lines_are_the_same_for_small_and_large_files(spark, tmp_path, small_file_bytes):
+def test_first_lines_are_found_in_every_kind_of_file(spark, tmp_path):
     (tmp_path / "marked.csv").write_text("first\r\n" + "later\r\n" * 5000, encoding="utf-8-sig")
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"first\nlater\n"))
     (tmp_path / "unended.csv").write_text("first")
     (tmp_path / "blank.csv").write_text("\nlater\n")
     (tmp_path / "empty.csv").touch()
-    files = Inbox(spark, str(tmp_path), small_file_bytes=small_file_bytes)
+    files = Inbox(spark, str(tmp_path))
     expected = {"first": ["marked.csv", "packed.csv.gz", "unended.csv"], "": ["blank.csv"]}
     assert files.by_first_line(files.listing()) == expected
 
 
+def test_only_the_start_of_a_file_is_read_for_its_first_line(spark, tmp_path):
+    whole = gzip.compress("\n".join(["first", *map(str, range(500_000))]).encode())
+    (tmp_path / "unreadable_end.csv.gz").write_bytes(whole[: len(whole) // 2])
+    files = Inbox(spark, str(tmp_path))
+    assert files.by_first_line(files.listing()) == {"first": ["unreadable_end.csv.gz"]}
+
+
 def test_a_file_split_over_many_tasks_loses_no_row(spark, setting, tmp_path):
     setting("spark.sql.files.maxPartitionBytes", "2000")
     lines = [HEADER, *(line(flightnum=number) for number in range(300))]
