@@ -129,12 +129,12 @@ def _csv_inputs(args: argparse.Namespace) -> CsvInputs:
 
 
 def _publisher(args: argparse.Namespace) -> Publisher:
-    return Publisher(args.output, args.format, dict(args.option))
+    return Publisher(args.output, args.format, dict(args.option), args.mode)
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
-        write_result(result, args.format, args.output, mode="errorifexists", **dict(args.option))
+        write_result(result, args.format, args.output, mode=args.mode, **dict(args.option))
     else:
         _show(result)
 
@@ -191,12 +191,20 @@ def _report_arguments(parser: argparse.ArgumentParser) -> None:
 
 
 def _result_arguments(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--output", help="new folder for the result; else its start is shown")
+    parser.add_argument("--output", help="folder for the result; else its start is shown")
     _format_arguments(parser)
 
 
 def _format_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--format", default="parquet", help="any format that Spark can write")
+    parser.add_argument(
+        "--overwrite",
+        dest="mode",
+        action="store_const",
+        const="overwrite",
+        default="errorifexists",
+        help="replace results that exist already",
+    )
     _option_argument(parser)
 
 

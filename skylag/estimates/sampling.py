@@ -16,7 +16,7 @@ from skylag.sources.sinks import Publisher
 def sample_per_group(
     rows: DataFrame, key: str, size: int, *, seed: int = 0, margin: float = 8.0
 ) -> DataFrame:
-    """``size`` rows of each non-null ``key``, all equally likely, or all its rows if it has no more.
+    """``size`` rows of each non-null ``key``, all equally likely, or all if it has no more.
 
     ``group_rows`` is added: how many rows the sample was drawn from. Every row draws a random
     number and the lowest draws win. Knowing a group's size tells how low a winning draw must be,

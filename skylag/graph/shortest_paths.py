@@ -19,26 +19,28 @@ from skylag.plans.lineage import Checkpoint, checkpoint, iterate
 
 @dataclass(frozen=True)
 class ShortestPaths:
-    """What a search found.
-
-    ``routes`` has one row per sequence of vertices: its ids as ``stops`` and, as ``paths``, the
-    product of its hops' edge counts, null beyond 64 bits. If no target was reached it is empty and
-    ``hops`` is 0.
-    """
+    """What a search found: paths of ``hops`` edges, or none at all if no target was reached."""
 
     graph: Graph
     hops: int
-    routes: DataFrame
+    saved_routes: Checkpoint
+
+    def routes(self) -> DataFrame:
+        """One row per sequence of vertex ids, as ``stops``, with its number of ``paths``.
+
+        That number is the product of the hops' edge counts, or null if it exceeds 64 bits.
+        """
+        return self.saved_routes.frame
 
     def edge_chains(self) -> DataFrame:
         """One row per path: its ``stops`` and its edges as the structs ``e0``, ``e1`` and so on."""
-        chains = self.routes.select("stops")
+        chains = self.routes().select("stops")
         if self.hops == 0:
             return chains
         ends = ", ".join(f"stops[{hop}], stops[{hop + 1}]" for hop in range(self.hops))
-        used = checkpoint(chains.selectExpr(f"stack({self.hops}, {ends}) AS (src, dst)").distinct())
+        used = self.saved_routes.join_side.selectExpr(f"stack({self.hops}, {ends}) AS (src, dst)")
         edges = self.graph.edges.select("src", "dst", F.struct("*").alias("edge"))
-        on_routes = checkpoint(edges.join(used.join_side, ["src", "dst"], "left_semi"))
+        on_routes = checkpoint(edges.join(used.distinct(), ["src", "dst"], "left_semi"))
         for hop in range(self.hops):
             chains = _with_edge(chains, on_routes, hop)
         return chains
@@ -95,23 +97,21 @@ def shortest_paths(
         length=F.expr("min(if(is_target, hops, NULL))"),
     )
     hops = reached.metrics["length"] or 0
-    return ShortestPaths(graph, hops, _walk_back(reached, links, hops))
+    return ShortestPaths(graph, hops, checkpoint(_walk_back(reached, links, hops)))
 
 
 def _walk_back(reached: Checkpoint, links: Checkpoint, hops: int) -> DataFrame:
     nearest = reached.frame.where(F.col("is_target") & (F.col("hops") == hops))
     routes = nearest.selectExpr("array(id) AS stops", "1L AS paths")
-    if hops == 0:
-        return routes
     depths = reached.join_side.select("id", "hops")
-    outward = checkpoint(
+    outward = links.join_side_of_subset(
         links.frame.join(depths.toDF("src", "src_hops"), "src")
         .join(depths.toDF("dst", "dst_hops"), "dst")
         .where("dst_hops = src_hops + 1")
         .select("src", "dst", "weight")
     )
     for _ in range(hops):
-        routes = routes.join(outward.join_side, F.expr("dst = stops[0]")).selectExpr(
+        routes = routes.join(outward, F.expr("dst = stops[0]")).selectExpr(
             "array_prepend(stops, src) AS stops", "try_multiply(paths, weight) AS paths"
         )
     return routes

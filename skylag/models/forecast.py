@@ -1,6 +1,6 @@
 """Forecasting each airport's monthly share of late arrivals."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylag.functions.calendar import is_real_month
@@ -35,16 +35,15 @@ def backtest_late_shares(
         .groupBy("dest", "month")
         .agg(F.sum("flights").alias("past_flights"), F.sum("late").alias("past_late"))
     )
-    evidence = F.sum("past_flights") + prior_flights
-    seasons = history.groupBy("month").agg(
-        (F.sum(F.col("past_late") - F.col("past_flights") * overall) / evidence).alias("season")
-    )
+
+    def excess_over(share: Column) -> Column:
+        surplus = F.sum(F.col("past_late") - F.col("past_flights") * share)
+        return surplus / (F.sum("past_flights") + prior_flights)
+
+    seasons = history.groupBy("month").agg(excess_over(overall).alias("season"))
     seasonal = overall + F.col("season")
-    places = (
-        history.join(seasons, "month")
-        .groupBy("dest")
-        .agg((F.sum(F.col("past_late") - F.col("past_flights") * seasonal) / evidence).alias("place"))
-    )
+    by_airport = history.join(seasons, "month").groupBy("dest")
+    places = by_airport.agg(excess_over(seasonal).alias("place"))
     expected = F.greatest(F.lit(0.0), F.least(F.lit(1.0), seasonal + F.col("place")))
     weight = prior_flights + weather_discount * F.col("past_flights")
     forecast = (F.col("past_late") + weight * expected) / (F.col("past_flights") + weight)

@@ -36,7 +36,7 @@ def arrival_delay_fits(flights: DataFrame, min_flights: int = 30) -> DataFrame:
 
 
 def _sums_of_products(rows: DataFrame, key: str, variables: Sequence[str]) -> DataFrame:
-    """Per ``key``, the exact ``matrix`` of summed products of a constant 1 and 32-bit ``variables``.
+    """Per ``key``, the exact ``matrix`` of summed products of 1 and the 32-bit ``variables``.
 
     Such sums can outgrow 64 bits, and summing decimals row by row is slow. So each task sums the
     upper and lower halves of the products as longs, and only the tasks' totals become decimals.

@@ -37,7 +37,7 @@ def season_clusters(flights: DataFrame, k: int = 4, seed: int = 0) -> DataFrame:
 
 
 def season_profiles(flights: DataFrame) -> DataFrame:
-    """The ``profile`` and ``peak_month`` of each destination that has arrivals in all twelve months.
+    """The ``profile`` and ``peak_month`` of each destination with arrivals in all twelve months.
 
     A profile is the twelve monthly shares of late arrivals, years pooled, less their mean.
     """

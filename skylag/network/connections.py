@@ -81,7 +81,7 @@ def routes_between(
     vertices = airport_vertices(tables.airports, ["airport", "city", "state"])
     graph = replace(service_graph(tables), vertices=vertices)
     found = shortest_paths(graph, source, target, max_hops=max_legs, edge_filter=using)
-    return found.routes.select(
+    return found.routes().select(
         F.lit(found.hops).alias("hops"),
         F.array_join("stops", _LEG_SEPARATOR).alias("route"),
         F.col("paths").alias("itineraries"),

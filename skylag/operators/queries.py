@@ -54,7 +54,7 @@ def readable_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def minutes_made_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of its departure delay each flight recovered on the way; negative if it lost more."""
+    """How much of its departure delay each flight recovered; negative if it lost more time."""
     made_up = F.col("depdelay").cast("bigint") - F.col("arrdelay")
     flights = flight_essentials(spark, data_dir)
     return flights.withColumn("minutes_made_up", made_up).drop("arrdelay")

@@ -33,7 +33,11 @@ class Checkpoint:
     @property
     def join_side(self) -> DataFrame:
         """The rows for use in a join: broadcast if small, else left to a shuffle join."""
-        return F.broadcast(self.frame) if self.is_small else self.frame
+        return self.join_side_of_subset(self.frame)
+
+    def join_side_of_subset(self, subset: DataFrame) -> DataFrame:
+        """``join_side`` for a selection of these rows, whose size this one's therefore bounds."""
+        return F.broadcast(subset) if self.is_small else subset
 
 
 def checkpoint(frame: DataFrame, **metrics: Column) -> Checkpoint:

@@ -101,7 +101,7 @@ def is_record(header: str) -> Column:
 def unpack_fields(
     records: DataFrame, names: Sequence[str], types: Mapping[str, str], null_text: str = ""
 ) -> DataFrame:
-    """Replace the array ``fields``, whose elements are called ``names``, by columns of ``types``."""
+    """Replace the array ``fields``, whose elements have ``names``, by columns of ``types``."""
     cells = {}
     for name, sql_type in types.items():
         cell = F.expr(f"get(fields, {names.index(name)})" if name in names else "string(NULL)")

@@ -40,7 +40,7 @@ def write_result(spark: SparkSession, data_dir: str) -> DataFrame:
     result = checkpoint(east_coast_departure_delay(spark, data_dir)).frame
     folder = new_folder(spark, "east-coast-departure-delay")
     copies = [
-        Publisher(folder, sink_format)
+        Publisher(folder, sink_format, mode="overwrite")
         .publish(sink_format, result)
         .select(F.lit(sink_format).alias("sink_format"), "*")
         for sink_format in ("parquet", "json", "csv")

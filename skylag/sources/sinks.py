@@ -33,10 +33,10 @@ def write_result(
     path: str | None = None,
     *,
     partition_by: Sequence[str] = (),
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     **options: str,
 ) -> None:
-    """Write ``result``, by default in place of an earlier copy.
+    """Write ``result``. An earlier copy is replaced only if ``mode`` is ``"overwrite"``.
 
     ``path`` may be left out for connectors that take their target from ``options``.
     """
@@ -48,16 +48,20 @@ def write_result(
 
 @dataclass(frozen=True)
 class Publisher:
-    """A folder that holds named results, one subfolder each, in one file format."""
+    """A folder that holds named results, one subfolder each, in one file format.
+
+    With ``mode="overwrite"``, publishing a name again replaces its earlier copy.
+    """
 
     folder: str
     sink_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    mode: str = "errorifexists"
 
     def publish(self, name: str, result: DataFrame) -> DataFrame:
-        """Write ``result`` in place of its earlier copy and return what the new copy holds."""
+        """Write ``result`` and return what the written copy holds."""
         path = f"{self.folder}/{name}"
-        write_result(result, self.sink_format, path, **self.options)
+        write_result(result, self.sink_format, path, mode=self.mode, **self.options)
         reader = result.sparkSession.read.format(self.sink_format).schema(result.schema)
         return reader.options(**_options(self.sink_format, self.options)).load(path)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skylag.plans.lineage import checkpoint
 from skylag.schema import FLIGHT_KEY, FLIGHT_UPDATES
 from skylag.streaming.live_table import LiveTable
 from skylag.warehouse.corrected_flights import CorrectedFlights
@@ -15,6 +16,7 @@ _COUNTS = {
 }
 
 _DAY = {"report_year": "int", "report_date": "date", "uniquecarrier": "string"}
+_SEEN = {"report_year": "int", "report_month": "int", "update_id": "bigint"}
 
 
 class DailyUpdateCounts(LiveTable):
@@ -23,13 +25,15 @@ class DailyUpdateCounts(LiveTable):
     An update is overdue if it was received more than ``grace_hours`` after it was reported. Overdue
     and undated updates are also kept in ``set_aside``.
 
-    A message may be resent at any time, so every id stays in the stream's state. For a long feed,
-    choose Spark's RocksDB state store, which keeps that state off the heap.
+    A message may be resent at any time, so its id can never be forgotten. The ids are kept in a
+    table rather than in streaming state, which would grow for ever. A resent message repeats its
+    whole row, so a batch only has to look through the months that it reports on.
     """
 
     def __init__(self, spark: SparkSession, path: str, grace_hours: int = 24) -> None:
         super().__init__(spark, path)
         self._grace_hours = grace_hours
+        self._seen = VersionedTable(spark, f"{path}/seen", _SEEN, ["report_year", "report_month"])
         self.table = VersionedTable(
             spark, f"{path}/daily_counts", _DAY | dict.fromkeys(_COUNTS, "bigint"), ["report_year"]
         )
@@ -44,20 +48,30 @@ class DailyUpdateCounts(LiveTable):
             .when(F.col("received_at") > due, "overdue")
             .otherwise("timely")
         )
-        return feed.dropDuplicates(["update_id"]).withColumn("standing", standing)
+        return feed.withColumns(
+            {
+                "standing": standing,
+                "report_date": F.to_date("reported_at"),
+                "report_year": F.year("reported_at"),
+                "report_month": F.month("reported_at"),
+            }
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        dates = {"report_date": F.to_date("reported_at"), "report_year": F.year("reported_at")}
-        unseen = self.table.stage(batch.withColumns(dates))
+        """The ids are recorded last, so a repeated batch finds the same updates to be new."""
+        arrived = self._seen.stage(batch.distinct())
+        unseen = checkpoint(
+            arrived.frame.join(self._seen.read_touched(arrived), "update_id", "left_anti")
+        )
+        if not unseen.row_count:
+            return
         if batch_id > self.set_aside.last_batch:
             self.set_aside.commit(unseen.frame.where("standing != 'timely'"), batch_id=batch_id)
         if batch_id > self.table.last_batch:
-            added = unseen.frame.where("standing != 'undated'").selectExpr(
-                *_DAY, *(f"bigint({counted}) AS {name}" for name, counted in _COUNTS.items())
-            )
-            days = self.table.read_touched(unseen).unionByName(added).groupBy(*_DAY)
-            counts = self.table.compacted(days.agg(*(F.sum(name).alias(name) for name in _COUNTS)))
-            self.table.commit(counts, replacing=unseen.metrics["partitions"], batch_id=batch_id)
+            years = {(year,) for year, _ in arrived.metrics["partitions"]}
+            counts = _with_counted(self.table.read(years), unseen.frame)
+            self.table.commit(self.table.compacted(counts), replacing=years, batch_id=batch_id)
+        self._seen.commit(self._seen.compacted(unseen.frame.select(*_SEEN)))
 
     def read(self) -> DataFrame:
         return self.table.read().drop("report_year")
@@ -78,3 +92,11 @@ class LatestFlightState(LiveTable):
 
     def read(self) -> DataFrame:
         return self.flights.read().select(*FLIGHT_KEY, "update_id", "dest", "arrdelay", "depdelay")
+
+
+def _with_counted(counts: DataFrame, updates: DataFrame) -> DataFrame:
+    added = updates.where("standing != 'undated'").selectExpr(
+        *_DAY, *(f"bigint({counted}) AS {name}" for name, counted in _COUNTS.items())
+    )
+    days = counts.unionByName(added).groupBy(*_DAY)
+    return days.agg(*(F.sum(name).alias(name) for name in _COUNTS))

@@ -23,7 +23,7 @@ _COLUMNS = {
 class DelayEpisodes(LiveTable):
     """Per origin, the runs of departures delayed by ``min_delay`` minutes or more.
 
-    A run goes on while each scheduled departure is at most ``max_gap`` minutes after the one before.
+    A run goes on while each scheduled departure is within ``max_gap`` minutes of the one before.
     Spark's session windows need a watermark and would drop the late flight that joins two old
     episodes, so each batch is merged with the stored episodes instead. Only the years in which an
     episode within the batch's reach can end are rewritten.
@@ -51,7 +51,8 @@ class DelayEpisodes(LiveTable):
         if not pieces.row_count:
             return
         years = {part for part in self.table.partitions if part[0] >= pieces.metrics["first_year"]}
-        episodes = self._joined_up(self.table.read(years).drop("end_year").unionByName(pieces.frame))
+        stored = self.table.read(years).drop("end_year")
+        episodes = self._joined_up(stored.unionByName(pieces.frame))
         by_year = self.table.compacted(episodes.withColumn("end_year", F.year("ended_at")))
         self.table.commit(by_year, replacing=years, batch_id=batch_id)
 

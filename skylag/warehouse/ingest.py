@@ -54,20 +54,23 @@ class FlightIngest:
         self.lines = VersionedTable(spark, f"{path}/lines", _LINE_COLUMNS, ["load", "destination"])
         self.ledger = VersionedTable(spark, f"{path}/ledger", _LEDGER_COLUMNS)
 
-    def load(self, location: str, max_files: int | None = None) -> int:
-        """Load the files not handled yet, or the first ``max_files`` by name; returns how many."""
+    def load(self, location: str, max_files: int | None = None, files_per_load: int = 5000) -> int:
+        """Load the files not handled yet, or the first ``max_files`` by name; returns how many.
+
+        Progress is committed after every ``files_per_load`` files.
+        """
         self._update_ledger()
         inbox = Inbox(self._spark, location)
-        waiting = inbox.listing().join(self.ledger.read(), "file_name", "left_anti")
-        if max_files is not None:
-            waiting = waiting.orderBy("file_name").limit(max_files)
-        files = inbox.by_first_line(waiting)
-        if files:
-            load = self.lines.last_batch + 1
-            routed = _route(_read_lines(inbox, files)).withColumn("load", F.lit(load))
-            self.lines.commit(routed, batch_id=load)
-            self._update_ledger()
-        return sum(len(file_names) for file_names in files.values())
+        delivered = inbox.listing()
+        handled = 0
+        while max_files is None or handled < max_files:
+            room = files_per_load if max_files is None else min(files_per_load, max_files - handled)
+            waiting = delivered.join(self.ledger.read(), "file_name", "left_anti")
+            taken = self._load_files(inbox, waiting.orderBy("file_name").limit(room))
+            handled += taken
+            if not taken or taken < room:
+                break
+        return handled
 
     def flights(self) -> DataFrame:
         """The typed flights loaded so far, with their ``file_name``."""
@@ -88,6 +91,15 @@ class FlightIngest:
         files = self.ledger.read().join(stored, "file_name", "left").fillna(0)
         return files.select("file_name", "status", *counts)
 
+    def _load_files(self, inbox: Inbox, listing: DataFrame) -> int:
+        files = inbox.by_first_line(listing)
+        if files:
+            load = self.lines.last_batch + 1
+            routed = _route(_read_lines(inbox, files)).withColumn("load", F.lit(load))
+            self.lines.commit(routed, batch_id=load)
+            self._update_ledger()
+        return sum(len(file_names) for file_names in files.values())
+
     def _sent_to(self, destination: str) -> DataFrame:
         return self.lines.read({part for part in self.lines.partitions if part[1] == destination})
 

@@ -39,7 +39,8 @@ def test_large_distinct_counts_are_close_and_unmoved_by_repeats(spark):
 
 def test_sampled_means_are_within_sampling_error(spark, data_dir):
     statement = """SELECT uniquecarrier, count(*), avg(arrdelay), stddev_pop(arrdelay)
-                   FROM typed_flights WHERE arrdelay > 0 AND uniquecarrier IS NOT NULL GROUP BY ALL"""
+                   FROM typed_flights WHERE arrdelay > 0 AND uniquecarrier IS NOT NULL
+                   GROUP BY ALL"""
     exact = sorted(database(data_dir).sql(with_shared_relations(statement)).fetchall())
     estimated = sorted(queries.sampled_carrier_delay(spark, data_dir).collect())
     for row, (carrier, flights, mean, deviation) in zip(estimated, exact, strict=True):

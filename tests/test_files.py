@@ -1,9 +1,10 @@
-"""Reading, loading and publishing files. All content, damaged lines too, is made up for the tests."""
+"""Reading, loading and publishing files. All lines, damaged ones too, are made up for testing."""
 
 import gzip
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from skylag.delays.extracts import ranked_late_departures
 from skylag.schema import RAW_FLIGHTS, TYPED_FLIGHTS
@@ -82,7 +83,7 @@ def test_a_year_is_read_by_each_header_and_other_files_stay_closed(spark, inbox)
     (inbox / "2008.csv").write_text('"DEST",Year,dest\nJFK,2007,BOS\n')
     flights = read_year(spark, str(inbox), 2008)
     assert all(path.endswith("/2008.csv") for path in flights.inputFiles())
-    expected = [(2008, "ORD", "SFO"), (2008, "ORD", "SFO"), (2008, "SFO", "ORD"), (2007, None, "JFK")]
+    expected = [(2008, "ORD", "SFO")] * 2 + [(2008, "SFO", "ORD"), (2007, None, "JFK")]
     assert_rows(flights.select("year", "origin", "dest"), expected)
     assert read_year(spark, str(inbox), 1999).count() == 0
 
@@ -125,7 +126,7 @@ def test_loading_in_steps_handles_every_file_once(spark, inbox, tmp_path):
     path = str(tmp_path / "table")
     assert FlightIngest(spark, path).load(str(inbox), max_files=2) == 2
     ingest = FlightIngest(spark, path)
-    assert [ingest.load(str(inbox)) for _ in range(2)] == [4, 0]
+    assert [ingest.load(str(inbox), files_per_load=3) for _ in range(2)] == [4, 0]
     assert_rows(ingest.summary(), LEDGER)
     assert_rows(
         ingest.quarantine(),
@@ -151,8 +152,10 @@ def test_loading_survives_a_stop_at_either_commit(spark, inbox, tmp_path, commit
 def test_publishing_is_lossless_and_replaces_the_earlier_copy(spark, tmp_path, sink_format):
     rows = [(None, None), ("", 0.1 + 0.2), (' a "b",\nc ', 1e300), ("NA", -1.0)]
     result = frame(spark, rows, "text string, number double")
-    output = Publisher(str(tmp_path), sink_format)
+    output = Publisher(str(tmp_path), sink_format, mode="overwrite")
     output.publish("result", result.union(result))
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        Publisher(str(tmp_path), sink_format).publish("result", result)
     assert sorted(tuples(output.publish("result", result)), key=repr) == sorted(rows, key=repr)
 
 

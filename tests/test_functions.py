@@ -38,7 +38,8 @@ def whole_number(text, bits):
 @pytest.mark.parametrize(("sql_type", "bits"), [("int", 32), ("bigint", 64)])
 def test_integers_follow_one_rule_on_every_short_text(spark, setting, ansi, sql_type, bits):
     setting("spark.sql.ansi.enabled", ansi)
-    cells = ["".join(chars) for n in range(5) for chars in itertools.product("07+-. \t\ne", repeat=n)]
+    alphabet = "07+-. \t\ne"
+    cells = ["".join(chars) for n in range(5) for chars in itertools.product(alphabet, repeat=n)]
     edges = [sign * 2**power + step for sign in (1, -1) for power in (31, 63) for step in (-1, 0)]
     cells += [f"{edge}{tail}" for edge in edges for tail in ("", ".9")]
     cells += ["NA", "9 min", "１２", "−5", "0" * 40 + "12", "-12.7", "1.2.3", "1,000", "7\x00"]

@@ -76,7 +76,7 @@ def test_pagerank_takes_its_parameters(spark):
     ],
 )
 def test_shortest_routes(small, source, target, options, expected):
-    assert tuples(shortest_paths(small, source, target, **options).routes) == expected
+    assert tuples(shortest_paths(small, source, target, **options).routes()) == expected
 
 
 def test_a_source_that_is_a_target_is_a_path_without_edges(small):

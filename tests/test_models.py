@@ -26,7 +26,8 @@ def test_the_classifier_beats_the_hourly_late_share_on_later_years(spark, sample
     by_hour = later.hour.map(past.groupby("hour").late.mean()).fillna(past.late.mean())
     scored = queries.late_arrival_classifier(spark, sample_dir).toPandas()
     assert (len(scored), scored.is_late.sum()) == (len(later), later.late.sum())
-    assert ((scored.probability - scored.is_late) ** 2).mean() < ((by_hour - later.late) ** 2).mean()
+    squared_error = ((scored.probability - scored.is_late) ** 2).mean()
+    assert squared_error < ((by_hour - later.late) ** 2).mean()
 
 
 def test_scores_exist_for_unseen_values_and_ignore_the_outcome(spark, tmp_path):

@@ -48,8 +48,8 @@ def test_filters_take_a_threshold_and_a_role(spark):
 
 def test_repeated_lookup_rows_weigh_like_repeated_flights(spark):
     flights = typed_flights(spark, [flight(arrdelay=10), flight(uniquecarrier="BB", arrdelay=50)])
-    carriers = frame(spark, [("AA", "One")] * 3 + [("BB", "One")], "code string, description string")
-    through = [carrier_names(carriers)]
+    carriers = [("AA", "One")] * 3 + [("BB", "One")]
+    through = [carrier_names(frame(spark, carriers, "code string, description string"))]
     means = mean_by(flights, ["airline_name"], "arrdelay", "mean", through=through, count_as="n")
     assert tuples(means) == [("One", 4, 20.0)]
 

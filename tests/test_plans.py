@@ -4,7 +4,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from skylag.catalog import named_queries
 from skylag.plans.lineage import checkpoint, iterate, store

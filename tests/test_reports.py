@@ -94,7 +94,7 @@ def test_delay_report(spark, inputs, tmp_path):
 
 
 def test_network_report_from_the_command_line(spark, inputs, tmp_path):
-    files = ["--flights", inputs.flights, "--carriers", inputs.carriers, "--airports", inputs.airports]
+    files = [f"--{name}={getattr(inputs, name)}" for name in ("flights", "carriers", "airports")]
     main(["network-report", *files, "--year", "2008", "--output", str(tmp_path)])
 
     def published(name):

@@ -76,6 +76,6 @@ def test_connections_include_both_limits_and_cross_midnight(spark):
     landing_at_2359 = leg("A", "HUB", 2259)
     next_day = {time: leg("HUB", "B", time, dayofmonth=2) for time in (43, 44, 359, 400)}
     others = [next_day[44] | {"dest": "A"}, next_day[44] | {"uniquecarrier": "BB"}]
-    timetable = [landing_at_2359, landing_at_2359, leg("A", "HUB", 900), *next_day.values(), *others]
+    timetable = [landing_at_2359] * 2 + [leg("A", "HUB", 900), *next_day.values(), *others]
     counts = connection_counts(typed_flights(spark, timetable)).where("airport = 'HUB'")
     assert tuples(counts) == [("HUB", "AA", 3, 4, 1)]
