@@ -1,14 +1,15 @@
 """Communities of high modularity, by a parallel form of the Louvain method (Blondel et al., 2008).
 
 Vertices move to the neighbouring community that raises modularity most, then each community is
-contracted into one vertex, and so on. All vertices decide at once, so only a pseudo-random half
-may move in a sweep; otherwise neighbours would swap places for ever. The outcome depends on those
-draws, so several trials share the same Spark jobs and the best one wins.
+collapsed into one vertex, and so on. At the end the original vertices may move once more. All
+vertices decide at once, so only a pseudo-random half may move in a sweep; otherwise neighbours
+would swap places for ever. The outcome depends on those draws, so several trials share the same
+Spark jobs and the best one wins.
 """
 
-from itertools import count
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylag.graph.messages import send
@@ -16,39 +17,45 @@ from skylag.graph.model import reversed_links
 from skylag.plans.lineage import Checkpoint, checkpoint, spread_by, store
 
 
+@dataclass(frozen=True)
+class _Grouping:
+    modularity: float
+    members: DataFrame
+
+
 def communities(
-    links: DataFrame, *, trials: int = 8, sweeps: int = 4, min_gain: float = 0.003, seed: int = 0
+    links: DataFrame, *, trials: int = 8, sweeps: int = 4, min_gain: float = 0.005, seed: int = 0
 ) -> DataFrame:
     """Each linked ``id`` with its ``degree`` and its ``community``, named by its lowest id.
 
     Direction is ignored. A level makes ``sweeps`` sweeps, and levels are added until one raises the
-    best modularity by less than ``min_gain``.
+    modularity by less than ``min_gain``.
     """
     if trials < 1 or sweeps < 1 or min_gain <= 0:
         raise ValueError("trials, sweeps and min_gain must be positive")
     directed = checkpoint(links.select("src", "dst", "weight"), total=F.sum("weight") * 2)
     total = directed.metrics["total"]
     undirected = directed.frame.unionByName(reversed_links(directed.frame))
-    level = checkpoint(undirected.selectExpr(f"explode(sequence(1, {trials})) AS trial", "*"))
-    members = _singletons(level.frame)
+    original = checkpoint(undirected.selectExpr(f"explode(sequence(1, {trials})) AS trial", "*"))
+    members = _singletons(original.frame)
     if not total:
         return members.selectExpr("id", "degree", "label AS community")
 
-    best_members, best_modularity = members, float("-inf")
-    for level_no in count():
-        labels = _settle(level, total, sweeps, f"{seed}/{level_no}")
-        level = checkpoint(_contract(level.frame, labels))
-        members = members.join(labels.toDF("trial", "label", "merged"), ["trial", "label"])
-        members = members.selectExpr("trial", "id", "degree", "merged AS label")
-        leader = _best_trial(level.frame, total)
-        gain = leader.modularity - best_modularity
-        if gain > 0:
-            best_members = members.where(F.col("trial") == leader.trial)
-            best_modularity = leader.modularity
-        if gain < min_gain:
-            break
-    names = best_members.groupBy("label").agg(F.min("id").alias("community"))
-    return best_members.join(names, "label").select("id", "degree", "community")
+    level, found = original, []
+    while len(found) < 2 or found[-1].modularity - found[-2].modularity >= min_gain:
+        settled = _settle(_singletons(level.frame), level, total, sweeps, f"{seed}/{len(found)}")
+        level = checkpoint(_collapse(level.frame, settled))
+        merges = settled.selectExpr("trial", "id AS label", "label AS merged")
+        members = members.join(merges, ["trial", "label"]).selectExpr(
+            "trial", "id", "degree", "merged AS label"
+        )
+        found.append(_best_trial(members, level.frame, total))
+    refined = _settle(members, original, total, sweeps, f"{seed}/{len(found)}")
+    found.append(_best_trial(refined, _collapse(original.frame, refined), total))
+
+    best = max(found, key=lambda grouping: grouping.modularity).members
+    names = best.groupBy("label").agg(F.min("id").alias("community"))
+    return best.join(names, "label").select("id", "degree", "community")
 
 
 def _singletons(level: DataFrame) -> DataFrame:
@@ -56,13 +63,13 @@ def _singletons(level: DataFrame) -> DataFrame:
     return degrees.selectExpr("trial", "src AS id", "degree", "src AS label")
 
 
-def _settle(level: Checkpoint, total: float, sweeps: int, draw: str) -> DataFrame:
-    """The community ``label`` of each ``trial`` and ``id`` after the sweeps of one level."""
+def _settle(state: DataFrame, level: Checkpoint, total: float, sweeps: int, draw: str) -> DataFrame:
+    """The community ``label`` of each ``trial`` and ``id`` after some sweeps."""
     neighbours = level.join_side.where("src != dst")
-    state = _singletons(spread_by(level.frame, ["trial"] if level.is_small else ()))
+    state = spread_by(state, ["trial"] if level.is_small else ())
     for sweep_no in range(sweeps):
         state = _sweep(state, neighbours, total, f"{draw}/{sweep_no}")
-    return store(state.select("trial", "id", "label"), "community-labels")
+    return store(state, "community-labels")
 
 
 def _sweep(state: DataFrame, neighbours: DataFrame, total: float, draw: str) -> DataFrame:
@@ -87,7 +94,8 @@ def _sweep(state: DataFrame, neighbours: DataFrame, total: float, draw: str) ->
     )
 
 
-def _contract(level: DataFrame, labels: DataFrame) -> DataFrame:
+def _collapse(level: DataFrame, settled: DataFrame) -> DataFrame:
+    labels = settled.select("trial", "id", "label")
     return (
         level.join(labels.toDF("trial", "src", "src_label"), ["trial", "src"])
         .join(labels.toDF("trial", "dst", "dst_label"), ["trial", "dst"])
@@ -96,15 +104,16 @@ def _contract(level: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def _best_trial(contracted: DataFrame, total: float) -> Row:
-    """The ``trial`` with the highest ``modularity``, given links between whole communities."""
+def _best_trial(members: DataFrame, collapsed: DataFrame, total: float) -> _Grouping:
+    """The trial of highest modularity, given the links between its whole communities."""
     inside = F.expr("sum(if(src = dst, weight, 0))") / total
     by_chance = F.pow(F.sum("weight") / total, 2)
-    return (
-        contracted.groupBy("trial", "src")
+    leader = (
+        collapsed.groupBy("trial", "src")
         .agg((inside - by_chance).alias("modularity"))
         .groupBy("trial")
         .agg(F.round(F.sum("modularity"), 10).alias("modularity"))
         .orderBy(F.desc("modularity"), "trial")
         .first()
     )
+    return _Grouping(leader.modularity, members.where(F.col("trial") == leader.trial))

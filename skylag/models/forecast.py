@@ -12,15 +12,15 @@ def backtest_late_shares(
     flights: DataFrame,
     first_test_year: int,
     *,
-    prior_flights: float = 100.0,
-    weather_discount: float = 0.2,
+    prior_flights: float = 150.0,
+    fading: float = 0.3,
 ) -> DataFrame:
     """Each destination's months from ``first_test_year`` on: the actual and the forecast share.
 
     The forecast uses earlier years only, and refines the overall share in three steps: by calendar
-    month, by airport, and by that airport's own month. In each step the coarser estimate weighs as
-    much as ``prior_flights`` flights, so thin evidence moves it little. One storm delays many
-    flights at once, so in the last step that weight also grows by ``weather_discount`` per flight.
+    month, by how the airport does in the months around it, and by the airport's own record in that
+    month. In each step the estimate so far weighs as much as ``prior_flights`` flights, so thin
+    evidence moves it little. Each month further away counts ``fading`` times as much.
     """
     earlier = F.col("year") < first_test_year
     months = checkpoint(
@@ -29,33 +29,38 @@ def backtest_late_shares(
         .agg(F.expr("count(*) AS flights"), F.expr("count_if(arrdelay > 0) AS late")),
         overall=F.sum(F.when(earlier, F.col("late"))) / F.sum(F.when(earlier, F.col("flights"))),
     )
-    overall = F.coalesce(F.lit(months.metrics["overall"]), F.lit(0.5))
     history = (
         months.frame.where(earlier)
         .groupBy("dest", "month")
         .agg(F.sum("flights").alias("past_flights"), F.sum("late").alias("past_late"))
     )
 
-    def excess_over(share: Column) -> Column:
-        surplus = F.sum(F.col("past_late") - F.col("past_flights") * share)
-        return surplus / (F.sum("past_flights") + prior_flights)
+    def excess_over(share: Column, weight: Column) -> Column:
+        surplus = F.sum(weight * (F.col("past_late") - F.col("past_flights") * share))
+        return surplus / (F.sum(weight * F.col("past_flights")) + prior_flights)
 
-    seasons = history.groupBy("month").agg(excess_over(overall).alias("season"))
+    overall = F.coalesce(F.lit(months.metrics["overall"]), F.lit(0.5))
+    seasons = history.groupBy("month").agg(excess_over(overall, F.lit(1)).alias("season"))
     seasonal = overall + F.col("season")
-    by_airport = history.join(seasons, "month").groupBy("dest")
-    places = by_airport.agg(excess_over(seasonal).alias("place"))
-    expected = F.greatest(F.lit(0.0), F.least(F.lit(1.0), seasonal + F.col("place")))
-    weight = prior_flights + weather_discount * F.col("past_flights")
-    forecast = (F.col("past_late") + weight * expected) / (F.col("past_flights") + weight)
+
+    nearness = F.pow(F.lit(fading), F.expr("least(ahead, 12 - ahead) - 1"))
+    surroundings = (
+        history.join(seasons, "month")
+        .withColumn("ahead", F.expr("explode(sequence(1, 11))"))
+        .groupBy("dest", F.expr("(month + ahead - 1) % 12 + 1 AS month"))
+        .agg(excess_over(seasonal, nearness).alias("local"))
+    )
+    expected = F.greatest(F.lit(0.0), F.least(F.lit(1.0), seasonal + F.col("local")))
+    late = F.col("past_late") + prior_flights * expected
     return (
         months.frame.where(~earlier)
         .join(history, ["dest", "month"], "left")
+        .join(surroundings, ["dest", "month"], "left")
         .join(seasons, "month", "left")
-        .join(places, "dest", "left")
         .fillna(0)
         .select(
             *("dest", "year", "month", "flights"),
             F.try_divide("late", "flights").alias("actual_share"),
-            forecast.alias("forecast_share"),
+            (late / (F.col("past_flights") + prior_flights)).alias("forecast_share"),
         )
     )
