@@ -48,7 +48,10 @@ def personalized_pagerank(
     """
     if not 0 < reset <= 1 or tolerance <= 0:
         raise ValueError("reset must be above 0 and at most 1, and tolerance above 0")
-    shares = _shares(links)
+    at_home = links.sparkSession.range(1, numPartitions=1).select(F.lit(home).alias("id"))
+    saved = checkpoint(links.select("src", "dst", "weight")).frame
+    dead_ends = at_home.union(saved.select("dst")).subtract(saved.select("src"))
+    shares = _shares(saved.union(dead_ends.select("id", F.lit(home), F.lit(1))))
     restart = F.when(F.col("id") == home, reset).otherwise(0.0)
     score = restart + (1 - reset) * F.expr("coalesce(sum(score * share), 0)")
     previous = F.expr("max(if(moved, NULL, score)) AS previous")
@@ -56,18 +59,14 @@ def personalized_pagerank(
     def walk(scores: DataFrame) -> DataFrame:
         return send(scores, shares.join_side).groupBy("id").agg(score.alias("score"), previous)
 
-    # A step shrinks the error by 1 - reset, which bounds it by the last change. What leaks away at
-    # dead ends would restart at home like everything else, so scaling to a sum of 1 restores it,
-    # and at most doubles the error.
-    error_bound = F.expr("sum(abs(score - previous)) / sum(score)") * (2 * (1 - reset) / reset)
-    start = links.sparkSession.range(1, numPartitions=1).select(F.lit(home).alias("id"))
+    # A step shrinks the error by the factor 1 - reset, so the last change bounds what is left.
+    error_bound = F.expr("sum(abs(score - previous))") * ((1 - reset) / reset)
     settled = iterate(
-        start.withColumn("score", F.lit(1.0)),
+        at_home.withColumn("score", F.lit(1.0)),
         walk,
         until=(error_bound <= tolerance) & F.expr("count(previous) = count(*)"),
-        total=F.sum("score"),
     )
-    return settled.frame.select("id", (F.col("score") / settled.metrics["total"]).alias("score"))
+    return settled.frame.select("id", "score")
 
 
 def _check_reset(reset: float) -> None:

@@ -104,7 +104,7 @@ def delays_between(tables: FlightTables, attribute: str, condition: Condition) -
         "arrivals": F.expr("sum(if(arrdelay IS NULL, 0, copies))"),
         "minutes": F.expr("sum(arrdelay * copies)"),
     }
-    pairs = totals_by(graph.edges.select("src", "dst", "arrdelay", "copies"), keys, totals, ends)
+    pairs = totals_by(graph.edges, keys, totals, ends)
     mean = F.try_divide("minutes", "arrivals").alias("average_arrival_delay")
     return pairs.select(*keys, "edges", mean)
 

@@ -20,7 +20,8 @@ def totals_by(
     codes before any join, so only partial sums are shuffled, a busy airport is no heavier than a
     quiet one, and repeated lookup rows multiply numbers rather than rows.
     """
-    own_keys = [key for key in keys if key in rows.columns]
+    added = {name for lookup in through for name in lookup.attributes}
+    own_keys = [key for key in keys if key not in added]
     codes = dict.fromkeys([*own_keys, *(lookup.key for lookup in through)])
     grouped = rows.groupBy(*(codes if through else keys))
     result = grouped.agg(*(total.alias(name) for name, total in totals.items()))

@@ -19,10 +19,14 @@ class Lookup:
     key: str
     rows: DataFrame
 
+    @property
+    def attributes(self) -> list[str]:
+        """The columns that a join adds."""
+        return [name for name in self.rows.columns if name != self.key]
+
     def attach(self, frame: DataFrame) -> DataFrame:
         """One row for each row of ``frame`` and matching lookup row."""
-        added = [name for name in self.rows.columns if name != self.key]
-        return frame.join(self.rows, self.key).select(*frame.columns, *added)
+        return frame.join(self.rows, self.key).select(*frame.columns, *self.attributes)
 
     def scale(self, totals: DataFrame, amounts: Iterable[str]) -> DataFrame:
         """Like ``attach``, but identical lookup rows multiply ``amounts`` instead of the rows."""

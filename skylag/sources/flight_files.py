@@ -45,7 +45,7 @@ def read_standard_files(
     """
     inbox = Inbox(spark, location)
     accepted, refused = {}, {}
-    for header, file_names in inbox.by_first_line(inbox.listing(pattern)).items():
+    for header, file_names in inbox.by_first_line(inbox.file_names(pattern)).items():
         if is_standard_header(header):
             accepted[header] = file_names
         else:
@@ -73,7 +73,7 @@ def read_by_header(
     the first counts. A field that equals ``null_text`` is null.
     """
     inbox = Inbox(spark, location)
-    files = inbox.by_first_line(inbox.listing(pattern))
+    files = inbox.by_first_line(inbox.file_names(pattern))
     if not files:
         logger.warning("no file in %s matches %s", location, pattern)
     types = {name: TYPED_FLIGHTS[name] for name in columns}

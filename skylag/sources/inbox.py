@@ -31,22 +31,24 @@ class Inbox:
         root = Folder(spark, location).enclosing()
         self._root_path, self._root_uri = root.path, root.uri
 
-    def listing(self, pattern: str = "*") -> DataFrame:
-        """The ``file_name`` of each file whose own name matches the glob; none is opened."""
+    def file_names(self, pattern: str = "*", except_for: DataFrame | None = None) -> list[str]:
+        """The files whose own name matches the glob, in order, less any ``file_name`` excepted.
+
+        None is opened. Scans are planned from this list, which like Spark's own file index has one
+        entry per file, however many rows the files hold.
+        """
         reader = self._spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
-        return reader.load(self._location, "binaryFile").select(self._file_name())
+        files = reader.load(self._location, "binaryFile").select(self._file_name())
+        if except_for is not None:
+            files = files.join(except_for, "file_name", "left_anti")
+        return sorted(file.file_name for file in files.collect())
 
     def lines(self, file_names: Sequence[str]) -> DataFrame:
         """Every line of the files, as ``file_name`` and ``line_text``. Large files are split."""
         return self._scan(self._spark, file_names)
 
-    def by_first_line(self, listing: DataFrame) -> dict[str, list[str]]:
-        """The names of the listed files, grouped by their first line.
-
-        This is what scans are planned from. Like Spark's own file index it has one entry per file,
-        however many rows the files hold.
-        """
-        file_names = sorted(file.file_name for file in listing.collect())
+    def by_first_line(self, file_names: Sequence[str]) -> dict[str, list[str]]:
+        """The file names, grouped by their file's first line."""
         first_lines = self._first_lines(file_names) if file_names else {}
         groups = defaultdict(list)
         for file_name in file_names:

@@ -66,12 +66,12 @@ class DailyUpdateCounts(LiveTable):
         if not unseen.row_count:
             return
         if batch_id > self.set_aside.last_batch:
-            self.set_aside.commit(unseen.frame.where("standing != 'timely'"), batch_id=batch_id)
+            self.set_aside.append(unseen.frame.where("standing != 'timely'"), batch_id=batch_id)
         if batch_id > self.table.last_batch:
             years = {(year,) for year, _ in arrived.metrics["partitions"]}
             counts = _with_counted(self.table.read(years), unseen.frame)
             self.table.commit(self.table.compacted(counts), replacing=years, batch_id=batch_id)
-        self._seen.commit(self._seen.compacted(unseen.frame.select(*_SEEN)))
+        self._seen.append(unseen.frame)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("report_year")

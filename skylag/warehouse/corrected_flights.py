@@ -62,4 +62,4 @@ class CorrectedFlights:
     def _reject(self, updates: DataFrame) -> None:
         rejected = updates.withColumn("reason", rejection_reason()).where(all_present("reason"))
         unseen = rejected.distinct().join(self.quarantine.read(), "update_id", "left_anti")
-        self.quarantine.commit(unseen)
+        self.quarantine.append(unseen)

@@ -61,16 +61,14 @@ class FlightIngest:
         """
         self._update_ledger()
         inbox = Inbox(self._spark, location)
-        delivered = inbox.listing()
-        handled = 0
-        while max_files is None or handled < max_files:
-            room = files_per_load if max_files is None else min(files_per_load, max_files - handled)
-            waiting = delivered.join(self.ledger.read(), "file_name", "left_anti")
-            taken = self._load_files(inbox, waiting.orderBy("file_name").limit(room))
-            handled += taken
-            if not taken or taken < room:
-                break
-        return handled
+        file_names = inbox.file_names(except_for=self.ledger.read())[:max_files]
+        for start in range(0, len(file_names), files_per_load):
+            files = inbox.by_first_line(file_names[start : start + files_per_load])
+            load = self.lines.last_batch + 1
+            routed = _route(_read_lines(inbox, files)).withColumn("load", F.lit(load))
+            self.lines.commit(routed, batch_id=load)
+            self._update_ledger()
+        return len(file_names)
 
     def flights(self) -> DataFrame:
         """The typed flights loaded so far, with their ``file_name``."""
@@ -91,15 +89,6 @@ class FlightIngest:
         files = self.ledger.read().join(stored, "file_name", "left").fillna(0)
         return files.select("file_name", "status", *counts)
 
-    def _load_files(self, inbox: Inbox, listing: DataFrame) -> int:
-        files = inbox.by_first_line(listing)
-        if files:
-            load = self.lines.last_batch + 1
-            routed = _route(_read_lines(inbox, files)).withColumn("load", F.lit(load))
-            self.lines.commit(routed, batch_id=load)
-            self._update_ledger()
-        return sum(len(file_names) for file_names in files.values())
-
     def _sent_to(self, destination: str) -> DataFrame:
         return self.lines.read({part for part in self.lines.partitions if part[1] == destination})
 
@@ -116,7 +105,7 @@ class FlightIngest:
                 F.expr("count_if(destination = 'quarantine') AS bad_lines"),
             )
         )
-        self.ledger.commit(entries, batch_id=loaded)
+        self.ledger.append(entries, batch_id=loaded)
 
 
 def _read_lines(inbox: Inbox, files: Mapping[str, Sequence[str]]) -> DataFrame:

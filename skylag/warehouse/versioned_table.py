@@ -8,6 +8,7 @@ restarted stream skip it. A table has one writer at a time. Nothing is ever dele
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -98,6 +99,13 @@ class VersionedTable:
         content = {"version": version, "last_batch": last_batch, "folders": folders}
         self._versions.create(f"{version:010d}.json", json.dumps(content))
 
+    def append(self, rows: DataFrame, batch_id: int | None = None, max_folders: int = 32) -> None:
+        """Add ``rows``. A partition that has gathered ``max_folders`` is rewritten as one."""
+        folders = Counter(tuple(values) for values in self._current()["folders"].values())
+        scattered = {partition for partition, count in folders.items() if count >= max_folders}
+        gathered = self.read(scattered).unionByName(rows.select(*self._columns))
+        self.commit(self.compacted(gathered), replacing=scattered, batch_id=batch_id)
+
     def upsert(self, rows: DataFrame, key: Sequence[str], batch_id: int | None = None) -> None:
         """Put ``rows`` in place of all stored rows with their ``key``, in which null is a value.
 

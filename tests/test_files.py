@@ -96,14 +96,14 @@ def test_first_lines_are_found_in_every_kind_of_file(spark, tmp_path):
     (tmp_path / "empty.csv").touch()
     files = Inbox(spark, str(tmp_path))
     expected = {"first": ["marked.csv", "packed.csv.gz", "unended.csv"], "": ["blank.csv"]}
-    assert files.by_first_line(files.listing()) == expected
+    assert files.by_first_line(files.file_names()) == expected
 
 
 def test_only_the_start_of_a_file_is_read_for_its_first_line(spark, tmp_path):
     whole = gzip.compress("\n".join(["first", *map(str, range(500_000))]).encode())
     (tmp_path / "unreadable_end.csv.gz").write_bytes(whole[: len(whole) // 2])
     files = Inbox(spark, str(tmp_path))
-    assert files.by_first_line(files.listing()) == {"first": ["unreadable_end.csv.gz"]}
+    assert files.by_first_line(files.file_names()) == {"first": ["unreadable_end.csv.gz"]}
 
 
 def test_a_file_split_over_many_tasks_loses_no_row(spark, setting, tmp_path):

@@ -47,6 +47,14 @@ def test_an_upsert_rewrites_only_its_partitions_and_is_atomic(spark, tmp_path):
     assert_rows(snapshot, first)
 
 
+def test_appends_do_not_pile_up_folders(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), {"id": "bigint"})
+    for number in range(4):
+        table.append(spark.range(number, number + 1), max_folders=2)
+        assert len(table.live_folders()) <= 2
+    assert_rows(table.read(), [(0,), (1,), (2,), (3,)])
+
+
 def test_a_version_is_never_overwritten(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create("1.json", "first")
