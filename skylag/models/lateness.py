@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.functions.calendar import hour_of_day
@@ -16,61 +15,78 @@ from skylag.functions.columns import all_present
 from skylag.plans.lineage import checkpoint
 
 _FEATURES = ["dep_hour", "month", "dayofweek", "uniquecarrier", "origin", "dest"]
-_HASH_BUCKETS = 2**15
+_HASH_BUCKETS = 2**14
 
 
 @dataclass(frozen=True)
 class LatenessModel:
     """A logistic regression with one effect per hour, month, weekday, carrier and airport.
 
-    The values are hashed, so one that is null or was never seen simply has no effect.
+    The model is a table. Each row of ``effects`` has one feature's value and its ``effect`` on the
+    log-odds of being late; the row without any feature holds the intercept. A value that is null
+    or was never seen has no effect.
     """
 
-    stages: PipelineModel
+    effects: DataFrame
 
     @classmethod
-    def train(cls, flights: DataFrame, penalty: float = 30.0) -> LatenessModel:
+    def train(cls, flights: DataFrame, penalty: float = 30.0, passes: int = 20) -> LatenessModel:
         """Fit the flights that have an arrival delay.
 
         Flights with equal features and outcome become one weighted row first, so the solver's
-        passes are over the timetable's combinations and not over the flights. ``penalty`` is the
+        ``passes`` are over the timetable's combinations, not over the flights. ``penalty`` is the
         precision of a normal prior on each effect, which keeps rarely flown airports near average.
         """
+        spark = flights.sparkSession
         outcomes = _with_features(flights.where(all_present("arrdelay")))
         counted = outcomes.groupBy(*_FEATURES, F.expr("double(arrdelay > 0) AS label")).count()
         # One featureless flight of each outcome keeps the fit finite on one-sided or empty data.
-        prior = flights.sparkSession.range(2, numPartitions=1)
-        prior = prior.selectExpr("double(id) AS label", "1L AS count")
-        cells = checkpoint(counted.unionByName(prior, True), flights=F.sum("count"))
+        prior = spark.range(2, numPartitions=1).selectExpr("double(id) AS label", "1L AS count")
+        cells = checkpoint(counted.unionByName(prior, allowMissingColumns=True), n=F.sum("count"))
+
         hasher = FeatureHasher(
             inputCols=_FEATURES,
             categoricalCols=_FEATURES,
             outputCol="features",
             numFeatures=_HASH_BUCKETS,
         )
-        regression = LogisticRegression(
+        fitted = LogisticRegression(
             weightCol="count",
-            regParam=penalty / cells.metrics["flights"],
+            regParam=penalty / cells.metrics["n"],
             standardization=False,
-            maxIter=40,
-            tol=1e-5,
+            maxIter=passes,
+        ).fit(hasher.transform(cells.frame))
+
+        coefficients = spark.createDataFrame(
+            pa.table({"bucket": range(_HASH_BUCKETS), "effect": fitted.coefficients.toArray()})
         )
-        return cls(Pipeline(stages=[hasher, regression]).fit(cells.frame))
+        values = hasher.transform(_one_value_per_row(cells.frame))
+        bucket = F.get(F.unwrap_udt("features")["indices"], 0).alias("bucket")
+        effects = values.select(*_FEATURES, bucket).join(coefficients, "bucket", "left")
+        return cls(effects.drop("bucket").fillna(fitted.intercept, ["effect"]))
 
     @classmethod
-    def load(cls, path: str) -> LatenessModel:
+    def load(cls, spark: SparkSession, path: str) -> LatenessModel:
         """A model that ``save`` has stored."""
-        return cls(PipelineModel.load(path))
+        return cls(spark.read.parquet(path))
 
     def save(self, path: str) -> None:
         """Store the model in a new folder."""
-        self.stages.save(path)
+        self.effects.write.parquet(path)
 
     def score(self, flights: DataFrame) -> DataFrame:
         """The typed flights, each with its ``probability`` of arriving late."""
-        scored = self.stages.transform(_with_features(flights))
-        late = vector_to_array(F.col("probability"))[1]
-        return scored.select(*flights.columns, late.alias("probability"))
+        featureless = " AND ".join(f"{feature} IS NULL" for feature in _FEATURES)
+        intercept = self.effects.where(featureless).first().effect
+        scored = _with_features(flights).withColumn("log_odds", F.lit(intercept))
+        for feature in _FEATURES:
+            known = self.effects.where(all_present(feature)).select(feature, "effect")
+            scored = (
+                scored.join(known, feature, "left")
+                .withColumn("log_odds", F.expr("log_odds + coalesce(effect, 0)"))
+                .drop("effect")
+            )
+        return scored.select(*flights.columns, F.expr("1 / (1 + exp(-log_odds)) AS probability"))
 
 
 def backtest_lateness(flights: DataFrame, first_test_year: int, model_path: str) -> DataFrame:
@@ -80,7 +96,7 @@ def backtest_lateness(flights: DataFrame, first_test_year: int, model_path: str)
     """
     LatenessModel.train(flights.where(F.col("year") < first_test_year)).save(model_path)
     held_out = flights.where((F.col("year") >= first_test_year) & all_present("arrdelay"))
-    scored = LatenessModel.load(model_path).score(held_out)
+    scored = LatenessModel.load(flights.sparkSession, model_path).score(held_out)
     return scored.select(
         *("year", "month", "dayofmonth", "crsdeptime", "uniquecarrier", "flightnum"),
         *("origin", "dest", F.expr("arrdelay > 0 AS is_late"), "probability"),
@@ -89,3 +105,9 @@ def backtest_lateness(flights: DataFrame, first_test_year: int, model_path: str)
 
 def _with_features(flights: DataFrame) -> DataFrame:
     return flights.withColumn("dep_hour", hour_of_day("crsdeptime"))
+
+
+def _one_value_per_row(cells: DataFrame) -> DataFrame:
+    """A row for each value of each feature, with the other features null."""
+    by_value = cells.groupingSets([[feature] for feature in _FEATURES], *_FEATURES).count()
+    return by_value.select(*_FEATURES).distinct()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from skylag.functions.columns import evaluated_once
 from skylag.functions.csv_lines import split_fields
 from skylag.operators.casts import cast_columns, infer_number_types
-from skylag.schema import CORE_COLUMNS, TYPED_FLIGHTS
+from skylag.schema import TYPED_FLIGHTS
 from skylag.sources.inbox import Inbox
 from skylag.sources.tables import empty_table
 
@@ -64,7 +64,7 @@ def read_by_header(
     location: str,
     pattern: str = "*.csv",
     *,
-    columns: Sequence[str] = CORE_COLUMNS,
+    columns: Sequence[str] = STANDARD_COLUMNS,
     null_text: str = "",
 ) -> DataFrame:
     """The typed ``columns`` of the matching files, found by name in each file's own header.
@@ -80,12 +80,19 @@ def read_by_header(
     return _read_records(spark, inbox, files, types, null_text)
 
 
-def read_year(spark: SparkSession, location: str, year: int, *, null_text: str = "") -> DataFrame:
+def read_year(
+    spark: SparkSession,
+    location: str,
+    year: int,
+    *,
+    columns: Sequence[str] = STANDARD_COLUMNS,
+    null_text: str = "",
+) -> DataFrame:
     """``read_by_header`` for the files named ``<year>.csv``. No other file is opened.
 
     The name alone decides: a row of another year that was filed there stays.
     """
-    return read_by_header(spark, location, f"{year}.csv", null_text=null_text)
+    return read_by_header(spark, location, f"{year}.csv", columns=columns, null_text=null_text)
 
 
 def is_standard_header(line: str) -> bool:

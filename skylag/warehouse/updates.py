@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from skylag.functions.numbers import lenient_integer
 from skylag.operators.casts import normalize_flights
+from skylag.operators.joins import join_on_values
 from skylag.schema import CORE_COLUMNS, FLIGHT_KEY
 
 # The columns that order a key's updates, most significant first.
@@ -32,14 +33,16 @@ def winners(updates: DataFrame) -> DataFrame:
     values = [name for name in CORE_COLUMNS if name not in FLIGHT_KEY]
     withdrawn = (F.col("change_kind") == "D").alias("withdrawn")
     latest = F.max(F.struct(*PRECEDENCE, withdrawn, *values)).alias("latest")
-    return accepted.groupBy(*FLIGHT_KEY).agg(latest).select(*FLIGHT_KEY, "latest.*")
+    # This aggregate sorts its input, which is much faster with a hash as the leading key.
+    by_key = accepted.groupBy(F.xxhash64(*FLIGHT_KEY), *FLIGHT_KEY)
+    return by_key.agg(latest).select(*FLIGHT_KEY, "latest.*")
 
 
 def superseding(candidates: DataFrame, applied: DataFrame) -> DataFrame:
     """The ``candidates`` that beat the update already ``applied`` to their key, if there is one."""
     precedence = F.struct(*PRECEDENCE)
     standing = applied.select(*FLIGHT_KEY, precedence.alias("standing"))
-    compared = candidates.join(standing, list(FLIGHT_KEY), "left")
+    compared = join_on_values(candidates, standing, FLIGHT_KEY, "left")
     return compared.where(F.isnull("standing") | (precedence > F.col("standing"))).drop("standing")
 
 
