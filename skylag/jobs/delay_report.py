@@ -17,6 +17,7 @@ def run_delay_report(spark: SparkSession, inputs: CsvInputs, output: Publisher)
 
     The flight files are read once, into totals that all analyses share.
     """
+    output.require_room_for("delay_report")
     tables = inputs.read(spark)
     study = DelayStudy.of(tables.flights, tables.carriers).condensed()
     questions = {

@@ -27,6 +27,8 @@ class CsvInputs:
             flights = read_by_header(spark, self.flights, null_text=self.null_text)
         else:
             flights = read_year(spark, self.flights, year, null_text=self.null_text)
+        if not flights.inputFiles():
+            raise FileNotFoundError(f"no flight file named {year or '*'}.csv in {self.flights}")
         return FlightTables(
             flights,
             read_carriers(spark, self.carriers, nullValue=self.null_text),

@@ -1,5 +1,7 @@
 """The network report: four analyses of one year's route network, and two charts of them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skylag.jobs.inputs import CsvInputs
@@ -19,19 +21,17 @@ def run_network_report(
 
     Only the files of ``year`` are read, once, into a narrow typed table that the analyses share.
     """
+    output.require_room_for("network_report")
     tables = inputs.read(spark, year)
     tables = tables.with_flights(store(tables.flights.select(*_COLUMNS_USED), "network-flights"))
     services = ServiceNetwork.of(tables)
-    analyses = output.publish_all(
-        {
-            "sfo_most_delayed_routes": lambda: standard.sfo_most_delayed_routes(tables),
-            "connections_ord_rno": lambda: standard.connections_ord_rno(services),
-            "connections_rno_stl_avoid_sjc": lambda: standard.connections_rno_stl_avoid_sjc(
-                services
-            ),
-            "most_connected_airports": lambda: standard.most_connected_airports(tables),
-        }
-    )
+    questions = {
+        "sfo_most_delayed_routes": partial(standard.sfo_most_delayed_routes, tables),
+        "connections_ord_rno": partial(standard.connections_ord_rno, services),
+        "connections_rno_stl_avoid_sjc": partial(standard.connections_rno_stl_avoid_sjc, services),
+        "most_connected_airports": partial(standard.most_connected_airports, tables),
+    }
+    analyses = output.publish_all(questions)
     panels = [
         Panel(
             "Best-connected airports, by PageRank",

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skylag.functions.columns import all_present, ascending
@@ -40,7 +40,7 @@ def report_table(panels: Sequence[Panel]) -> DataFrame:
 
 
 def _panel_rows(number: int, panel: Panel) -> DataFrame:
-    order_by: Column = F.col(panel.order_by) if panel.order_by else F.lit(0)
+    order_by = F.col(panel.order_by) if panel.order_by else F.lit(0)
     return panel.analysis.select(
         F.lit(number).alias("panel"),
         F.lit(panel.title).alias("title"),

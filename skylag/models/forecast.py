@@ -59,7 +59,10 @@ def backtest_late_shares(
         .join(seasons, "month", "left")
         .fillna(0)
         .select(
-            *("dest", "year", "month", "flights"),
+            "dest",
+            "year",
+            "month",
+            "flights",
             F.try_divide("late", "flights").alias("actual_share"),
             (late / (F.col("past_flights") + prior_flights)).alias("forecast_share"),
         )

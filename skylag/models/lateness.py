@@ -97,10 +97,9 @@ def backtest_lateness(flights: DataFrame, first_test_year: int, model_path: str)
     LatenessModel.train(flights.where(F.col("year") < first_test_year)).save(model_path)
     held_out = flights.where((F.col("year") >= first_test_year) & all_present("arrdelay"))
     scored = LatenessModel.load(flights.sparkSession, model_path).score(held_out)
-    return scored.select(
-        *("year", "month", "dayofmonth", "crsdeptime", "uniquecarrier", "flightnum"),
-        *("origin", "dest", F.expr("arrdelay > 0 AS is_late"), "probability"),
-    )
+    departure = ["year", "month", "dayofmonth", "crsdeptime"]
+    service = ["uniquecarrier", "flightnum", "origin", "dest"]
+    return scored.selectExpr(*departure, *service, "arrdelay > 0 AS is_late", "probability")
 
 
 def _with_features(flights: DataFrame) -> DataFrame:

@@ -19,10 +19,9 @@ def graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_flight_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flights of 2008 as edges, with their airline and the place they go to."""
-    return graphs.flight_edges(_network_year(spark, data_dir)).select(
-        *("src", "dst", "dst_city", "dst_state", "uniquecarrier", "airline_name", "flightnum"),
-        *("month", "dayofmonth", "dayofweek", "arrdelay", "depdelay"),
-    )
+    service = ["src", "dst", "dst_city", "dst_state", "uniquecarrier", "airline_name", "flightnum"]
+    edges = graphs.flight_edges(_network_year(spark, data_dir))
+    return edges.select(*service, "month", "dayofmonth", "dayofweek", "arrdelay", "depdelay")
 
 
 def graph_service_edges(spark: SparkSession, data_dir: str) -> DataFrame:

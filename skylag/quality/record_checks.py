@@ -23,7 +23,9 @@ def failing_records(raw_flights: DataFrame) -> DataFrame:
     numbers = [*NUMBER_TEXT_COLUMNS, "actualelapsedtime", "crselapsedtime"]
     typed = raw_flights.select(
         F.struct("*").alias("record"),
-        *("year", "dayofmonth", "dayofweek"),
+        "year",
+        "dayofmonth",
+        "dayofweek",
         *(lenient_integer(name).cast("bigint").alias(name) for name in numbers),
     )
     return (

@@ -34,6 +34,10 @@ class Folder:
             path = path.getParent()
         return Folder(self._spark, path.toString())
 
+    def contains(self, name: str) -> bool:
+        """Whether there is a file or folder of that name in it."""
+        return self._files.exists(self._hadoop_path(self._path, name))
+
     def read_last(self, pattern: str) -> str | None:
         """The text of the small file that is last by name among those matching, if there is one."""
         matches = self._files.globStatus(self._hadoop_path(self._path, pattern))
@@ -54,5 +58,5 @@ class Folder:
         finally:
             stream.close()
         final = self._hadoop_path(self._path, name)
-        if self._files.exists(final) or not self._files.rename(draft, final):
+        if self.contains(name) or not self._files.rename(draft, final):
             raise FileExistsError(final.toString())

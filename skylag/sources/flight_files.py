@@ -74,8 +74,6 @@ def read_by_header(
     """
     inbox = Inbox(spark, location)
     files = inbox.by_first_line(inbox.file_names(pattern))
-    if not files:
-        logger.warning("no file in %s matches %s", location, pattern)
     types = {name: TYPED_FLIGHTS[name] for name in columns}
     return _read_records(spark, inbox, files, types, null_text)
 
@@ -128,7 +126,10 @@ def _read_records(
     scans = []
     for header, file_names in files.items():
         names = next(csv.reader([header.lower()]))
-        width = 1 + max((names.index(name) for name in types if name in names), default=0)
+        positions = [names.index(name) for name in types if name in names]
+        if not positions:
+            logger.warning("no known column in the first line of %s", ", ".join(file_names))
+        width = max(positions, default=0) + 1
         fields = evaluated_once(split_fields(F.col("line_text"), width)).alias("fields")
         records = inbox.lines(file_names).where(is_record(header)).select("file_name", fields)
         scans.append(unpack_fields(records, names, types, null_text))

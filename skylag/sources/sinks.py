@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from skylag.plans.sessions import side_by_side
+from skylag.sources.filesystem import Folder
 
 CSV_NULL_TEXT = r"\N"
 
@@ -58,6 +59,12 @@ class Publisher:
     options: Mapping[str, str] = field(default_factory=dict)
     mode: str = "errorifexists"
 
+    def require_room_for(self, name: str) -> None:
+        """Fail now, not after hours of work, if an earlier copy of ``name`` is in the way."""
+        taken = Folder(SparkSession.active(), self.folder).contains(name)
+        if taken and self.mode == "errorifexists":
+            raise FileExistsError(f"{self.folder}/{name} exists, and overwriting was not asked for")
+
     def publish(self, name: str, result: DataFrame) -> DataFrame:
         """Write ``result`` and return what the written copy holds."""
         path = f"{self.folder}/{name}"

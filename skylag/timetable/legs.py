@@ -20,8 +20,5 @@ def scheduled_legs(flights: DataFrame) -> DataFrame:
     typed = cast_columns(planned, {"crselapsedtime": "int"})
     timed = where_computed(typed, ["crselapsedtime"], F.col("crselapsedtime") > 0)
     leaves = minute_of_day("crsdeptime").cast("bigint")
-    return dated(timed).select(
-        *("flight_date", "uniquecarrier", "origin", "dest"),
-        leaves.alias("leaves"),
-        (leaves + F.col("crselapsedtime")).alias("lands"),
-    )
+    legs = dated(timed).withColumns({"leaves": leaves, "lands": leaves + F.col("crselapsedtime")})
+    return legs.select("flight_date", "uniquecarrier", "origin", "dest", "leaves", "lands")

@@ -6,6 +6,7 @@ from skylag.cli import main
 from skylag.delays.study import DelayStudy
 from skylag.jobs.delay_report import run_delay_report
 from skylag.jobs.inputs import CsvInputs
+from skylag.jobs.network_report import run_network_report
 from skylag.network.connections import ServiceNetwork
 from skylag.sources.sinks import Publisher
 from tests.support import assert_rows, tuples
@@ -118,6 +119,15 @@ def test_network_report_from_the_command_line(spark, inputs, tmp_path):
     assert bars == [*ranks.items(), ("ORD", 40.0), ("RNO", 10.0)]
 
 
+def test_a_report_does_not_start_without_input_or_room(spark, inputs, tmp_path):
+    with pytest.raises(FileNotFoundError, match="1999.csv"):
+        run_network_report(spark, inputs, 1999, Publisher(str(tmp_path)))
+    (tmp_path / "delay_report").mkdir()
+    with pytest.raises(FileExistsError):
+        run_delay_report(spark, inputs, Publisher(str(tmp_path)))
+    assert [path.name for path in tmp_path.iterdir()] == ["delay_report"]
+
+
 def test_other_readings_of_the_delay_questions(spark, inputs):
     tables = inputs.read(spark)
     study = DelayStudy.of(tables.flights, tables.carriers)
