@@ -10,6 +10,7 @@ from skylag.operators.lookups import carrier_codes, with_carrier, with_cities
 from skylag.operators.ranking import descending_ranks, sorted_evenly
 from skylag.plans.lineage import checkpoint
 from skylag.schema import CORE_COLUMNS
+from skylag.sources.sinks import Publisher
 from skylag.sources.tables import FlightTables
 
 
@@ -25,7 +26,7 @@ def ranked_late_departures(flights: DataFrame, carriers: DataFrame) -> DataFrame
     """All late departures, worst first, with ``delay_rank``. Equal delays share a rank.
 
     The ranks come from a histogram of the delays, so the flights go through one parallel sort and
-    no window. Written out, the part files follow each other in this order.
+    no window.
     """
     late = delayed(flights, "depdelay").select(*CORE_COLUMNS)
     histogram = totals_by(late, ["depdelay"], {"flights": F.count("*")}, [carrier_codes(carriers)])
@@ -34,3 +35,13 @@ def ranked_late_departures(flights: DataFrame, carriers: DataFrame) -> DataFrame
     )
     ranked = with_carrier(late, carriers).join(ranks.join_side, "depdelay")
     return sorted_evenly(ranked.select("delay_rank", *CORE_COLUMNS, "airline_name"), "delay_rank")
+
+
+def export_late_departures(flights: DataFrame, carriers: DataFrame, output: Publisher) -> DataFrame:
+    """Publish ``ranked_late_departures`` as part files that follow each other in rank order.
+
+    Spark does not read files back in order, so the sorted rows are checkpointed and returned.
+    """
+    ranked = checkpoint(ranked_late_departures(flights, carriers)).frame
+    output.publish("late_departures", ranked)
+    return ranked

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skylag.delays import airports, carriers, extracts, routes, standard
 from skylag.delays.study import DelayStudy
-from skylag.operators.ranking import sorted_evenly
 from skylag.plans.workspace import new_folder
 from skylag.sources.sinks import Publisher
 from skylag.sources.tables import FlightTables, load_airports, load_carriers, load_flights
@@ -129,11 +128,12 @@ def late_arrival_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_late_departures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export all late departures as ranked, ordered files, and return what the files hold."""
-    flights = load_flights(spark, data_dir)
-    ranked = extracts.ranked_late_departures(flights, load_carriers(spark, data_dir))
-    exported = Publisher(new_folder(spark, "export")).publish("late_departures", ranked)
-    return sorted_evenly(exported, "delay_rank")
+    """Export all late departures, ranked and worst first, as files that keep that order."""
+    return extracts.export_late_departures(
+        load_flights(spark, data_dir),
+        load_carriers(spark, data_dir),
+        Publisher(new_folder(spark, "export")),
+    )
 
 
 def _study(spark: SparkSession, data_dir: str) -> DelayStudy:

@@ -37,7 +37,7 @@ def infer_number_types(frame: DataFrame, columns: Sequence[str]) -> dict[str, st
         .otherwise(3)
     )
     cells = frame.unpivot([], list(columns), "name", "cell").where("cell IS NOT NULL")
-    widths = dict(cells.groupBy("name").agg(F.max(width)).collect())
+    widths = dict(cells.distinct().groupBy("name").agg(F.max(width)).collect())
     return {name: narrowest_first[widths.get(name, -1)] for name in columns}
 
 

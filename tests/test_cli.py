@@ -1,6 +1,8 @@
 """Asking questions from the command line."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -21,6 +23,11 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert set(listed) == set(named_queries()) and all(listed.values())
 
 
+def test_every_query_is_documented():
+    text = (Path(__file__).parents[1] / "QUERIES.md").read_text("utf-8")
+    assert set(re.findall(r"^\| `(\w+)` \|", text, re.MULTILINE)) == set(named_queries())
+
+
 def test_a_query_is_written_in_the_chosen_format(data, tmp_path):
     output = tmp_path / "result"
     main(["query", "carrier_arrival_delay", "--data", data, f"--output={output}", "--format=json"])

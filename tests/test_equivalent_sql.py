@@ -4,7 +4,7 @@ import pytest
 
 from skylag.catalog import named_queries
 from skylag.equivalent_sql import equivalent_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, database
 
 STATED = {name: query for name, query in named_queries().items() if equivalent_sql(query)}
 
@@ -19,6 +19,23 @@ def test_on_sample_tables(spark, data_root, name):
     assert_matches_sql(spark, STATED[name], str(data_root / "sf0.001"))
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "east_coast_arrival_delay",
+        "sfo_weekday_arrival_delay",
+        "carrier_arrival_delay",
+        "sfo_carrier_ranking",
+        "carrier_city_pair_delay",
+        "flights_by_date",
+    ],
+)
+def test_sorted_results_come_in_the_stated_order(spark, awkward_dir, name):
+    expected = database(awkward_dir).sql(equivalent_sql(STATED[name])).fetchall()
+    actual = STATED[name](spark, awkward_dir).collect()
+    assert [row[:2] for row in actual] == [row[:2] for row in expected]
+
+
 def test_the_other_queries_are_the_ones_with_tests_of_their_own():
     assert set(named_queries()) - set(STATED) == {
         "airport_communities",

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from skylag.delays.extracts import ranked_late_departures
+from skylag.delays.extracts import export_late_departures
 from skylag.schema import RAW_FLIGHTS, TYPED_FLIGHTS
 from skylag.sources.flight_files import read_standard_files, read_year
 from skylag.sources.inbox import Inbox
@@ -168,7 +168,8 @@ def test_writer_options_and_partitioning_are_passed_on(spark, tmp_path):
 def test_the_sequence_of_exported_files_keeps_the_order(spark, setting, sample_dir, tmp_path):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     tables = FlightTables.load(spark, sample_dir)
-    Publisher(str(tmp_path)).publish("out", ranked_late_departures(tables.flights, tables.carriers))
-    parts = sorted(tmp_path.glob("out/part-*"))
+    returned = export_late_departures(tables.flights, tables.carriers, Publisher(str(tmp_path)))
+    parts = sorted(tmp_path.glob("late_departures/part-*"))
     ranks = [rank for part in parts for rank in pq.read_table(part)["delay_rank"].to_pylist()]
-    assert len(parts) > 1 and ranks == sorted(ranks)
+    assert len(parts) > 1
+    assert ranks == sorted(ranks) == [row.delay_rank for row in returned.collect()]

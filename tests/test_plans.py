@@ -43,6 +43,12 @@ def test_stored_rows_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_checkpoint_needs_nothing_that_an_executor_holds(spark):
+    saved = checkpoint(spark.range(10).groupBy("id").count()).frame
+    lineage = saved.rdd.toDebugString().decode()
+    assert "ReliableCheckpointRDD" in lineage and "Shuffled" not in lineage
+
+
 def test_broadcasting_depends_on_measured_bytes(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "1KB")
     assert checkpoint(spark.range(2).selectExpr("repeat('x', 10) AS text")).is_small
