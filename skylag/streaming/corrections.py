@@ -65,9 +65,9 @@ class DailyUpdateCounts(LiveTable):
         )
         if not unseen.row_count:
             return
-        if batch_id > self.set_aside.last_batch:
+        if not self.set_aside.has_applied(batch_id):
             self.set_aside.append(unseen.frame.where("standing != 'timely'"), batch_id=batch_id)
-        if batch_id > self.table.last_batch:
+        if not self.table.has_applied(batch_id):
             years = {(year,) for year, _ in arrived.metrics["partitions"]}
             counts = _with_counted(self.table.read(years), unseen.frame)
             self.table.commit(self.table.compacted(counts), replacing=years, batch_id=batch_id)

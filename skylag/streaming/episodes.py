@@ -44,7 +44,7 @@ class DelayEpisodes(LiveTable):
         return events.select("origin", "flight_date", minute, "depdelay")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= self.table.last_batch:
+        if self.table.has_applied(batch_id):
             return
         reach = F.year(F.min("started_at") - self._gap())
         pieces = checkpoint(self._pieces(batch), first_year=reach)

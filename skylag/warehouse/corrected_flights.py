@@ -40,7 +40,8 @@ class CorrectedFlights:
         if self.table.version:
             raise FileExistsError("the flight table has been created already")
         uncorrected = [F.lit(None).cast(kind).alias(name) for name, kind in PRECEDENCE.items()]
-        self.table.commit(flights.select("*", *uncorrected, F.lit(False).alias("withdrawn")))
+        rows = flights.select(*CORE_COLUMNS, *uncorrected, F.lit(False).alias("withdrawn"))
+        self.table.commit(self.table.compacted(rows))
 
     def merge(self, updates: DataFrame) -> None:
         """Apply updates, as received, and quarantine the unusable ones with the reason.

@@ -57,6 +57,16 @@ class VersionedTable:
         """The partitions that hold rows."""
         return {tuple(values) for values in self._current()["folders"].values()}
 
+    def has_applied(self, batch_id: int) -> bool:
+        """Whether a stream's batch is the last one committed, coming again after a restart."""
+        last_batch = self.last_batch
+        if batch_id < last_batch:
+            raise RuntimeError(
+                f"batch {batch_id} comes after batch {last_batch}: the stream has lost its "
+                "checkpoint and would count rows twice"
+            )
+        return batch_id == last_batch
+
     def live_folders(self, partitions: Collection[Partition] | None = None) -> list[str]:
         """The data folders in use. Any others only serve readers of earlier versions."""
         return [

@@ -45,6 +45,9 @@ def test_an_upsert_rewrites_only_its_partitions_and_is_atomic(spark, tmp_path):
     assert_rows(table.read(), [(1, "a", 1), (None, None, 20), (None, "b", 3), (2, "c", 4)])
     assert (table.version, table.last_batch, table.live_folders({(1,)})) == (2, 7, untouched)
     assert_rows(snapshot, first)
+    assert table.has_applied(7) and not table.has_applied(8)
+    with pytest.raises(RuntimeError, match="lost its checkpoint"):
+        table.has_applied(0)
 
 
 def test_appends_do_not_pile_up_folders(spark, tmp_path):
