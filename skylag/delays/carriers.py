@@ -17,7 +17,7 @@ CANCELLATION_REASONS = {"A": "carrier", "B": "weather", "C": "air_system", "D":
 
 
 def ranking_per_airport(flights: DataFrame, carriers: DataFrame) -> DataFrame:
-    """The carriers at every destination by how late their late arrivals are, best first."""
+    """Each destination's carriers in order of the mean delay of their late arrivals, best first."""
     means = mean_by(
         delayed(flights.where(all_present("dest")), "arrdelay"),
         ["dest", "uniquecarrier", "airline_name"],

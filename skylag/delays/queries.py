@@ -10,22 +10,22 @@ from skylag.sources.tables import FlightTables, load_airports, load_carriers, lo
 
 
 def sfo_monthly_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late the late arrivals at SFO are, by month."""
+    """The monthly mean delay of flights that reach SFO late."""
     return standard.sfo_monthly_arrival_delay(_study(spark, data_dir))
 
 
 def sfo_monthly_departure_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late the late departures bound for SFO are, by month."""
+    """The monthly mean delay of flights that leave late for SFO."""
     return standard.sfo_monthly_departure_delay(_study(spark, data_dir))
 
 
 def ord_monthly_departure_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late the late departures bound for ORD are, by month."""
+    """The monthly mean delay of flights that leave late for ORD."""
     return standard.ord_monthly_departure_delay(_study(spark, data_dir))
 
 
 def sfo_weekday_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late the late arrivals at SFO are, by weekday."""
+    """The mean delay of flights that reach SFO late, from Monday to Sunday."""
     return standard.sfo_weekday_arrival_delay(_study(spark, data_dir))
 
 

@@ -1,4 +1,4 @@
-"""Splitting single CSV lines in which fields may be double-quoted, with quotes doubled inside."""
+"""Splitting and checking single CSV lines that are quoted as in RFC 4180."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""Predicting from the timetable alone whether a flight will arrive late."""
+"""A flight's chance of arriving late, from what is known when it is booked."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Grouping airports by the shape of their delay season."""
+"""Which airports have their bad months at the same time of year."""
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -16,7 +16,7 @@ _MAX_ATTEMPTS = 20
 
 
 def season_clusters(flights: DataFrame, k: int = 4, seed: int = 0) -> DataFrame:
-    """Split the ``season_profiles`` into ``k`` clusters, or one per distinct profile if fewer.
+    """Split the ``season_profiles`` into ``k`` clusters; equal profiles are never parted.
 
     ``cluster_no`` numbers the clusters by their lowest airport code, and ``centre_distance`` is
     the distance from an airport's profile to the mean of its cluster.

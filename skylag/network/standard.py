@@ -11,17 +11,17 @@ from skylag.sources.tables import FlightTables
 
 
 def sfo_most_delayed_routes(tables: FlightTables) -> DataFrame:
-    """The ten routes from SFO whose late arrivals are latest."""
+    """The ten worst routes out of SFO, by the mean delay of their late arrivals."""
     return most_delayed_routes(tables, FOCUS_AIRPORT, k=10)
 
 
 def connections_ord_rno(services: ServiceNetwork) -> DataFrame:
-    """All fewest-leg itineraries from ORD to RNO, within three legs."""
+    """Every shortest way from ORD to RNO, if three legs are enough."""
     return services.itineraries("ORD", "RNO", max_legs=3)
 
 
 def connections_rno_stl_avoid_sjc(services: ServiceNetwork) -> DataFrame:
-    """All fewest-leg itineraries from RNO to STL that never land at SJC, within ten legs."""
+    """Every shortest way from RNO to STL without a landing at SJC, if ten legs are enough."""
     return services.itineraries("RNO", "STL", max_legs=10, using="dst != 'SJC'")
 
 

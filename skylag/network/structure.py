@@ -102,7 +102,7 @@ def one_stop_alternatives(tables: FlightTables) -> DataFrame:
 
 
 def route_changes(flights: DataFrame) -> DataFrame:
-    """The routes that each carrier ``opened`` or ``dropped`` against the year before.
+    """What was ``opened`` and ``dropped`` in each carrier's network since the year before.
 
     A year is compared only if the data has flights both in it and in the year before.
     """

@@ -13,7 +13,7 @@ _INTEGER_TYPES = {"tinyint", "byte", "smallint", "short", "int", "integer", "big
 
 
 def cast_columns(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Retype columns under their own names and in their own places; bad cells become null."""
+    """Retype columns in place, keeping names and order; bad cells become null."""
     current = {name.lower(): (name, sql_type) for name, sql_type in frame.dtypes}
     unknown = [name for name in types if name.lower() not in current]
     if unknown:

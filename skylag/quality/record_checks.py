@@ -1,4 +1,4 @@
-"""Flight records that contradict the calendar or themselves."""
+"""Plausibility checks on single flight records: does the date exist, and do the figures add up?"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -1,8 +1,8 @@
 """Reading the carrier and airport lookup CSV files.
 
 Fields are taken in file order after a header line. Quotes are doubled inside quoted fields and a
-backslash is an ordinary character. Empty and missing fields are null, surplus ones are ignored and
-``NA`` stays text. ``options`` go to Spark's CSV reader and take precedence.
+backslash escapes nothing. Empty and missing fields are null, surplus ones are ignored and ``NA``
+stays text. ``options`` go to Spark's CSV reader and take precedence.
 """
 
 from collections.abc import Mapping

@@ -63,7 +63,7 @@ class MonthlyAirportDelay(LiveTable):
 
 
 class RouteDelayBoard(LiveTable):
-    """The ``size`` routes that have lost the most minutes to late arrivals.
+    """The ``size`` routes with the largest total of arrival delay.
 
     All routes are totalled all the time, so minutes gathered off the board count. Every batch
     publishes the board as a new version of ``table``.

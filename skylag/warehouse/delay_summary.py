@@ -43,7 +43,7 @@ class CarrierDelaySummary:
         self.effects = VersionedTable(spark, f"{path}/effects", _EFFECTS, ["year", "month"])
 
     def create(self) -> None:
-        """Store the summary of the flights before any update."""
+        """Total the flights as filed. This is the only pass over all of them."""
         if self.totals.version:
             raise FileExistsError("the summary has been created already")
         filed = _filed_totals(self._flights, _GROUP)

@@ -1,4 +1,4 @@
-"""Loading delivered flight files into a stored table exactly once."""
+"""Taking in CSV deliveries so that no stop, restart or rerun loses or doubles a row."""
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
