@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,7 +99,7 @@ def is_standard_header(line: str) -> bool:
     return line.lower() == ",".join(STANDARD_COLUMNS)
 
 
-def is_record(header: str) -> Column:
+def is_record(header: str | Column) -> Column:
     """True where ``line_text`` is neither blank nor the file's header."""
     return (F.col("line_text") != header) & (F.trim("line_text") != "")
 
@@ -123,16 +124,33 @@ def _read_records(
     types: Mapping[str, str],
     null_text: str = "",
 ) -> DataFrame:
-    scans = []
+    scans, headerless = [], {}
     for header, file_names in files.items():
         names = next(csv.reader([header.lower()]))
         positions = [names.index(name) for name in types if name in names]
         if not positions:
-            logger.warning("no known column in the first line of %s", ", ".join(file_names))
-        width = max(positions, default=0) + 1
+            headerless |= dict.fromkeys(file_names, header)
+            continue
+        width = max(positions) + 1
         fields = evaluated_once(split_fields(F.col("line_text"), width)).alias("fields")
         records = inbox.lines(file_names).where(is_record(header)).select("file_name", fields)
         scans.append(unpack_fields(records, names, types, null_text))
+    if headerless:
+        scans.append(unpack_fields(_headerless_records(spark, inbox, headerless), [], types))
     if not scans:
         return empty_table(spark, {"file_name": "string", **types})
     return reduce(DataFrame.union, scans)
+
+
+def _headerless_records(
+    spark: SparkSession, inbox: Inbox, first_lines: Mapping[str, str]
+) -> DataFrame:
+    """The ``file_name`` of each record in files whose first line names none of the columns.
+
+    Every such file starts differently, so they share one scan and their first lines are joined on.
+    """
+    for file_name in first_lines:
+        logger.warning("%s has no usable header, so its rows are all null", file_name)
+    starts = pa.table({"file_name": list(first_lines), "header": list(first_lines.values())})
+    lines = inbox.lines(list(first_lines)).join(spark.createDataFrame(starts), "file_name")
+    return lines.where(is_record(F.col("header"))).select("file_name")

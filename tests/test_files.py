@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 
 from skylag.delays.extracts import export_late_departures
 from skylag.schema import RAW_FLIGHTS, TYPED_FLIGHTS
-from skylag.sources.flight_files import read_standard_files, read_year
+from skylag.sources.flight_files import read_by_header, read_standard_files, read_year
 from skylag.sources.inbox import Inbox
 from skylag.sources.lookup_files import read_airports, read_carriers
 from skylag.sources.sinks import Publisher, write_result
@@ -88,6 +88,16 @@ def test_a_year_is_read_by_each_header_and_other_files_stay_closed(spark, inbox)
     assert read_year(spark, str(inbox), 1999).count() == 0
 
 
+def test_files_without_a_header_give_null_rows_from_one_scan(spark, tmp_path, capsys):
+    for number in range(3):
+        lines = [line(flightnum=flightnum) for flightnum in (number, 0, 1, 2)]
+        (tmp_path / f"{number}.csv").write_text("\n".join(lines))
+    flights = read_by_header(spark, str(tmp_path), columns=["year", "dest"])
+    flights.explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+    assert_rows(flights, [(f"{number}.csv", None, None) for number in range(3)] * 2)
+
+
 def test_first_lines_are_found_in_every_kind_of_file(spark, tmp_path):
     (tmp_path / "marked.csv").write_text("first\r\n" + "later\r\n" * 5000, encoding="utf-8-sig")
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"first\nlater\n"))
