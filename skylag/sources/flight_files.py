@@ -126,7 +126,7 @@ def _read_records(
 ) -> DataFrame:
     scans, headerless = [], {}
     for header, file_names in files.items():
-        names = next(csv.reader([header.lower()]))
+        names = _column_names(header)
         positions = [names.index(name) for name in types if name in names]
         if not positions:
             headerless |= dict.fromkeys(file_names, header)
@@ -142,6 +142,14 @@ def _read_records(
     return reduce(DataFrame.union, scans)
 
 
+def _column_names(header: str) -> list[str]:
+    """The lower-case fields of a first line; none if it is junk that cannot be split."""
+    try:
+        return next(csv.reader([header.lower()]))
+    except csv.Error:
+        return []
+
+
 def _headerless_records(
     spark: SparkSession, inbox: Inbox, first_lines: Mapping[str, str]
 ) -> DataFrame:

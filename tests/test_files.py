@@ -98,6 +98,12 @@ def test_files_without_a_header_give_null_rows_from_one_scan(spark, tmp_path, ca
     assert_rows(flights, [(f"{number}.csv", None, None) for number in range(3)] * 2)
 
 
+def test_a_file_of_junk_does_not_fail_the_read(spark, tmp_path, caplog):
+    (tmp_path / "junk.csv").write_text("x" * 200_000 + "\nmore junk\n")
+    assert tuples(read_by_header(spark, str(tmp_path), columns=["year"])) == [("junk.csv", None)]
+    assert "junk.csv has no usable header" in caplog.text
+
+
 def test_first_lines_are_found_in_every_kind_of_file(spark, tmp_path):
     (tmp_path / "marked.csv").write_text("first\r\n" + "later\r\n" * 5000, encoding="utf-8-sig")
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"first\nlater\n"))
