@@ -1,7 +1,8 @@
 """Running work beside other work in one Spark application."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,6 +22,17 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return sibling
 
 
+@contextmanager
+def changed_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give one setting of the session another value for the actions inside the block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def side_by_side(
     spark: SparkSession, actions: Mapping[str, Callable[[], Result]]
 ) -> dict[str, Result]:
