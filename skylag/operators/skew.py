@@ -1,4 +1,4 @@
-"""Finding the groups that are too large for one task."""
+"""Finding and splitting the groups that are too large for one task."""
 
 from collections.abc import Sequence
 
@@ -20,3 +20,17 @@ def crowded_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> Checkpoi
     fraction = min(1.0, _EXPECTED_HITS / limit)
     hits = rows.sample(fraction=fraction, seed=0).groupBy(*keys).count()
     return checkpoint(hits.where(F.col("count") >= fraction * limit / 2).drop("count"))
+
+
+def salted_join(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join in which no task gets all ``rows`` of one key.
+
+    A key's rows are dealt out by the column ``spread_by``. Its facts are copied only to the shares
+    that have rows, so a rare key costs no more than in a plain join.
+    """
+    shares = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shares)))
+    copies = salted.select(*keys, "_salt").distinct().join(facts, list(keys))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
