@@ -31,6 +31,19 @@ def spans(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return pairwise(np.unique(cuts).tolist())
 
 
+def positions_by_label(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each integer in an array that is not empty, with the ascending positions that hold it."""
+    order = np.argsort(labels, kind="stable")
+    changes = np.flatnonzero(np.diff(labels[order])) + 1
+    for start, end in pairwise([0, *changes, len(labels)]):
+        yield int(labels[order[start]]), order[start:end]
+
+
+def sums_by(places: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The sum of the counts at each place, up to the highest one."""
+    return np.bincount(places, counts).astype(np.int64)
+
+
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary array and its offsets into them, without a copy."""
     _, offsets, data = values.cast(pa.binary()).buffers()

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skylag.plans.lineage import checkpoint
+
 _HASH_RANGE = 1 << 40
 
 
@@ -40,25 +42,24 @@ def keep_rows(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     return once.join(chosen.select("row_key"), "row_key", "left_semi").select("document.*")
 
 
-def sample_per_label(labelled: DataFrame, max_rows: int, max_labels: int) -> DataFrame:
-    """At most ``max_rows`` distinct texts of each ``label``, the same ones on every run.
+def sample_ids(labels: DataFrame, per_label: int, max_labels: int) -> DataFrame:
+    """At most ``per_label`` ids of each ``label``, the same on every run, ready to be broadcast.
 
-    Returns ``label``, ``text``, ``position`` (from 1, in a random order) and ``population``, the
-    approximate number of documents with that label. Rows are thinned by a hash of their id where
-    they are read, so only the sample is shuffled. Rows without a label take no part.
+    Returns ``doc_id``, ``label``, ``position`` (from 1, in a random order) and ``population``, the
+    approximate number of ids with that label. Ids are thinned by their hash where they are read,
+    so little more than the sample is shuffled. Rows without an id or a label take no part.
     """
-    labelled = labelled.where("label IS NOT NULL").withColumn("draw", F.xxhash64("doc_id"))
-    sizes = labelled.groupBy("label").agg(F.approx_count_distinct("draw").alias("population"))
-    populations = sizes.take(max_labels + 1)
-    if len(populations) > max_labels:
+    labels = labels.select("doc_id", "label").dropna()
+    sizes = labels.groupBy("label").agg(F.approx_count_distinct("doc_id").alias("population"))
+    populations = checkpoint(sizes)
+    if populations.row_count > max_labels:
         raise ValueError(f"there are more than {max_labels} different labels")
-    known = F.broadcast(labelled.sparkSession.createDataFrame(populations, sizes.schema))
-    order = Window.partitionBy("label").orderBy(F.xxhash64("text"), "text")
-    return (
-        labelled.join(known, "label")
-        .where(F.pmod("draw", F.lit(_HASH_RANGE)) / _HASH_RANGE * F.col("population") < max_rows)
-        .select("label", "text", "population")
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(_HASH_RANGE)) / _HASH_RANGE
+    position = F.row_number().over(Window.partitionBy("label").orderBy(draw, "doc_id"))
+    return F.broadcast(
+        labels.join(F.broadcast(populations.frame), "label")
+        .where(draw * F.col("population") < 2 * per_label)
         .distinct()
-        .withColumn("position", F.row_number().over(order))
-        .where(F.col("position") <= max_rows)
+        .withColumn("position", position)
+        .where(F.col("position") <= per_label)
     )

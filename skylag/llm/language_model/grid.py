@@ -1,0 +1,231 @@
+"""Exact counts of all tokens and token pairs, laid out on a square grid of bounded cells.
+
+The vocabulary is hashed into ``side`` slices. A pair lies in the cell whose row is its context's
+slice and whose column is its token's. A cell therefore needs just two slices, and the pairs of a
+very common word are spread over a whole row or column. The side grows with the corpus.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from skylag.llm.arrays import offsets_of, positions_by_label, sums_by
+from skylag.llm.blocks import (
+    deliver,
+    in_lots,
+    pack,
+    send,
+    unpack,
+    words_as_arrays,
+    words_from_arrays,
+)
+from skylag.llm.tasks import Columns, map_batches, text_slices
+from skylag.llm.words import distinct_words, hash_words, places_in, split_words
+from skylag.plans.lineage import store
+from skylag.plans.sessions import changed_setting
+
+# The token that ends a text and is the context of its first word. No word is empty.
+_BOUNDARY = ""
+_CHUNK_TOKENS = 1 << 22
+_LOT_BYTES = 6 << 20
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_TALLY = "total long, kinds long, once long, twice long"
+
+
+@dataclass(frozen=True)
+class Counts:
+    """Two stored tables, each row of which also has a tally of its counts.
+
+    ``vocabulary`` has per ``slice`` a block of its words and their counts. ``pairs`` has per
+    ``cell`` the blocks ``singles`` and ``repeats``, of the pairs seen once and more often.
+    """
+
+    side: int
+    vocabulary: DataFrame
+    pairs: DataFrame
+
+    @classmethod
+    def of(cls, texts: DataFrame, cell_bytes: int) -> Counts:
+        """Count the column ``text``, with about ``cell_bytes`` of it to a cell."""
+        text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        side = max(2, math.ceil(math.sqrt(text_bytes / cell_bytes)))
+        with changed_setting(texts.sparkSession, _RELEASE_SHUFFLES, "true"):
+            vocabulary = store(_count_words(texts, side), "vocabulary")
+            return cls(side, vocabulary, store(_count_pairs(texts, vocabulary, side), "pairs"))
+
+
+@dataclass(frozen=True)
+class Chunk:
+    """A few million tokens of consecutive rows, as places in the chunk's own ``words``."""
+
+    rows: pa.RecordBatch
+    words: pa.StringArray
+    tokens: np.ndarray
+    offsets: np.ndarray
+
+    @property
+    def contexts(self) -> np.ndarray:
+        """The token before each token."""
+        return np.roll(self.tokens, 1)
+
+    def by_cell(
+        self, contexts: np.ndarray, tokens: np.ndarray, side: int
+    ) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
+        """Each cell, which of the pairs lie in it, and those pairs as arrays for ``read_pairs``."""
+        slices = _slices_of(self.words, side)
+        for cell, members in positions_by_label(slices[contexts] * side + slices[tokens]):
+            spelt = []
+            for places in (contexts[members], tokens[members]):
+                codes, used = pd.factorize(places)
+                narrow = codes.astype(np.min_scalar_type(len(used)))
+                spelt += [*words_as_arrays(self.words.take(used)), narrow]
+            yield cell, members, spelt
+
+
+def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
+    """The tokens of the column ``text``: the words of each row, then the boundary."""
+
+    def coded(part: pa.RecordBatch) -> tuple:
+        words, offsets = split_words(part["text"])
+        # Copied, because a slice would keep its whole batch of texts in memory.
+        others = pa.concat_batches([part.drop_columns("text")])
+        return others, *distinct_words(words), np.diff(offsets)
+
+    parts = map(coded, text_slices(batches))
+    for lot in in_lots(parts, _CHUNK_TOKENS, size=lambda part: len(part[2]) + len(part[3])):
+        others, dictionaries, codes, lengths = zip(*lot)
+        words, places = distinct_words(pa.concat_arrays([pa.array([_BOUNDARY]), *dictionaries]))
+        firsts = 1 + offsets_of(list(map(len, dictionaries)))
+        tokens = np.concatenate([places[first:][own] for first, own in zip(firsts, codes)])
+        offsets = offsets_of(np.concatenate(lengths))
+        tokens = np.insert(tokens, offsets[1:], 0)
+        yield Chunk(pa.concat_batches(others), words, tokens, offsets + np.arange(len(offsets)))
+
+
+def read_pairs(
+    blocks: Iterator[bytes], row_words: pa.StringArray, column_words: pa.StringArray
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Each block's contexts and tokens as places in two slices (-1: unknown), then its other arrays."""
+
+    def placed(lot: list[list], first: int, vocabulary: pa.StringArray) -> Iterator[np.ndarray]:
+        used = [words_from_arrays(*arrays[first : first + 2]) for arrays in lot]
+        places = places_in(vocabulary, pa.concat_arrays(used))
+        starts = offsets_of(list(map(len, used)))
+        return (places[start:][arrays[first + 2]] for start, arrays in zip(starts, lot))
+
+    for packed in in_lots(blocks, _LOT_BYTES):
+        lot = list(map(unpack, packed))
+        for arrays, *pair in zip(lot, placed(lot, 0, row_words), placed(lot, 3, column_words)):
+            yield *pair, *arrays[6:]
+
+
+def read_slice(block: bytes) -> tuple[pa.StringArray, np.ndarray]:
+    """The words of a vocabulary block, and their counts."""
+    data, lengths, counts = unpack(block)
+    return words_from_arrays(data, lengths), counts
+
+
+def read_cell(block: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The contexts, tokens and counts of a ``singles`` or ``repeats`` block."""
+    steps, counts = unpack(block)
+    return *_split_keys(np.cumsum(steps)), counts
+
+
+def pair_keys(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """One number for each pair, negative if either place is."""
+    return contexts.astype(np.int64) << 32 | tokens
+
+
+def to_rows_and_columns(slices: DataFrame, side: int, name: str) -> list[DataFrame]:
+    """Each ``slice``'s ``block``, for all cells that need it: as "row <name>" or "column <name>"."""
+
+    def cells(cell: str) -> Column:
+        return F.expr(f"explode(transform(sequence(0, {side - 1}), other -> {cell}))")
+
+    return [
+        send(slices, cells(f"slice * {side} + other"), "block", f"row {name}"),
+        send(slices, cells(f"other * {side} + slice"), "block", f"column {name}"),
+    ]
+
+
+def _count_words(texts: DataFrame, side: int) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for chunk in chunks(batches):
+            counts = np.bincount(chunk.tokens)
+            for slice_no, members in positions_by_label(_slices_of(chunk.words, side)):
+                block = pack(*words_as_arrays(chunk.words.take(members)), counts[members])
+                yield {"slice": [slice_no], "block": [block]}
+
+    def merge(slice_no: int, _named: dict, blocks: Iterator[bytes]) -> Iterator[Columns]:
+        words, counts = pa.array([], pa.string()), np.zeros(0, np.int64)
+        for lot in in_lots(blocks, _LOT_BYTES):
+            more_words, more_counts = zip(*map(read_slice, lot))
+            words, places = distinct_words(pa.concat_arrays([words, *more_words]))
+            counts = sums_by(places, np.concatenate([counts, *more_counts]))
+        order = pc.sort_indices(words).to_numpy()
+        block = pack(*words_as_arrays(words.take(order)), counts[order])
+        yield {"slice": [slice_no], "block": [block]} | _tally(counts)
+
+    counted = map_batches(texts, count, "slice int, block binary")
+    mail = [send(counted, "slice", "block")]
+    return deliver(mail, side, merge, f"slice int, block binary, {_TALLY}")
+
+
+def _count_pairs(texts: DataFrame, vocabulary: DataFrame, side: int) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for chunk in chunks(batches):
+            keys, counts = np.unique(pair_keys(chunk.contexts, chunk.tokens), return_counts=True)
+            for cell, members, spelt in chunk.by_cell(*_split_keys(keys), side):
+                yield {"cell": [cell], "block": [pack(*spelt, counts[members].astype(np.int32))]}
+
+    def merge(cell: int, named: dict, blocks: Iterator[bytes]) -> Iterator[Columns]:
+        slices = (read_slice(named[f"{line} words"])[0] for line in ("row", "column"))
+        keys = counts = np.zeros(0, np.int64)
+        for lot in in_lots(read_pairs(blocks, *slices), 1 << 20, size=lambda part: len(part[0])):
+            contexts, tokens, more_counts = map(np.concatenate, zip(*lot))
+            keys, counts = _add_counts(keys, counts, pair_keys(contexts, tokens), more_counts)
+        halves = {"singles": counts == 1, "repeats": counts > 1}
+        yield (
+            {"cell": [cell]}
+            | {name: [pack(np.diff(keys[of], prepend=0), counts[of])] for name, of in halves.items()}
+            | _tally(counts)
+        )
+
+    counted = map_batches(texts, count, "cell int, block binary")
+    mail = [send(counted, "cell", "block"), *to_rows_and_columns(vocabulary, side, "words")]
+    return deliver(mail, side**2, merge, f"cell int, singles binary, repeats binary, {_TALLY}")
+
+
+def _add_counts(
+    keys: np.ndarray, counts: np.ndarray, more_keys: np.ndarray, more_counts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys with their counts, after further counts are added."""
+    more_keys, places = np.unique(more_keys, return_inverse=True)
+    more_counts = sums_by(places, more_counts)
+    at = np.searchsorted(keys, more_keys)
+    new = np.append(keys, -1)[at] != more_keys
+    counts[at[~new]] += more_counts[~new]
+    return np.insert(keys, at[new], more_keys[new]), np.insert(counts, at[new], more_counts[new])
+
+
+def _tally(counts: np.ndarray) -> Columns:
+    figures = (counts.sum(), len(counts), np.sum(counts == 1), np.sum(counts == 2))
+    return {name: [int(n)] for name, n in zip(("total", "kinds", "once", "twice"), figures)}
+
+
+def _split_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return (keys >> 32).astype(np.int32), keys.astype(np.int32)
+
+
+def _slices_of(words: pa.StringArray, side: int) -> np.ndarray:
+    """In the narrowest type that also holds a cell's number, since narrow integers sort fastest."""
+    return (hash_words(words) % side).astype(np.min_scalar_type(side**2))

@@ -8,17 +8,35 @@ from pyspark.sql import functions as F
 
 from skylag.llm import pii
 from skylag.llm.bpe import encode_documents
-from skylag.llm.corpus import load_table
+from skylag.llm.corpus import in_fold, load_table
 from skylag.llm.exact_dedup import find_exact_duplicates
+from skylag.llm.language_id import LanguageIdentifier
+from skylag.llm.language_model import PitmanYorModel
+from skylag.llm.near_dedup import Similarity, find_near_duplicates
+from skylag.llm.neighbours import PostingIndex
 from skylag.llm.packing import pack_documents
 from skylag.llm.token_store import TokenStore
 from skylag.llm.tokenization import tokenizer_file
+from skylag.llm.toxicity import REJECT_FROM, ToxicityDetector
 from skylag.plans.workspace import new_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 SEQUENCE_LENGTH = 4096
+NEIGHBOURS = 5
+
+# Each model leaves out one fold of the documents, so that it can be judged on them: the number of
+# folds, and which one.
+LANGUAGE_FOLD = (3, 1)
+LANGUAGE_MODEL_FOLD = (7, 2)
+TOXICITY_FOLD = (4, 2)
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all other embeddings, for each whose id is divisible by 50."""
+    embeddings = load_table(spark, data_dir, "embeddings")
+    return PostingIndex.build(embeddings).search(embeddings.where("vec_id % 50 = 0"), NEIGHBOURS)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +59,29 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, as learned from the labelled documents outside the held-out fold."""
+    documents, held_out = load_table(spark, data_dir, "documents"), in_fold(*LANGUAGE_FOLD)
+    predicted = LanguageIdentifier.fit(documents.where(~held_out)).predict(documents)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a Pitman-Yor model and under add-one frequencies."""
+    documents, held_out = load_table(spark, data_dir, "documents"), in_fold(*LANGUAGE_MODEL_FOLD)
+    model = PitmanYorModel.fit(documents.where(~held_out))
+    return model.score(documents).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of those that equal it but for white space."""
     decided = find_exact_duplicates(load_table(spark, data_dir, "documents"))
@@ -69,6 +110,14 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.documents().select("doc_id", "start", "n_tokens", checksum)
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, judged by pairs of words."""
+    documents = load_table(spark, data_dir, "documents")
+    return find_near_duplicates(documents, Similarity(shingle_words=2)).selectExpr(
+        "doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept"
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's BPE ids and of the text that they decode to."""
     documents = load_table(spark, data_dir, "documents")
@@ -82,6 +131,19 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, and whether that is enough to reject it."""
+    scored = toxicity_detector(spark, data_dir).score(load_table(spark, data_dir, "documents"))
+    predicted = (F.col("score") >= REJECT_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", in_fold(*TOXICITY_FOLD).alias("held_out"), "score", predicted)
+
+
+def toxicity_detector(spark: SparkSession, data_dir: str) -> ToxicityDetector:
+    """The detector that the folder's labels give, outside the held-out fold."""
+    labels = load_table(spark, data_dir, "labels").where(~in_fold(*TOXICITY_FOLD))
+    return ToxicityDetector.fit(load_table(spark, data_dir, "documents"), labels)
+
+
 def pack_for_training(documents: DataFrame) -> DataFrame:
     """``pack_documents`` with the production tokenizer and sequence length."""
     tokenizer = tokenizer_file(WORD_TOKENIZER)
