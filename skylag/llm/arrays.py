@@ -46,7 +46,8 @@ def sums_by(places: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary array and its offsets into them, without a copy."""
-    _, offsets, data = values.cast(pa.binary()).buffers()
+    values = values.cast(pa.binary())
+    _, offsets, data = values.buffers()
     offsets = np.frombuffer(offsets, np.int32)[values.offset : values.offset + len(values) + 1]
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 

@@ -18,6 +18,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from skylag.llm.arrays import binary_array, bytes_of, elements_of, list_array
 from skylag.llm.corpus import ids_and_texts
@@ -114,7 +115,7 @@ class BytePairCodec:
                 if part in special:
                     ids.append(special[part])
                 else:
-                    for piece in _PIECE.findall(part):
+                    for piece in _pieces(part):
                         ids += encode_piece(piece.encode().decode("latin-1"))
             return ids
 
@@ -190,6 +191,14 @@ class _Backtracker:
         return False
 
 
+def _pieces(text: str) -> list[str]:
+    """Unicode tables differ on the newest characters, so there the library's own splitter decides."""
+    if text.isascii() or text.strip().isprintable():
+        return _PIECE.findall(text)
+    found = ByteLevel(add_prefix_space=False).pre_tokenize_str(text)
+    return [text[start:end] for _, (start, end) in found]
+
+
 def _byte_alphabet() -> dict[int, int]:
     """The byte that each letter of a vocabulary file stands for: itself, if it is printable."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]

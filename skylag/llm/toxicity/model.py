@@ -36,7 +36,10 @@ class ToxicityModel:
 
     @cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(lambda words: pa.array(self.machine.margins(words)))
+        return WordMemo(self._margins)
+
+    def _margins(self, words: pa.StringArray) -> pa.Array:
+        return pa.array(self.machine.margins(words))
 
 
 def plain_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray, np.ndarray]:
