@@ -15,6 +15,8 @@ _WHOLE_NUMBER = r"TRY_CAST(regexp_extract(\1, '^ *([+-]?[0-9]+)([.][0-9]*)? *$',
 def equivalent_sql(query: Callable) -> str | None:
     """One self-contained statement over the input tables, or None if SQL cannot state the query."""
     package = sys.modules[query.__module__].__package__
+    if not package:
+        return None
     own = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return with_shared_relations(own.read_text("utf-8")) if own.is_file() else None
 

@@ -104,12 +104,12 @@ def _walk_back(reached: Checkpoint, links: Checkpoint, hops: int) -> DataFrame:
     nearest = reached.frame.where(F.col("is_target") & (F.col("hops") == hops))
     routes = nearest.selectExpr("array(id) AS stops", "1L AS paths")
     depths = reached.join_side.select("id", "hops")
-    outward = links.join_side_of_subset(
+    outward = links.subset(
         links.frame.join(depths.toDF("src", "src_hops"), "src")
         .join(depths.toDF("dst", "dst_hops"), "dst")
         .where("dst_hops = src_hops + 1")
         .select("src", "dst", "weight")
-    )
+    ).join_side
     for _ in range(hops):
         routes = routes.join(outward, F.expr("dst = stops[0]")).selectExpr(
             "array_prepend(stops, src) AS stops", "try_multiply(paths, weight) AS paths"

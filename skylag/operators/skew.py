@@ -34,3 +34,10 @@ def salted_join(
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shares)))
     copies = salted.select(*keys, "_salt").distinct().join(facts, list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def look_up(rows: DataFrame, facts: Checkpoint, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """A left join that no common key can slow: broadcast if the facts are small, else salted."""
+    if facts.is_small:
+        return rows.join(facts.join_side, list(keys), "left")
+    return salted_join(rows, facts.frame, keys, spread_by, "left")

@@ -1,8 +1,10 @@
 """Lineage cuts on shared storage, and the loop that iterative algorithms run in."""
 
+from __future__ import annotations
+
 import re
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -33,11 +35,11 @@ class Checkpoint:
     @property
     def join_side(self) -> DataFrame:
         """The rows for use in a join: broadcast if small, else left to a shuffle join."""
-        return self.join_side_of_subset(self.frame)
+        return F.broadcast(self.frame) if self.is_small else self.frame
 
-    def join_side_of_subset(self, subset: DataFrame) -> DataFrame:
-        """``join_side`` for a selection of these rows, whose size this one's therefore bounds."""
-        return F.broadcast(subset) if self.is_small else subset
+    def subset(self, rows: DataFrame) -> Checkpoint:
+        """Some of these rows or columns, with this one's measures as their bound."""
+        return replace(self, frame=rows)
 
 
 def checkpoint(frame: DataFrame, **metrics: Column) -> Checkpoint:

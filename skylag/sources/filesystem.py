@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +28,12 @@ class Folder:
         """The percent-encoded path, as a scan's ``_metadata.file_path`` spells it."""
         return self._hadoop_path(self._path.toString()).toUri().toString().rstrip("/")
 
+    @property
+    def arrow_uri(self) -> str:
+        """The path as ``pyarrow.fs.FileSystem.from_uri`` takes it, for tasks that open files."""
+        uri = self._hadoop_path(self._path.toString()).toUri().toASCIIString().rstrip("/")
+        return uri.replace("s3a:", "s3:", 1) if uri.startswith("s3a:") else uri
+
     def enclosing(self) -> Folder:
         """This folder; or, if the path is a file or a glob, the nearest real folder above it."""
         path = self._path
@@ -34,16 +41,29 @@ class Folder:
             path = path.getParent()
         return Folder(self._spark, path.toString())
 
+    def walk(self) -> Iterator[str]:
+        """The path of every file at any depth, whatever its name, listing one folder at a time.
+
+        The folder's own path may also be that of a file, or a glob.
+        """
+        if self._files.exists(self._path):
+            return self._walk([self._files.getFileStatus(self._path)])
+        matches = self._files.globStatus(self._path)
+        if not matches:
+            raise FileNotFoundError(self.path)
+        return self._walk(matches)
+
     def contains(self, name: str) -> bool:
         """Whether there is a file or folder of that name in it."""
         return self._files.exists(self._hadoop_path(self._path, name))
 
-    def read_last(self, pattern: str) -> str | None:
-        """The text of the small file that is last by name among those matching, if there is one."""
-        matches = self._files.globStatus(self._hadoop_path(self._path, pattern))
-        if not matches:
-            return None
-        stream = self._files.open(matches[len(matches) - 1].getPath())
+    def size_of(self, name: str) -> int:
+        """The bytes of a file or folder in it."""
+        return self._files.getContentSummary(self._hadoop_path(self._path, name)).getLength()
+
+    def read(self, name: str) -> str:
+        """The text of a small file in it."""
+        stream = self._files.open(self._hadoop_path(self._path, name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -60,3 +80,11 @@ class Folder:
         final = self._hadoop_path(self._path, name)
         if self.contains(name) or not self._files.rename(draft, final):
             raise FileExistsError(final.toString())
+
+    def _walk(self, statuses) -> Iterator[str]:
+        entries = sorted((status.getPath().toString(), status.isDirectory()) for status in statuses)
+        for path, is_folder in entries:
+            if is_folder:
+                yield from self._walk(self._files.listStatus(self._hadoop_path(path)))
+            else:
+                yield path

@@ -8,8 +8,8 @@ restarted stream skip it. A table has one writer at a time. Nothing is ever dele
 
 import json
 import uuid
-from collections import Counter
-from collections.abc import Collection, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +41,7 @@ class VersionedTable:
         self._versions = Folder(spark, f"{path}/versions")
         self._columns = columns
         self._partition_by = list(partition_by)
+        self._latest = {"version": 0, "last_batch": -1, "folders": {}}
 
     @property
     def version(self) -> int:
@@ -69,19 +70,11 @@ class VersionedTable:
 
     def live_folders(self, partitions: Collection[Partition] | None = None) -> list[str]:
         """The data folders in use. Any others only serve readers of earlier versions."""
-        return [
-            f"{self._data_path}/{folder}"
-            for folder, values in self._current()["folders"].items()
-            if partitions is None or tuple(values) in partitions
-        ]
+        return [f"{self._data_path}/{folder}" for folder in self._folders_of(partitions)]
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The current rows of all or some partitions. Later commits do not change the result."""
-        folders = self.live_folders(partitions)
-        if not folders:
-            return empty_table(self._spark, self._columns)
-        reader = self._spark.read.schema(ddl({**self._columns, "write_id": "string"}))
-        return reader.option("basePath", self._data_path).parquet(*folders).select(*self._columns)
+        return self._read(self._folders_of(partitions))
 
     def stage(self, changes: DataFrame) -> Checkpoint:
         """Compute ``changes`` once, noting as ``partitions`` where they belong."""
@@ -95,31 +88,35 @@ class VersionedTable:
         self, rows: DataFrame, *, replacing: Collection[Partition] = (), batch_id: int | None = None
     ) -> None:
         """Add ``rows`` and, in the same step, let go of what the partitions ``replacing`` held."""
-        current = self._current()
-        folders = {
-            folder: values
-            for folder, values in current["folders"].items()
-            if tuple(values) not in replacing
-        }
-        folders |= self._write(rows)
-        if folders == current["folders"] and batch_id is None:
-            return
-        version = current["version"] + 1
-        last_batch = current["last_batch"] if batch_id is None else batch_id
-        content = {"version": version, "last_batch": last_batch, "folders": folders}
-        self._versions.create(f"{version:010d}.json", json.dumps(content))
+        self._commit(rows, self._folders_of(replacing), batch_id)
+
+    def append(
+        self,
+        rows: DataFrame,
+        batch_id: int | None = None,
+        max_folders: int = 32,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Add ``rows``. A partition that has gathered ``max_folders`` has its small ones folded in.
 
-    def append(self, rows: DataFrame, batch_id: int | None = None, max_folders: int = 32) -> None:
-        """Add ``rows``. A partition that has gathered ``max_folders`` is rewritten as one."""
-        folders = Counter(tuple(values) for values in self._current()["folders"].values())
-        scattered = {partition for partition, count in folders.items() if count >= max_folders}
-        gathered = self.read(scattered).unionByName(rows.select(*self._columns))
-        self.commit(self.compacted(gathered), replacing=scattered, batch_id=batch_id)
+        A folder is rewritten only with others of a like size, so a row is rewritten a logarithmic
+        number of times. ``combine`` may merge the rows that are folded together.
+        """
+        by_partition = defaultdict(list)
+        for folder, values in self._current()["folders"].items():
+            by_partition[tuple(values)].append(folder)
+        scattered = [folders for folders in by_partition.values() if len(folders) >= max_folders]
+        folded = [folder for folders in scattered for folder in self._small_ones(folders)]
+        gathered = self._read(folded).unionByName(rows.select(*self._columns))
+        if folded and combine:
+            gathered = combine(gathered)
+        self._commit(self.compacted(gathered), folded, batch_id)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], batch_id: int | None = None) -> None:
         """Put ``rows`` in place of all stored rows with their ``key``, in which null is a value.
 
         Only the partitions that get a row are rewritten, so a key must determine its partition.
+        This suits summaries with one row per key; tables that grow with the flights are appended to.
         """
         staged = self.stage(rows.select(*self._columns))
         if not staged.row_count:
@@ -134,8 +131,50 @@ class VersionedTable:
         return rows.hint("rebalance", *self._partition_by)
 
     def _current(self) -> dict:
-        text = self._versions.read_last("*.json")
-        return json.loads(text) if text else {"version": 0, "last_batch": -1, "folders": {}}
+        """Versions have no gaps, so doubling steps from the last one seen find it without a listing."""
+        version, step = self._latest["version"], 1
+        while step:
+            if self._versions.contains(_version_file(version + step)):
+                version, step = version + step, 2 * step
+            else:
+                step //= 2
+        if version > self._latest["version"]:
+            self._latest = json.loads(self._versions.read(_version_file(version)))
+        return self._latest
+
+    def _folders_of(self, partitions: Collection[Partition] | None) -> list[str]:
+        wanted = self.partitions if partitions is None else set(map(tuple, partitions))
+        folders = self._current()["folders"]
+        return [folder for folder, values in folders.items() if tuple(values) in wanted]
+
+    def _small_ones(self, folders: Sequence[str]) -> list[str]:
+        """The two smallest, and each next one that is no larger than all before it together."""
+        data, chosen, total = Folder(self._spark, self._data_path), [], 0
+        for size, folder in sorted((data.size_of(folder), folder) for folder in folders):
+            if len(chosen) >= 2 and size > total:
+                break
+            chosen.append(folder)
+            total += size
+        return chosen
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return empty_table(self._spark, self._columns)
+        paths = [f"{self._data_path}/{folder}" for folder in folders]
+        reader = self._spark.read.schema(ddl({**self._columns, "write_id": "string"}))
+        return reader.option("basePath", self._data_path).parquet(*paths).select(*self._columns)
+
+    def _commit(self, rows: DataFrame, dropped: Sequence[str], batch_id: int | None) -> None:
+        current = self._current()
+        folders = current["folders"] | self._write(rows)
+        for folder in dropped:
+            del folders[folder]
+        if folders == current["folders"] and batch_id is None:
+            return
+        version = current["version"] + 1
+        last_batch = current["last_batch"] if batch_id is None else batch_id
+        content = {"version": version, "last_batch": last_batch, "folders": folders}
+        self._versions.create(_version_file(version), json.dumps(content))
 
     def _write(self, rows: DataFrame) -> dict[str, list]:
         root = f"write_id={uuid.uuid4().hex}"
@@ -155,3 +194,7 @@ class VersionedTable:
 
     def _partitions_present(self) -> Column:
         return F.collect_set(F.struct(*self._partition_by))
+
+
+def _version_file(version: int) -> str:
+    return f"{version:010d}.json"

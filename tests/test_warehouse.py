@@ -63,7 +63,7 @@ def test_a_version_is_never_overwritten(spark, tmp_path):
     folder.create("1.json", "first")
     with pytest.raises(FileExistsError):
         folder.create("1.json", "second")
-    assert folder.read_last("*.json") == "first"
+    assert folder.read("1.json") == "first"
 
 
 def test_reloading_a_year_leaves_other_files_alone(spark, tmp_path):
