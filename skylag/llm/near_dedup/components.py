@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skylag.operators.skew import salted_join
+from skylag.operators.skew import look_up
 from skylag.plans.lineage import Checkpoint, checkpoint
 
 
@@ -45,9 +45,5 @@ def with_root(rows: DataFrame, roots: Checkpoint) -> DataFrame:
 def _follow(links: DataFrame, pointers: Checkpoint, end: str, other_end: str) -> DataFrame:
     """Adds where one end points, or that end itself. A node may have a large share of all links."""
     target = f"{end}_root"
-    facts = pointers.join_side.toDF(end, target)
-    if pointers.is_small:
-        joined = links.join(facts, end, "left")
-    else:
-        joined = salted_join(links, facts, [end], spread_by=other_end, how="left")
+    joined = look_up(links, pointers.subset(pointers.frame.toDF(end, target)), [end], other_end)
     return joined.withColumn(target, F.coalesce(target, end))

@@ -58,7 +58,7 @@ class TokenStore:
         if folder.contains("manifest"):
             raise FileExistsError(folder.path)
         encoder = spark.sparkContext.broadcast(DocumentEncoder(tokenizer_path, end_id))
-        shard_folder = f"{folder.uri}/shards"
+        shard_folder = f"{folder.arrow_uri}/shards"
 
         def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             files, root = FileSystem.from_uri(shard_folder)
@@ -132,7 +132,7 @@ class TokenStore:
     def _for_shards(
         self, entries: DataFrame, work: Callable[[Shard, int], Iterable[Columns]], schema: str
     ) -> DataFrame:
-        shard_folder = f"{Folder(self.spark, self.path).uri}/shards"
+        shard_folder = f"{Folder(self.spark, self.path).arrow_uri}/shards"
 
         def open_each(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             files, root = FileSystem.from_uri(shard_folder)
