@@ -15,8 +15,8 @@ def is_well_quoted(line: Column) -> Column:
     return ~line.contains('"') | line.rlike(_WELL_QUOTED_LINE)
 
 
-def split_fields(line: Column, width: int) -> Column:
-    """The first ``width`` fields, unquoted, and one more element if the line has further fields.
+def split_fields(line: Column, width: int | None = None) -> Column:
+    """All fields, unquoted; or the first ``width``, and one more element if there are further ones.
 
     Unlike ``from_csv``, this shows how many fields there were and takes lines of any length. Most
     lines have no quote and are split on commas. In the others, each field's comma first becomes a
@@ -24,6 +24,7 @@ def split_fields(line: Column, width: int) -> Column:
     """
     broken_up = F.regexp_replace(F.concat(F.lit(","), line), _COMMA_AND_FIELD, "\n$1$2")
     unquoted = F.replace(F.substr(broken_up, F.lit(2)), F.lit('""'), F.lit('"'))
-    return F.when(line.contains('"'), F.split(unquoted, "\n", width + 1)).otherwise(
-        F.split(line, ",", width + 1)
+    limit = -1 if width is None else width + 1
+    return F.when(line.contains('"'), F.split(unquoted, "\n", limit)).otherwise(
+        F.split(line, ",", limit)
     )

@@ -9,6 +9,8 @@ from skylag.functions.columns import quoted
 INTEGER_PATTERN = r"^ *[+-]?[0-9]+([.][0-9]*)? *\z"
 DECIMAL_PATTERN = r"^ *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)? *\z"
 
+NARROWEST_FIRST = ("int", "bigint", "double", "string")
+
 
 def lenient_integer(name: str, sql_type: str = "int") -> Column:
     """The integer in a text column, with any fraction dropped; null if there is none that fits.
@@ -37,6 +39,21 @@ def lenient_double(name: str) -> Column:
     return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
 
 
+def type_rank(name: str) -> Column:
+    """The place in ``NARROWEST_FIRST`` of the first type that holds a cell as it is written."""
+    text = F.col(quoted(name))
+    whole = (
+        F.when(text.try_cast("int").isNotNull(), 0)
+        .when(text.try_cast("bigint").isNotNull(), 1)
+        .otherwise(2)
+    )
+    return (
+        F.when(text.rlike(r"^[+-]?[0-9]+\z"), whole)
+        .when(text.rlike(DECIMAL_PATTERN), 2)
+        .when(text.isNotNull(), 3)
+    )
+
+
 def when_positive(name: str) -> Column:
     """The value where it is above zero, else null, so that aggregates see only late flights."""
     return F.when(F.col(name) > 0, F.col(name))

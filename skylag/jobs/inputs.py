@@ -4,8 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from skylag.sources.flight_files import read_by_header, read_year
-from skylag.sources.lookup_files import read_airports, read_carriers
+from skylag.sources.flight_files import read_by_header
+from skylag.sources.lookup_files import bind_airports, bind_carriers
 from skylag.sources.tables import FlightTables
 
 
@@ -13,24 +13,25 @@ from skylag.sources.tables import FlightTables
 class CsvInputs:
     """A folder of flight files named ``<year>.csv``, at any depth, and the two lookup files.
 
-    ``null_text`` is the field that stands for a missing value in all of them.
+    All columns are found by header name. ``null_text`` is the field that stands for a missing
+    value. With ``further_columns``, the flights also keep those beyond the standard ones.
     """
 
     flights: str
     carriers: str
     airports: str
     null_text: str = ""
+    further_columns: bool = False
 
     def read(self, spark: SparkSession, year: int | None = None) -> FlightTables:
         """The typed tables, with the flight files of one ``year`` or of all years."""
-        if year is None:
-            flights = read_by_header(spark, self.flights, null_text=self.null_text)
-        else:
-            flights = read_year(spark, self.flights, year, null_text=self.null_text)
-        if not flights.inputFiles():
-            raise FileNotFoundError(f"no flight file named {year or '*'}.csv in {self.flights}")
+        pattern = f"{'*' if year is None else year}.csv"
+        options = {"null_text": self.null_text, "further_columns": self.further_columns}
+        scan = read_by_header(spark, self.flights, pattern, **options)
+        if not scan.files:
+            raise FileNotFoundError(f"no flight file named {pattern} in {self.flights}")
         return FlightTables(
-            flights,
-            read_carriers(spark, self.carriers, nullValue=self.null_text),
-            read_airports(spark, self.airports, nullValue=self.null_text),
+            scan.flights,
+            bind_carriers(spark, self.carriers, self.null_text).complete(),
+            bind_airports(spark, self.airports, self.null_text).complete(),
         )

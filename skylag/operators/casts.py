@@ -26,19 +26,18 @@ def cast_columns(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return frame.withColumns(casts) if casts else frame
 
 
-def infer_number_types(frame: DataFrame, columns: Sequence[str]) -> dict[str, str]:
-    """For each text column, the narrowest type that holds all its cells. Takes one pass."""
-    narrowest_first = ["int", "bigint", "double", "string"]
-    whole = ~F.col("cell").contains(".")
-    width = (
-        F.when(whole & lenient_integer("cell", "int").isNotNull(), 0)
-        .when(whole & lenient_integer("cell", "bigint").isNotNull(), 1)
-        .when(lenient_double("cell").isNotNull(), 2)
-        .otherwise(3)
-    )
-    cells = frame.unpivot([], list(columns), "name", "cell").where("cell IS NOT NULL")
-    widths = dict(cells.distinct().groupBy("name").agg(F.max(width)).collect())
-    return {name: narrowest_first[widths.get(name, -1)] for name in columns}
+def unpack_fields(
+    records: DataFrame, layout: Sequence[int], types: Mapping[str, str], null_text: str = ""
+) -> DataFrame:
+    """Replace the array ``fields`` by columns of ``types``, whose places in it are ``layout``."""
+    cells = []
+    for (name, sql_type), place in zip(types.items(), layout, strict=True):
+        cell = F.expr(f"get(fields, {place})" if place >= 0 else "string(NULL)")
+        # Typing a cell as a number makes it null anyway, unless the marker looks like a number.
+        typing_nulls_it = sql_type != "string" and not any(map(str.isdigit, null_text))
+        cells.append((cell if typing_nulls_it else F.nullif(cell, F.lit(null_text))).alias(name))
+    others = [name for name in records.columns if name != "fields" and name not in types]
+    return cast_columns(records.select(*others, *cells), types)
 
 
 def normalize_flights(flights: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skylag.functions.columns import quoted
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -26,7 +28,7 @@ class Lookup:
 
     def attach(self, frame: DataFrame) -> DataFrame:
         """One row for each row of ``frame`` and matching lookup row."""
-        return frame.join(self.rows, self.key).select(*frame.columns, *self.attributes)
+        return frame.join(self.rows, self.key).select(*map(quoted, frame.columns), *self.attributes)
 
     def scale(self, totals: DataFrame, amounts: Iterable[str]) -> DataFrame:
         """Like ``attach``, but identical lookup rows multiply ``amounts`` instead of the rows."""
@@ -42,6 +44,11 @@ class Lookup:
         """
         return frame.join(self.rows.select(self.key).distinct(), self.key).select(*frame.columns)
 
+    def usage(self, flights: DataFrame) -> DataFrame:
+        """Every lookup row with the number of ``flights`` that have its code."""
+        used = flights.groupBy(self.key).agg(F.count("*").alias("flights"))
+        return self.rows.join(used, self.key, "left").fillna(0, ["flights"])
+
 
 def carrier_codes(carriers: DataFrame) -> Lookup:
     """The carrier lookup, adding no column."""

@@ -1,38 +1,43 @@
 """Reading flight CSV files by their headers.
 
 Spark's CSV reader binds all files of a glob by position, so one file with swapped columns is
-silently misread. Here files are grouped by their first line and each group is scanned with its own
-layout. Blank lines and copies of the header are skipped, and every other line is a row: missing
-fields are null, surplus ones are ignored, and ``NA`` stays text in a text column.
+silently misread. Here files are grouped by where their header has the columns, and each group is
+scanned with its own layout. Blank lines and copies of the header are skipped, and every other line
+is a row: missing fields are null, surplus ones are ignored, and ``NA`` stays text in a text column.
+A file that gives no rows because it is empty, unreadable or refused is logged with the reason.
 """
 
-import csv
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.functions.columns import evaluated_once
-from skylag.functions.csv_lines import split_fields
-from skylag.operators.casts import cast_columns, infer_number_types
+from skylag.functions.csv_lines import is_well_quoted, split_fields
+from skylag.functions.numbers import NARROWEST_FIRST, type_rank
+from skylag.operators.casts import unpack_fields
 from skylag.schema import TYPED_FLIGHTS
-from skylag.sources.inbox import Inbox
+from skylag.sources.inbox import Header, Inbox, by_layout, is_record
 from skylag.sources.tables import empty_table
 
 logger = logging.getLogger(__name__)
 
 STANDARD_COLUMNS = tuple(TYPED_FLIGHTS)
+NOT_STANDARD = "not the standard header"
+
+_MAX_COLUMNS = 1000
+_MAX_NAME_LENGTH = 256
 
 
 @dataclass(frozen=True)
 class FlightScan:
-    """The ``flights`` read, and the first line of each file that was ``refused``, by file name."""
+    """The ``flights`` read from so many ``files``, and why each other file was ``refused``."""
 
     flights: DataFrame
+    files: int
     refused: Mapping[str, str]
 
 
@@ -41,23 +46,11 @@ def read_standard_files(
 ) -> FlightScan:
     """All flights in the matching files that have the standard header, with their ``file_name``.
 
-    Any other file is refused and logged. With ``infer_types``, an extra pass chooses the column
-    types from the cells instead of using the declared ones; one ``NA`` then keeps a column text.
+    With ``infer_types``, an extra pass chooses the column types from the cells instead of using
+    the declared ones; one ``NA`` then keeps a column text.
     """
-    inbox = Inbox(spark, location)
-    accepted, refused = {}, {}
-    for header, file_names in inbox.by_first_line(inbox.file_names(pattern)).items():
-        if is_standard_header(header):
-            accepted[header] = file_names
-        else:
-            refused |= dict.fromkeys(file_names, header)
-    for file_name, header in refused.items():
-        logger.warning("refused %s: not the standard header: %.300r", file_name, header)
-    types = TYPED_FLIGHTS
-    if infer_types:
-        texts = _read_records(spark, inbox, accepted, dict.fromkeys(TYPED_FLIGHTS, "string"))
-        types = infer_number_types(texts, STANDARD_COLUMNS)
-    return FlightScan(_read_records(spark, inbox, accepted, types), refused)
+    files = _Files(spark, location, pattern, STANDARD_COLUMNS, standard_only=True)
+    return files.read(TYPED_FLIGHTS | (files.column_types() if infer_types else {}))
 
 
 def read_by_header(
@@ -67,98 +60,128 @@ def read_by_header(
     *,
     columns: Sequence[str] = STANDARD_COLUMNS,
     null_text: str = "",
-) -> DataFrame:
+    further_columns: bool = False,
+    infer_types: bool = False,
+) -> FlightScan:
     """The typed ``columns`` of the matching files, found by name in each file's own header.
 
     Names match in any order and case. A column that a file lacks is null, and of a repeated name
     the first counts. A field that equals ``null_text`` is null.
+
+    ``further_columns`` adds those beyond the 29 standard ones, in lower case and with inferred
+    types. ``infer_types`` infers the types of the standard ones too. Either takes an extra pass.
     """
-    inbox = Inbox(spark, location)
-    files = inbox.by_first_line(inbox.file_names(pattern))
     types = {name: TYPED_FLIGHTS[name] for name in columns}
-    return _read_records(spark, inbox, files, types, null_text)
+    if further_columns or infer_types:
+        found = _Files(spark, location, pattern, STANDARD_COLUMNS).column_types(null_text)
+        for name, sql_type in found.items():
+            if (infer_types and name in columns) or (further_columns and name not in TYPED_FLIGHTS):
+                types[name] = sql_type
+    return _Files(spark, location, pattern, list(types)).read(types, null_text)
 
 
-def read_year(
-    spark: SparkSession,
-    location: str,
-    year: int,
-    *,
-    columns: Sequence[str] = STANDARD_COLUMNS,
-    null_text: str = "",
-) -> DataFrame:
+def read_year(spark: SparkSession, location: str, year: int, **options) -> FlightScan:
     """``read_by_header`` for the files named ``<year>.csv``. No other file is opened.
 
     The name alone decides: a row of another year that was filed there stays.
     """
-    return read_by_header(spark, location, f"{year}.csv", columns=columns, null_text=null_text)
+    return read_by_header(spark, location, f"{year}.csv", **options)
 
 
-def is_standard_header(line: str) -> bool:
-    """Whether a line names exactly the 29 flight columns, in order, in any case."""
-    return line.lower() == ",".join(STANDARD_COLUMNS)
+def file_schemas(spark: SparkSession, location: str, pattern: str = "*.csv") -> DataFrame:
+    """Each file's columns by ``position``, with their ``inferred_type`` and ``filled_cells``.
 
-
-def is_record(header: str | Column) -> Column:
-    """True where ``line_text`` is neither blank nor the file's header."""
-    return (F.col("line_text") != header) & (F.trim("line_text") != "")
-
-
-def unpack_fields(
-    records: DataFrame, names: Sequence[str], types: Mapping[str, str], null_text: str = ""
-) -> DataFrame:
-    """Replace the array ``fields``, whose elements have ``names``, by columns of ``types``."""
-    cells = {}
-    for name, sql_type in types.items():
-        cell = F.expr(f"get(fields, {names.index(name)})" if name in names else "string(NULL)")
-        # Typing a cell as a number makes it null anyway, unless the marker looks like a number.
-        typing_nulls_it = sql_type != "string" and not any(map(str.isdigit, null_text))
-        cells[name] = cell if typing_nulls_it else F.nullif(cell, F.lit(null_text))
-    return cast_columns(records.withColumns(cells).drop("fields"), types)
-
-
-def _read_records(
-    spark: SparkSession,
-    inbox: Inbox,
-    files: Mapping[str, Sequence[str]],
-    types: Mapping[str, str],
-    null_text: str = "",
-) -> DataFrame:
-    scans, headerless = [], {}
-    for header, file_names in files.items():
-        names = _column_names(header)
-        positions = [names.index(name) for name in types if name in names]
-        if not positions:
-            headerless |= dict.fromkeys(file_names, header)
-            continue
-        width = max(positions) + 1
-        fields = evaluated_once(split_fields(F.col("line_text"), width)).alias("fields")
-        records = inbox.lines(file_names).where(is_record(header)).select("file_name", fields)
-        scans.append(unpack_fields(records, names, types, null_text))
-    if headerless:
-        scans.append(unpack_fields(_headerless_records(spark, inbox, headerless), [], types))
-    if not scans:
-        return empty_table(spark, {"file_name": "string", **types})
-    return reduce(DataFrame.union, scans)
-
-
-def _column_names(header: str) -> list[str]:
-    """The lower-case fields of a first line; none if it is junk that cannot be split."""
-    try:
-        return next(csv.reader([header.lower()]))
-    except csv.Error:
-        return []
-
-
-def _headerless_records(
-    spark: SparkSession, inbox: Inbox, first_lines: Mapping[str, str]
-) -> DataFrame:
-    """The ``file_name`` of each record in files whose first line names none of the columns.
-
-    Every such file starts differently, so they share one scan and their first lines are joined on.
+    The first line is the header, whatever it holds. A type is the narrowest that holds every cell.
+    Lines with broken quoting are left out, and so is a file whose header is such a line or blank.
     """
-    for file_name in first_lines:
-        logger.warning("%s has no usable header, so its rows are all null", file_name)
-    starts = pa.table({"file_name": list(first_lines), "header": list(first_lines.values())})
-    lines = inbox.lines(list(first_lines)).join(spark.createDataFrame(starts), "file_name")
-    return lines.where(is_record(F.col("header"))).select("file_name")
+    files = _Files(spark, location, pattern, ())
+    files.log_refused()
+    inferred = F.get(F.lit(list(NARROWEST_FIRST)), "type_rank")
+    return files.profile(files.lots).select(
+        "file_name",
+        "position",
+        "column_name",
+        F.coalesce(inferred, F.lit("string")).alias("inferred_type"),
+        "filled_cells",
+    )
+
+
+class _Files:
+    """The matching files in lots, with what their headers say of ``columns``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        pattern: str,
+        columns: Sequence[str],
+        standard_only: bool = False,
+    ) -> None:
+        self._spark, self._inbox = spark, Inbox(spark, location)
+        self.lots: list[dict[str, Header]] = []
+        self.refused: dict[str, str] = {}
+        for lot in self._inbox.lots(pattern):
+            headers, problems = self._inbox.headers(lot, columns)
+            if standard_only:
+                problems |= {name: NOT_STANDARD for name in headers if not headers[name].exact}
+            self.lots.append({name: headers[name] for name in lot if name not in problems})
+            self.refused |= problems
+
+    def log_refused(self) -> None:
+        for name, reason in self.refused.items():
+            logger.warning("refused %s: %s", name, reason)
+
+    def read(self, types: Mapping[str, str], null_text: str = "") -> FlightScan:
+        """One scan for each layout in each lot."""
+        self.log_refused()
+        scans = []
+        for layout, headers in (group for lot in self.lots for group in by_layout(lot).items()):
+            width = max(layout) + 1
+            for name in headers if not width else ():
+                logger.warning("%s has no usable header, so its rows are all null", name)
+            fields = evaluated_once(split_fields(F.col("line_text"), width)).alias("fields")
+            records = self._inbox.marked_lines(headers).where(is_record())
+            split = records.select("file_name", fields)
+            scans.append(unpack_fields(split, layout, types, null_text))
+        scans = scans or [empty_table(self._spark, {"file_name": "string", **types})]
+        return FlightScan(reduce(DataFrame.union, scans), sum(map(len, self.lots)), self.refused)
+
+    def profile(self, lots: list[dict[str, Header]], null_text: str = "") -> DataFrame:
+        """Per file and header field: its name, and the number and ``type_rank`` of its cells."""
+        line = F.col("line_text")
+        lines = reduce(DataFrame.union, map(self._inbox.marked_lines, lots or [{}]))
+        cells = (
+            lines.where((F.trim(line) != "") & is_well_quoted(line))
+            .select("file_name", "is_header", F.posexplode(split_fields(line)))
+            .withColumn("cell", F.when(~F.col("is_header"), F.nullif("col", F.lit(null_text))))
+        )
+        heading = F.expr("if(is_header, col, NULL) AS heading")
+        return (
+            cells.groupBy("file_name", F.expr("pos + 1 AS position"), heading)
+            .agg(F.count("cell").alias("filled"), F.max(type_rank("cell")).alias("rank"))
+            .groupBy("file_name", "position")
+            .agg(
+                F.expr("max(heading) AS heading"),
+                F.expr("sum(filled) AS filled_cells"),
+                F.expr("max(rank) AS type_rank"),
+            )
+            .where("heading IS NOT NULL")
+            .withColumn("column_name", F.nullif("heading", F.lit("")))
+        )
+
+    def column_types(self, null_text: str = "") -> dict[str, str]:
+        """The inferred type of each column of the files whose header names any flight column."""
+        usable = [{name: h for name, h in lot.items() if max(h.layout) >= 0} for lot in self.lots]
+        too_long = F.raise_error(F.lit(f"a column name has over {_MAX_NAME_LENGTH} characters"))
+        name = F.when(F.length("column_name") > _MAX_NAME_LENGTH, too_long)
+        found = (
+            self.profile(usable, null_text)
+            .where("column_name IS NOT NULL")
+            .groupBy(name.otherwise(F.lower("column_name")).alias("name"))
+            .agg(F.min("position").alias("position"), F.expr("coalesce(max(type_rank), -1)"))
+            .orderBy("position", "name")
+            .take(_MAX_COLUMNS + 1)
+        )
+        if len(found) > _MAX_COLUMNS:
+            raise ValueError(f"the files have more than {_MAX_COLUMNS} different columns")
+        return {name: NARROWEST_FIRST[rank] for name, _, rank in found}

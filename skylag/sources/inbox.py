@@ -1,81 +1,220 @@
-"""A folder of delivered text files: what is in it, each file's first line, and all their lines."""
+"""A folder of delivered text files: what is in it, what each header says, and all their lines."""
 
+import io
 import re
 from collections import defaultdict
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from fnmatch import fnmatchcase
+from functools import reduce
+from itertools import islice
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
+from skylag.functions.columns import evaluated_once
+from skylag.functions.csv_lines import split_fields
 from skylag.plans.sessions import session_with
+from skylag.schema import ddl
 from skylag.sources.filesystem import Folder
+from skylag.sources.tables import empty_table
+
+EMPTY = "empty file"
+FILES_PER_LOT = 5000
 
 # Under these settings a scan neither splits a file nor packs two files into one task.
 _ONE_TASK_PER_FILE = {
     "spark.sql.files.maxPartitionBytes": "4t",
     "spark.sql.files.openCostInBytes": "4t",
     "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+    "spark.sql.files.ignoreCorruptFiles": "true",
 }
+# File names that Spark's scans pass over in silence, or fail on.
+_UNSCANNABLE = re.compile(r"(^|/)[_.][^/]*\Z|:|\._COPYING_\Z")
+# File names that Spark's scans decompress, whatever the file holds.
+_COMPRESSED = re.compile(r"\.(gz|gzip|bz2|deflate|lz4|snappy|zstd?)\Z", re.IGNORECASE)
+# The bytes that compressed files start with.
+_CODEC_MARKS = {b"\x1f\x8b": "gzip", b"BZh": "bz2", b"\x28\xb5\x2f\xfd": "zstd"}
+_LINE_COLUMNS = {"file_name": "string", "line_text": "string", "problem": "string"}
+
+
+class Header(NamedTuple):
+    """All that leaves the executors of a first line, however long it is."""
+
+    layout: tuple[int, ...]
+    """For each column asked for, the first field of that name in any case, from 0; else -1."""
+    exact: bool
+    """Whether the line is just those names, in order and unquoted."""
+    size: int
+    checksum: int
 
 
 class Inbox:
     """The files at any depth below ``location``, which may also be a glob or a single file.
 
-    Files are named by their path within the folder, such as ``drop0001/2008.csv``. As everywhere in
-    Spark, empty files and names that start with ``_`` or ``.`` count as not delivered yet.
+    Files are named by their path within the folder, such as ``drop0001/2008.csv``. Every file
+    counts, so deliver by moving finished files in. Spark's scans do the reading. The files that
+    they would skip or fail on, such as ``_2008.csv``, ``a:b.csv`` or plain text named ``.gz``, are
+    streamed through Arrow instead, each by one task.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._spark = spark
-        self._location = location
-        root = Folder(spark, location).enclosing()
-        self._root_path, self._root_uri = root.path, root.uri
-
-    def file_names(self, pattern: str = "*", except_for: DataFrame | None = None) -> list[str]:
-        """The files whose own name matches the glob, in order, less any ``file_name`` excepted.
-
-        None is opened. Scans are planned from this list, which like Spark's own file index has one
-        entry per file, however many rows the files hold.
+        self._location = Folder(spark, location)
+        self._root = self._location.enclosing()
+        self._scannable: dict[str, bool] = {}
+
+    def lots(self, pattern: str = "*", size: int = FILES_PER_LOT) -> Iterator[list[str]]:
+        """The files whose own name matches the glob, in order and ``size`` at a time."""
+        root = f"{self._root.path}/"
+        names = (path.removeprefix(root) for path in self._location.walk())
+        wanted = (name for name in names if fnmatchcase(name.rpartition("/")[2], pattern))
+        while lot := list(islice(wanted, size)):
+            yield lot
+
+    def headers(
+        self, lot: Sequence[str], columns: Sequence[str]
+    ) -> tuple[dict[str, Header], dict[str, str]]:
+        """Where each file's first line has the ``columns``; and why the other files have none.
+
+        Only the start of a file is read. One that the scan gives no line for is opened again
+        directly, so that it is called empty or unreadable only if that has been seen.
+        """
+        ordinary = [name for name in lot if not _UNSCANNABLE.search(name)]
+        rows = self._scan_first_lines(ordinary, columns)
+        seen = {row.file_name for row in rows}
+        self._scannable |= dict.fromkeys(filter(_COMPRESSED.search, seen), True)
+        if unseen := sorted(set(lot) - seen):
+            self._scannable |= dict.fromkeys(unseen, False)
+            rows += _described(self._stream(unseen, first_only=True), columns).collect()
+        headers = {
+            row.file_name: Header(tuple(row.layout), row.exact, row.size, row.checksum)
+            for row in reversed(rows)
+            if not row.problem
+        }
+        return headers, {row.file_name: row.problem for row in rows if row.problem}
+
+    def lines(self, lot: Collection[str]) -> DataFrame:
+        """Every ``line_text`` of the files, with its ``file_name``. Large files are split.
+
+        A streamed file that cannot be read to its end has one more row, with the ``problem``.
         """
-        reader = self._spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
-        files = reader.load(self._location, "binaryFile").select(self._file_name())
-        if except_for is not None:
-            files = files.join(except_for, "file_name", "left_anti")
-        return sorted(file.file_name for file in files.collect())
-
-    def lines(self, file_names: Sequence[str]) -> DataFrame:
-        """Every line of the files, as ``file_name`` and ``line_text``. Large files are split."""
-        return self._scan(self._spark, file_names)
-
-    def by_first_line(self, file_names: Sequence[str]) -> dict[str, list[str]]:
-        """The file names, grouped by their file's first line."""
-        first_lines = self._first_lines(file_names) if file_names else {}
-        groups = defaultdict(list)
-        for file_name in file_names:
-            groups[first_lines.get(file_name, "")].append(file_name)
-        return dict(groups)
-
-    def _first_lines(self, file_names: Sequence[str]) -> dict[str, str]:
-        """Read only the start of each file, in parallel.
-
-        Spark applies a limit within every task before it applies it overall. With a task per file,
-        each stops after one line, and the observation has seen those lines on their way.
+        scanned, streamed = [], []
+        for name in lot:
+            is_plain = not _UNSCANNABLE.search(name) and not _COMPRESSED.search(name)
+            (scanned if self._scannable.get(name, is_plain) else streamed).append(name)
+        parts = [self._scan(self._spark, scanned)] if scanned else []
+        parts += [self._stream(streamed)] if streamed else []
+        return reduce(DataFrame.union, parts) if parts else empty_table(self._spark, _LINE_COLUMNS)
+
+    def marked_lines(self, headers: Mapping[str, Header]) -> DataFrame:
+        """The lines of one lot, with ``is_header`` set on each first line and its exact copies.
+
+        A file that cannot be read to its end fails the job.
         """
-        lines = self._scan(session_with(self._spark, _ONE_TASK_PER_FILE), file_names)
-        observation = Observation()
-        observed = lines.observe(observation, F.collect_list(F.struct("*")).alias("lines"))
+        lines, marks = self.lines(headers), {header[2:] for header in headers.values()}
+        size, checksum = next(iter(marks), (0, 0))
+        if len(marks) > 1:
+            rows = [{"file_name": name, **header._asdict()} for name, header in headers.items()]
+            by_file = pa.Table.from_pylist(rows).select(["file_name", "size", "checksum"])
+            lines = lines.join(F.broadcast(self._spark.createDataFrame(by_file)), "file_name")
+            size, checksum = F.col("size"), F.col("checksum")
+        failure = F.raise_error(F.concat_ws(": ", "file_name", "problem"))
+        is_header = (F.octet_length("line_text") == size) & (F.xxhash64("line_text") == checksum)
+        return lines.select(
+            "file_name",
+            F.when(F.isnull("problem"), F.col("line_text")).otherwise(failure).alias("line_text"),
+            is_header.alias("is_header"),
+        )
+
+    def scan_path(self, name: str) -> str | None:
+        """The path under which Spark's own readers find a file with a header, if they can."""
+        is_scannable = self._scannable.get(name, True)
+        return _escape_glob(f"{self._root.path}/{name}") if is_scannable else None
+
+    def _scan_first_lines(self, lot: Sequence[str], columns: Sequence[str]) -> list[Row]:
+        """Spark applies a limit within every task before it applies it overall.
+
+        With a task per file, each stops after one line, which the observation sees on its way.
+        """
+        if not lot:
+            return []
+        lines = self._scan(session_with(self._spark, _ONE_TASK_PER_FILE), lot)
+        # Without one task at least, as when all files are empty, nothing at all is observed.
+        lines = lines.union(lines.sparkSession.range(1).selectExpr(*["NULL"] * 3).coalesce(1))
+        observation, seen = Observation(), F.collect_list(F.struct("*")).alias("lines")
+        observed = _described(lines, columns).observe(observation, seen)
         observed.limit(1).write.format("noop").mode("append").save()
-        return dict(reversed(observation.get["lines"]))
+        return [row for row in observation.get["lines"] if row.file_name]
 
-    def _scan(self, spark: SparkSession, file_names: Sequence[str]) -> DataFrame:
-        paths = [_escape_glob(f"{self._root_path}/{name}") for name in file_names]
+    def _scan(self, spark: SparkSession, lot: Sequence[str]) -> DataFrame:
+        root = self._root.path
+        paths = [_escape_glob(f"{root}/{name}") for name in lot]
         text = spark.read.text(paths, recursiveFileLookup=True)
-        return text.select(self._file_name(), F.col("value").alias("line_text"))
+        return text.select(self._file_name(), "value", F.expr("string(NULL)")).toDF(*_LINE_COLUMNS)
+
+    def _stream(self, lot: Sequence[str], first_only: bool = False) -> DataFrame:
+        root_uri = self._root.arrow_uri
+        schema = pa.schema(dict.fromkeys(_LINE_COLUMNS, pa.string()))
+
+        def rows(name: str, lines: list, problem: str | None = None) -> pa.RecordBatch:
+            return pa.record_batch([[name] * len(lines), lines, [problem] * len(lines)], schema)
+
+        def read(files: FileSystem, path: str, name: str) -> Iterator[pa.RecordBatch]:
+            with files.open_input_stream(path, compression=None) as stream:
+                start = stream.read(4) if _COMPRESSED.search(name) else b""
+            codec = next((c for mark, c in _CODEC_MARKS.items() if start.startswith(mark)), None)
+            stream = files.open_input_stream(path, compression=codec)
+            with io.TextIOWrapper(stream, "utf-8-sig", errors="replace") as text:
+                if first_only:
+                    line = text.readline()
+                    yield rows(name, [line.removesuffix("\n")], None if line else EMPTY)
+                    return
+                while lines := text.readlines(1 << 22):
+                    yield rows(name, [line.removesuffix("\n") for line in lines])
+
+        def read_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files, root = FileSystem.from_uri(root_uri)
+            for name in (lot[number] for batch in batches for number in batch["id"].to_pylist()):
+                try:
+                    yield from read(files, f"{root}/{name}", name)
+                except OSError as error:
+                    yield rows(name, [None], f"unreadable: {error}")
+
+        numbers = self._spark.range(len(lot), numPartitions=len(lot))
+        return numbers.mapInArrow(read_each, ddl(_LINE_COLUMNS))
 
     def _file_name(self) -> Column:
-        encoded = F.replace(F.col("_metadata.file_path"), F.lit(f"{self._root_uri}/"))
+        encoded = F.replace(F.col("_metadata.file_path"), F.lit(f"{self._root.uri}/"))
         decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-        return F.when(encoded.contains("%"), decoded).otherwise(encoded).alias("file_name")
+        return F.when(encoded.contains("%"), decoded).otherwise(encoded)
+
+
+def by_layout(headers: Mapping[str, Header]) -> dict[tuple[int, ...], dict[str, Header]]:
+    """The headers, grouped into those that one scan can serve however they are spelt."""
+    groups = defaultdict(dict)
+    for name, header in headers.items():
+        groups[header.layout][name] = header
+    return dict(groups)
+
+
+def is_record() -> Column:
+    """True for those of the ``marked_lines`` that are neither blank nor their file's header."""
+    return (F.trim("line_text") != "") & ~F.col("is_header")
+
+
+def _described(first_lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    line, wanted = F.col("line_text"), F.lit(list(columns)).cast("array<string>")
+    return first_lines.withColumn("names", evaluated_once(split_fields(F.lower(line)))).select(
+        "file_name",
+        "problem",
+        F.transform(wanted, lambda name: F.array_position("names", name) - 1).alias("layout"),
+        (F.lower(line) == ",".join(columns)).alias("exact"),
+        F.octet_length(line).alias("size"),
+        F.xxhash64(line).alias("checksum"),
+    )
 
 
 def _escape_glob(path: str) -> str:

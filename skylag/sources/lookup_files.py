@@ -1,33 +1,105 @@
 """Reading the carrier and airport lookup CSV files.
 
-Fields are taken in file order after a header line. Quotes are doubled inside quoted fields and a
-backslash escapes nothing. Empty and missing fields are null, surplus ones are ignored and ``NA``
-stays text. ``options`` go to Spark's CSV reader and take precedence.
+Quotes are doubled inside quoted fields and a backslash escapes nothing. Empty and missing fields
+are null, surplus ones are ignored and ``NA`` stays text.
 """
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skylag import schema
-from skylag.operators.casts import cast_columns
+from skylag.functions.csv_lines import split_fields
+from skylag.operators.casts import unpack_fields
+from skylag.sources.inbox import EMPTY, Inbox, by_layout
+from skylag.sources.tables import empty_table
 
-_CSV_OPTIONS = {"header": "true", "escape": '"', "mode": "PERMISSIVE"}
+logger = logging.getLogger(__name__)
 
 
-def read_carriers(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    """The ``code`` and ``description`` of each carrier in a CSV file."""
-    return _read_lookup(spark, path, schema.CARRIERS, options)
+@dataclass(frozen=True)
+class LookupScan:
+    """The ``rows`` of the files with the lookup's columns, and why others were ``refused``."""
 
+    rows: DataFrame
+    refused: Mapping[str, str]
 
-def read_airports(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    """Each airport's ``iata`` code, name, city, state and coordinates in a CSV file."""
-    return _read_lookup(spark, path, schema.AIRPORTS, options)
+    def complete(self) -> DataFrame:
+        """The rows, or an error if a file was refused, since joins would then lose flights."""
+        for name, reason in self.refused.items():
+            raise ValueError(f"cannot use the lookup file {name}: {reason}")
+        return self.rows
 
 
-def _read_lookup(
-    spark: SparkSession, path: str, columns: Mapping[str, str], options: Mapping[str, str]
+def read_carriers(spark: SparkSession, location: str, pattern: str = "*") -> DataFrame:
+    """``code`` and ``description``, the first two fields of each line after the very first."""
+    return _read_by_position(spark, location, pattern, schema.CARRIERS)
+
+
+def read_airports(spark: SparkSession, location: str, pattern: str = "*") -> DataFrame:
+    """``iata``, name, city, state and coordinates, the fields of each line after the very first."""
+    return _read_by_position(spark, location, pattern, schema.AIRPORTS)
+
+
+def bind_carriers(spark: SparkSession, location: str, null_text: str = "") -> LookupScan:
+    """``code`` and ``description``, wherever each file's header has them, in any case."""
+    return _read_by_name(spark, location, schema.CARRIERS, (), null_text)
+
+
+def bind_airports(spark: SparkSession, location: str, null_text: str = "") -> LookupScan:
+    """The airport columns, wherever each file's header has them. The coordinates may be missing."""
+    return _read_by_name(spark, location, schema.AIRPORTS, ("lat", "lon"), null_text)
+
+
+def _read_by_position(
+    spark: SparkSession, location: str, pattern: str, columns: Mapping[str, str]
 ) -> DataFrame:
-    as_text = schema.ddl(dict.fromkeys(columns, "string"))
-    cells = spark.read.schema(as_text).options(**{**_CSV_OPTIONS, **options}).csv(path)
-    return cast_columns(cells, columns)
+    """Only lines of nothing but spaces are blank, and later copies of the header are records."""
+    inbox, lots = Inbox(spark, location), []
+    for lot in inbox.lots(pattern):
+        headers, problems = inbox.headers(lot, ())
+        lots.append(LookupScan(inbox.marked_lines(headers), _unless_empty(problems)).complete())
+    if not lots:
+        return empty_table(spark, columns)
+    lines = reduce(DataFrame.union, lots).where(F.trim("line_text") != "")
+    headers = lines.where("is_header")
+    records = lines.where("NOT is_header").union(headers.exceptAll(headers.distinct()))
+    fields = records.select(split_fields(F.col("line_text"), len(columns)).alias("fields"))
+    return unpack_fields(fields, range(len(columns)), columns)
+
+
+def _read_by_name(
+    spark: SparkSession,
+    location: str,
+    columns: Mapping[str, str],
+    optional: Sequence[str],
+    null_text: str,
+) -> LookupScan:
+    """Spark's CSV reader parses these files whole, so that quoted fields may hold line breaks."""
+    inbox, scans, refused = Inbox(spark, location), [], {}
+    for lot in inbox.lots():
+        headers, problems = inbox.headers(lot, list(columns))
+        refused |= _unless_empty(problems)
+        for layout, names in by_layout(headers).items():
+            lacking = [c for c, at in zip(columns, layout) if at < 0 and c not in optional]
+            paths = {name: None if lacking else inbox.scan_path(name) for name in names}
+            reason = f"no column {', '.join(lacking)}" if lacking else "Spark cannot open this name"
+            refused |= {name: reason for name, path in paths.items() if not path}
+            if any(paths.values()):
+                as_text = ", ".join(f"field_{at} string" for at in range(max(layout) + 1))
+                reader = spark.read.schema(as_text).options(header=True, multiLine=True, escape='"')
+                cells = reader.csv(list(filter(None, paths.values())), nullValue=null_text)
+                fields = cells.select(F.array(*cells.columns).alias("fields"))
+                scans.append(unpack_fields(fields, layout, columns, null_text))
+    for name, reason in refused.items():
+        logger.warning("refused %s: %s", name, reason)
+    return LookupScan(reduce(DataFrame.union, scans or [empty_table(spark, columns)]), refused)
+
+
+def _unless_empty(problems: Mapping[str, str]) -> dict[str, str]:
+    """An empty file, such as a writer's ``_SUCCESS`` mark, loses no lookup row."""
+    return {name: reason for name, reason in problems.items() if reason != EMPTY}

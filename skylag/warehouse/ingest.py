@@ -1,21 +1,16 @@
 """Taking in CSV deliveries so that no stop, restart or rerun loses or doubles a row."""
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.functions.csv_lines import is_well_quoted, split_fields
+from skylag.operators.casts import unpack_fields
 from skylag.schema import TYPED_FLIGHTS
-from skylag.sources.flight_files import (
-    STANDARD_COLUMNS,
-    is_record,
-    is_standard_header,
-    unpack_fields,
-)
-from skylag.sources.inbox import Inbox
+from skylag.sources.flight_files import NOT_STANDARD, STANDARD_COLUMNS
+from skylag.sources.inbox import FILES_PER_LOT, Inbox, is_record
 from skylag.warehouse.versioned_table import VersionedTable
 
 _LINE_COLUMNS = {
@@ -31,6 +26,7 @@ _LINE_COLUMNS = {
 _LEDGER_COLUMNS = {
     "file_name": "string",
     "status": "string",
+    "reason": "string",
     "total_lines": "bigint",
     "skipped_lines": "bigint",
     "bad_lines": "bigint",
@@ -41,12 +37,13 @@ _LEDGER_COLUMNS = {
 class FlightIngest:
     """The flights, the quarantined lines and the ledger of files that loading has produced.
 
-    A file is ``ignored`` unless its name ends in ``.csv``, ``refused`` unless it has the standard
-    header, and otherwise ``loaded``. A file name is handled once; delivered files must not change.
+    A file is ``ignored`` unless its name ends in ``.csv``, ``refused`` unless it can be read and
+    has the standard header, and otherwise ``loaded``. Every file gets a ledger entry, with the
+    ``reason`` if it was not loaded. A file name is handled once; delivered files must not change.
 
     One pass over the files of a load sends every line to a ``destination``: ``flights``,
-    ``quarantine``, or ``dropped``, where only its file is noted. All three are committed together.
-    The ledger entries are then counted from them, which a restart catches up on if need be.
+    ``quarantine``, or ``dropped``, where only its file is named. They are committed together with
+    ``notes`` on the files. The ledger is then counted from them, which a restart catches up on.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -54,21 +51,25 @@ class FlightIngest:
         self.lines = VersionedTable(spark, f"{path}/lines", _LINE_COLUMNS, ["load", "destination"])
         self.ledger = VersionedTable(spark, f"{path}/ledger", _LEDGER_COLUMNS)
 
-    def load(self, location: str, max_files: int | None = None, files_per_load: int = 5000) -> int:
+    def load(
+        self, location: str, max_files: int | None = None, files_per_load: int = FILES_PER_LOT
+    ) -> int:
         """Load the files not handled yet, or the first ``max_files`` by name; returns how many.
 
-        Progress is committed after every ``files_per_load`` files.
+        Files are listed, loaded and committed ``files_per_load`` at a time.
         """
         self._update_ledger()
-        inbox = Inbox(self._spark, location)
-        file_names = inbox.file_names(except_for=self.ledger.read())[:max_files]
-        for start in range(0, len(file_names), files_per_load):
-            files = inbox.by_first_line(file_names[start : start + files_per_load])
-            load = self.lines.last_batch + 1
-            routed = _route(_read_lines(inbox, files)).withColumn("load", F.lit(load))
-            self.lines.commit(routed, batch_id=load)
-            self._update_ledger()
-        return len(file_names)
+        inbox, handled = Inbox(self._spark, location), 0
+        for lot in inbox.lots(size=files_per_load):
+            if handled == max_files:
+                break
+            if new := self._unhandled(lot)[: None if max_files is None else max_files - handled]:
+                load = self.lines.last_batch + 1
+                routed = self._routed(inbox, new).withColumn("load", F.lit(load))
+                self.lines.commit(routed, batch_id=load)
+                self._update_ledger()
+                handled += len(new)
+        return handled
 
     def flights(self) -> DataFrame:
         """The typed flights loaded so far, with their ``file_name``."""
@@ -89,6 +90,38 @@ class FlightIngest:
         files = self.ledger.read().join(stored, "file_name", "left").fillna(0)
         return files.select("file_name", "status", *counts)
 
+    def _unhandled(self, lot: Sequence[str]) -> list[str]:
+        names = self._spark.createDataFrame(pa.table({"file_name": lot}))
+        entries = self.ledger.read().join(F.broadcast(names), "file_name", "left_semi")
+        handled = {entry.file_name for entry in entries.select("file_name").collect()}
+        return [name for name in lot if name not in handled]
+
+    def _routed(self, inbox: Inbox, lot: Sequence[str]) -> DataFrame:
+        """The name settles what is ignored, so no header of such a file is ever looked at."""
+        ignored = {name: "not named .csv" for name in lot if not name.endswith(".csv")}
+        headers, refused = inbox.headers([n for n in lot if n not in ignored], STANDARD_COLUMNS)
+        foreign = {name: NOT_STANDARD for name, header in headers.items() if not header.exact}
+        loaded = {name: header for name, header in headers.items() if header.exact}
+        refused |= foreign
+        reasons = {"ignored": ignored, "refused": refused, "loaded": dict.fromkeys(loaded)}
+        notes = [(name, status, why) for status in reasons for name, why in reasons[status].items()]
+        columns = pa.schema(dict.fromkeys(["file_name", "status", "reason"], pa.string()))
+        routed = _route(inbox.marked_lines(loaded)).unionByName(
+            self._spark.createDataFrame(pa.table(list(zip(*notes)), columns)).selectExpr(
+                "*", "'notes' AS destination"
+            ),
+            allowMissingColumns=True,
+        )
+        for status, names in (("ignored", ignored), ("refused", foreign)):
+            counted = inbox.lines(names).selectExpr(
+                "file_name",
+                f"'{status}' AS status",
+                "problem AS reason",
+                "if(problem IS NULL, 'dropped', 'notes') AS destination",
+            )
+            routed = routed.unionByName(counted, allowMissingColumns=True)
+        return routed
+
     def _sent_to(self, destination: str) -> DataFrame:
         return self.lines.read({part for part in self.lines.partitions if part[1] == destination})
 
@@ -96,42 +129,21 @@ class FlightIngest:
         recorded, loaded = self.ledger.last_batch, self.lines.last_batch
         if recorded == loaded:
             return
+        lines = self.lines.read({part for part in self.lines.partitions if part[0] > recorded})
+        notes = lines.where("destination = 'notes'").groupBy("file_name")
+        reasons = F.expr("nullif(array_join(array_sort(collect_list(reason)), '; '), '') AS reason")
         entries = (
-            self.lines.read({part for part in self.lines.partitions if part[0] > recorded})
-            .groupBy("load", "file_name", "status")
+            lines.groupBy("load", "file_name", "status")
             .agg(
-                F.expr("count(*) AS total_lines"),
+                F.expr("count_if(destination != 'notes') AS total_lines"),
                 F.expr("count_if(status = 'loaded' AND destination = 'dropped') AS skipped_lines"),
                 F.expr("count_if(destination = 'quarantine') AS bad_lines"),
             )
+            .join(notes.agg(reasons), "file_name")
         )
         self.ledger.append(entries, batch_id=loaded)
 
 
-def _read_lines(inbox: Inbox, files: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Every line with its file's ``status``, and as ``record`` if it should hold a flight."""
-    scans = defaultdict(list)
-    for header, file_names in files.items():
-        for file_name in file_names:
-            if not file_name.endswith(".csv"):
-                scans["ignored", None].append(file_name)
-            elif not is_standard_header(header):
-                scans["refused", None].append(file_name)
-            else:
-                scans["loaded", header].append(file_name)
-    lines = [
-        inbox.lines(file_names).select(
-            "file_name",
-            F.lit(status).alias("status"),
-            (F.when(is_record(header), F.col("line_text")) if header else F.lit(None))
-            .cast("string")
-            .alias("record"),
-        )
-        for (status, header), file_names in scans.items()
-    ]
-    return reduce(DataFrame.union, lines)
-
-
 def _route(lines: DataFrame) -> DataFrame:
     width = len(STANDARD_COLUMNS)
     record = F.col("record")
@@ -140,10 +152,11 @@ def _route(lines: DataFrame) -> DataFrame:
         .when(F.array_size("fields") < width, "too few fields")
         .when(F.array_size("fields") > width, "too many fields")
     )
-    judged = lines.withColumn("fields", split_fields(record, width)).withColumn("reason", reason)
+    records = lines.withColumn("record", F.when(is_record(), F.col("line_text")))
+    judged = records.withColumn("fields", split_fields(record, width)).withColumn("reason", reason)
     routed = judged.selectExpr(
         "file_name",
-        "status",
+        "'loaded' AS status",
         "reason",
         """CASE WHEN record IS NULL THEN 'dropped'
                 WHEN reason IS NULL THEN 'flights'
@@ -151,4 +164,4 @@ def _route(lines: DataFrame) -> DataFrame:
         "if(reason IS NULL, NULL, record) AS line_text",
         "if(reason IS NULL, fields, NULL) AS fields",
     )
-    return unpack_fields(routed, STANDARD_COLUMNS, TYPED_FLIGHTS)
+    return unpack_fields(routed, range(width), TYPED_FLIGHTS)

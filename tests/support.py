@@ -15,6 +15,7 @@ from skylag import schema
 from skylag.equivalent_sql import equivalent_sql
 from skylag.operators.casts import normalize_flights
 from skylag.sources.filesystem import Folder
+from skylag.sources.tables import FlightTables
 
 TABLE_COLUMNS = {
     "flights": schema.RAW_FLIGHTS,
@@ -40,6 +41,10 @@ DUCKDB_TYPES = {
     "boolean": "BOOLEAN",
     "date": "DATE",
     "timestamp_ntz": "TIMESTAMP",
+    "array<struct<id:string,city:string>>": "STRUCT(id VARCHAR, city VARCHAR)[]",
+    "array<struct<src:string,dst:string,flightnum:bigint,uniquecarrier:string>>": (
+        "STRUCT(src VARCHAR, dst VARCHAR, flightnum BIGINT, uniquecarrier VARCHAR)[]"
+    ),
 }
 
 # A punctual flight on Tuesday, 1 January 2008.
@@ -66,6 +71,11 @@ def flight(**changes):
     return PLAIN_FLIGHT | changes
 
 
+def csv_line(**changes):
+    record = flight(**changes)
+    return ",".join(str(record.get(name, "")) for name in schema.RAW_FLIGHTS)
+
+
 def update(update_id, **changes):
     """A timely correction of ``PLAIN_FLIGHT``."""
     sent = datetime(2008, 1, 2)
@@ -97,6 +107,24 @@ def typed_flights(spark, records):
     return normalize_flights(raw_flights(spark, records))
 
 
+def small_tables(spark, records):
+    """The flights with made-up lookups, in which only the airport TWO is listed twice."""
+    carriers = [{"code": code, "description": code.lower()} for code in ("AA", "BB", "CC")]
+    airports = [{"iata": code} for code in ("A", "B", "C", "D", "E", "X", "SFO")]
+    airports += [{"iata": code, "city": "Chicago", "state": "IL"} for code in ("ORD", "MDW")]
+    airports += [{"iata": "TWO", "city": city} for city in ("East", "West")]
+    return FlightTables(
+        typed_flights(spark, records),
+        spark.createDataFrame(arrow_table(carriers, schema.CARRIERS)),
+        spark.createDataFrame(arrow_table(airports, schema.AIRPORTS)),
+    )
+
+
+def rows_on_disk(folder):
+    """The rows of all Parquet files ever written below a folder."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet"))
+
+
 def updates(spark, records):
     return spark.createDataFrame(arrow_table(records, schema.FLIGHT_UPDATES))
 
@@ -139,8 +167,8 @@ def database(data_dir):
 
 def assert_rows(result, expected):
     """The same rows, each as often, in any order; floats may differ in their last digits."""
-    actual = sorted(tuples(result), key=_sort_key)
-    expected = sorted(map(tuple, expected), key=_sort_key)
+    actual = sorted(map(_plain, result.collect()), key=_sort_key)
+    expected = sorted(map(_plain, expected), key=_sort_key)
     for actual_row, expected_row in zip(actual, expected):
         assert len(actual_row) == len(expected_row)
         assert all(map(_same, actual_row, expected_row)), f"{actual_row} != {expected_row}"
@@ -156,6 +184,13 @@ def assert_matches_sql(spark, query, data_dir):
         assert_rows(result, expected.fetchall())
 
 
+def _plain(value):
+    """Rows, structs and lists alike as nested tuples."""
+    if isinstance(value, dict):
+        value = list(value.values())
+    return tuple(map(_plain, value)) if isinstance(value, (list, tuple)) else value
+
+
 def _same(left, right):
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)

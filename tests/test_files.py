@@ -8,23 +8,18 @@ from pyspark.errors import AnalysisException
 
 from skylag.delays.extracts import export_late_departures
 from skylag.schema import RAW_FLIGHTS, TYPED_FLIGHTS
-from skylag.sources.flight_files import read_by_header, read_standard_files, read_year
-from skylag.sources.inbox import Inbox
+from skylag.sources.flight_files import NOT_STANDARD, read_by_header, read_standard_files, read_year
+from skylag.sources.inbox import EMPTY, Inbox
 from skylag.sources.lookup_files import read_airports, read_carriers
 from skylag.sources.sinks import Publisher, write_result
 from skylag.sources.tables import FlightTables
 from skylag.warehouse.ingest import FlightIngest
-from tests.support import Stopped, assert_rows, flight, frame, stop_at_commit, tuples
+from tests.support import Stopped, assert_rows, frame, stop_at_commit, tuples
+from tests.support import csv_line as line
 
 HEADER = ",".join(RAW_FLIGHTS)
 SWAPPED = HEADER.replace("origin,dest", "dest,origin")
 
-
-def line(**changes):
-    record = flight(**changes)
-    return ",".join(str(record.get(name, "")) for name in RAW_FLIGHTS)
-
-
 DELIVERY = {
     "a/2007.csv": [HEADER, line(arrdelay=" 7 "), line(arrdelay=" 7 "), "", "  ", HEADER, "2007,1"],
     "a/2008.csv": [HEADER.upper(), line(tailnum='"N1, ""leased"""', arrdelay="NA"), line() + ",x"],
@@ -55,7 +50,7 @@ def inbox(tmp_path):
 
 def test_standard_files_are_read_and_others_refused(spark, inbox, caplog):
     scan = read_standard_files(spark, str(inbox))
-    assert scan.refused == {"b [1] 50%+/2008.csv": SWAPPED}
+    assert scan.refused == {"b [1] 50%+/2008.csv": NOT_STANDARD}
     assert "refused b [1] 50%+/2008.csv" in caplog.text
     assert scan.flights.dtypes == [("file_name", "string"), *TYPED_FLIGHTS.items()]
     assert_rows(
@@ -81,18 +76,18 @@ def test_a_glob_can_be_read_with_inferred_types(spark, inbox):
 
 def test_a_year_is_read_by_each_header_and_other_files_stay_closed(spark, inbox):
     (inbox / "2008.csv").write_text('"DEST",Year,dest\nJFK,2007,BOS\n')
-    flights = read_year(spark, str(inbox), 2008)
+    flights = read_year(spark, str(inbox), 2008).flights
     assert all(path.endswith("/2008.csv") for path in flights.inputFiles())
     expected = [(2008, "ORD", "SFO")] * 2 + [(2008, "SFO", "ORD"), (2007, None, "JFK")]
     assert_rows(flights.select("year", "origin", "dest"), expected)
-    assert read_year(spark, str(inbox), 1999).count() == 0
+    assert read_year(spark, str(inbox), 1999).flights.count() == 0
 
 
 def test_files_without_a_header_give_null_rows_from_one_scan(spark, tmp_path, capsys):
     for number in range(3):
         lines = [line(flightnum=flightnum) for flightnum in (number, 0, 1, 2)]
         (tmp_path / f"{number}.csv").write_text("\n".join(lines))
-    flights = read_by_header(spark, str(tmp_path), columns=["year", "dest"])
+    flights = read_by_header(spark, str(tmp_path), columns=["year", "dest"]).flights
     flights.explain()
     assert capsys.readouterr().out.count("FileScan") == 1
     assert_rows(flights, [(f"{number}.csv", None, None) for number in range(3)] * 2)
@@ -100,26 +95,32 @@ def test_files_without_a_header_give_null_rows_from_one_scan(spark, tmp_path, ca
 
 def test_a_file_of_junk_does_not_fail_the_read(spark, tmp_path, caplog):
     (tmp_path / "junk.csv").write_text("x" * 200_000 + "\nmore junk\n")
-    assert tuples(read_by_header(spark, str(tmp_path), columns=["year"])) == [("junk.csv", None)]
+    flights = read_by_header(spark, str(tmp_path), columns=["year"]).flights
+    assert tuples(flights) == [("junk.csv", None)]
     assert "junk.csv has no usable header" in caplog.text
 
 
 def test_first_lines_are_found_in_every_kind_of_file(spark, tmp_path):
-    (tmp_path / "marked.csv").write_text("first\r\n" + "later\r\n" * 5000, encoding="utf-8-sig")
+    for name in ("marked.csv", "_marked.csv"):
+        (tmp_path / name).write_text("first\r\n" + "later\r\n" * 5000, encoding="utf-8-sig")
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"first\nlater\n"))
     (tmp_path / "unended.csv").write_text("first")
     (tmp_path / "blank.csv").write_text("\nlater\n")
     (tmp_path / "empty.csv").touch()
     files = Inbox(spark, str(tmp_path))
-    expected = {"first": ["marked.csv", "packed.csv.gz", "unended.csv"], "": ["blank.csv"]}
-    assert files.by_first_line(files.file_names()) == expected
+    headers, problems = files.headers(*files.lots(), ["first"])
+    expected = dict.fromkeys(["marked.csv", "_marked.csv", "packed.csv.gz", "unended.csv"], True)
+    expected["blank.csv"] = False
+    assert {name: header.exact for name, header in headers.items()} == expected
+    assert problems == {"empty.csv": EMPTY}
 
 
 def test_only_the_start_of_a_file_is_read_for_its_first_line(spark, tmp_path):
     whole = gzip.compress("\n".join(["first", *map(str, range(500_000))]).encode())
     (tmp_path / "unreadable_end.csv.gz").write_bytes(whole[: len(whole) // 2])
     files = Inbox(spark, str(tmp_path))
-    assert files.by_first_line(files.file_names()) == {"first": ["unreadable_end.csv.gz"]}
+    headers, problems = files.headers(*files.lots(), ["first"])
+    assert headers["unreadable_end.csv.gz"].exact and not problems
 
 
 def test_a_file_split_over_many_tasks_loses_no_row(spark, setting, tmp_path):
