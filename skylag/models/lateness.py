@@ -6,8 +6,8 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.functions.calendar import hour_of_day
@@ -15,7 +15,9 @@ from skylag.functions.columns import all_present
 from skylag.plans.lineage import checkpoint
 
 _FEATURES = ["dep_hour", "month", "dayofweek", "uniquecarrier", "origin", "dest"]
-_HASH_BUCKETS = 2**14
+_INTERCEPT = ""
+# The solver keeps a few vectors of this length on every machine.
+_MAX_EFFECTS = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -30,12 +32,15 @@ class LatenessModel:
     effects: DataFrame
 
     @classmethod
-    def train(cls, flights: DataFrame, penalty: float = 30.0, passes: int = 20) -> LatenessModel:
-        """Fit the flights that have an arrival delay.
+    def train(
+        cls, flights: DataFrame, penalty: float = 30.0, max_passes: int = 1000
+    ) -> LatenessModel:
+        """Fit the flights that have an arrival delay, until the fit has converged.
 
         Flights with equal features and outcome become one weighted row first, so the solver's
-        ``passes`` are over the timetable's combinations, not over the flights. ``penalty`` is the
-        precision of a normal prior on each effect, which keeps rarely flown airports near average.
+        passes are over the timetable's combinations, not over the flights. If ``max_passes`` are
+        not enough, that is an error. ``penalty`` is the precision of a normal prior on each effect,
+        which keeps rarely flown airports near average.
         """
         spark = flights.sparkSession
         outcomes = _with_features(flights.where(all_present("arrdelay")))
@@ -44,26 +49,23 @@ class LatenessModel:
         prior = spark.range(2, numPartitions=1).selectExpr("double(id) AS label", "1L AS count")
         cells = checkpoint(counted.unionByName(prior, allowMissingColumns=True), n=F.sum("count"))
 
-        hasher = FeatureHasher(
-            inputCols=_FEATURES,
-            categoricalCols=_FEATURES,
-            outputCol="features",
-            numFeatures=_HASH_BUCKETS,
-        )
+        values = checkpoint(_one_value_per_row(cells.frame))
+        if values.row_count > _MAX_EFFECTS:
+            raise ValueError(f"the features have more than {_MAX_EFFECTS} different values")
+        terms = sorted(row.term for row in values.frame.select("term").collect())
+        encoder = CountVectorizerModel.from_vocabulary(terms, "terms", "features")
         fitted = LogisticRegression(
             weightCol="count",
             regParam=penalty / cells.metrics["n"],
             standardization=False,
-            maxIter=passes,
-        ).fit(hasher.transform(cells.frame))
+            maxIter=max_passes,
+        ).fit(encoder.transform(cells.frame.withColumn("terms", _terms())))
+        if fitted.summary.totalIterations >= max_passes:
+            raise RuntimeError(f"the lateness model has not converged after {max_passes} passes")
 
-        coefficients = spark.createDataFrame(
-            pa.table({"bucket": range(_HASH_BUCKETS), "effect": fitted.coefficients.toArray()})
-        )
-        values = hasher.transform(_one_value_per_row(cells.frame))
-        bucket = F.get(F.unwrap_udt("features")["indices"], 0).alias("bucket")
-        effects = values.select(*_FEATURES, bucket).join(coefficients, "bucket", "left")
-        return cls(effects.drop("bucket").fillna(fitted.intercept, ["effect"]))
+        by_term = dict(zip(terms, fitted.coefficients.toArray())) | {_INTERCEPT: fitted.intercept}
+        effects = pa.table({"term": list(by_term), "effect": list(by_term.values())})
+        return cls(values.frame.join(spark.createDataFrame(effects), "term").drop("term"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LatenessModel:
@@ -106,7 +108,13 @@ def _with_features(flights: DataFrame) -> DataFrame:
     return flights.withColumn("dep_hour", hour_of_day("crsdeptime"))
 
 
+def _terms() -> Column:
+    """A row's feature values as words such as ``origin=ORD``, each with its own coefficient."""
+    spelt = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in _FEATURES]
+    return F.array_compact(F.array(*spelt))
+
+
 def _one_value_per_row(cells: DataFrame) -> DataFrame:
-    """A row for each value of each feature, with the other features null."""
+    """A row for each value of each feature, with the other features null, and its ``term``."""
     by_value = cells.groupingSets([[feature] for feature in _FEATURES], *_FEATURES).count()
-    return by_value.select(*_FEATURES).distinct()
+    return by_value.select(*_FEATURES, F.array_join(_terms(), "").alias("term")).distinct()

@@ -6,7 +6,7 @@ import pytest
 from skylag.equivalent_sql import with_shared_relations
 from skylag.models import queries
 from skylag.models.forecast import backtest_late_shares
-from skylag.models.lateness import backtest_lateness
+from skylag.models.lateness import LatenessModel, backtest_lateness
 from skylag.models.regression import arrival_delay_fits
 from skylag.models.seasons import season_clusters
 from tests.support import assert_rows, database, flight, typed_flights
@@ -41,6 +41,28 @@ def test_scores_exist_for_unseen_values_and_ignore_the_outcome(spark, tmp_path):
     assert chance[1] == chance[2] > 0.5 > chance[3]
 
 
+def test_each_of_thousands_of_airports_has_its_own_effect(spark):
+    flights = spark.range(6000 * 20).selectExpr(
+        "900 AS crsdeptime",
+        "1 AS month",
+        "1 AS dayofweek",
+        "'AA' AS uniquecarrier",
+        "string(id % 6000) AS origin",
+        "'SFO' AS dest",
+        "int(id % 2) AS arrdelay",
+    )
+    effects = LatenessModel.train(flights).effects.where("origin IS NOT NULL").collect()
+    # At the optimum, 30 * effect = 20 / (1 + exp(effect)) for an airport that is always late.
+    expected = {str(number): 0.28599 * (-1) ** (number + 1) for number in range(6000)}
+    assert {row.origin: row.effect for row in effects} == pytest.approx(expected, abs=1e-3)
+
+
+def test_a_fit_that_has_not_converged_says_so(spark):
+    records = [flight(crsdeptime=100 * (n % 7), arrdelay=n % 3 * (n % 7)) for n in range(300)]
+    with pytest.raises(RuntimeError, match="not converged"):
+        LatenessModel.train(typed_flights(spark, records), max_passes=1)
+
+
 def test_regressions_agree_with_numpy(spark, sample_dir):
     predictors = ["depdelay", "taxiout", "distance"]
     expected = {}
