@@ -7,6 +7,7 @@ from skylag.plans.lineage import checkpoint
 from skylag.schema import FLIGHT_KEY, FLIGHT_UPDATES
 from skylag.streaming.live_table import LiveTable
 from skylag.warehouse.corrected_flights import CorrectedFlights
+from skylag.warehouse.updates import RECEIPT_MONTH, with_receipt_month
 from skylag.warehouse.versioned_table import VersionedTable
 
 _COUNTS = {
@@ -27,7 +28,8 @@ class DailyUpdateCounts(LiveTable):
 
     A message may be resent at any time, so its id can never be forgotten. The ids are kept in a
     table rather than in streaming state, which would grow for ever. A resent message repeats its
-    whole row, so a batch only has to look through the months that it reports on.
+    whole row, so a batch only has to look through the months that it reports on. It appends its own
+    counts, and they are added up on reading.
     """
 
     def __init__(self, spark: SparkSession, path: str, grace_hours: int = 24) -> None:
@@ -37,9 +39,8 @@ class DailyUpdateCounts(LiveTable):
         self.table = VersionedTable(
             spark, f"{path}/daily_counts", _DAY | dict.fromkeys(_COUNTS, "bigint"), ["report_year"]
         )
-        self.set_aside = VersionedTable(
-            spark, f"{path}/set_aside", FLIGHT_UPDATES | {"standing": "string"}
-        )
+        kept = FLIGHT_UPDATES | RECEIPT_MONTH | {"standing": "string"}
+        self.set_aside = VersionedTable(spark, f"{path}/set_aside", kept, list(RECEIPT_MONTH))
 
     def transform(self, feed: DataFrame) -> DataFrame:
         due = F.col("reported_at") + F.make_dt_interval(hours=F.lit(self._grace_hours))
@@ -48,7 +49,7 @@ class DailyUpdateCounts(LiveTable):
             .when(F.col("received_at") > due, "overdue")
             .otherwise("timely")
         )
-        return feed.withColumns(
+        return with_receipt_month(feed).withColumns(
             {
                 "standing": standing,
                 "report_date": F.to_date("reported_at"),
@@ -68,13 +69,11 @@ class DailyUpdateCounts(LiveTable):
         if not self.set_aside.has_applied(batch_id):
             self.set_aside.append(unseen.frame.where("standing != 'timely'"), batch_id=batch_id)
         if not self.table.has_applied(batch_id):
-            years = {(year,) for year, _ in arrived.metrics["partitions"]}
-            counts = _with_counted(self.table.read(years), unseen.frame)
-            self.table.commit(self.table.compacted(counts), replacing=years, batch_id=batch_id)
+            self.table.append(_counted(unseen.frame), batch_id=batch_id, combine=_added_up)
         self._seen.append(unseen.frame)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("report_year")
+        return _added_up(self.table.read()).drop("report_year")
 
 
 class LatestFlightState(LiveTable):
@@ -94,9 +93,10 @@ class LatestFlightState(LiveTable):
         return self.flights.read().select(*FLIGHT_KEY, "update_id", "dest", "arrdelay", "depdelay")
 
 
-def _with_counted(counts: DataFrame, updates: DataFrame) -> DataFrame:
-    added = updates.where("standing != 'undated'").selectExpr(
-        *_DAY, *(f"bigint({counted}) AS {name}" for name, counted in _COUNTS.items())
-    )
-    days = counts.unionByName(added).groupBy(*_DAY)
-    return days.agg(*(F.sum(name).alias(name) for name in _COUNTS))
+def _counted(updates: DataFrame) -> DataFrame:
+    ones = [f"bigint({counted}) AS {name}" for name, counted in _COUNTS.items()]
+    return _added_up(updates.where("standing != 'undated'").selectExpr(*_DAY, *ones))
+
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_DAY).agg(*(F.sum(name).alias(name) for name in _COUNTS))

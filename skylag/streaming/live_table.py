@@ -1,17 +1,23 @@
 """What all streaming jobs have in common."""
 
+import json
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from skylag.sources.filesystem import Folder
+
+_OWNER_FILE = "stream-id"
+
 
 class LiveTable(ABC):
     """A result stored at ``path`` and kept current by a stream.
 
     The stream's checkpoint lies beside the result, so starting again at the same path carries on
     where the last run stopped. Spark then hands over the unfinished batch once more, and ``apply``
-    must give the same table if it has seen that batch before.
+    must give the same table if it has seen that batch before. The result belongs to the stream
+    whose checkpoint it was begun with; any other would count rows twice or skip them, and fails.
     """
 
     output_mode = "append"
@@ -28,7 +34,7 @@ class LiveTable(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(self.apply)
+            .foreachBatch(self._apply_if_owner)
             .start()
         )
 
@@ -43,3 +49,12 @@ class LiveTable(ABC):
     @abstractmethod
     def read(self) -> DataFrame:
         """The result as of the last completed batch."""
+
+    def _apply_if_owner(self, batch: DataFrame, batch_id: int) -> None:
+        folder = Folder(self.spark, self.path)
+        stream_id = json.loads(folder.read("checkpoint/metadata"))["id"]
+        if not folder.contains(_OWNER_FILE):
+            folder.create(_OWNER_FILE, stream_id)
+        elif folder.read(_OWNER_FILE) != stream_id:
+            raise RuntimeError(f"the stream that wrote {self.path} has lost its checkpoint")
+        self.apply(batch, batch_id)

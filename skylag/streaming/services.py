@@ -7,54 +7,49 @@ from skylag.functions.calendar import flight_date
 from skylag.network.graphs import as_edges
 from skylag.operators.joins import join_on_values
 from skylag.operators.lookups import airports_as, carrier_codes
+from skylag.plans.lineage import checkpoint
 from skylag.streaming.live_table import LiveTable
 from skylag.warehouse.versioned_table import VersionedTable
 
 _SERVICE = {"src": "string", "dst": "string", "uniquecarrier": "string", "flightnum": "bigint"}
-_COLUMNS = {**_SERVICE, "first_date": "date", "last_date": "date", "bucket": "int"}
+_COLUMNS = {**_SERVICE, "first_date": "date", "last_date": "date"}
 
 
 class ServiceRegister(LiveTable):
     """Every service of a listed carrier to a listed airport, and its first and last date flown.
 
-    The number of services keeps growing, so they are not held as streaming state. Each batch is
-    compared with the stored table, and only the hash ``buckets`` with a change are rewritten. Keep
-    their number the same for the life of a table.
+    The number of services keeps growing, so they are not held as streaming state. A batch appends
+    just the services that are new or whose span it widens. A service's rows are combined when they
+    are read, and for good when small appends are folded together.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        carriers: DataFrame,
-        airports: DataFrame,
-        buckets: int = 8,
+        self, spark: SparkSession, path: str, carriers: DataFrame, airports: DataFrame
     ) -> None:
         super().__init__(spark, path)
         self._lookups = [carrier_codes(carriers), airports_as(airports, "dst")]
-        self._buckets = buckets
-        self.table = VersionedTable(spark, f"{path}/services", _COLUMNS, ["bucket"])
+        self.table = VersionedTable(spark, f"{path}/services", _COLUMNS)
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return as_edges(feed).select(*_SERVICE, flight_date().alias("flight_date"))
+        flown = as_edges(feed).select(*_SERVICE, flight_date().alias("first_date"))
+        return flown.withColumn("last_date", F.col("first_date"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        key = list(_SERVICE)
-        spans = batch.groupBy(*key).agg(
-            F.min("flight_date").alias("first_seen"), F.max("flight_date").alias("last_seen")
-        )
+        spans = _combined(batch)
         for lookup in self._lookups:
             spans = lookup.keep_known(spans)
-        seen = self.table.stage(spans.withColumn("bucket", F.pmod(F.hash(*key), self._buckets)))
-        stored = self.table.read_touched(seen).withColumnRenamed("bucket", "stored_in")
-        first, last = F.least("first_date", "first_seen"), F.greatest("last_date", "last_seen")
-        same_span = first.eqNullSafe(F.col("first_date")) & last.eqNullSafe(F.col("last_date"))
-        changed = (
-            join_on_values(seen.frame, stored, key, "left")
-            .where(F.isnull("stored_in") | ~same_span)
-            .withColumns({"first_date": first, "last_date": last})
-        )
-        self.table.upsert(changed, key, batch_id)
+        seen = checkpoint(spans)
+        keys = seen.join_side.select(*_SERVICE)
+        known = _combined(join_on_values(self.table.read(), keys, list(_SERVICE), "left_semi"))
+        widened = _combined(known.unionByName(seen.frame))
+        changed = join_on_values(widened, known, list(_COLUMNS), "left_anti")
+        self.table.append(changed, combine=_combined)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("bucket")
+        return _combined(self.table.read())
+
+
+def _combined(spans: DataFrame) -> DataFrame:
+    return spans.groupBy(*_SERVICE).agg(
+        F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")
+    )

@@ -1,47 +1,43 @@
 """A stored flight table that corrections are merged into."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.functions.columns import all_present
+from skylag.operators.skew import look_up
+from skylag.plans.lineage import checkpoint
 from skylag.plans.sessions import side_by_side
 from skylag.schema import CORE_COLUMNS, FLIGHT_KEY, FLIGHT_UPDATES, TYPED_FLIGHTS
-from skylag.warehouse.updates import PRECEDENCE, rejection_reason, superseding, winners
+from skylag.warehouse import updates as rules
 from skylag.warehouse.versioned_table import VersionedTable
 
-_COLUMNS = {
-    **{name: TYPED_FLIGHTS[name] for name in CORE_COLUMNS},
-    **PRECEDENCE,
-    "withdrawn": "boolean",
-}
+_KEY = list(FLIGHT_KEY)
+_COLUMNS = TYPED_FLIGHTS | rules.PRECEDENCE | {"withdrawn": "boolean"}
+_REJECTED = FLIGHT_UPDATES | rules.RECEIPT_MONTH | {"reason": "string"}
+# The flight columns that an update says nothing about.
+_DETAILS = [name for name in TYPED_FLIGHTS if name not in CORE_COLUMNS]
 
 
 class CorrectedFlights:
     """Flights as filed, except that a key's winning update stands in for all its rows.
 
-    A corrected row remembers its update, and a withdrawal stays as a hidden row, so that an older
-    update arriving later changes nothing. ``partition_by`` may be any of the key's date columns; a
-    merge rewrites only the partitions in which an update wins.
+    A merge only appends the updates that win, so it costs what it changes. Reading lets each key's
+    latest one hide the other rows, and ``compact`` drops those for good. A corrected row remembers
+    its update and a withdrawal stays as a hidden row, so an older update changes nothing.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, partition_by: Sequence[str] = ("year", "month")
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self.table = VersionedTable(spark, f"{path}/flights", _COLUMNS, partition_by)
+        self.table = VersionedTable(spark, f"{path}/flights", _COLUMNS, ["year", "month"])
         self.quarantine = VersionedTable(
-            spark, f"{path}/quarantine", FLIGHT_UPDATES | {"reason": "string"}
+            spark, f"{path}/quarantine", _REJECTED, list(rules.RECEIPT_MONTH)
         )
 
     def create(self, flights: DataFrame) -> None:
         """Store typed flights as the starting point. Without this the table starts empty."""
         if self.table.version:
             raise FileExistsError("the flight table has been created already")
-        uncorrected = [F.lit(None).cast(kind).alias(name) for name, kind in PRECEDENCE.items()]
-        rows = flights.select(*CORE_COLUMNS, *uncorrected, F.lit(False).alias("withdrawn"))
-        self.table.commit(self.table.compacted(rows))
+        self.table.commit(self.table.compacted(rules.as_filed(flights)))
 
     def merge(self, updates: DataFrame) -> None:
         """Apply updates, as received, and quarantine the unusable ones with the reason.
@@ -52,15 +48,44 @@ class CorrectedFlights:
         side_by_side(self._spark, steps)
 
     def read(self) -> DataFrame:
-        """The current flights. ``update_id`` is null for those that were never corrected."""
-        return self.table.read().where("NOT withdrawn").select(*CORE_COLUMNS, "update_id")
+        """The current flights' core columns. ``update_id`` is null if they were never corrected."""
+        current = _resolved(self.table.read().drop(*_DETAILS))
+        return current.where("NOT withdrawn").select(*CORE_COLUMNS, "update_id")
+
+    def flights(self) -> DataFrame:
+        """The current flights with all columns, for any analysis.
+
+        What an update does not set is taken from a filed row with its key, if there is one.
+        """
+        return _resolved(self.table.read()).where("NOT withdrawn").select(*TYPED_FLIGHTS)
+
+    def compact(self, year: int, month: int) -> None:
+        """Rewrite one month without the rows that corrections have replaced."""
+        current = _resolved(self.table.read({(year, month)}))
+        self.table.commit(self.table.compacted(current), replacing={(year, month)})
 
     def _apply(self, updates: DataFrame) -> None:
-        candidates = self.table.stage(winners(updates))
-        applied = self.table.read_touched(candidates).where(all_present("update_id"))
-        self.table.upsert(superseding(candidates.frame, applied), FLIGHT_KEY)
+        candidates = self.table.stage(rules.winners(updates))
+        earlier = self.table.read_touched(candidates).where(all_present("update_id"))
+        applied = rules.latest_per_key(earlier.join(candidates.join_side, _KEY, "left_semi"))
+        unset = dict.fromkeys(_DETAILS, F.lit(None))
+        self.table.append(rules.superseding(candidates.frame, applied).withColumns(unset))
 
     def _reject(self, updates: DataFrame) -> None:
-        rejected = updates.withColumn("reason", rejection_reason()).where(all_present("reason"))
-        unseen = rejected.distinct().join(self.quarantine.read(), "update_id", "left_anti")
-        self.quarantine.append(unseen)
+        judged = rules.with_receipt_month(updates).withColumn("reason", rules.rejection_reason())
+        rejected = self.quarantine.stage(judged.where(all_present("reason")).distinct())
+        seen = self.quarantine.read_touched(rejected)
+        self.quarantine.append(rejected.frame.join(seen, "update_id", "left_anti"))
+
+
+def _resolved(stored: DataFrame) -> DataFrame:
+    """The rows of keys without a correction, and the latest correction of every other key."""
+    latest = checkpoint(rules.latest_per_key(stored.where(all_present("update_id"))))
+    marks = latest.subset(latest.frame.select(*_KEY, F.lit(True).alias("corrected")))
+    marked = look_up(stored.withColumn("lane", F.spark_partition_id()), marks, _KEY, "lane")
+    untouched, corrected = marked.where("corrected IS NULL"), latest.frame
+    if set(_DETAILS) <= set(stored.columns):
+        fullest = F.max(F.struct(*_DETAILS)).alias("details")
+        details = marked.where("corrected").groupBy(*_KEY).agg(fullest)
+        corrected = corrected.join(details, _KEY).select("*", "details.*")
+    return untouched.select(stored.columns).union(corrected.select(stored.columns))

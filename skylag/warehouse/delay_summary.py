@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.operators.filters import delayed
-from skylag.operators.joins import join_on_values
-from skylag.plans.lineage import Checkpoint
+from skylag.plans.lineage import Checkpoint, checkpoint
 from skylag.schema import FLIGHT_KEY, TYPED_FLIGHTS
 from skylag.warehouse.updates import PRECEDENCE, superseding, winners
 from skylag.warehouse.versioned_table import VersionedTable
@@ -20,6 +19,13 @@ _TOTALS = {
     "minutes_change": "bigint",
 }
 
+_FILED = {
+    **{name: TYPED_FLIGHTS[name] for name in FLIGHT_KEY},
+    "day": "int",
+    "filed_flights": "bigint",
+    "filed_minutes": "bigint",
+}
+
 _EFFECTS = {
     **{name: TYPED_FLIGHTS[name] for name in FLIGHT_KEY},
     **PRECEDENCE,
@@ -31,30 +37,39 @@ _EFFECTS = {
 class CarrierDelaySummary:
     """Late arrivals and their mean delay per carrier, year and month, corrections included.
 
-    The typed ``flights`` as filed are never rewritten. ``effects`` holds, per corrected key, how
-    its winning update changes the late flights and minutes. ``totals`` holds each group's figures
-    as filed beside the sum of those changes. Both are set to values rather than incremented, so a
-    batch can be applied again after a stop at any point.
+    ``filed`` holds the late flights and minutes of each flight key before any correction, so the
+    flights themselves are never needed again. ``effects`` holds, per corrected key, how its winning
+    update changes those. ``totals`` holds each group's figures as filed beside the sum of the
+    changes. All are set to values rather than incremented, so a batch can be applied again after a
+    stop at any point.
     """
 
-    def __init__(self, spark: SparkSession, path: str, flights: DataFrame) -> None:
-        self._flights = flights
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.filed = VersionedTable(spark, f"{path}/filed", _FILED, ["year", "month", "day"])
         self.totals = VersionedTable(spark, f"{path}/totals", _TOTALS, ["year"])
         self.effects = VersionedTable(spark, f"{path}/effects", _EFFECTS, ["year", "month"])
 
-    def create(self) -> None:
-        """Total the flights as filed. This is the only pass over all of them."""
+    def create(self, flights: DataFrame, *, by_day: bool = True) -> None:
+        """Total the typed flights as filed, laid out so that a batch reads only its own days.
+
+        If batches are going to span whole months, ``by_day=False`` makes fewer and larger files.
+        """
         if self.totals.version:
             raise FileExistsError("the summary has been created already")
-        filed = _filed_totals(self._flights, _GROUP)
-        unchanged = filed.selectExpr("*", "0L AS flights_change", "0L AS minutes_change")
+        day = F.col("dayofmonth") if by_day else F.lit(None).cast("int")
+        by_key = _late_totals(flights).withColumn("day", day)
+        self.filed.commit(self.filed.compacted(by_key), replacing=self.filed.partitions)
+        figures = [F.sum(name).alias(name) for name in ("filed_flights", "filed_minutes")]
+        by_group = self.filed.read().groupBy(*_GROUP).agg(*figures)
+        unchanged = by_group.selectExpr("*", "0L AS flights_change", "0L AS minutes_change")
         self.totals.commit(self.totals.compacted(unchanged))
 
     def apply(self, updates: DataFrame) -> None:
         """Take in a batch of updates, as received, changing only the groups that they alter."""
         candidates = self.effects.stage(winners(updates))
-        newer = self.effects.stage(
-            superseding(candidates.frame, self.effects.read_touched(candidates))
+        newer = checkpoint(
+            superseding(candidates.frame, self.effects.read_touched(candidates)),
+            days=F.collect_set(F.struct("year", "month", "dayofmonth")),
         )
         if newer.row_count:
             self.effects.upsert(self._effects_of(newer), FLIGHT_KEY)
@@ -71,11 +86,10 @@ class CarrierDelaySummary:
 
     def _effects_of(self, newer: Checkpoint) -> DataFrame:
         key = list(FLIGHT_KEY)
-        years, months = map(set, zip(*newer.metrics["partitions"]))
-        nearby = self._flights.where(F.col("year").isin(years) & F.col("month").isin(months))
-        replaced = join_on_values(nearby, newer.join_side.select(key), key, "left_semi")
+        days = {(*month, day) for *month, own in newer.metrics["days"] for day in (own, None)}
+        replaced = self.filed.read(days).join(newer.join_side, key, "left_semi")
         return (
-            newer.frame.join(_filed_totals(replaced, key), key, "left")
+            newer.frame.join(replaced, key, "left")
             .withColumn("late", F.expr("NOT withdrawn AND arrdelay > 0"))
             .selectExpr(
                 *key,
@@ -98,9 +112,9 @@ class CarrierDelaySummary:
         )
 
 
-def _filed_totals(flights: DataFrame, keys: list[str]) -> DataFrame:
+def _late_totals(flights: DataFrame) -> DataFrame:
     return (
         delayed(flights, "arrdelay")
-        .groupBy(*keys)
+        .groupBy(*FLIGHT_KEY)
         .agg(F.count("*").alias("filed_flights"), F.sum("arrdelay").alias("filed_minutes"))
     )

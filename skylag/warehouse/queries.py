@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skylag.plans.workspace import new_folder
 from skylag.presets import STUDY_YEAR
-from skylag.sources.tables import load_flights, load_raw_flights, load_updates
+from skylag.sources.tables import FlightTables, load_flights, load_raw_flights, load_updates
 from skylag.warehouse.corrected_flights import CorrectedFlights
 from skylag.warehouse.delay_summary import CarrierDelaySummary
+from skylag.warehouse.history import FlightHistory
+from skylag.warehouse.mart import FlightMart
 from skylag.warehouse.updates import receipt_period
 from skylag.warehouse.yearly_table import YearlyFlightTable
 
@@ -37,13 +39,32 @@ def refresh_delay_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each carrier's monthly delays, then catch up on the correction feed batch by batch.
 
     The work is done in two sittings, and the second repeats the batch that the first ended with.
+    Each batch is a third of the feed and spans many months, so the layout is by month.
     """
-    path, flights = new_folder(spark, "carrier-delay-summary"), load_flights(spark, data_dir)
-    CarrierDelaySummary(spark, path, flights).create()
+    path = new_folder(spark, "carrier-delay-summary")
+    CarrierDelaySummary(spark, path).create(load_flights(spark, data_dir), by_day=False)
     updates = load_updates(spark, data_dir)
     period = receipt_period(updates, periods=3)
     for sitting in ((0, 1), (1, 2)):
-        summary = CarrierDelaySummary(spark, path, flights)
+        summary = CarrierDelaySummary(spark, path)
         for batch in sitting:
             summary.apply(updates.where(period == batch))
     return summary.read()
+
+
+def flight_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of every flight, from the feed in three batches of which one repeats."""
+    history = FlightHistory(spark, new_folder(spark, "flight-history"))
+    history.create(load_flights(spark, data_dir))
+    updates = load_updates(spark, data_dir)
+    period = receipt_period(updates, periods=3)
+    for batch in (0, 1, 1, 2):
+        history.apply(updates.where(period == batch))
+    return history.read()
+
+
+def publish_flight_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the flights with clean dimensions, and return its quarterly delays between states."""
+    mart = FlightMart(spark, new_folder(spark, "flight-mart"))
+    mart.publish(FlightTables.load(spark, data_dir))
+    return mart.quarterly_delays()

@@ -16,6 +16,9 @@ from skylag.schema import CORE_COLUMNS, FLIGHT_KEY
 # The columns that order a key's updates, most significant first.
 PRECEDENCE = {"reported_at": "timestamp_ntz", "update_id": "bigint"}
 
+# How tables of messages are partitioned. A resent message repeats its time of receipt.
+RECEIPT_MONTH = {"receipt_year": "int", "receipt_month": "int"}
+
 
 def rejection_reason() -> Column:
     """Why an update, as received, cannot be applied; null if it can."""
@@ -27,12 +30,21 @@ def rejection_reason() -> Column:
     return reason
 
 
+def accepted_updates(updates: DataFrame) -> DataFrame:
+    """The usable updates, typed, each with whether its flight is ``withdrawn``."""
+    accepted = normalize_flights(updates.where(rejection_reason().isNull()))
+    return accepted.withColumn("withdrawn", F.col("change_kind") == "D")
+
+
 def winners(updates: DataFrame) -> DataFrame:
     """The deciding update of each key, typed: its values, its precedence and ``withdrawn``."""
-    accepted = normalize_flights(updates.where(rejection_reason().isNull()))
+    return latest_per_key(accepted_updates(updates))
+
+
+def latest_per_key(accepted: DataFrame) -> DataFrame:
+    """Of each key's accepted updates, the one that takes precedence."""
     values = [name for name in CORE_COLUMNS if name not in FLIGHT_KEY]
-    withdrawn = (F.col("change_kind") == "D").alias("withdrawn")
-    latest = F.max(F.struct(*PRECEDENCE, withdrawn, *values)).alias("latest")
+    latest = F.max(F.struct(*PRECEDENCE, "withdrawn", *values)).alias("latest")
     # This aggregate sorts its input, which is much faster with a hash as the leading key.
     by_key = accepted.groupBy(F.xxhash64(*FLIGHT_KEY), *FLIGHT_KEY)
     return by_key.agg(latest).select(*FLIGHT_KEY, "latest.*")
@@ -46,6 +58,18 @@ def superseding(candidates: DataFrame, applied: DataFrame) -> DataFrame:
     return compared.where(F.isnull("standing") | (precedence > F.col("standing"))).drop("standing")
 
 
+def as_filed(flights: DataFrame) -> DataFrame:
+    """Flights with the further columns of an accepted update, showing that none has come."""
+    unset = {name: F.lit(None).cast(sql_type) for name, sql_type in PRECEDENCE.items()}
+    return flights.withColumns(unset | {"withdrawn": F.lit(False)})
+
+
+def with_receipt_month(updates: DataFrame) -> DataFrame:
+    """Adds the columns of ``RECEIPT_MONTH``."""
+    parts = (F.year("received_at"), F.month("received_at"))
+    return updates.withColumns(dict(zip(RECEIPT_MONTH, parts)))
+
+
 def receipt_period(updates: DataFrame, periods: int) -> Column:
     """A number from 0 that cuts the feed into ``periods`` about equal runs by ``received_at``."""
     seconds = F.expr("bigint(received_at - TIMESTAMP_NTZ '1970-01-01')")

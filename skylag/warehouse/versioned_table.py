@@ -107,7 +107,7 @@ class VersionedTable:
             by_partition[tuple(values)].append(folder)
         scattered = [folders for folders in by_partition.values() if len(folders) >= max_folders]
         folded = [folder for folders in scattered for folder in self._small_ones(folders)]
-        gathered = self._read(folded).unionByName(rows.select(*self._columns))
+        gathered = self._read(folded).unionByName(self._typed(rows))
         if folded and combine:
             gathered = combine(gathered)
         self._commit(self.compacted(gathered), folded, batch_id)
@@ -116,9 +116,9 @@ class VersionedTable:
         """Put ``rows`` in place of all stored rows with their ``key``, in which null is a value.
 
         Only the partitions that get a row are rewritten, so a key must determine its partition.
-        This suits summaries with one row per key; tables that grow with the flights are appended to.
+        This suits summaries with one row per key; larger tables are appended to.
         """
-        staged = self.stage(rows.select(*self._columns))
+        staged = self.stage(self._typed(rows))
         if not staged.row_count:
             return
         keys = staged.join_side.select(*key)
@@ -131,7 +131,7 @@ class VersionedTable:
         return rows.hint("rebalance", *self._partition_by)
 
     def _current(self) -> dict:
-        """Versions have no gaps, so doubling steps from the last one seen find it without a listing."""
+        """Versions have no gaps, so doubling steps from the last one seen need no listing."""
         version, step = self._latest["version"], 1
         while step:
             if self._versions.contains(_version_file(version + step)):
@@ -176,10 +176,14 @@ class VersionedTable:
         content = {"version": version, "last_batch": last_batch, "folders": folders}
         self._versions.create(_version_file(version), json.dumps(content))
 
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        casts = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self._columns.items()]
+        return rows.selectExpr(*casts)
+
     def _write(self, rows: DataFrame) -> dict[str, list]:
         root = f"write_id={uuid.uuid4().hex}"
         observation = Observation()
-        observed = rows.select(*self._columns).observe(
+        observed = self._typed(rows).observe(
             observation, self._partitions_present().alias("partitions")
         )
         observed.write.partitionBy(*self._partition_by).parquet(f"{self._data_path}/{root}")

@@ -1,5 +1,6 @@
 """Each stream is fed two deliveries, and dies once after it has stored the second."""
 
+import shutil
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -13,7 +14,16 @@ from skylag.streaming.delays import MonthlyAirportDelay, RouteDelayBoard
 from skylag.streaming.episodes import DelayEpisodes
 from skylag.streaming.feeds import flight_feed, update_feed
 from skylag.streaming.services import ServiceRegister
-from tests.support import Stopped, arrow_table, assert_rows, flight, frame, tuples, update
+from tests.support import (
+    Stopped,
+    arrow_table,
+    assert_rows,
+    flight,
+    frame,
+    rows_on_disk,
+    tuples,
+    update,
+)
 
 FEED_COLUMNS = {flight_feed: RAW_FLIGHTS, update_feed: FLIGHT_UPDATES}
 
@@ -126,3 +136,40 @@ def test_a_stream_can_be_run_from_the_command_line(spark, tmp_path, output):
     pq.write_table(arrow_table([flight(arrdelay=9)], RAW_FLIGHTS), tmp_path / "inbox/0.parquet")
     main(["stream", "route-board", "--inbox", str(tmp_path / "inbox"), "--table", output])
     assert tuples(RouteDelayBoard(spark, output).read()) == [(1, "ORD", "SFO", 1, 9, 9.0)]
+
+
+@pytest.mark.parametrize(
+    "job_class, feed, record",
+    [
+        (DelayEpisodes, flight_feed, flight(depdelay=70)),
+        (DailyUpdateCounts, update_feed, update(1)),
+    ],
+)
+def test_a_table_of_one_batch_refuses_a_new_checkpoint(
+    spark, output, deliver, job_class, feed, record
+):
+    stored = tuples(deliver(job_class(spark, output), feed, [record]))
+    lost = shutil.ignore_patterns("checkpoint")
+    restored = shutil.copytree(output, f"{output}-restored", ignore=lost)
+    with pytest.raises(StreamingQueryException, match="lost its checkpoint"):
+        deliver(job_class(spark, restored), feed, [record | {"update_id": 2, "month": 5}])
+    assert tuples(job_class(spark, restored).read()) == stored
+
+
+@pytest.mark.parametrize("stream, rows_due", [("services", 1), ("latest", 2), ("daily", 4)])
+def test_a_small_batch_writes_only_its_own_rows(spark, output, deliver, carriers, stream, rows_due):
+    def messages(numbers):
+        """For each number an update of its own flight, and one that is undated and unusable."""
+        sound = [update(n, flightnum=n, reported_at=datetime(2008, 1, 1 + n % 28)) for n in numbers]
+        return sound + [update(-n, flightnum=n, reported_at=None, change_kind="X") for n in numbers]
+
+    airports = frame(spark, [("SFO",)], "iata string")
+    job, feed = {
+        "services": (ServiceRegister(spark, output, carriers, airports), flight_feed),
+        "latest": (LatestFlightState(spark, output), update_feed),
+        "daily": (DailyUpdateCounts(spark, output), update_feed),
+    }[stream]
+    deliver(job, feed, messages(range(1, 500)))
+    before = rows_on_disk(output)
+    deliver(job, feed, messages(range(499, 501)))
+    assert rows_on_disk(output) - before == rows_due

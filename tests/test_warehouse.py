@@ -1,13 +1,17 @@
 """Stored tables: what a change touches, and what happens when a job stops halfway."""
 
 from datetime import datetime
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from skylag.cli import main
 from skylag.sources.filesystem import Folder
 from skylag.warehouse.corrected_flights import CorrectedFlights
 from skylag.warehouse.delay_summary import CarrierDelaySummary
+from skylag.warehouse.history import FlightHistory
+from skylag.warehouse.mart import FlightMart
 from skylag.warehouse.versioned_table import VersionedTable
 from skylag.warehouse.yearly_table import YearlyFlightTable
 from tests.support import (
@@ -16,6 +20,8 @@ from tests.support import (
     flight,
     frame,
     raw_flights,
+    rows_on_disk,
+    small_tables,
     stop_at_commit,
     tuples,
     typed_flights,
@@ -102,8 +108,8 @@ def test_older_and_repeated_updates_change_nothing(spark, tmp_path):
 def test_the_summary_survives_a_stop_at_either_commit(spark, tmp_path, commit_no):
     filed = [flight(arrdelay=10), flight(arrdelay=30), flight(flightnum=2, arrdelay=2)]
     filed += [flight(month=2, arrdelay=7), flight(year=2007, arrdelay=1)]
-    summary = CarrierDelaySummary(spark, str(tmp_path), typed_flights(spark, filed))
-    summary.create()
+    summary = CarrierDelaySummary(spark, str(tmp_path))
+    summary.create(typed_flights(spark, filed))
     untouched = summary.totals.live_folders({(2007,)})
     batch = updates(spark, [update(1, arrdelay=4), update(2, month=2, change_kind="D")])
     with stop_at_commit(commit_no), pytest.raises(Stopped):
@@ -118,11 +124,88 @@ def test_the_summary_survives_a_stop_at_either_commit(spark, tmp_path, commit_no
 
 def test_tables_can_be_maintained_from_the_command_line(spark, tmp_path):
     data = write_tables(tmp_path, flights=[flight()], flight_updates=[update(1, arrdelay=8)])
-    for command in ("build-table", "merge", "refresh"):
+    for command in ("build-table", "merge", "refresh", "history", "publish-mart"):
         main([command, "--data", data, "--table", f"{data}/{command}"])
     main(["build-table", "--data", data, "--table", f"{data}/build-table", "--reload-year", "2008"])
     yearly = YearlyFlightTable(spark, f"{data}/build-table").read()
     assert yearly.count() == 1
     assert tuples(CorrectedFlights(spark, f"{data}/merge").read().select("arrdelay")) == [(8,)]
-    summary = CarrierDelaySummary(spark, f"{data}/refresh", yearly)
+    summary = CarrierDelaySummary(spark, f"{data}/refresh")
     assert tuples(summary.read()) == [("AA", 2008, 1, 1, 8.0)]
+    assert FlightHistory(spark, f"{data}/history").read().count() == 2
+    assert FlightMart(spark, f"{data}/publish-mart").read()["facts"].count() == 1
+
+
+def test_folding_appends_leaves_a_large_folder_alone(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), {"id": "bigint"})
+    table.append(spark.range(10_000))
+    for _ in range(4):
+        table.append(spark.range(1), max_folders=3)
+    assert table.read().count() == 10_004 and len(table.live_folders()) <= 3
+    assert rows_on_disk(tmp_path) < 10_010
+
+
+def test_the_current_version_is_found_in_a_few_steps(spark, tmp_path):
+    (tmp_path / "versions").mkdir()
+    for version in range(1, 1501):
+        content = f'{{"version": {version}, "last_batch": -1, "folders": {{}}}}'
+        (tmp_path / f"versions/{version:010d}.json").write_text(content)
+    table = VersionedTable(spark, str(tmp_path), {"id": "bigint"})
+    with mock.patch.object(Folder, "contains", autospec=True, side_effect=Folder.contains) as looks:
+        assert table.version == 1500 and looks.call_count < 50
+        looks.reset_mock()
+        assert table.version == 1500 and looks.call_count == 1
+
+
+def test_corrected_flights_keep_their_other_columns(spark, tmp_path, without_broadcast):
+    flights = CorrectedFlights(spark, str(tmp_path))
+    filed = [flight(tailnum="N7"), flight(tailnum="N7"), flight(flightnum=2), flight(flightnum=3)]
+    flights.create(typed_flights(spark, filed))
+    flights.merge(updates(spark, [update(1, arrdelay=5), update(4, flightnum=2, change_kind="D")]))
+    flights.compact(2008, 1)
+    assert flights.table.read().count() == 3
+    more = [update(5, arrdelay=6), update(3, flightnum=2), update(6, flightnum=9)]
+    flights.merge(updates(spark, more))
+    current = flights.flights().select("flightnum", "arrdelay", "tailnum")
+    assert_rows(current, [(1, 6, "N7"), (3, 0, "N1"), (9, 0, None)])
+
+
+def test_a_batch_of_one_day_reads_only_that_day(spark, tmp_path):
+    summary = CarrierDelaySummary(spark, str(tmp_path))
+    records = [flight(dayofmonth=day, arrdelay=day) for day in (1, 2, 3)]
+    summary.create(typed_flights(spark, records))
+    other_days = list(tmp_path.glob("filed/data/*/*/*/day=[13]/*.parquet"))
+    for path in other_days:
+        path.write_text("deliberately corrupted for the test")
+    summary.apply(updates(spark, [update(1, dayofmonth=2, arrdelay=11)]))
+    assert len(other_days) == 2 and tuples(summary.read()) == [("AA", 2008, 1, 3, 5.0)]
+
+
+def test_a_late_update_takes_its_place_in_the_history(spark, tmp_path):
+    first, second, third = (datetime(2008, 1, day) for day in (2, 3, 4))
+    history = FlightHistory(spark, str(tmp_path))
+    history.create(typed_flights(spark, [flight(), flight(origin=None, arrdelay=7)]))
+    batch = [update(1, arrdelay=1), update(2, reported_at=third, change_kind="D")]
+    history.apply(updates(spark, batch * 2))
+    history.apply(updates(spark, [update(3, reported_at=second, arrdelay=3)]))
+    version = history.table.version
+    history.apply(updates(spark, batch))
+    assert history.table.version == version
+    assert_rows(
+        history.read().select("arrdelay", "valid_from", "valid_to", "replaced_by"),
+        [(0, None, first, 1), (1, first, second, 3), (3, second, third, 2), (7, None, None, None)],
+    )
+    for moment, delays in {datetime(2008, 1, 1): [0, 7], second: [3, 7], third: [7]}.items():
+        assert sorted(row.arrdelay for row in history.as_of(moment).collect()) == delays
+
+
+def test_the_mart_is_replaced_only_by_a_sound_one(spark, tmp_path):
+    mart = FlightMart(spark, str(tmp_path))
+    mart.publish(small_tables(spark, [flight()]))
+    records = [flight(month=4, dest="TWO", arrdelay=8), flight(month=13, uniquecarrier=None)]
+    mart.publish(small_tables(spark, records))
+    with mock.patch("skylag.warehouse.mart._key", lambda column: F.lit(0)):
+        with pytest.raises(ValueError, match="members"):
+            mart.publish(small_tables(spark, [flight()]))
+    expected = [(2008, 2, "aa", "IL", None, 1, 1, 8.0), (None, None, None, "IL", None, 1, 0, None)]
+    assert_rows(mart.quarterly_delays(), expected)
