@@ -40,8 +40,8 @@ def ranked_late_departures(flights: DataFrame, carriers: DataFrame) -> DataFrame
 def export_late_departures(flights: DataFrame, carriers: DataFrame, output: Publisher) -> DataFrame:
     """Publish ``ranked_late_departures`` as part files that follow each other in rank order.
 
-    Spark does not read files back in order, so the sorted rows are checkpointed and returned.
+    The rows are written once. Spark does not read files back in order, so the returned frame sorts
+    the published copy, if and when it is used.
     """
-    ranked = checkpoint(ranked_late_departures(flights, carriers)).frame
-    output.publish("late_departures", ranked)
-    return ranked
+    published = output.publish("late_departures", ranked_late_departures(flights, carriers))
+    return sorted_evenly(published, "delay_rank")
