@@ -20,9 +20,12 @@ from skylag.streaming.delays import MonthlyAirportDelay, RouteDelayBoard
 from skylag.streaming.episodes import DelayEpisodes
 from skylag.streaming.feeds import flight_feed, update_feed
 from skylag.streaming.services import ServiceRegister
+from skylag.timetable.fleet import run_fleet_report
 from skylag.warehouse.corrected_flights import CorrectedFlights
 from skylag.warehouse.delay_summary import CarrierDelaySummary
+from skylag.warehouse.history import FlightHistory
 from skylag.warehouse.ingest import FlightIngest
+from skylag.warehouse.mart import FlightMart
 from skylag.warehouse.yearly_table import YearlyFlightTable
 
 _ROWS_SHOWN = 200
@@ -55,6 +58,11 @@ def _network_report(args: argparse.Namespace) -> None:
     _show(run_network_report(_spark(), _csv_inputs(args), args.year, _publisher(args)))
 
 
+def _fleet_report(args: argparse.Namespace) -> None:
+    """Write every aircraft's legs and the report on its use."""
+    _show(run_fleet_report(tables.load_flights(_spark(), args.data), _publisher(args)))
+
+
 def _list(args: argparse.Namespace) -> None:
     """List the named queries."""
     for name, query in named_queries().items():
@@ -99,12 +107,27 @@ def _merge(args: argparse.Namespace) -> None:
 def _refresh(args: argparse.Namespace) -> None:
     """Apply the corrections to the stored carrier delay summary, storing that first if need be."""
     spark = _spark()
-    summary = CarrierDelaySummary(spark, args.table, tables.load_flights(spark, args.data))
+    summary = CarrierDelaySummary(spark, args.table)
     if not summary.totals.version:
-        summary.create()
+        summary.create(tables.load_flights(spark, args.data))
     summary.apply(tables.load_updates(spark, args.data))
 
 
+def _history(args: argparse.Namespace) -> None:
+    """Add the corrections to the stored history, storing the flights first if need be."""
+    spark = _spark()
+    history = FlightHistory(spark, args.table)
+    if not history.table.version:
+        history.create(tables.load_flights(spark, args.data))
+    history.apply(tables.load_updates(spark, args.data))
+
+
+def _publish_mart(args: argparse.Namespace) -> None:
+    """Publish the flights with carrier, airport and date dimensions, replacing any earlier ones."""
+    spark = _spark()
+    FlightMart(spark, args.table).publish(tables.FlightTables.load(spark, args.data))
+
+
 def _stream(args: argparse.Namespace) -> None:
     """Keep a stored table current from arriving Parquet files."""
     job_class, feed, lookups = _STREAMS[args.job]
@@ -164,6 +187,8 @@ def _parser() -> argparse.ArgumentParser:
     command("delay-report", _delay_report, _report_arguments)
     network = command("network-report", _network_report, _report_arguments)
     network.add_argument("--year", type=int, default=STUDY_YEAR)
+    fleet = command("fleet-report", _fleet_report, _data_argument, _format_arguments)
+    fleet.add_argument("--output", required=True, help="folder for the results")
     command("list", _list)
     query = command("query", _query, _data_argument, _result_arguments)
     query.add_argument("name", choices=named_queries(), metavar="NAME")
@@ -174,6 +199,8 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--reload-year", type=int, metavar="YEAR")
     command("merge", _merge, _data_argument, _table_argument)
     command("refresh", _refresh, _data_argument, _table_argument)
+    command("history", _history, _data_argument, _table_argument)
+    command("publish-mart", _publish_mart, _data_argument, _table_argument)
     stream = command("stream", _stream, _inbox_argument, _table_argument, _option_argument)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--data", help="folder with the lookup tables")

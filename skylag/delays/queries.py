@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skylag.delays import airports, carriers, extracts, routes, standard
+from skylag.delays.correlation import delay_correlations
 from skylag.delays.study import DelayStudy
 from skylag.plans.workspace import new_folder
 from skylag.sources.sinks import Publisher
@@ -136,5 +137,10 @@ def sort_late_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def airport_delay_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which airports have their bad days together, and where delay follows a day later."""
+    return delay_correlations(load_flights(spark, data_dir), load_airports(spark, data_dir))
+
+
 def _study(spark: SparkSession, data_dir: str) -> DelayStudy:
     return DelayStudy.of(load_flights(spark, data_dir), load_carriers(spark, data_dir))

@@ -53,6 +53,16 @@ def minute_of_day(name: str) -> Column:
     return hour_of_day(name) * 60 + F.col(name) % 100
 
 
+def clock_day(name: str) -> Column:
+    """The number of the day that a count of minutes since 1970 falls on."""
+    return F.floor(F.col(name) / MINUTES_PER_DAY)
+
+
+def clock_time(name: str) -> Column:
+    """A count of minutes since 1970 as a timestamp without a zone."""
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + {name} * INTERVAL 1 MINUTE")
+
+
 def _label(name: str, labels: Sequence[str]) -> Column:
     code = F.col(name)
     choices = F.array(*(F.lit(label) for label in labels))

@@ -10,6 +10,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skylag.graph.distances import cheapest_paths
 from skylag.graph.model import Condition, Graph
@@ -58,6 +59,18 @@ class ServiceNetwork:
         """The same chains as alternating airport and service structs: ``from, e0, v1, ..., to``."""
         return self._search(origin, destination, max_legs, using).paths()
 
+    def itinerary_lists(
+        self, origin: str, destination: str, *, max_legs: int = 10, using: Condition | None = None
+    ) -> DataFrame:
+        """The same records under one schema for any length: ``hops``, ``stops`` and ``legs``."""
+        records = self.itinerary_records(origin, destination, max_legs=max_legs, using=using)
+        stops, legs = records.columns[::2], records.columns[1:-1:2]
+        return records.select(
+            F.lit(len(legs)).alias("hops"),
+            F.array(*stops).alias("stops"),
+            F.array(*legs).cast(T.ArrayType(self.graph.edges.schema)).alias("legs"),
+        )
+
     def _search(
         self, origin: str, destination: str, max_legs: int, using: Condition | None
     ) -> ShortestPaths:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skylag.graph.betweenness import betweenness
 from skylag.graph.communities import communities
 from skylag.graph.components import connected_components
+from skylag.graph.cores import cohesion
 from skylag.graph.pagerank import personalized_pagerank
 from skylag.network import connections, graphs, ranks, standard, structure
 from skylag.network.connections import ServiceNetwork
@@ -50,6 +51,11 @@ def connections_rno_stl_avoid_sjc(spark: SparkSession, data_dir: str) -> DataFra
     return standard.connections_rno_stl_avoid_sjc(ServiceNetwork.of(_network_year(spark, data_dir)))
 
 
+def itinerary_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both standard searches of 2008, with whole airport and service records."""
+    return standard.itinerary_records(ServiceNetwork.of(_network_year(spark, data_dir)))
+
+
 def graph_bfs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shortest airport sequences of 2008 from the state XN to the state XS."""
     tables = _network_year(spark, data_dir)
@@ -122,6 +128,11 @@ def network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return connected_components(structure.route_graph(_network_year(spark, data_dir)))
 
 
+def network_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tightly knit core of the 2008 network, told from its spokes."""
+    return cohesion(structure.route_graph(_network_year(spark, data_dir)))
+
+
 def airport_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the shortest journeys of 2008 depend on each airport."""
     return betweenness(graphs.route_links(_network_year(spark, data_dir)))

@@ -1,5 +1,7 @@
 """The four analyses of the standard network report. Each takes one year of flights."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from skylag.delays.routes import most_delayed_routes
@@ -9,6 +11,16 @@ from skylag.operators.filters import before_month
 from skylag.presets import FOCUS_AIRPORT
 from skylag.sources.tables import FlightTables
 
+_SEARCHES = {
+    "ord_rno": {"origin": "ORD", "destination": "RNO", "max_legs": 3},
+    "rno_stl_avoid_sjc": {
+        "origin": "RNO",
+        "destination": "STL",
+        "max_legs": 10,
+        "using": "dst != 'SJC'",
+    },
+}
+
 
 def sfo_most_delayed_routes(tables: FlightTables) -> DataFrame:
     """The ten worst routes out of SFO, by the mean delay of their late arrivals."""
@@ -17,12 +29,21 @@ def sfo_most_delayed_routes(tables: FlightTables) -> DataFrame:
 
 def connections_ord_rno(services: ServiceNetwork) -> DataFrame:
     """Every shortest way from ORD to RNO, if three legs are enough."""
-    return services.itineraries("ORD", "RNO", max_legs=3)
+    return services.itineraries(**_SEARCHES["ord_rno"])
 
 
 def connections_rno_stl_avoid_sjc(services: ServiceNetwork) -> DataFrame:
     """Every shortest way from RNO to STL without a landing at SJC, if ten legs are enough."""
-    return services.itineraries("RNO", "STL", max_legs=10, using="dst != 'SJC'")
+    return services.itineraries(**_SEARCHES["rno_stl_avoid_sjc"])
+
+
+def itinerary_records(services: ServiceNetwork) -> DataFrame:
+    """Both searches by ``search_name``, each itinerary as lists of airport and service records."""
+    found = [
+        services.itinerary_lists(**search).selectExpr(f"'{name}' AS search_name", "*")
+        for name, search in _SEARCHES.items()
+    ]
+    return reduce(DataFrame.union, found)
 
 
 def most_connected_airports(tables: FlightTables) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Grouped sums and means that aggregate first and join the lookups afterwards."""
+"""Grouped sums, means and medians that aggregate first and join the lookups afterwards."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylag.operators.lookups import Lookup
@@ -49,3 +49,15 @@ def mean_by(
     totals = totals_by(rows, keys, {"values": F.count(measure), "total": F.sum(measure)}, through)
     count = [F.col("values").alias(count_as)] if count_as else []
     return totals.select(*keys, *count, F.try_divide("total", "values").alias(alias))
+
+
+def lower_median(rows: DataFrame, keys: Sequence[str], measure: str, alias: str) -> DataFrame:
+    """The exact median of whole minutes per ``keys``, the lower of two middle values.
+
+    It is read off a histogram, so a group's rows are neither gathered nor sorted.
+    """
+    so_far = Window.partitionBy(*keys).orderBy(measure)
+    whole_group = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    past_half = 2 * F.sum("count").over(so_far) >= F.sum("count").over(whole_group)
+    histogram = rows.groupBy(*keys, measure).count().withColumn("past_half", past_half)
+    return histogram.where("past_half").groupBy(*keys).agg(F.min(measure).alias(alias))

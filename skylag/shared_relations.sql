@@ -34,6 +34,13 @@ calendar_flights AS (
     FROM typed_flights
 ),
 
+-- The flights with a real date and time, as minutes since 1970.
+clock_flights AS (
+    SELECT *, (flight_date - DATE '1970-01-01') * 1440 + departure_minute AS scheduled
+    FROM calendar_flights
+    WHERE scheduled IS NOT NULL
+),
+
 -- One row per flight and matching carrier row.
 carrier_flights AS (
     SELECT f.*, c.description AS airline_name

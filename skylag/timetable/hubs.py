@@ -1,4 +1,4 @@
-"""The connections that carriers' timetables offer at their hubs."""
+"""The connections that carriers' timetables offer at their hubs, and those that delays break."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,8 +20,6 @@ def connection_counts(flights: DataFrame, min_wait: int = 45, max_wait: int = 24
     span of time are the difference of two running totals. The totals restart every day, so the
     busiest hub is spread over as many groups as it has days, each bounded by minutes and airports.
     """
-    if not 0 <= min_wait <= max_wait <= MINUTES_PER_DAY:
-        raise ValueError("waits must satisfy 0 <= min_wait <= max_wait <= one day")
 
     def departures_in_reach(*also_by: str) -> Column:
         day = Window.partitionBy(*_HUB, "day", *also_by).orderBy("minute")
@@ -31,7 +29,7 @@ def connection_counts(flights: DataFrame, min_wait: int = 45, max_wait: int = 24
         return departures.over(by_last) - F.coalesce(departures.over(too_soon), F.lit(0))
 
     return (
-        _movements(scheduled_legs(flights.where(all_present("uniquecarrier"))), max_wait)
+        _movements(flights, min_wait, max_wait)
         .withColumn("anywhere", departures_in_reach())
         .withColumn("onward", F.col("anywhere") - departures_in_reach("other_end"))
         .where("arrivals > 0")
@@ -44,20 +42,87 @@ def connection_counts(flights: DataFrame, min_wait: int = 45, max_wait: int = 24
     )
 
 
-def _movements(legs: DataFrame, max_wait: int) -> DataFrame:
-    """Arrivals and departures per hub, ``other_end``, ``day`` and ``minute``.
+def missed_connections(flights: DataFrame, min_wait: int = 45, max_wait: int = 240) -> DataFrame:
+    """Per airport and carrier: its ``connections``, those ``measured`` and those ``missed``.
+
+    A connection is measured if both delays are known, and missed if they leave less than
+    ``min_wait`` to change. That is a condition on two times, the scheduled and the actual one, and
+    still no flights are paired. Each arrival's span of scheduled minutes is cut into aligned blocks
+    of 1, 2, 4 and more minutes. All departures of such a block connect, so a running total in order
+    of actual time counts those that are gone too soon.
+    """
+    hub_day = [*_HUB, "day"]
+    movements = _movements(flights, min_wait, max_wait, "delay").repartition(*hub_day)
+    # For an arrival, the last minute at which a departure is too soon.
+    actual = F.expr(f"minute + delay + if(arrivals > 0, {min_wait - 1}, 0)")
+    blocks = _in_blocks(movements, min_wait, max_wait).withColumn("actual", actual)
+
+    def onward(departures: str, up_to: int = Window.unboundedFollowing) -> Column:
+        def in_block(*also_by: str) -> Column:
+            block = Window.partitionBy("block_key", *hub_day, "size", "block", *also_by)
+            frame = block.orderBy("actual").rangeBetween(Window.unboundedPreceding, up_to)
+            return F.sum(F.expr(departures)).over(frame)
+
+        return F.col("arrivals") * (in_block() - in_block("other_end"))
+
+    timed, has_delay = "if(delay IS NULL, 0, departures)", F.isnotnull("delay").cast("int")
+    counts = {
+        "connections": onward("departures"),
+        "measured": has_delay * onward(timed),
+        "missed": has_delay * onward(timed, up_to=Window.currentRow),
+    }
+    return (
+        # A hash as the leading key makes the sorts much faster.
+        blocks.withColumn("block_key", F.xxhash64(*hub_day, "size", "block"))
+        .withColumns(counts)
+        .groupBy(*_HUB)
+        .agg(*(F.sum(name).alias(name) for name in counts))
+        .where("connections > 0")
+        .withColumn("missed_share", F.try_divide("missed", "measured"))
+    )
+
+
+def _in_blocks(movements: DataFrame, min_wait: int, max_wait: int) -> DataFrame:
+    """Departures in their block of each ``size``; arrivals in the fewest that tile their span."""
+    sizes = [2**power for power in range((max_wait - min_wait + 1).bit_length())]
+    return (
+        movements.withColumn("size", F.explode(F.lit(sizes)))
+        .selectExpr(
+            "*",
+            f"(minute + {min_wait} + size - 1) DIV size AS first",
+            f"(minute + {max_wait + 1}) DIV size AS end",
+        )
+        .selectExpr(
+            *movements.drop("arrivals", "departures").columns,
+            "size",
+            """stack(3, if(departures > 0, minute DIV size, NULL), 0L, departures,
+                        if(first < end AND first % 2 = 1, first, NULL), arrivals, 0L,
+                        if(first < end AND end % 2 = 1, end - 1, NULL), arrivals, 0L)
+               AS (block, arrivals, departures)""",
+        )
+        .where("block IS NOT NULL AND arrivals + departures > 0")
+    )
+
+
+def _movements(flights: DataFrame, min_wait: int, max_wait: int, *also_by: str) -> DataFrame:
+    """Arrivals and departures per hub, ``other_end``, ``day``, ``minute`` and perhaps ``delay``.
 
     An early departure also appears past midnight of the day before, whose arrivals can reach it.
     """
+    if not 0 <= min_wait <= max_wait <= MINUTES_PER_DAY:
+        raise ValueError("waits must satisfy 0 <= min_wait <= max_wait <= one day")
+    arrdelay, depdelay = ("arrdelay", "depdelay") if "delay" in also_by else ("0", "0")
     seen_at_hubs = f"""stack(3,
-        dest, origin, day + lands DIV {MINUTES_PER_DAY}, lands % {MINUTES_PER_DAY}, true,
-        origin, dest, day, leaves, false,
-        origin, dest, day - 1, leaves + {MINUTES_PER_DAY}, false
-    ) AS (airport, other_end, day, minute, landing)"""
+        dest, origin, day + lands DIV {MINUTES_PER_DAY}, lands % {MINUTES_PER_DAY},
+            {arrdelay}, true,
+        origin, dest, day, leaves, {depdelay}, false,
+        origin, dest, day - 1, leaves + {MINUTES_PER_DAY}, {depdelay}, false
+    ) AS (airport, other_end, day, minute, delay, landing)"""
     return (
-        legs.withColumn("day", F.unix_date("flight_date").cast("bigint"))
+        scheduled_legs(flights.where(all_present("uniquecarrier")), "arrdelay", "depdelay")
+        .withColumn("day", F.unix_date("flight_date").cast("bigint"))
         .selectExpr("uniquecarrier", seen_at_hubs)
         .where(F.col("minute") < MINUTES_PER_DAY + max_wait)
-        .groupBy(*_HUB, "day", "other_end", "minute")
+        .groupBy(*_HUB, "day", "other_end", "minute", *also_by)
         .agg(F.expr("count_if(landing) AS arrivals"), F.expr("count_if(NOT landing) AS departures"))
     )

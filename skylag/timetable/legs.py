@@ -3,22 +3,34 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skylag.functions.calendar import is_real_time, minute_of_day
+from skylag.functions.calendar import MINUTES_PER_DAY, is_real_time, minute_of_day
 from skylag.functions.columns import all_present
 from skylag.operators.casts import cast_columns
 from skylag.operators.filters import dated, where_computed
 
 
-def scheduled_legs(flights: DataFrame) -> DataFrame:
+def on_the_clock(flights: DataFrame, positive: str | None = None) -> DataFrame:
+    """The flights with a real date and departure time, which is ``scheduled`` minutes after 1970.
+
+    If a duration is named as ``positive``, it is typed, and only flights with one above zero stay.
+    """
+    timed = flights.where(is_real_time("crsdeptime"))
+    if positive:
+        typed = cast_columns(timed, {positive: "int"})
+        timed = where_computed(typed, [positive], F.col(positive) > 0)
+    midnight = F.unix_date("flight_date").cast("bigint") * MINUTES_PER_DAY
+    return dated(timed).withColumn("scheduled", midnight + minute_of_day("crsdeptime"))
+
+
+def scheduled_legs(flights: DataFrame, *further: str) -> DataFrame:
     """The flights that were not cancelled and have a real date, departure time and duration.
 
     ``leaves`` and ``lands`` are scheduled minutes after the start of ``flight_date``, all on one
-    clock. ``lands`` may exceed a day.
+    clock. ``lands`` may exceed a day. ``further`` names flight columns to keep.
     """
     kept = ~F.col("cancelled").eqNullSafe(1)
-    planned = flights.where(all_present("origin", "dest") & kept & is_real_time("crsdeptime"))
-    typed = cast_columns(planned, {"crselapsedtime": "int"})
-    timed = where_computed(typed, ["crselapsedtime"], F.col("crselapsedtime") > 0)
+    timed = on_the_clock(flights.where(all_present("origin", "dest") & kept), "crselapsedtime")
     leaves = minute_of_day("crsdeptime").cast("bigint")
-    legs = dated(timed).withColumns({"leaves": leaves, "lands": leaves + F.col("crselapsedtime")})
-    return legs.select("flight_date", "uniquecarrier", "origin", "dest", "leaves", "lands")
+    legs = timed.withColumns({"leaves": leaves, "lands": leaves + F.col("crselapsedtime")})
+    route = ["uniquecarrier", "origin", "dest"]
+    return legs.select("flight_date", *route, "leaves", "lands", *further)

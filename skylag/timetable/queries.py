@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skylag.plans.workspace import new_folder
 from skylag.presets import MAIN_HUB
+from skylag.sources.sinks import Publisher
 from skylag.sources.tables import load_flights
-from skylag.timetable import journeys
+from skylag.timetable import ground, hubs, journeys, padding
 from skylag.timetable.delay_chains import delay_chains
-from skylag.timetable.hubs import connection_counts
+from skylag.timetable.fleet import run_fleet_report
 
 
 def aircraft_delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,4 +23,29 @@ def earliest_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hub_connection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each carrier's arrivals connect to its departures at each airport."""
-    return connection_counts(load_flights(spark, data_dir))
+    return hubs.connection_counts(load_flights(spark, data_dir))
+
+
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each carrier's timetabled connections at each airport that delays broke."""
+    return hubs.missed_connections(load_flights(spark, data_dir))
+
+
+def rebook_cancelled_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next flight on the route of every cancelled one, and the wait for it."""
+    return ground.rebookings(load_flights(spark, data_dir))
+
+
+def departure_queues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each airport's taxi time grows with the aircraft already waiting to take off."""
+    return ground.departure_queues(load_flights(spark, data_dir))
+
+
+def schedule_padding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slack in each carrier's timetable, and the punctual arrivals that it owes to it."""
+    return padding.schedule_padding(load_flights(spark, data_dir))
+
+
+def fleet_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each aircraft's use, its time on the ground and the gaps in its record."""
+    return run_fleet_report(load_flights(spark, data_dir), Publisher(new_folder(spark, "fleet")))

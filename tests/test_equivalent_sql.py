@@ -45,6 +45,7 @@ def test_the_other_queries_are_the_ones_with_tests_of_their_own():
         "arrival_delay_regression",
         "late_arrival_classifier",
         "least_delay_connections",
+        "network_core",
         "personal_airport_rank",
         "sampled_carrier_delay",
     }
