@@ -35,7 +35,8 @@ def pack(*arrays: np.ndarray) -> bytes:
 
 def unpack(block: bytes) -> list[np.ndarray]:
     """The arrays that ``pack`` was given."""
-    content, position, arrays = zstandard.ZstdDecompressor().decompressobj().decompress(block), 0, []
+    content = zstandard.ZstdDecompressor().decompressobj().decompress(block)
+    position, arrays = 0, []
     while position < len(content):
         code, length = _ARRAY_HEADER.unpack_from(content, position)
         position += _ARRAY_HEADER.size

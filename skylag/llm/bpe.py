@@ -27,7 +27,9 @@ from skylag.llm.tokenization import encode_by_word, has_plain_added_tokens, id_l
 from skylag.llm.words import WordMemo
 
 # What a byte-level tokenizer encodes separately: contractions, letters, digits, signs, spaces.
-_PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_PIECE = regex.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+)
 _PAIR_TABLE_ENTRIES = 1 << 18
 
 
@@ -192,7 +194,7 @@ class _Backtracker:
 
 
 def _pieces(text: str) -> list[str]:
-    """Unicode tables differ on the newest characters, so there the library's own splitter decides."""
+    """Unicode tables differ on the newest characters, so there the library's splitter decides."""
     if text.isascii() or text.strip().isprintable():
         return _PIECE.findall(text)
     found = ByteLevel(add_prefix_space=False).pre_tokenize_str(text)

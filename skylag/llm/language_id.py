@@ -22,6 +22,7 @@ from skylag.llm.arrays import bytes_of, owners, spans
 from skylag.llm.corpus import ids_and_texts, sample_ids
 from skylag.llm.svm import decide, fit_linear, sigmoid
 from skylag.llm.tasks import map_texts, ship_library
+from skylag.plans.lineage import checkpoint
 
 UNDETERMINED = "und"
 
@@ -76,13 +77,12 @@ class LanguageIdentifier:
         """
         labelled = ids_and_texts(documents, F.col("lang").cast("string").alias("label"))
         chosen = sample_ids(labelled, examples_per_language, max_languages)
-        examples = (
+        examples = checkpoint(
             labelled.join(chosen, ["doc_id", "label"])
             .groupBy("label", "position")
             .agg(F.max("text").alias("text"))
             .where(F.col("text").rlike(r"\p{L}"))
-            .checkpoint()
-        )
+        ).frame
         family_of = {code: name for name, codes in families.items() for code in codes.split()}
         members = defaultdict(tuple)
         for (language,) in sorted(examples.select("label").distinct().collect()):
@@ -134,7 +134,7 @@ def _each_alone(family: Side) -> list[Side]:
 
 
 def _fit_machines(examples: DataFrame, duels: list[Duel], per_side: int) -> dict[Duel, np.ndarray]:
-    """A side's examples are shared out evenly among its languages, and both sides weigh the same."""
+    """A side's examples are shared out among its languages, and both sides weigh the same."""
     spark = examples.sparkSession
     ship_library(spark)
     roles = [
@@ -162,7 +162,7 @@ def _fit_machines(examples: DataFrame, duels: list[Duel], per_side: int) -> dict
         .groupBy("duel")
         .applyInArrow(fit, "duel int, machine binary")
     )
-    return {duels[number]: np.frombuffer(machine, np.float32) for number, machine in fitted.collect()}
+    return {duels[row.duel]: np.frombuffer(row.machine, np.float32) for row in fitted.collect()}
 
 
 def _features(texts: pa.StringArray) -> Iterator[tuple[slice, np.ndarray]]:

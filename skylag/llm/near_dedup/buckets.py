@@ -14,17 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skylag.llm.arrays import positions_by_label
-from skylag.llm.blocks import deliver, in_lots, pack, send, unpack
+from skylag.llm.blocks import in_lots
+from skylag.llm.grid import ADDRESSED, Grid, Tally
 from skylag.llm.near_dedup.components import find_roots, with_root
 from skylag.llm.near_dedup.signatures import Similarity, fold_sketch
 from skylag.llm.tasks import Columns, map_batches, text_slices
 from skylag.operators.skew import salted_join
 from skylag.plans.lineage import Checkpoint, checkpoint, store
 
-_SHINGLES_PER_TASK = 1 << 21
-# Stands for the holder of a shingle that several texts have.
-_SEVERAL = -1
+_SHINGLES_PER_TASK = 1 << 20
 
 
 def link_sets(sets: DataFrame, texts: DataFrame, similarity: Similarity, tile: int) -> Checkpoint:
@@ -81,7 +79,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Che
 def _in_divided_buckets(members: DataFrame, tile: int) -> Checkpoint:
     """The members of buckets with several roots.
 
-    Each is told its bucket's ``main`` root, and the numbers of ``insiders`` and ``outsiders`` to it.
+    Each is told its bucket's ``main`` root, and how many are ``insiders`` and ``outsiders`` to it.
     """
     buckets = checkpoint(
         members.groupBy("bucket", "root")
@@ -112,9 +110,9 @@ def _without_loners(
         shingles=F.sum("n_shingles"),
     )
     their_texts = texts.join(crowd.join_side, "node", "left_semi")
-    tasks = crowd.metrics["shingles"] // _SHINGLES_PER_TASK + 1
+    grid = Grid.of(crowd.metrics["shingles"] / _SHINGLES_PER_TASK)
     loners = (
-        _count_own_shingles(their_texts, similarity, tasks)
+        _count_own_shingles(their_texts, similarity, grid)
         .join(crowd.frame, "node")
         .where(f"100 * (n_shingles - own) < {similarity.min_percent} * n_shingles")
         .selectExpr("node", "true AS loner")
@@ -123,29 +121,23 @@ def _without_loners(
     return _in_divided_buckets(checkpoint(left.select("bucket", "node", "root")).frame, tile)
 
 
-def _count_own_shingles(texts: DataFrame, similarity: Similarity, tasks: int) -> DataFrame:
+def _count_own_shingles(texts: DataFrame, similarity: Similarity, grid: Grid) -> DataFrame:
     """For each ``node``, how many shingles are its ``own``: no other of these texts has them."""
 
-    def by_holder(shingles: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        distinct, firsts, counts = np.unique(shingles, return_index=True, return_counts=True)
-        return distinct, np.where(counts == 1, holders[firsts], _SEVERAL)
-
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for part in text_slices(batches):
             each = list(similarity.hashed_shingles(part["text"]))
             nodes = np.repeat(part["node"].to_numpy(), list(map(len, each)))
-            shingles, holders = by_holder(np.concatenate(each), nodes)
-            for task, share in positions_by_label(shingles % tasks):
-                yield {"task": [task], "block": [pack(shingles[share], holders[share])]}
-
-    def gather(_task: int, _named: dict, blocks: Iterator[bytes]) -> Iterator[Columns]:
-        if received := list(map(unpack, blocks)):
-            _, holders = by_holder(*map(np.concatenate, zip(*received)))
-            nodes, counts = np.unique(holders[holders != _SEVERAL], return_counts=True)
-            yield {"node": nodes, "own": counts}
-
-    mail = send(map_batches(texts, scatter, "task int, block binary"), "task", "block")
-    counted = deliver([mail], tasks, gather, "node long, own long")
+            held = Tally([np.concatenate(each)], [np.ones_like(nodes), nodes])
+            yield from grid.address(Tally.sum_of([held]))
+
+    def by_sole_holder(shingles: Tally) -> Columns:
+        holders, sum_of_nodes = shingles.sums
+        nodes, counts = np.unique(sum_of_nodes[holders == 1], return_counts=True)
+        return {"node": nodes, "own": counts}
+
+    scattered = map_batches(texts, scatter, ADDRESSED)
+    counted = grid.add_up(scattered, by_sole_holder, "node long, own long")
     return counted.groupBy("node").agg(F.sum("own").alias("own"))
 
 
@@ -154,7 +146,7 @@ def _possible_links(
 ) -> DataFrame:
     """The pairs of a bucket with different roots that neither sizes nor sketches rule out.
 
-    A bucket's outsiders, then its insiders, are dealt into blocks of about ``tile``. A task compares
+    A bucket's outsiders, then its insiders, are dealt into blocks of about ``tile``. A task meets
     two blocks. Insiders have one root, so their blocks need not meet each other.
     """
     dealt = (

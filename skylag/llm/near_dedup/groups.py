@@ -1,5 +1,7 @@
 """Groups of near duplicates, and the document that stays of each."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +29,8 @@ def find_near_duplicates(
     ``tile`` is how many sets a task compares with as many others; it does not affect the result.
     """
     texts = documents.select(row_key().alias("row_key"), whole_text().alias("text"))
-    shared = documents.sparkSession.sparkContext.broadcast(minhash)
+    # A bare copy travels, and each worker draws the permutations once for all its tasks.
+    shared = documents.sparkSession.sparkContext.broadcast(replace(minhash))
     summaries = map_texts(texts, lambda part: summarize(part, similarity, shared.value), SUMMARY)
     rows = store(summaries.withColumn("row_no", F.monotonically_increasing_id()), "signatures")
     claim = "struct(row_key.doc_id IS NULL AS nameless, row_key.doc_id, row_key.text_hash, row_no)"

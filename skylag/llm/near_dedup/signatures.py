@@ -1,4 +1,4 @@
-"""What is derived from one text: its shingles, their circulant MinHash bands and a parity sketch."""
+"""A text's shingles, their circulant MinHash bands and their parity sketch."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass

@@ -25,7 +25,7 @@ _ROWS_PER_STEP = 2048
 
 @dataclass(frozen=True)
 class Probing:
-    """Of its ``width`` nearest lists, a query opens those within ``ratio`` times the least distance."""
+    """Of its ``width`` nearest lists, a query opens those within ``ratio`` times the nearest."""
 
     width: int
     ratio: float
@@ -68,7 +68,7 @@ class PostingIndex:
         rows = usable_vectors(embeddings)
         by_key = rows.groupBy("key").agg(F.min("vec_id").alias("head"), F.first("vector"))
         distinct = store(by_key.toDF("key", "head", "vector"), "vectors")
-        count, dimensions = distinct.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
+        count, dimensions = distinct.selectExpr("count(*)", "nvl(max(size(vector)), 1)").first()
         fitted = min(count, max(1, sample_values // dimensions))
         sample = _sample(distinct, count, fitted + _TRIAL_QUERIES)
         points = directions(sample["vector"][:fitted], dimensions)
@@ -116,10 +116,10 @@ class PostingIndex:
     def search(
         self, queries: DataFrame, k: int, probing: Probing | None = None, *, tile: int = 1024
     ) -> DataFrame:
-        """``query_id``, ``rank``, ``vec_id`` and the exact cosine ``score`` of the ``k`` best found.
+        """``query_id``, ``rank``, ``vec_id`` and exact cosine ``score`` of the ``k`` best found.
 
-        ``queries`` has the same columns as the indexed rows, and the same ones take no part. Ties go
-        to the smaller id. A row with the query's own id and vector is no candidate. Fewer than ``k``
+        ``queries`` has the columns of the indexed rows, and the same ones take no part. Ties go to
+        the smaller id. A row with the query's own id and vector is no candidate. Fewer than ``k``
         are returned only if the index has no more. A task meets about ``tile`` queries with as many
         postings, however popular their list is. Without ``probing``, the index is calibrated first.
         """
@@ -199,7 +199,7 @@ class PostingIndex:
         return blocks.groupBy(*keys).cogroup(pages.groupBy(*keys)).applyInArrow(scan, schema)
 
     def _true_neighbours(self, k: int) -> list[tuple[int, list[int]]]:
-        """For each trial query's ``k`` nearest other postings: the query's number and their lists."""
+        """For each trial's ``k`` nearest other postings: the trial's number and their lists."""
         dimensions, keys = self.dimensions, self.trials["key"].to_pylist()
         spark = self.postings.sparkSession
         shared = spark.sparkContext.broadcast(as_matrix(self.trials["vector"], dimensions))
@@ -218,7 +218,7 @@ class PostingIndex:
 
 
 def _first(rows: DataFrame, order: Window, count: int) -> DataFrame:
-    """The first rows of each group, with their ``rank``. Spark cuts groups before the shuffle too."""
+    """Each group's first rows, with their ``rank``. Spark cuts groups before the shuffle too."""
     return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
 
 

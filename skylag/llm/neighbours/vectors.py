@@ -10,7 +10,7 @@ from skylag.llm.neighbours.centroids import unit
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
-    """``vec_id``, ``vector`` and a 128-bit ``key`` of the vector, for rows that have a direction."""
+    """``vec_id``, ``vector`` and its 128-bit ``key``, for rows that have a direction."""
     finite = "forall(embedding, x -> coalesce(abs(x) < double('infinity'), false))"
     return embeddings.where(
         f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)"

@@ -1,4 +1,4 @@
-"""Packing encoded documents into training sequences of one length, with few cuts and little padding.
+"""Packing encoded documents into training sequences, with few cuts and little padding.
 
 A long document first fills whole sequences of its own. What is left of each document, its tail, is
 placed by minimum bin slack. The plan only says where the n-th tail of each length goes; Spark
@@ -102,7 +102,7 @@ def _encode(documents: DataFrame, encoder: DocumentEncoder, capacity: int) -> Da
 def _slots(
     tails: Mapping[int, int], wholes: Mapping[int, int], capacity: int, max_slack: int
 ) -> pa.Table:
-    """The tape: whole sequences first, then the tight fillings, then the loose ones without gaps."""
+    """The tape: whole sequences, then the tight fillings, then the loose ones without gaps."""
     first_whole, sequences = {}, 0
     for tail in sorted(wholes):
         first_whole[tail] = sequences

@@ -60,7 +60,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's language, as learned from the labelled documents outside the held-out fold."""
+    """Each document's language, as learned from the documents outside the held-out fold."""
     documents, held_out = load_table(spark, data_dir, "documents"), in_fold(*LANGUAGE_FOLD)
     predicted = LanguageIdentifier.fit(documents.where(~held_out)).predict(documents)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

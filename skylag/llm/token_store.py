@@ -95,7 +95,7 @@ class TokenStore:
         return self._for_shards(self.manifest(), decode, schema)
 
     def tokens_between(self, first: int, end: int) -> DataFrame:
-        """``position`` and ``token_id`` from ``first`` to before ``end``; only their shards open."""
+        """``position`` and ``token_id`` from ``first`` to before ``end``, from their shards."""
 
         def access(shard: Shard, start: int) -> Iterator[Columns]:
             places = np.arange(max(first - start, 0), min(end - start, shard.offsets[-1]))
@@ -185,4 +185,5 @@ def _with_starts(shards: DataFrame) -> DataFrame:
     )
     so_far = F.sum("n_tokens").over(Window.partitionBy("part").orderBy("file"))
     start = F.col("part_start") + so_far - F.col("n_tokens")
-    return shards.join(parts, "part").select("file", start.alias("start"), "n_tokens", "n_documents")
+    placed = shards.join(parts, "part").withColumn("start", start)
+    return placed.select("file", "start", "n_tokens", "n_documents")

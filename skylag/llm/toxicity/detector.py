@@ -75,11 +75,12 @@ class ToxicityDetector:
         return documents.select("doc_id", self._score(documents.sparkSession).alias("score"))
 
     def drop_toxic(self, documents: DataFrame, reject_from: float = REJECT_FROM) -> DataFrame:
-        """The rows that score below ``reject_from``, with all their columns. Nothing is shuffled."""
+        """The rows that score below ``reject_from``, with all their columns."""
         return documents.where(self._score(documents.sparkSession) < reject_from)
 
     def _score(self, spark: SparkSession) -> Column:
         if self.model is None:
             return F.lit(0.0)
         shared = spark.sparkContext.broadcast(self.model)
-        return text_function(spark, lambda texts: shared.value.scores(texts), "double")(whole_text())
+        scores = text_function(spark, lambda texts: shared.value.scores(texts), "double")
+        return scores(whole_text())

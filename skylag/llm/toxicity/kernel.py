@@ -29,7 +29,7 @@ _ROW_SHIFT = 50
 
 @dataclass(frozen=True)
 class KernelMachine:
-    """A weighted sum of kernel values with landmarks, multiplied out to a weight per subsequence."""
+    """A weighted sum of kernel values, multiplied out to one weight per subsequence."""
 
     subsequences: pd.Index
     weights: np.ndarray
@@ -76,14 +76,16 @@ class Landmarks:
         return self.kernel(words) @ self._whitening
 
     def machine(self, model: np.ndarray) -> KernelMachine:
-        """A linear ``model`` of the coordinates, in a form that needs no landmarks to be applied."""
+        """A linear ``model`` of the coordinates, in a form that needs no landmarks."""
         per_landmark = self._whitening @ model[:-1]
         weights = np.add.reduceat(per_landmark[self._rows] * self._values, self._offsets[:-1])
         return KernelMachine(self._subsequences, weights, float(model[-1]))
 
 
-def subsequences(words: pa.StringArray) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-    """For a slice of the words at a time, their unit vectors as rows, subsequence keys and values."""
+def subsequences(
+    words: pa.StringArray,
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+    """For a slice of the words at a time, their unit vectors as rows, keys and values."""
     marked = pc.binary_join_element_wise("^", words, "$", "")
     lengths = pc.utf8_length(marked).to_numpy()
     for start, end in spans(lengths, _CHARACTERS_PER_STEP):

@@ -8,8 +8,8 @@ import pyarrow.parquet as pq
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
-    "bare best block bucket claim digest document held_out ids kept label lane length node position "
-    "rank root row_key row_no run score sketch spans start tail text_hash _salt a.b"
+    "bare best block bucket claim digest document held_out ids kept label lane node position "
+    "length rank root row_key row_no run score sketch spans start tail text_hash _salt a.b"
 ).split()
 
 
@@ -43,13 +43,14 @@ def documents(spark, rows, *more_columns, partitions=3):
     """Rows of id, text and ``more_columns``, beside a column for each of the clashing names."""
     types = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "toxic": pa.int32()}
     names = ["doc_id", "text", *more_columns]
-    columns = {name: pa.array([row[n] for row in rows], types[name]) for n, name in enumerate(names)}
+    columns = {key: pa.array([row[n] for row in rows], types[key]) for n, key in enumerate(names)}
     columns |= {name: pa.array([name] * len(rows), pa.string()) for name in CLASHING_NAMES}
     return spark.createDataFrame(pa.table(columns)).repartition(partitions)
 
 
 def read_rows(data_dir, table, *columns):
-    return list(zip(*pq.read_table(f"{data_dir}/{table}.parquet").select(columns).to_pydict().values()))
+    chosen = pq.read_table(f"{data_dir}/{table}.parquet").select(columns)
+    return list(zip(*chosen.to_pydict().values()))
 
 
 def counted(result, *columns):

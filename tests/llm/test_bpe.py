@@ -102,7 +102,8 @@ def test_odd_rows_make_the_round_trip(odd_documents, no_documents, byte_tokenize
     assert Counter((doc_id, tuple(ids)) for doc_id, ids in encoded.collect()) == expected
     decoded = counted(decode_documents(encoded, byte_tokenizer), "doc_id", "text")
     assert decoded == Counter((doc_id, text or "") for doc_id, text in ODD_ROWS)
-    assert decode_documents(encode_documents(no_documents, byte_tokenizer), byte_tokenizer).isEmpty()
+    nothing = encode_documents(no_documents, byte_tokenizer)
+    assert decode_documents(nothing, byte_tokenizer).isEmpty()
 
 
 def test_the_digests_of_the_sample_corpus(spark, data_root, library):
@@ -124,7 +125,8 @@ def test_other_kinds_of_tokenizer_are_refused_or_given_whole_texts(byte_tokenize
     with pytest.raises(ValueError, match="byte-level"):
         BytePairCodec(str(path))
     ids, _ = DocumentEncoder(str(path), end_id=70_000).encode(pa.array(["one, two.\nthree"]))
-    assert ids.tolist() == [*library_ids(Tokenizer.from_file(str(path)), "one, two.\nthree"), 70_000]
+    expected = library_ids(Tokenizer.from_file(str(path)), "one, two.\nthree")
+    assert ids.tolist() == [*expected, 70_000]
 
 
 def test_a_full_memo_forgets_words_but_gives_the_same_answers():

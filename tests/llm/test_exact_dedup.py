@@ -21,7 +21,8 @@ def test_the_sample_corpus_matches_sql(spark, sample_dir):
 @pytest.mark.parametrize("digits_per_round", [1, 3])
 def test_the_longest_then_lowest_row_wins_through_every_round(spark, digits_per_round):
     rows = [(doc_id, "one copy") for doc_id in range(100)]
-    rows += [(201, "o n e copy"), (200, "one\t\r\ncopy"), (None, "  one copy"), (300, "one\xa0copy")]
+    rows += [(201, "o n e copy"), (200, "one\t\r\ncopy"), (None, "  one copy")]
+    rows.append((300, "one\xa0copy"))
     decided = find_exact_duplicates(
         documents(spark, rows, partitions=13), digits_per_round=digits_per_round
     )

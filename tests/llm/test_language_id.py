@@ -29,7 +29,7 @@ def labelled(first_id, count):
 
 @pytest.fixture(scope="module")
 def identifier(spark):
-    useless = [(900, None, "da"), (901, "123", "zz"), (902, "no label", None), (None, "no id", "yy")]
+    useless = [(900, None, "da"), (901, "123", "zz"), (902, "word", None), (None, "no id", "yy")]
     rows = documents(spark, labelled(0, 60) * 2 + useless, "lang")
     return LanguageIdentifier.fit(rows, examples_per_language=40)
 

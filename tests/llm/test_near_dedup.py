@@ -94,7 +94,7 @@ def test_odd_rows(odd_documents, no_documents):
 def test_roots_of_long_chains_and_wide_stars(spark):
     chain = random.Random(0).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *((2000, leaf) for leaf in range(1000, 1200)), (7000, 7001)]
-    roots = find_roots(spark.createDataFrame([sorted(link) for link in links], "low long, high long"))
+    roots = find_roots(spark.createDataFrame(list(map(sorted, links)), "low long, high long"))
     expected = dict.fromkeys(range(1, 300), 0) | dict.fromkeys([*range(1001, 1200), 2000], 1000)
     assert dict(roots.frame.collect()) == expected | {7001: 7000}
 
@@ -103,7 +103,8 @@ def test_roots_of_long_chains_and_wide_stars(spark):
 def test_shifted_coordinates_agree_as_often_as_independent_ones_would(common, jaccard):
     minhash, agreeing = CirculantMinHash(), []
     for pool in np.random.default_rng(0).integers(0, 2**64, (200, 900), np.uint64):
-        agreeing.append(minhash.signature(pool[:450]) == minhash.signature(pool[450 - common :][:450]))
+        one, other = pool[:450], pool[450 - common :][:450]
+        agreeing.append(minhash.signature(one) == minhash.signature(other))
     assert np.mean(agreeing) == pytest.approx(jaccard, abs=0.01)
     assert np.reshape(agreeing, (-1, 5)).all(axis=1).mean() == pytest.approx(jaccard**5, abs=0.02)
 
@@ -111,5 +112,6 @@ def test_shifted_coordinates_agree_as_often_as_independent_ones_would(common, ja
 def test_sketches_never_overstate_a_difference():
     for pool in np.random.default_rng(1).integers(0, 2**64, (100, 140), np.uint64):
         small, large = parity_sketch(pool[:120]), parity_sketch(pool[5:])
-        differing = np.bitwise_count(fold_sketch(small, len(small)) ^ fold_sketch(large, len(small)))
+        width = len(small)
+        differing = np.bitwise_count(fold_sketch(small, width) ^ fold_sketch(large, width))
         assert len(large) == 2 * len(small) and 12 <= differing.sum() <= 25

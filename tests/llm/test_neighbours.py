@@ -16,7 +16,8 @@ EVERY_LIST = Probing(width=10_000, ratio=math.inf)
 
 def embeddings(spark, rows):
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
-    return frame.selectExpr("*", *(f"'x' AS {name}" for name in "key head vector lists rank".split()))
+    clashing = "key head vector lists rank".split()
+    return frame.selectExpr("*", *(f"'x' AS {name}" for name in clashing))
 
 
 def brute_force(rows, query_ids, k):
@@ -93,4 +94,4 @@ def test_recall_on_the_sample_embeddings(spark, data_root):
     assert [kind for _, kind in result.dtypes] == ["bigint", "int", "bigint", "double"]
     found = {(query, other): score for query, _, other, score in result.collect()}
     assert len(found) == len(truth) and len(found.keys() & truth) >= 0.9 * len(truth)
-    assert all(found[pair] == pytest.approx(truth[pair], abs=1e-14) for pair in found.keys() & truth)
+    assert max(abs(found[pair] - truth[pair]) for pair in found.keys() & truth) <= 1e-14

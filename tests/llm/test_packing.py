@@ -38,7 +38,7 @@ def test_the_subset_is_as_close_as_any(seed):
     pick = random.Random(seed)
     available = {length: pick.randint(0, 5) for length in sorted(pick.sample(range(2, 40), 4))}
     room = pick.randint(0, 90)
-    choices = product(*(range(0, length * count + 1, length) for length, count in available.items()))
+    choices = product(*(range(0, size * count + 1, size) for size, count in available.items()))
     chosen = closest_subset(list(available), available, room)
     assert all(count <= available[length] for length, count in chosen.items())
     assert sum(chosen.elements()) == max(total for total in map(sum, choices) if total <= room)
@@ -82,7 +82,8 @@ def test_odd_rows_are_packed_whole(odd_documents, no_documents, word_tokenizer,
 
 
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
-    rows = [(0, 2, 1, 8, as_bytes([3])), (0, 0, 2, 7, as_bytes([1, 2])), (1, 0, 1, 9, as_bytes([4]))]
+    rows = [(0, 2, 1, 8, as_bytes([3])), (0, 0, 2, 7, as_bytes([1, 2]))]
+    rows.append((1, 0, 1, 9, as_bytes([4])))
     schema = "sequence_id long, offset long, length long, doc_id long, token_ids binary"
     sequences = assemble_sequences(spark.createDataFrame(rows, schema), capacity=5, pad_id=999)
     assert sorted(sequences.collect()) == [

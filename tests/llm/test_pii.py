@@ -45,7 +45,8 @@ def found(text):
     return [(span.kind, text[span.start : span.end]) for span in spans_in(text)]
 
 
-FRAGMENTS = [*"@..-+_ \n(aé😀٣01", "b.c", "x@", "255.", "256", "1.2.3", "4242", CARD, "+49 30", "123456"]
+FRAGMENTS = [*"@..-+_ \n(aé😀٣01", "b.c", "x@", "255.", "256", "1.2.3", "4242"]
+FRAGMENTS += [CARD, "+49 30", "123456"]
 
 
 @settings(max_examples=3000, deadline=None, database=None, derandomize=True)

@@ -26,7 +26,8 @@ def write_corpus(folder, rows):
 
     ids, texts = column((r[0] for r in rows), pa.int64()), column((r[1] for r in rows), pa.string())
     sizes = column((len(text or "") for _, text in rows), pa.int64())
-    documents = {"doc_id": ids, "text": texts, "n_chars": sizes} | dict.fromkeys(CLASHING_NAMES, ids)
+    documents = {"doc_id": ids, "text": texts, "n_chars": sizes}
+    documents |= dict.fromkeys(CLASHING_NAMES, ids)
     labels = {"doc_id": ids, "toxic": column((int(row in TOXIC) for row in rows), pa.int32())}
     pq.write_table(pa.table(documents), folder / "documents.parquet")
     pq.write_table(pa.table(labels), folder / "labels.parquet")

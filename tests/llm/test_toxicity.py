@@ -64,7 +64,7 @@ def detector(spark):
 
 @pytest.mark.parametrize(
     "insult",
-    ["NITWIT!", "n i t w i t", "b.u.f.f.o.o.n", "block*head", "blockxhead", "buffooon", "dun1derhxead"],
+    "NITWIT!|n i t w i t|b.u.f.f.o.o.n|block*head|blockxhead|buffooon|dun1derhxead".split("|"),
 )
 def test_gapped_and_padded_insults_are_caught(detector, insult):
     clean = prose(10, seed=1000)
