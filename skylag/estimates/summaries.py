@@ -33,24 +33,32 @@ def delay_percentiles(flights: DataFrame, percents: Sequence[int] = (50, 90, 99)
 def distinct_services(flights: DataFrame, sketch_bits: int = 12) -> DataFrame:
     """Per origin, its exact ``flights`` and about how many ``services`` and ``aircraft`` leave it.
 
-    A theta sketch keeps the ``2 ** sketch_bits`` lowest hashes. Counts up to that number are exact,
-    larger ones have a standard error of 1.6% by default, and neither the order nor the repetition
-    of rows affects them.
+    Hashes are dealt into ``2 ** sketch_bits`` registers, each of which keeps its lowest and its
+    highest. Outside those two, every hash has been seen, so the hashes kept divided by the share of
+    the range that lies outside is the estimate. Small counts are all but exact, large ones have a
+    standard error of 1.1% by default, and neither the order nor the repetition of rows matters.
+    Registers are plain rows of fixed width, so Spark aggregates them without sorting.
     """
-
-    def distinct(hashes: Column) -> Column:
-        return F.theta_sketch_estimate(F.theta_sketch_agg(hashes, sketch_bits))
-
     service = F.xxhash64("dest", F.isnull("dest"), "uniquecarrier", "flightnum")
     aircraft = F.when(~F.col("tailnum").isin("", "NA"), F.xxhash64("tailnum"))
-    return (
+    place = F.shiftright("col", 32)
+    registers = (
         flights.where(all_present("origin"))
-        .groupBy("origin")
-        .agg(
-            F.count("*").alias("flights"),
-            distinct(service).alias("services"),
-            distinct(aircraft).alias("aircraft"),
-        )
+        .select("origin", F.posexplode(F.array(service, aircraft)))
+        .groupBy("origin", "pos", F.col("col").bitwiseAND(2**sketch_bits - 1))
+        .agg(F.count("*").alias("count"), (F.max(place) - F.min(place)).alias("hidden"))
+    )
+
+    def distinct(which: int) -> Column:
+        hidden = F.when(F.col("pos") == which, F.col("hidden"))
+        kept = F.count(hidden) + F.count_if(hidden > 0)
+        outside = 1 - F.coalesce(F.sum(hidden), F.lit(0)) / 2 ** (32 + sketch_bits)
+        return F.round(kept / outside).cast("bigint")
+
+    return registers.groupBy("origin").agg(
+        F.expr("sum(if(pos = 0, count, 0)) AS flights"),
+        distinct(0).alias("services"),
+        distinct(1).alias("aircraft"),
     )
 
 
