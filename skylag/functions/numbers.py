@@ -28,9 +28,7 @@ def lenient_integer(name: str, sql_type: str = "int") -> Column:
         WHEN {text} RLIKE r'{INTEGER_PATTERN}'
             THEN try_cast(substring_index({text}, '.', 1) AS {sql_type})
     END"""
-    # Spark gives an expression that occurs twice a generated method of its own. Inlined instead,
-    # the casts of a wide table make one method so long that the JVM compiles it late or never.
-    return F.expr(f"coalesce({number}, {number})")
+    return F.expr(number)
 
 
 def lenient_double(name: str) -> Column:
