@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from skylag.llm.__main__ import main
 from skylag.llm.pii import find_personal_data, redact_personal_data, spans_in
 from skylag.llm.queries import personal_data
 from tests.llm.samples import ODD_ROWS, counted, documents, read_rows
@@ -109,3 +110,9 @@ def test_the_digests_of_the_sample_corpus(spark, sample_dir):
         assert row[1:5] == tuple(sum(span[0] == kind for span in spans) for kind in PLAIN_RULES)
         assert row.base_sha256 == sha256(listed.encode()).hexdigest()
         assert row.spans.startswith(listed)
+
+
+def test_a_query_can_be_run_from_the_command_line(spark, tmp_path):
+    documents(spark, [(1, CARD)]).write.parquet(f"{tmp_path}/documents.parquet")
+    main(["personal_data", "--data", str(tmp_path), "--output", f"{tmp_path}/found"])
+    assert spark.read.parquet(f"{tmp_path}/found").first().spans == "card:0:19"
