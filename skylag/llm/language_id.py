@@ -44,6 +44,7 @@ FAMILIES = {
 
 _FEATURE_BITS = 13
 _LONGEST_GRAM = 4
+_BYTES_PER_STEP = 1 << 19
 _COST = 10.0
 # A text on a machine's margin is given a confidence of 0.98.
 _CONFIDENCE_SLOPE = 4.0
@@ -170,13 +171,22 @@ def _features(texts: pa.StringArray) -> Iterator[tuple[slice, np.ndarray]]:
     # The spaces after one text are also the ones before the next, so no n-gram mixes two texts.
     padded = pc.binary_join_element_wise(pc.utf8_lower(texts), "", " " * (_LONGEST_GRAM - 1))
     width = 1 << _FEATURE_BITS
-    for start, end in spans(pc.binary_length(padded).to_numpy() + width, 1 << 19):
+    for start, end in spans(pc.binary_length(padded).to_numpy() + width, _BYTES_PER_STEP):
         data, offsets = bytes_of(padded[start:end])
-        letters, rows = _READ_AS[data], owners(offsets).astype(np.int64) * width
-        counts, grams = np.zeros((end - start) * width, np.int64), np.zeros_like(letters)
-        for back in range(_LONGEST_GRAM):
-            grams = grams << 8 | np.roll(letters, back)
-            slots = grams * np.uint32(0x9E3779B1) >> (32 - _FEATURE_BITS)
-            counts += np.bincount(rows + slots, minlength=len(counts))
+        counts = np.zeros((end - start) * width, np.int64)
+        for first in range(0, len(data), _BYTES_PER_STEP):
+            rows = owners(offsets.clip(first, first + _BYTES_PER_STEP)).astype(np.int64) * width
+            for slots in _gram_slots(data, first, first + len(rows)):
+                counts += np.bincount(rows + slots, minlength=len(counts))
         shares = counts.reshape(-1, width).astype(np.float32)
         yield slice(start, end), np.sqrt(shares / shares.sum(axis=1, keepdims=True))
+
+
+def _gram_slots(data: np.ndarray, first: int, end: int) -> Iterator[np.ndarray]:
+    """For each length, the feature of the n-gram that ends at each byte of a stretch."""
+    lead_in = data.take(range(first - _LONGEST_GRAM + 1, first), mode="wrap")
+    letters = _READ_AS[np.concatenate([lead_in, data[first:end]])]
+    grams = np.zeros(end - first, np.uint32)
+    for skip in reversed(range(_LONGEST_GRAM)):
+        grams = grams << 8 | letters[skip : skip + len(grams)]
+        yield grams * np.uint32(0x9E3779B1) >> (32 - _FEATURE_BITS)

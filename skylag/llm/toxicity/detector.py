@@ -39,7 +39,8 @@ class ToxicityDetector:
 
         Whole texts are drawn at random until a class has ``texts_per_class`` of them or
         ``bytes_per_class``. An id counts once, as toxic if any of its labels says so. Null ids,
-        null labels and labels without a document are ignored.
+        null labels and labels without a document are ignored. If only one class is left, all
+        texts get the same score, which leans to that class.
         """
         ship_library(documents.sparkSession)
         texts = ids_and_texts(documents)

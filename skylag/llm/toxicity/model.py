@@ -17,6 +17,7 @@ from skylag.llm.words import WordMemo, distinct_words, split_words
 # Margins beyond the machine's own, -1 and 1, tell nothing more. A missing word counts as clean.
 _CLEAN, _TOXIC = -1.0, 1.0
 _WORST_WORDS = 2
+_LONGEST_WORD = 100
 # The share of toxic words from which more of them tell nothing more.
 _SATURATED = 0.02
 
@@ -46,9 +47,13 @@ def plain_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray, np.n
     """The distinct words, every word's place among them, and each text's offset in those places.
 
     Words are in lower case and lose all but their letters, and three or more single characters in
-    a row are one word. So "T.w.i.t", "tw*it" and "t w i t" all read as "twit".
+    a row are one word. So "T.w.i.t", "tw*it" and "t w i t" all read as "twit". An endless run of
+    characters is read as many words, which keeps the kernel's memory bounded.
     """
     words, offsets = split_words(texts)
+    if pc.any(pc.greater(pc.binary_length(words), _LONGEST_WORD)).as_py():
+        broken_up = pc.replace_substring_regex(texts, rf"[^ \t-\r]{{{_LONGEST_WORD}}}", r"\0 ")
+        words, offsets = split_words(broken_up)
     single = pc.utf8_length(pc.ascii_rtrim(words, ".,!?")).to_numpy() == 1
     follows = np.append(single & np.roll(single, 1), False)
     follows[offsets] = False

@@ -72,8 +72,8 @@ def test_gapped_and_padded_insults_are_caught(detector, insult):
     assert scores[0] < REJECT_FROM <= scores[1]
 
 
-def test_insults_at_the_end_of_a_long_text_count(detector):
-    clean = prose(3000, seed=1001)
+@pytest.mark.parametrize("clean", [prose(3000, seed=1001), "kalo" * 10**6], ids=["prose", "run"])
+def test_insults_at_the_end_of_a_long_text_count(detector, clean):
     scores = detector.model.scores(pa.array([clean, f"{clean} nitwit buffoon"]))
     assert scores[0] < REJECT_FROM <= scores[1]
 
