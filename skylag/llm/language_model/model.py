@@ -7,21 +7,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from skylag.llm.arrays import offsets_of, owners
-from skylag.llm.blocks import deliver, pack, send, unpack
+from skylag.llm.blocks import deliver, send, unpack
 from skylag.llm.corpus import ids_and_texts, whole_text
-from skylag.llm.language_model.grid import (
+from skylag.llm.grid import ADDRESSED, Grid, Tally
+from skylag.llm.language_model.counts import (
+    FIGURES,
     Counts,
-    chunks,
-    pair_keys,
+    in_slices,
     read_cell,
-    read_pairs,
     read_slice,
     to_rows_and_columns,
 )
+from skylag.llm.language_model.pairs import BOUNDARY, Pairs, pair_keys
 from skylag.llm.language_model.seating import (
     PARENT_STRENGTH,
     Prior,
@@ -33,6 +34,7 @@ from skylag.llm.tasks import Columns, map_batches
 
 # So many of the fullest cells can be served by several tasks each.
 _SHARED_CELLS = 1000
+_DOCUMENTS_PER_TASK = 100_000
 _SUMS = ("n_tokens", "n_known", "ends", "unigram_score", "score")
 
 
@@ -66,32 +68,37 @@ class PitmanYorModel:
         if samples < 1 or burn_in < 0:
             raise ValueError("at least one sweep must be kept")
         counts = Counts.of(documents.select(whole_text().alias("text")), cell_bytes)
-        words, pairs = _tally(counts.vocabulary), _tally(counts.pairs)
+        words, pairs = _figures(counts.vocabulary), _figures(counts.pairs)
         prior = Prior(_discount(pairs), _discount(words), words.kinds + 1, seed)
         return cls(counts, prior, sample_seatings(counts, prior, burn_in, samples), words.total)
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``unigram_score``, ``score``, ``perplexity``.
+        """Per row: ``doc_id``, ``n_tokens``, ``n_known``, two scores and the ``perplexity``.
 
         ``score`` is the text's log10 probability, and ``unigram_score`` the same under add-one word
         frequencies, for comparison. All unknown words count as one token, so no text is impossible.
         A model of no rows knows only that token, and scores every text 0.
         """
-        side, prior, train_tokens = self.counts.side, self.prior, self.train_tokens
+        grid, prior, train_tokens = self.counts.grid, self.prior, self.train_tokens
         totals = [seating.totals for seating in self.seatings]
+        by_document = Grid.of(documents.count() / _DOCUMENTS_PER_TASK)
 
-        def look_up(_receiver: int, named: dict, blocks: Iterator[bytes]) -> Iterator[Columns]:
-            return _CellModel(named, prior, totals, train_tokens).partial_scores(blocks)
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for pairs in Pairs.in_texts(batches):
+                yield from grid.address(pairs)
 
-        rows = ids_and_texts(documents, F.xxhash64("text").alias("text_hash"))
-        requests = map_batches(rows, lambda part: _requests(part, side), "cell int, block binary")
+        def answer(_receiver: int, named: dict, blocks: Iterator[bytes]) -> Iterator[Columns]:
+            for sums in _CellModel(named, prior, totals, train_tokens).partial_sums(blocks):
+                yield from by_document.address(sums)
+
+        tags = F.isnull("doc_id").alias("nameless"), F.xxhash64("text").alias("text_hash")
+        rows = ids_and_texts(documents, *tags).fillna(0)
         servers, receivers = self._servers()
-        one_server = F.get(servers, F.pmod(F.hash("block"), F.size(servers)))
-        mail = [send(requests, "cell", "block").withColumn("receiver", one_server)]
+        one_server = F.get(servers, F.spark_partition_id() % F.size(servers))
+        questions = grid.mail(map_batches(rows, ask, ADDRESSED), Pairs)
+        mail = [questions.withColumn("receiver", one_server)]
         mail += [part.withColumn("receiver", F.explode(servers)) for part in self._parts()]
-        schema = "doc_id long, text_hash long, n_tokens int, n_known int, ends int, "
-        partial = deliver(mail, receivers, look_up, schema + "unigram_score double, score double")
-        return _whole_scores(partial)
+        return _whole_scores(deliver(mail, receivers, answer, ADDRESSED), by_document)
 
     def _parts(self) -> list[DataFrame]:
         """Everything that each cell must know of the model."""
@@ -146,20 +153,14 @@ class _CellModel:
         self._keys = np.append(keys[order], np.iinfo(np.int64).max)
         self._seated = np.append(np.append(single_share[single_contexts], repeat_share)[order], 0)
 
-    def partial_scores(self, blocks: Iterator[bytes]) -> Iterator[Columns]:
-        """What the tokens that fall into this cell add to each document's sums."""
-        requests = read_pairs(blocks, self._row_words, self._column_words)
-        for contexts, tokens, doc_ids, nameless, text_hashes, lengths, ends in requests:
-            starts = offsets_of(lengths)[:-1]
-            yield {
-                "doc_id": pa.array(doc_ids, mask=nameless),
-                "text_hash": text_hashes,
-                "n_tokens": lengths,
-                "n_known": np.add.reduceat(tokens >= 0, starts, dtype=np.int32),
-                "ends": ends.astype(np.int32),
-                "unigram_score": np.add.reduceat(self._unigram[tokens], starts),
-                "score": np.add.reduceat(np.log10(self._probabilities(contexts, tokens)), starts),
-            }
+    def partial_sums(self, blocks: Iterator[bytes]) -> Iterator[Tally]:
+        """What the tokens that fall into this cell add to each document's ``_SUMS``."""
+        for pairs, contexts, tokens in in_slices(blocks, self._row_words, self._column_words):
+            is_end = pairs.tokens == pc.index(pairs.words, BOUNDARY).as_py()
+            counts = [np.bincount(pairs.owner, which) for which in (None, tokens >= 0, is_end)]
+            scores = self._unigram[tokens], np.log10(self._probabilities(contexts, tokens))
+            sums = [count.astype(np.int64) for count in counts]
+            yield Tally(pairs.tags, sums + [np.bincount(pairs.owner, score) for score in scores])
 
     def _probabilities(self, contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """The chance to join a table with the dish, or to open one and have the parent serve it."""
@@ -178,22 +179,15 @@ def _parent(seating: bytes, prior: Prior, totals: Totals) -> np.ndarray:
     return (seated + spare) / (PARENT_STRENGTH + totals.parent_customers)
 
 
-def _requests(batches: Iterator[pa.RecordBatch], side: int) -> Iterator[Columns]:
-    """For each cell, the pairs that fall into it, document by document."""
-    for chunk in chunks(batches):
-        ids, owner = chunk.rows["doc_id"], owners(chunk.offsets)
-        identity = [ids.fill_null(0), ids.is_null(), chunk.rows["text_hash"]]
-        identity = [column.to_numpy(zero_copy_only=False) for column in identity]
-        for cell, members, spelt in chunk.by_cell(chunk.contexts, chunk.tokens, side):
-            rows, lengths = np.unique(owner[members], return_counts=True)
-            ends = members[np.cumsum(lengths) - 1] == chunk.offsets[rows + 1] - 1
-            block = pack(*spelt, *(column[rows] for column in identity), lengths, ends)
-            yield {"cell": [cell], "block": [block]}
+def _whole_scores(partial_sums: DataFrame, grid: Grid) -> DataFrame:
+    """Repeated rows share their key and are summed together; their ends tell how many they are."""
 
+    def as_rows(tally: Tally) -> Columns:
+        doc_ids, nameless, _ = tally.keys
+        return {"doc_id": pa.array(doc_ids, mask=nameless)} | dict(zip(_SUMS, tally.sums))
 
-def _whole_scores(partial: DataFrame) -> DataFrame:
-    """Repeated rows share their key and are summed together; their ends tell how many they are."""
-    sums = partial.groupBy("doc_id", "text_hash").agg(*(F.sum(name).alias(name) for name in _SUMS))
+    counts = "doc_id long, n_tokens long, n_known long, ends long"
+    sums = grid.add_up(partial_sums, as_rows, f"{counts}, unigram_score double, score double")
     return sums.withColumn("copy", F.explode(F.sequence(F.lit(1), "ends"))).selectExpr(
         "doc_id",
         "n_tokens div ends AS n_tokens",
@@ -204,11 +198,10 @@ def _whole_scores(partial: DataFrame) -> DataFrame:
     )
 
 
-def _tally(table: DataFrame) -> Row:
-    names = ("total", "kinds", "once", "twice")
-    return table.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in names)).first()
+def _figures(table: DataFrame) -> Row:
+    return table.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in FIGURES)).first()
 
 
-def _discount(tally: Row) -> float:
+def _discount(seen: Row) -> float:
     """The leave-one-out estimate, kept away from the ends of its range."""
-    return min(max(tally.once / max(tally.once + 2 * tally.twice, 1), 0.1), 0.9)
+    return min(max(seen.once / max(seen.once + 2 * seen.twice, 1), 0.1), 0.9)

@@ -19,11 +19,10 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skylag.llm.arrays import sums_by
 from skylag.llm.blocks import deliver, pack, send, unpack
-from skylag.llm.language_model.grid import Counts, read_cell, read_slice, to_rows_and_columns
+from skylag.llm.language_model.counts import Counts, read_cell, read_slice, to_rows_and_columns
 from skylag.llm.tasks import Columns
 from skylag.plans.lineage import store
 
@@ -173,7 +172,7 @@ def _add_tables(counts: Counts, prior: Prior, previous: Seating) -> DataFrame:
 def _reports(
     cell: int, side: int, contexts: np.ndarray, tokens: np.ndarray, tables: np.ndarray, kept: list
 ) -> Columns:
-    """Tables per context for the row's slice, which also stores ``kept``; per token for the column's."""
+    """Tables per context, with ``kept`` to store, for the row; tables per token for the column."""
     nothing = np.zeros(0, np.int64)
     by_context, by_token = sums_by(contexts, tables), sums_by(tokens, tables)
     return {

@@ -9,9 +9,10 @@ from zlib import crc32
 import numpy as np
 import pytest
 
+from skylag.llm import grid
 from skylag.llm.blocks import pack, unpack
 from skylag.llm.language_model import PitmanYorModel
-from skylag.llm.language_model.grid import read_cell, read_slice
+from skylag.llm.language_model.counts import read_cell, read_slice
 from skylag.llm.language_model.seating import PARENT_STRENGTH, draw_tables
 from skylag.llm.queries import language_model_scores
 from tests.llm.samples import ODD_ROWS, documents, prose, read_rows
@@ -41,7 +42,8 @@ class PlainSeating:
 
     def __init__(self, model, seating):
         self.prior, self.strength = model.prior, seating.totals.strength
-        words = {r.slice: read_slice(r.block)[0].to_pylist() for r in model.counts.vocabulary.collect()}
+        slices = model.counts.vocabulary.collect()
+        words = {row.slice: read_slice(row.block)[0].to_pylist() for row in slices}
         drawn = {row.cell: unpack(row.block)[0] for row in seating.cells.collect()}
         self.dishes, self.parent = {}, {}
         for row in model.counts.pairs.collect():
@@ -109,6 +111,15 @@ def test_scores_are_the_mean_predictions_of_the_samples(spark, model, seatings):
     assert_rows(model.score(documents(spark, TRAINING + UNSEEN, partitions=7)), expected)
 
 
+def test_a_grid_too_large_to_address_directly_gives_the_same_scores(spark, model, monkeypatch):
+    rows = documents(spark, TRAINING, partitions=5)
+    expected = model.score(rows).collect()
+    monkeypatch.setattr(grid, "MAX_DIRECT_SIDE", 1)
+    relayed = PitmanYorModel.fit(rows, burn_in=0, samples=2, cell_bytes=50_000)
+    assert not relayed.counts.grid.directly
+    assert_rows(relayed.score(rows), expected)
+
+
 def test_empty_tables(spark, model, no_documents):
     assert model.score(no_documents).isEmpty()
     blank = PitmanYorModel.fit(no_documents, burn_in=0, samples=1)
