@@ -2,27 +2,28 @@
 
 First each member is verified against its bucket's lowest one. That connects most groups of near
 copies, however large. Only in buckets that still span several components can a link be missing,
-and there the pairs from different components are sieved by exact bounds, in tiles of fixed size.
+and those are searched exhaustively, in tiles.
 """
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skylag.llm.blocks import in_lots
 from skylag.llm.grid import ADDRESSED, Grid, Tally
 from skylag.llm.near_dedup.components import find_roots, with_root
-from skylag.llm.near_dedup.signatures import Similarity, fold_sketch
+from skylag.llm.near_dedup.signatures import Similarity
+from skylag.llm.near_dedup.tiles import links_in_tiles
 from skylag.llm.tasks import Columns, map_batches, text_slices
 from skylag.operators.skew import salted_join
 from skylag.plans.lineage import Checkpoint, checkpoint, store
 
 _SHINGLES_PER_TASK = 1 << 20
+# A member weighs 1 for every so many shingles or part of them, so long texts make smaller tiles.
+_SHINGLES_PER_WEIGHT = 2048
 
 
 def link_sets(sets: DataFrame, texts: DataFrame, similarity: Similarity, tile: int) -> Checkpoint:
@@ -39,20 +40,22 @@ def link_sets(sets: DataFrame, texts: DataFrame, similarity: Similarity, tile: i
     )
     members = store(entries.join(shared.join_side, "bucket"), "bucket-members")
     candidates = checkpoint(
-        sets.select("node", "row_key").join(members.select("node").distinct(), "node")
+        sets.select("node", "row_key", "n_shingles").join(members.select("node").distinct(), "node")
     )
     texts = texts.join(candidates.join_side, "row_key").select("node", "text")
     texts = store(texts.dropDuplicates(["node"]), "candidate-texts")
 
     stars = members.where("node != lowest").selectExpr("node AS high", "lowest AS low").distinct()
     roots = find_roots(_verified(stars, texts, similarity).frame)
+    rooted = with_root(candidates.frame.drop("row_key"), roots)
     rest = members.where("size > 2 AND node != lowest").select("bucket", "node")
-    divided = _in_divided_buckets(with_root(rest, roots), tile)
+    divided = _in_divided_buckets(rest.join(rooted, "node"), tile)
     if divided.metrics["crowded"]:
-        divided = _without_loners(divided.frame, sets, texts, similarity, tile)
+        divided = _without_loners(divided.frame, texts, similarity, tile)
     if not divided.row_count:
         return roots
-    further = _verified(_possible_links(divided.frame, sets, similarity, tile), texts, similarity)
+    sketched = divided.frame.join(sets.select("node", "sketch"), "node")
+    further = checkpoint(links_in_tiles(sketched, texts, similarity, tile).distinct())
     if not further.row_count:
         return roots
     return find_roots(further.frame.union(roots.frame.select("node", "root")))
@@ -79,16 +82,16 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Che
 def _in_divided_buckets(members: DataFrame, tile: int) -> Checkpoint:
     """The members of buckets with several roots.
 
-    Each is told its bucket's ``main`` root, and how many are ``insiders`` and ``outsiders`` to it.
+    Each is told its bucket's ``main`` root, and the weight of ``insiders`` and ``outsiders``.
     """
     buckets = checkpoint(
         members.groupBy("bucket", "root")
-        .count()
+        .agg(F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_WEIGHT)).alias("weight"))
         .groupBy("bucket")
         .agg(
-            F.expr("max(struct(count, root)).root AS main"),
-            F.expr("max(count) AS insiders"),
-            F.expr("sum(count) - max(count) AS outsiders"),
+            F.expr("max(struct(weight, root)).root AS main"),
+            F.expr("max(weight) AS insiders"),
+            F.expr("sum(weight) - max(weight) AS outsiders"),
         )
         .where("outsiders > 0")
     )
@@ -97,7 +100,7 @@ def _in_divided_buckets(members: DataFrame, tile: int) -> Checkpoint:
 
 
 def _without_loners(
-    divided: DataFrame, sets: DataFrame, texts: DataFrame, similarity: Similarity, tile: int
+    divided: DataFrame, texts: DataFrame, similarity: Similarity, tile: int
 ) -> Checkpoint:
     """Thins out the buckets that a common passage has crowded with texts that are not alike.
 
@@ -106,8 +109,7 @@ def _without_loners(
     """
     crowded = F.col("outsiders") > tile
     crowd = checkpoint(
-        sets.select("node", "n_shingles").join(divided.where(crowded), "node", "left_semi"),
-        shingles=F.sum("n_shingles"),
+        divided.where(crowded).select("node", "n_shingles").distinct(), shingles=F.sum("n_shingles")
     )
     their_texts = texts.join(crowd.join_side, "node", "left_semi")
     grid = Grid.of(crowd.metrics["shingles"] / _SHINGLES_PER_TASK)
@@ -118,7 +120,8 @@ def _without_loners(
         .selectExpr("node", "true AS loner")
     )
     left = divided.join(loners, "node", "left").where(~crowded | F.isnull("loner"))
-    return _in_divided_buckets(checkpoint(left.select("bucket", "node", "root")).frame, tile)
+    thinned = checkpoint(left.select("bucket", "node", "n_shingles", "root"))
+    return _in_divided_buckets(thinned.frame, tile)
 
 
 def _count_own_shingles(texts: DataFrame, similarity: Similarity, grid: Grid) -> DataFrame:
@@ -139,67 +142,3 @@ def _count_own_shingles(texts: DataFrame, similarity: Similarity, grid: Grid) ->
     scattered = map_batches(texts, scatter, ADDRESSED)
     counted = grid.add_up(scattered, by_sole_holder, "node long, own long")
     return counted.groupBy("node").agg(F.sum("own").alias("own"))
-
-
-def _possible_links(
-    divided: DataFrame, sets: DataFrame, similarity: Similarity, tile: int
-) -> DataFrame:
-    """The pairs of a bucket with different roots that neither sizes nor sketches rule out.
-
-    A bucket's outsiders, then its insiders, are dealt into blocks of about ``tile``. A task meets
-    two blocks. Insiders have one root, so their blocks need not meet each other.
-    """
-    dealt = (
-        divided.join(sets.select("node", "n_shingles", "sketch"), "node")
-        .selectExpr(
-            "*",
-            f"ceil(outsiders / {tile}) AS outer_blocks",
-            f"ceil(insiders / {tile}) AS inner_blocks",
-            "if(root = main, outer_blocks + pmod(xxhash64(node), inner_blocks),"
-            " pmod(xxhash64(node), outer_blocks)) AS block",
-            "outer_blocks + if(root = main, 0, inner_blocks) AS blocks_to_meet",
-        )
-        .selectExpr("*", "explode(sequence(0, blocks_to_meet - 1)) AS other")
-        .selectExpr(
-            "bucket",
-            "least(block, other) AS first_block",
-            "greatest(block, other) AS second_block",
-            *("n_shingles", "node", "root", "block", "sketch"),
-        )
-    )
-
-    def sieve(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        pairs = (
-            pair
-            for (_, first, second), members in groupby(rows, key=lambda row: row[:3])
-            for pair in _sieve_tile([row[3:] for row in members], first != second, similarity)
-        )
-        for lot in in_lots(pairs, 1 << 16):
-            yield {"high": list(map(max, lot)), "low": list(map(min, lot))}
-
-    tiles = dealt.columns[:3]
-    by_size = dealt.repartition(*tiles).sortWithinPartitions(*tiles, "n_shingles")
-    return map_batches(by_size, sieve, "high long, low long").distinct()
-
-
-def _sieve_tile(
-    members: list[tuple], across_blocks: bool, similarity: Similarity
-) -> Iterator[tuple[int, int]]:
-    """Compares each member, in order of size, with those that are larger but not too large."""
-    *numbers, sketches = zip(*members)
-    sizes, nodes, roots, blocks = np.array(numbers)
-    percent, width = similarity.min_percent, 0
-    ends = np.searchsorted(percent * sizes, 100 * sizes, side="right")
-    for one, end in enumerate(ends):
-        apart = roots[one:end] != roots[one]
-        if across_blocks:
-            apart &= blocks[one:end] != blocks[one]
-        others = one + np.flatnonzero(apart)
-        if len(others):
-            if len(sketches[one]) != width:
-                width, base = len(sketches[one]), one
-                folded = np.stack([fold_sketch(sketch, width) for sketch in sketches[base:]])
-            differing = np.bitwise_count(folded[others - base] ^ folded[one - base]).sum(axis=1)
-            close = differing * (100 + percent) <= (sizes[others] + sizes[one]) * (100 - percent)
-            yield from ((int(nodes[one]), node) for node in nodes[others[close]].tolist())

@@ -40,8 +40,11 @@ class Similarity:
 
     def holds(self, first: set, second: set) -> bool:
         """Whether two sets of shingles are linked."""
-        common = len(first & second)
-        return 100 * common >= self.min_percent * (len(first) + len(second) - common) > 0
+        return self.suffices(len(first & second), len(first), len(second))
+
+    def suffices(self, common: int, first_size: int, second_size: int) -> bool:
+        """Whether so many common shingles link two sets of these sizes."""
+        return 100 * common >= self.min_percent * (first_size + second_size - common) > 0
 
     def hashed_shingles(self, texts: pa.StringArray) -> Iterator[np.ndarray]:
         """For each text, the distinct 64-bit hashes of its shingles in ascending order."""

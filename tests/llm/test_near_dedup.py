@@ -62,7 +62,7 @@ def test_the_threshold_is_inclusive_and_links_chain(spark, without_broadcast):
     assert {component for *_, component in found} == {1, 3, 4, 39}
 
 
-def test_a_crowded_bucket_loses_no_link_and_verifies_few_pairs(spark, monkeypatch):
+def test_a_crowded_bucket_loses_no_link_and_lists_few_pairs(spark, monkeypatch):
     pick, passage = random.Random(0), numbered(0, 60)
     texts = [f"{passage} {numbered(100 * n, 100 * n + pick.randint(4, 40))}" for n in range(1, 200)]
     for family in range(1, 9):
@@ -70,16 +70,16 @@ def test_a_crowded_bucket_loses_no_link_and_verifies_few_pairs(spark, monkeypatc
             words = numbered(-300 * family, -300 * family + 16 * family).split()
             texts.append(" ".join(word for word in words if pick.random() > 0.05))
     pick.shuffle(texts)
-    rows, verified, verify = list(enumerate(texts)), [], buckets._verified
+    rows, listed = list(enumerate(texts)), []
 
-    def counting(pairs, *arguments):
-        verified.append(pairs.count())
-        return verify(pairs, *arguments)
+    def counting(links):
+        listed.append(links.count())
+        return find_roots(links)
 
-    monkeypatch.setattr(buckets, "_verified", counting)
+    monkeypatch.setattr(buckets, "find_roots", counting)
     found = find_near_duplicates(documents(spark, rows), Similarity(2), ONE_BUCKET, tile=16)
     assert counted(found, *GROUPING) == all_pairs(rows, width=2)
-    assert len(verified) > 1 and sum(verified) < 5 * len(rows)
+    assert len(listed) > 1 and sum(listed) < 5 * len(rows)
 
 
 def test_odd_rows(odd_documents, no_documents):
