@@ -36,6 +36,7 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.RecordBatch.from_pydict(dict(columns), schema=arrow_schema)
+        _release_free_memory()
 
     return frame.mapInArrow(run, schema)
 
@@ -77,6 +78,7 @@ def text_slices(
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about ``slice_bytes`` of text. No text is ever cut."""
     for batch in batches:
+        _release_free_memory()
         for start, end in spans(pc.binary_length(batch["text"]).to_numpy(), slice_bytes):
             yield batch.slice(start, end - start)
 
@@ -97,3 +99,9 @@ def ship_library(spark: SparkSession) -> None:
     folder.create("skylag-tasks.zip", archive.getvalue())
     context.addPyFile(f"{folder.uri}/skylag-tasks.zip")
     _contexts_with_library.add(context)
+
+
+def _release_free_memory() -> None:
+    """Workers outlive their tasks, and Arrow and NumPy would each keep the most they ever used."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
