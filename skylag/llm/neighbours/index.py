@@ -21,6 +21,7 @@ from skylag.plans.lineage import store
 _TRIAL_QUERIES = 400
 _SAMPLED_PER_LIST = 8
 _ROWS_PER_STEP = 2048
+_QUERY = ["query_id", "query_key"]
 
 
 @dataclass(frozen=True)
@@ -114,7 +115,7 @@ class PostingIndex:
             width += width // 2
 
     def search(
-        self, queries: DataFrame, k: int, probing: Probing | None = None, *, tile: int = 1024
+        self, queries: DataFrame, k: int, probing: Probing | None = None, *, tile: int = 4096
     ) -> DataFrame:
         """``query_id``, ``rank``, ``vec_id`` and exact cosine ``score`` of the ``k`` best found.
 
@@ -126,19 +127,12 @@ class PostingIndex:
         if k < 1:
             raise ValueError("at least one neighbour must be asked for")
         probes = store(self._probes(queries, k, probing or self.calibrate(k)), "probes")
-        per_query = Window.partitionBy("query_id", "query_key")
         # One more than asked for, here and below, because one may turn out to be the query.
-        nearest = _first(
-            self._scan_lists(probes, k + 1, tile)
-            .groupBy("query_id", "query_key", "key", "head")
-            .agg(F.max("score").alias("score")),
-            per_query.orderBy(F.desc("score"), "head", "key"),
-            k + 1,
-        )
+        nearest = self._nearest_postings(probes, k + 1, tile)
         holders = _first(self.holders, Window.partitionBy("key").orderBy("vec_id"), k + 1)
         rows = salted_join(nearest.drop("rank"), holders.drop("rank"), ["key"], "query_id")
         others = rows.where("vec_id != query_id OR key != query_key")
-        ranked = _first(others, per_query.orderBy(F.desc("score"), "vec_id"), k)
+        ranked = _first(others, Window.partitionBy(*_QUERY).orderBy(F.desc("score"), "vec_id"), k)
         return ranked.select("query_id", "rank", "vec_id", "score")
 
     def _probes(self, queries: DataFrame, k: int, probing: Probing) -> DataFrame:
@@ -163,6 +157,24 @@ class PostingIndex:
         asked = asked.selectExpr("vec_id AS query_id", "key AS query_key", "vector")
         return map_batches(asked, choose, f"{asked.schema.toDDL()}, lists array<int>")
 
+    def _nearest_postings(self, probes: DataFrame, count: int, tile: int) -> DataFrame:
+        """The nearest list is scanned first, and sets a ``floor`` for matches in the others."""
+
+        def best(matches: DataFrame) -> DataFrame:
+            once = matches.groupBy(*_QUERY, "key", "head").agg(F.max("score").alias("score"))
+            order = Window.partitionBy(*_QUERY).orderBy(F.desc("score"), "head", "key")
+            return _first(once, order, count)
+
+        at_home = probes.withColumns({"lists": F.slice("lists", 1, 1), "floor": F.lit(-math.inf)})
+        found = store(best(self._scan_lists(at_home, count, tile)), "home-matches")
+        floors = found.where(F.col("rank") == count).selectExpr(*_QUERY, "score AS floor")
+        farther = (
+            probes.join(floors, _QUERY, "left")
+            .fillna(-math.inf, ["floor"])
+            .withColumn("lists", F.slice("lists", 2, F.size("lists")))
+        )
+        return best(found.drop("rank").union(self._scan_lists(farther, count, tile)))
+
     def _scan_lists(self, probes: DataFrame, count: int, tile: int) -> DataFrame:
         """Every query's best matches in each page of each list that it opens."""
         asked, filed = (
@@ -189,8 +201,10 @@ class PostingIndex:
         def scan(block: pa.Table, page: pa.Table) -> pa.Table:
             queries = as_matrix(block["vector"], dimensions)
             rows, matches = best_matches(queries, page, dimensions, count)
-            columns = {name: block[name].take(rows) for name in ("query_id", "query_key")}
-            return pa.table(columns | {name: matches[name] for name in ("key", "head", "score")})
+            columns = {name: block[name].take(rows) for name in _QUERY}
+            columns |= {name: matches[name] for name in ("key", "head", "score")}
+            good_enough = matches["score"].to_numpy() >= block["floor"].to_numpy()[rows]
+            return pa.table(columns).filter(good_enough)
 
         blocks = tiled(asked, "block", "page", "query_id, query_key")
         pages = tiled(filed, "page", "block", "key")

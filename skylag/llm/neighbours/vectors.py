@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from skylag.llm.arrays import elements_of
 from skylag.llm.neighbours.centroids import unit
 
+_QUERIES_PER_STEP = 256
+
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
     """``vec_id``, ``vector`` and its 128-bit ``key``, for rows that have a direction."""
@@ -48,10 +50,20 @@ def best_matches(
     """
     candidates = candidates.sort_by("head")
     matrix = as_matrix(candidates["vector"], dimensions)
-    rough = np.round(unit(queries)[:, :dimensions] @ unit(matrix).T, 14)
-    best = np.argsort(-rough, axis=1, kind="stable")[:, :count]
+    asked, offered = unit(queries)[:, :dimensions], unit(matrix).T
+    steps = np.array_split(asked, len(asked) // _QUERIES_PER_STEP + 1)
+    best = np.concatenate([_highest(np.round(step @ offered, 14), count) for step in steps])
     rows, columns = np.repeat(np.arange(len(queries)), best.shape[1]), best.ravel()
     products = (queries[rows, :dimensions] * matrix[columns]).sum(axis=1)
     lengths = np.linalg.norm(queries, axis=1)[rows] * np.linalg.norm(matrix, axis=1)[columns]
     matches = candidates.drop_columns("vector").take(columns)
     return rows, matches.append_column("score", pa.array(products / lengths))
+
+
+def _highest(scores: np.ndarray, count: int) -> np.ndarray:
+    """The columns of each row's ``count`` highest scores; of equal ones, the first."""
+    count = min(count, scores.shape[1])
+    lowest_kept = np.partition(scores, -count, axis=1)[:, [-count]]
+    above, level = scores > lowest_kept, scores == lowest_kept
+    room = count - above.sum(axis=1, keepdims=True)
+    return np.nonzero(above | level & (level.cumsum(axis=1) <= room))[1].reshape(-1, count)
