@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylag.functions.columns import quoted
-from skylag.functions.numbers import lenient_double, lenient_integer
+from skylag.functions.numbers import NARROWEST_FIRST, lenient_double, lenient_integer, type_rank
 from skylag.schema import NUMBER_TEXT_COLUMNS
 
 _INTEGER_TYPES = {"tinyint", "byte", "smallint", "short", "int", "integer", "bigint", "long"}
@@ -26,6 +26,13 @@ def cast_columns(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return frame.withColumns(casts) if casts else frame
 
 
+def infer_number_types(frame: DataFrame, columns: Sequence[str]) -> dict[str, str]:
+    """For each text column, the narrowest type that holds all its cells. Takes one pass."""
+    cells = frame.unpivot([], list(columns), "name", "cell").where("cell IS NOT NULL")
+    ranks = dict(cells.distinct().groupBy("name").agg(F.max(type_rank("cell"))).collect())
+    return {name: NARROWEST_FIRST[ranks.get(name, -1)] for name in columns}
+
+
 def unpack_fields(
     records: DataFrame, layout: Sequence[int], types: Mapping[str, str], null_text: str = ""
 ) -> DataFrame:

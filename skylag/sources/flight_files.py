@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from skylag.functions.columns import evaluated_once
 from skylag.functions.csv_lines import is_well_quoted, split_fields
 from skylag.functions.numbers import NARROWEST_FIRST, type_rank
-from skylag.operators.casts import unpack_fields
+from skylag.operators.casts import infer_number_types, unpack_fields
 from skylag.schema import TYPED_FLIGHTS
 from skylag.sources.inbox import Header, Inbox, by_layout, is_record
 from skylag.sources.tables import empty_table
@@ -50,7 +50,11 @@ def read_standard_files(
     the declared ones; one ``NA`` then keeps a column text.
     """
     files = _Files(spark, location, pattern, STANDARD_COLUMNS, standard_only=True)
-    return files.read(TYPED_FLIGHTS | (files.column_types() if infer_types else {}))
+    files.log_refused()
+    if not infer_types:
+        return files.read(TYPED_FLIGHTS)
+    texts = files.read(dict.fromkeys(STANDARD_COLUMNS, "string")).flights
+    return files.read(infer_number_types(texts, STANDARD_COLUMNS))
 
 
 def read_by_header(
@@ -77,7 +81,9 @@ def read_by_header(
         for name, sql_type in found.items():
             if (infer_types and name in columns) or (further_columns and name not in TYPED_FLIGHTS):
                 types[name] = sql_type
-    return _Files(spark, location, pattern, list(types)).read(types, null_text)
+    files = _Files(spark, location, pattern, list(types))
+    files.log_refused()
+    return files.read(types, null_text)
 
 
 def read_year(spark: SparkSession, location: str, year: int, **options) -> FlightScan:
@@ -133,7 +139,6 @@ class _Files:
 
     def read(self, types: Mapping[str, str], null_text: str = "") -> FlightScan:
         """One scan for each layout in each lot."""
-        self.log_refused()
         scans = []
         for layout, headers in (group for lot in self.lots for group in by_layout(lot).items()):
             width = max(layout) + 1
