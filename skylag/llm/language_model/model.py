@@ -49,6 +49,7 @@ class PitmanYorModel:
     prior: Prior
     seatings: list[Seating]
     train_tokens: int
+    cell_bytes: int
 
     @classmethod
     def fit(
@@ -70,7 +71,8 @@ class PitmanYorModel:
         counts = Counts.of(documents.select(whole_text().alias("text")), cell_bytes)
         words, pairs = _figures(counts.vocabulary), _figures(counts.pairs)
         prior = Prior(_discount(pairs), _discount(words), words.kinds + 1, seed)
-        return cls(counts, prior, sample_seatings(counts, prior, burn_in, samples), words.total)
+        seatings = sample_seatings(counts, prior, burn_in, samples)
+        return cls(counts, prior, seatings, words.total, cell_bytes)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known``, two scores and the ``perplexity``.
@@ -81,7 +83,8 @@ class PitmanYorModel:
         """
         grid, prior, train_tokens = self.counts.grid, self.prior, self.train_tokens
         totals = [seating.totals for seating in self.seatings]
-        by_document = Grid.of(documents.count() / _DOCUMENTS_PER_TASK)
+        count, size = documents.selectExpr("count(*)", "nvl(sum(octet_length(text)), 0)").first()
+        by_document = Grid.of(count / _DOCUMENTS_PER_TASK)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for pairs in Pairs.in_texts(batches):
@@ -93,7 +96,7 @@ class PitmanYorModel:
 
         tags = F.isnull("doc_id").alias("nameless"), F.xxhash64("text").alias("text_hash")
         rows = ids_and_texts(documents, *tags).fillna(0)
-        servers, receivers = self._servers()
+        servers, receivers = self._servers(size)
         one_server = F.get(servers, F.spark_partition_id() % F.size(servers))
         questions = grid.mail(map_batches(rows, ask, ADDRESSED), Pairs)
         mail = [questions.withColumn("receiver", one_server)]
@@ -110,11 +113,12 @@ class PitmanYorModel:
             parts.append(send(seating.cells, "cell", "block", f"tables {seating.totals.sweep}"))
         return parts
 
-    def _servers(self) -> tuple[Column, int]:
+    def _servers(self, scored_bytes: int) -> tuple[Column, int]:
         """The tasks that serve the cell in the column ``receiver``, and the number of all tasks.
 
         One very common pair fills its cell far beyond the others. Such a cell gets further tasks in
-        proportion to its share of the training tokens.
+        proportion to its share of the training tokens. All are multiplied if the texts to score
+        are several times what the grid was made for.
         """
         receivers = self.counts.side**2
         usual = self.train_tokens / receivers
@@ -125,7 +129,10 @@ class PitmanYorModel:
             helpers += [F.lit(cell), F.sequence(F.lit(first), F.lit(receivers - 1))]
         own = F.array("receiver")
         further = F.try_element_at(F.create_map(*helpers), "receiver") if helpers else F.array()
-        return F.coalesce(F.concat(own, further), own), receivers
+        servers = F.coalesce(F.concat(own, further), own)
+        times = max(1, round(scored_bytes / self.counts.side**2 / self.cell_bytes))
+        multiplied = F.transform(servers, lambda n: F.sequence(n * times, (n + 1) * times - 1))
+        return F.flatten(multiplied), receivers * times
 
 
 class _CellModel:

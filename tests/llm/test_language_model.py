@@ -107,7 +107,7 @@ def test_scores_are_the_mean_predictions_of_the_samples(spark, model, seatings):
         score = math.fsum(map(math.log10, chances))
         perplexity = 10 ** (-score / len(chances))
         expected.append((doc_id, *add_one_figures(text, counts), score, perplexity))
-    assert model._servers()[1] > model.counts.side**2
+    assert model._servers(0)[1] > model.counts.side**2
     assert_rows(model.score(documents(spark, TRAINING + UNSEEN, partitions=7)), expected)
 
 
@@ -120,6 +120,14 @@ def test_a_grid_too_large_to_address_directly_gives_the_same_scores(spark, model
     assert_rows(relayed.score(rows), expected)
 
 
+def test_a_corpus_far_larger_than_the_model_gets_more_tasks_and_equal_scores(spark, model):
+    text = prose(2000, seed=300)
+    (alone,) = model.score(documents(spark, [(0, text)])).collect()
+    assert model._servers(100 * len(text))[1] == 3 * model._servers(0)[1]
+    many = documents(spark, [(doc_id, text) for doc_id in range(100)], partitions=6)
+    assert_rows(model.score(many), [(doc_id, *alone[1:]) for doc_id in range(100)])
+
+
 def test_empty_tables(spark, model, no_documents):
     assert model.score(no_documents).isEmpty()
     blank = PitmanYorModel.fit(no_documents, burn_in=0, samples=1)
