@@ -31,11 +31,15 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as ``[EMAIL]``, and bring ``n_chars`` up to date."""
-    redacted = redact_personal_data(docs)
+    """Replace personal data by marks such as ``[EMAIL]``. Other rows stay exactly as they are.
+
+    ``n_chars`` moves by as much as the text's length does.
+    """
     if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
+        return redact_personal_data(docs)
+    length = F.coalesce(F.length("text"), F.lit(0))
+    redacted = redact_personal_data(docs.withColumn("n_chars", F.col("n_chars") - length))
+    return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
