@@ -44,7 +44,7 @@ class ToxicityDetector:
         """
         ship_library(documents.sparkSession)
         texts = ids_and_texts(documents)
-        verdicts = (
+        by_id = (
             labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
             .where("label IN (0, 1)")
             .groupBy("doc_id")
@@ -54,7 +54,7 @@ class ToxicityDetector:
         size = F.octet_length("text")
         bytes_before = F.sum(size).over(Window.partitionBy("label").orderBy("position")) - size
         sample = (
-            texts.join(sample_ids(verdicts, texts_per_class, max_labels=2), "doc_id")
+            texts.join(sample_ids(by_id, texts_per_class, max_labels=2), "doc_id")
             .groupBy("label", "position", "population")
             .agg(F.max("text").alias("text"))
             .withColumn("bytes_before", bytes_before)
