@@ -36,6 +36,11 @@ def test_a_query_is_written_in_the_chosen_format(data, tmp_path):
     ]
 
 
+def test_the_fleet_job_writes_its_legs_and_its_report(data, tmp_path):
+    main(["fleet-report", "--data", data, "--output", f"{tmp_path}/fleet"])
+    assert {path.name for path in tmp_path.glob("fleet/*")} == {"fleet_legs", "fleet_report"}
+
+
 def test_sql_sees_the_labelled_late_flights(data, capsys):
     main(["sql", "SELECT airline_name || '/' || week_day FROM late_arrivals", "--data", data])
     assert capsys.readouterr().out.count("Alpha/Tuesday") == 1
