@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skylag.functions.columns import all_present
 from skylag.operators.filters import delayed
 from skylag.operators.ranking import top_k
+from skylag.operators.skew import join_groups
 from skylag.plans.lineage import checkpoint
 from skylag.schema import CORE_COLUMNS
 from skylag.sources.sinks import Publisher
@@ -29,7 +30,8 @@ def sample_per_group(
         rows.where(all_present(key)).groupBy(key).agg(F.count("*").alias("group_rows")),
         wanted=F.expr(f"coalesce(sum(least(group_rows, {size:d})), 0)"),
     )
-    drawn = rows.withColumn("draw", F.rand(seed)).join(groups.join_side, key)
+    draws = rows.withColumn("draw", F.rand(seed))
+    drawn = join_groups(draws, groups, [key], size=F.col("group_rows"), spread_by="draw")
     expected = size + margin * math.sqrt(size) + margin**2
     while True:
         passing = drawn.where(F.col("draw") * F.col("group_rows") < expected)

@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylag.plans.lineage import Checkpoint, checkpoint
 
 # A group at the limit expects this many hits, and gets under half as many once in 10^8 times.
 _EXPECTED_HITS = 100
+# Parts are smaller than a task's share, so that it does no harm if a few meet in one task.
+_PARTS_PER_TASK = 8
 
 
 def crowded_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> Checkpoint:
@@ -30,8 +32,7 @@ def salted_join(
     A key's rows are dealt out by the column ``spread_by``. Its facts are copied only to the shares
     that have rows, so a rare key costs no more than in a plain join.
     """
-    shares = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shares)))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_task_count(rows))))
     copies = salted.select(*keys, "_salt").distinct().join(facts, list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
@@ -41,3 +42,28 @@ def look_up(rows: DataFrame, facts: Checkpoint, keys: Sequence[str], spread_by:
     if facts.is_small:
         return rows.join(facts.join_side, list(keys), "left")
     return salted_join(rows, facts.frame, keys, spread_by, "left")
+
+
+def join_groups(
+    rows: DataFrame, groups: Checkpoint, keys: Sequence[str], *, size: Column, spread_by: str
+) -> DataFrame:
+    """An inner join of rows to the one row of their group, which already knows its ``size``.
+
+    Unless all ``groups`` can be broadcast, large ones are cut into parts by the column
+    ``spread_by``, in proportion to their size. Only a few groups per task can be that large, so
+    their keys can always be broadcast. Unlike in ``salted_join``, the rows are shuffled just once.
+    """
+    if groups.is_small:
+        return rows.join(groups.join_side, list(keys))
+    total = groups.frame.agg(F.sum(size)).first()[0] or 0
+    part_size = max(1, total / (_PARTS_PER_TASK * _task_count(rows)))
+    sized = groups.frame.withColumn("_parts", F.greatest(F.ceil(size / part_size), F.lit(1)))
+    large = F.broadcast(sized.where("_parts > 1").select(*keys, "_parts"))
+    salt = F.pmod(F.xxhash64(spread_by), F.coalesce("_parts", F.lit(1)))
+    salted = rows.join(large, list(keys), "left").withColumn("_salt", salt).drop("_parts")
+    copies = sized.withColumn("_salt", F.expr("explode(sequence(0, _parts - 1))"))
+    return salted.join(copies, [*keys, "_salt"]).drop("_salt", "_parts")
+
+
+def _task_count(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -9,7 +9,8 @@ from skylag.operators.filters import at_airports, delayed
 from skylag.operators.joins import join_on_values
 from skylag.operators.lookups import carrier_names
 from skylag.operators.ranking import descending_ranks, sorted_evenly, top_k
-from skylag.operators.skew import crowded_groups
+from skylag.operators.skew import crowded_groups, join_groups, salted_join
+from skylag.plans.lineage import checkpoint
 from tests.support import assert_rows, flight, frame, tuples, typed_flights
 
 
@@ -85,3 +86,24 @@ def test_a_sort_spreads_copies_of_one_row(spark, setting):
 def test_only_large_groups_are_crowded(spark):
     keys = spark.range(300_000).selectExpr("if(id % 3 = 0, -1, id DIV 50) AS key")
     assert tuples(crowded_groups(keys, ["key"], limit=50_000).frame) == [(-1,)]
+
+
+def join_by_size(rows, sizes):
+    return join_groups(rows, checkpoint(sizes), ["key"], size=F.col("count"), spread_by="id")
+
+
+def join_by_salt(rows, sizes):
+    return salted_join(rows, sizes, ["key"], spread_by="id")
+
+
+@pytest.mark.parametrize("join", [join_by_size, join_by_salt])
+def test_a_key_with_half_of_all_rows_is_joined_in_many_tasks(spark, setting, join):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(8000).selectExpr("id", "if(id < 4000, 0, nullif(id % 500, 0)) AS key")
+    sizes = rows.groupBy("key").count().where("key != 7")
+    joined = join(rows, sizes)
+    assert sorted(joined.collect()) == sorted(rows.join(sizes, "key").collect())
+    loads = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert max(load["count"] for load in loads) < 2500
+    assert join(rows, sizes.where("key < 0")).isEmpty()
