@@ -63,9 +63,13 @@ class Folder:
 
     def read(self, name: str) -> str:
         """The text of a small file in it."""
+        return self.read_bytes(name).decode()
+
+    def read_bytes(self, name: str) -> bytes:
+        """The content of a small file in it."""
         stream = self._files.open(self._hadoop_path(self._path, name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
