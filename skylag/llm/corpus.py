@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skylag.plans.lineage import checkpoint
+from skylag.plans.lineage import Checkpoint, checkpoint
 
 _HASH_RANGE = 1 << 40
 
@@ -42,6 +42,17 @@ def keep_rows(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     return once.join(chosen.select("row_key"), "row_key", "left_semi").select("document.*")
 
 
+def with_texts(wanted: Checkpoint, texts: DataFrame) -> DataFrame:
+    """Adds to each distinct ``row_key`` that is ``wanted`` its columns in ``texts``, once.
+
+    If the keys are too many to broadcast, repeated rows are merged before the join, where they are
+    read, so that no task gets all copies of one.
+    """
+    if wanted.is_small:
+        return texts.join(wanted.join_side, "row_key").dropDuplicates(["row_key"])
+    return texts.dropDuplicates(["row_key"]).join(wanted.frame, "row_key")
+
+
 def sample_ids(labels: DataFrame, per_label: int, max_labels: int) -> DataFrame:
     """At most ``per_label`` ids of each ``label``, the same on every run, ready to be broadcast.
 

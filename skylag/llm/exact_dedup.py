@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skylag.llm.corpus import keep_rows, row_key
+from skylag.llm.corpus import keep_rows, row_key, with_texts
 from skylag.plans.lineage import checkpoint, store
 
 _WHITE_SPACE = " \t\n\v\f\r"
@@ -102,11 +102,7 @@ def _merge(runs: DataFrame, receiver: Column) -> DataFrame:
 def _require_equal_texts(documents: DataFrame, members: DataFrame, digest: Digest) -> None:
     wanted = checkpoint(members.select("row_key").distinct())
     texts = documents.select(row_key().alias("row_key"), "text")
-    different = (
-        texts.join(wanted.join_side, "row_key", "left_semi")
-        .select(_without_white_space().alias("bare"))
-        .distinct()
-    )
+    different = with_texts(wanted, texts).select(_without_white_space().alias("bare")).distinct()
     if different.groupBy(*_identity(digest)).count().where("count > 1").count():
         raise RuntimeError("different texts agree in digest, length and checksum")
 

@@ -13,12 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skylag.llm.corpus import with_texts
 from skylag.llm.grid import ADDRESSED, Grid, Tally
 from skylag.llm.near_dedup.components import find_roots, with_root
 from skylag.llm.near_dedup.signatures import Similarity
 from skylag.llm.near_dedup.tiles import links_in_tiles
 from skylag.llm.tasks import Columns, map_batches, text_slices
-from skylag.operators.skew import salted_join
+from skylag.operators.skew import join_groups, salted_join
 from skylag.plans.lineage import Checkpoint, checkpoint, store
 
 _SHINGLES_PER_TASK = 1 << 20
@@ -38,12 +39,14 @@ def link_sets(sets: DataFrame, texts: DataFrame, similarity: Similarity, tile: i
         .agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
         .where("size > 1")
     )
-    members = store(entries.join(shared.join_side, "bucket"), "bucket-members")
+    members = store(
+        join_groups(entries, shared, ["bucket"], size=F.col("size"), spread_by="node"),
+        "bucket-members",
+    )
     candidates = checkpoint(
         sets.select("node", "row_key", "n_shingles").join(members.select("node").distinct(), "node")
     )
-    texts = texts.join(candidates.join_side, "row_key").select("node", "text")
-    texts = store(texts.dropDuplicates(["node"]), "candidate-texts")
+    texts = store(with_texts(candidates, texts).select("node", "text"), "candidate-texts")
 
     stars = members.where("node != lowest").selectExpr("node AS high", "lowest AS low").distinct()
     roots = find_roots(_verified(stars, texts, similarity).frame)
@@ -95,8 +98,9 @@ def _in_divided_buckets(members: DataFrame, tile: int) -> Checkpoint:
         )
         .where("outsiders > 0")
     )
-    crowded = F.count_if(F.col("outsiders") > tile) > 0
-    return checkpoint(members.join(buckets.join_side, "bucket"), crowded=crowded)
+    weight = F.col("insiders") + F.col("outsiders")
+    told = join_groups(members, buckets, ["bucket"], size=weight, spread_by="node")
+    return checkpoint(told, crowded=F.count_if(F.col("outsiders") > tile) > 0)
 
 
 def _without_loners(

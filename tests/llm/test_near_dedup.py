@@ -62,7 +62,9 @@ def test_the_threshold_is_inclusive_and_links_chain(spark, without_broadcast):
     assert {component for *_, component in found} == {1, 3, 4, 39}
 
 
-def test_a_crowded_bucket_loses_no_link_and_lists_few_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_a_crowded_bucket_loses_no_link_and_lists_few_pairs(spark, monkeypatch, setting, threshold):
+    setting("spark.sql.autoBroadcastJoinThreshold", threshold)
     pick, passage = random.Random(0), numbered(0, 60)
     texts = [f"{passage} {numbered(100 * n, 100 * n + pick.randint(4, 40))}" for n in range(1, 200)]
     for family in range(1, 9):
