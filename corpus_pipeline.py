@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns of ``documents``.
+but the last return the columns of ``documents``, further ones included, whatever their names. Texts
+of any length are read whole, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,24 +17,37 @@ from skylag.plans.lineage import store
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a detector, fitted to the folder's labels, rejects."""
+    """Drop the documents that a detector, fitted to the folder's labels, rejects.
+
+    A null or empty text scores as a wholly clean one, and repeated rows share their fate. Without
+    any labels, every document stays.
+    """
     return toxicity_detector(spark, sf_dir).drop_toxic(docs)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents that are equal but for white space."""
+    """Keep one of the documents that are equal but for white space.
+
+    The longest stays, then the one with the smallest id; null ids come last. Null, empty and blank
+    texts are all equal, and a repeated row stays once.
+    """
     return drop_exact_duplicates(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group that is linked by 80 per cent of its five-word shingles."""
+    """Keep one of each group that is linked by 80 per cent of its five-word shingles.
+
+    The smallest id stays; null ids come last. A text without words, or a null one, is linked with
+    nothing. A repeated row stays once.
+    """
     return drop_near_duplicates(docs)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks such as ``[EMAIL]``. Other rows stay exactly as they are.
 
-    ``n_chars`` moves by as much as the text's length does.
+    No row is dropped, and a null text stays null. ``n_chars``, unless it is null, moves by as much
+    as the text's length does.
     """
     if "n_chars" not in docs.columns:
         return redact_personal_data(docs)
@@ -43,7 +57,10 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents and give each piece, with its ids, a place in a training sequence."""
+    """Encode the documents and give each piece, with its ids, a place in a training sequence.
+
+    A null or empty text is just the end id. Every row is packed, repeated or not.
+    """
     return pack_for_training(docs)
 
 
