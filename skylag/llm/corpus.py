@@ -30,9 +30,8 @@ def in_fold(folds: int, fold: int) -> Column:
 
 def row_key() -> Column:
     """What identifies a document even where ids repeat or are null: its id and its text's hash."""
-    return F.struct(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")
-    )
+    # Nullable fields, as in a stored key: a join that had to cast them would shuffle once more.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: long, text_hash: long>")
 
 
 def keep_rows(documents: DataFrame, chosen: DataFrame) -> DataFrame:

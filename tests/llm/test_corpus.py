@@ -4,8 +4,8 @@ from collections import Counter
 
 import pytest
 
-from skylag.llm.corpus import row_key, with_texts
-from skylag.plans.lineage import checkpoint
+from skylag.llm.corpus import keep_rows, row_key, with_texts
+from skylag.plans.lineage import checkpoint, store
 from tests.llm.samples import counted, documents
 
 ROWS = [(1, "again")] * 300 + [(1, "other"), (None, "nameless"), (None, None), (2, "unwanted")]
@@ -28,3 +28,13 @@ def test_repeated_rows_are_merged_before_a_shuffle_join(joined, without_broadcas
     joined().explain()
     above_join, _, below_join = capsys.readouterr().out.partition("Join")
     assert "Aggregate" not in above_join and "partial_first(text" in below_join
+
+
+def test_texts_meet_stored_keys_in_one_shuffle(spark, without_broadcast, capsys):
+    rows = documents(spark, ROWS)
+    texts = rows.select(row_key().alias("row_key"), "text")
+    keys = store(texts.select("row_key").distinct(), "keys")
+    for result in (with_texts(checkpoint(keys), texts), keep_rows(rows, keys)):
+        result.explain()
+        # One for the texts and one for the keys.
+        assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
