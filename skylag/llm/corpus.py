@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skylag.plans.lineage import Checkpoint, checkpoint
 
 _HASH_RANGE = 1 << 40
+_LEAST_BYTES_PER_TASK = 1 << 20
 
 
 def load_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -34,6 +35,16 @@ def row_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: long, text_hash: long>")
 
 
+def compacted(frame: DataFrame, **metrics: Column) -> Checkpoint:
+    """A ``checkpoint`` that is read in no more tasks than it has megabytes.
+
+    What is left of a shuffle of the whole corpus can be tiny, and would otherwise carry all that
+    shuffle's partitions into every later step. A large table keeps the partitions that it has.
+    """
+    saved = checkpoint(frame, **metrics)
+    return saved.subset(saved.frame.coalesce(1 + saved.size_in_bytes // _LEAST_BYTES_PER_TASK))
+
+
 def keep_rows(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of ``documents``, with all its columns, for each ``row_key`` in ``chosen``."""
     keyed = documents.select(row_key().alias("row_key"), F.struct("*").alias("document"))

@@ -13,14 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skylag.llm.corpus import with_texts
+from skylag.llm.corpus import compacted, with_texts
 from skylag.llm.grid import ADDRESSED, Grid, Tally
 from skylag.llm.near_dedup.components import find_roots, with_root
 from skylag.llm.near_dedup.signatures import Similarity
 from skylag.llm.near_dedup.tiles import links_in_tiles
 from skylag.llm.tasks import Columns, map_batches, text_slices
 from skylag.operators.skew import join_groups, salted_join
-from skylag.plans.lineage import Checkpoint, checkpoint, store
+from skylag.plans.lineage import Checkpoint, store
 
 _SHINGLES_PER_TASK = 1 << 20
 # A member weighs 1 for every so many shingles or part of them, so long texts make smaller tiles.
@@ -34,7 +34,7 @@ def link_sets(sets: DataFrame, texts: DataFrame, similarity: Similarity, tile: i
     ``text`` of each ``row_key``.
     """
     entries = sets.select("node", F.explode("buckets").alias("bucket"))
-    shared = checkpoint(
+    shared = compacted(
         entries.groupBy("bucket")
         .agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
         .where("size > 1")
@@ -43,7 +43,7 @@ def link_sets(sets: DataFrame, texts: DataFrame, similarity: Similarity, tile: i
         join_groups(entries, shared, ["bucket"], size=F.col("size"), spread_by="node"),
         "bucket-members",
     )
-    candidates = checkpoint(
+    candidates = compacted(
         sets.select("node", "row_key", "n_shingles").join(members.select("node").distinct(), "node")
     )
     texts = store(with_texts(candidates, texts).select("node", "text"), "candidate-texts")
@@ -58,7 +58,7 @@ def link_sets(sets: DataFrame, texts: DataFrame, similarity: Similarity, tile: i
     if not divided.row_count:
         return roots
     sketched = divided.frame.join(sets.select("node", "sketch"), "node")
-    further = checkpoint(links_in_tiles(sketched, texts, similarity, tile).distinct())
+    further = compacted(links_in_tiles(sketched, texts, similarity, tile).distinct())
     if not further.row_count:
         return roots
     return find_roots(further.frame.union(roots.frame.select("node", "root")))
@@ -79,7 +79,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Che
 
     with_high = pairs.join(text_of("high"), "high")
     with_both = salted_join(with_high, text_of("low"), ["low"], spread_by="high")
-    return checkpoint(map_batches(with_both, verify, "high long, low long"))
+    return compacted(map_batches(with_both, verify, "high long, low long"))
 
 
 def _in_divided_buckets(members: DataFrame, tile: int) -> Checkpoint:
@@ -87,7 +87,7 @@ def _in_divided_buckets(members: DataFrame, tile: int) -> Checkpoint:
 
     Each is told its bucket's ``main`` root, and the weight of ``insiders`` and ``outsiders``.
     """
-    buckets = checkpoint(
+    buckets = compacted(
         members.groupBy("bucket", "root")
         .agg(F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_WEIGHT)).alias("weight"))
         .groupBy("bucket")
@@ -100,7 +100,7 @@ def _in_divided_buckets(members: DataFrame, tile: int) -> Checkpoint:
     )
     weight = F.col("insiders") + F.col("outsiders")
     told = join_groups(members, buckets, ["bucket"], size=weight, spread_by="node")
-    return checkpoint(told, crowded=F.count_if(F.col("outsiders") > tile) > 0)
+    return compacted(told, crowded=F.count_if(F.col("outsiders") > tile) > 0)
 
 
 def _without_loners(
@@ -112,7 +112,7 @@ def _without_loners(
     That is exact and takes linear time.
     """
     crowded = F.col("outsiders") > tile
-    crowd = checkpoint(
+    crowd = compacted(
         divided.where(crowded).select("node", "n_shingles").distinct(), shingles=F.sum("n_shingles")
     )
     their_texts = texts.join(crowd.join_side, "node", "left_semi")
@@ -124,7 +124,7 @@ def _without_loners(
         .selectExpr("node", "true AS loner")
     )
     left = divided.join(loners, "node", "left").where(~crowded | F.isnull("loner"))
-    thinned = checkpoint(left.select("bucket", "node", "n_shingles", "root"))
+    thinned = compacted(left.select("bucket", "node", "n_shingles", "root"))
     return _in_divided_buckets(thinned.frame, tile)
 
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skylag.llm.corpus import compacted
 from skylag.operators.skew import look_up
-from skylag.plans.lineage import Checkpoint, checkpoint
+from skylag.plans.lineage import Checkpoint
 
 
 def find_roots(links: DataFrame) -> Checkpoint:
@@ -15,11 +16,11 @@ def find_roots(links: DataFrame) -> Checkpoint:
     the logarithm of a component's length.
     """
     while True:
-        pointers = checkpoint(
+        pointers = compacted(
             links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root"))
         )
         ends = _follow(_follow(links, pointers, "high", "low"), pointers, "low", "high")
-        moved = checkpoint(
+        moved = compacted(
             ends.selectExpr(
                 "high",
                 "least(high_root, low_root) AS low",

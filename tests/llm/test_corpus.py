@@ -3,8 +3,9 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from skylag.llm.corpus import keep_rows, row_key, with_texts
+from skylag.llm.corpus import compacted, keep_rows, row_key, with_texts
 from skylag.plans.lineage import checkpoint, store
 from tests.llm.samples import counted, documents
 
@@ -38,3 +39,10 @@ def test_texts_meet_stored_keys_in_one_shuffle(spark, without_broadcast, capsys)
         result.explain()
         # One for the texts and one for the keys.
         assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+
+
+@pytest.mark.parametrize("rows, tasks", [(0, 1), (100, 1), (150_000, 3), (1_000_000, 8)])
+def test_a_compacted_table_is_read_in_proportion_to_its_size(spark, rows, tasks):
+    saved = compacted(spark.range(rows, numPartitions=8), odd=F.expr("count_if(id % 2 = 1)"))
+    assert saved.frame.rdd.getNumPartitions() == tasks
+    assert saved.frame.distinct().count() == saved.row_count == 2 * saved.metrics["odd"] == rows

@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from skylag.llm import corpus
 from skylag.llm.near_dedup import (
     CirculantMinHash,
     Similarity,
@@ -93,7 +94,9 @@ def test_odd_rows(odd_documents, no_documents):
     assert drop_near_duplicates(no_documents).isEmpty()
 
 
-def test_roots_of_long_chains_and_wide_stars(spark):
+@pytest.mark.parametrize("bytes_per_task", [1 << 20, 1 << 10])
+def test_roots_of_long_chains_and_wide_stars(spark, monkeypatch, bytes_per_task):
+    monkeypatch.setattr(corpus, "_LEAST_BYTES_PER_TASK", bytes_per_task)
     chain = random.Random(0).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *((2000, leaf) for leaf in range(1000, 1200)), (7000, 7001)]
     roots = find_roots(spark.createDataFrame(list(map(sorted, links)), "low long, high long"))
