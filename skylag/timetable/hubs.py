@@ -1,13 +1,20 @@
 """The connections that carriers' timetables offer at their hubs, and those that delays break."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylag.functions.calendar import MINUTES_PER_DAY
 from skylag.functions.columns import all_present
+from skylag.plans.sizing import in_bounded_tasks
 from skylag.timetable.legs import scheduled_legs
 
 _HUB = ["airport", "uniquecarrier"]
+_HUB_DAY = [*_HUB, "day"]
+_COUNTS = ["connections", "measured", "missed"]
 
 
 def connection_counts(flights: DataFrame, min_wait: int = 45, max_wait: int = 240) -> DataFrame:
@@ -51,63 +58,82 @@ def missed_connections(flights: DataFrame, min_wait: int = 45, max_wait: int = 2
     of 1, 2, 4 and more minutes. All departures of such a block connect, so a running total in order
     of actual time counts those that are gone too soon.
     """
-    hub_day = [*_HUB, "day"]
-    movements = _movements(flights, min_wait, max_wait, "delay").repartition(*hub_day)
-    # For an arrival, the last minute at which a departure is too soon.
-    actual = F.expr(f"minute + delay + if(arrivals > 0, {min_wait - 1}, 0)")
-    blocks = _in_blocks(movements, min_wait, max_wait).withColumn("actual", actual)
-
-    def onward(departures: str, up_to: int = Window.unboundedFollowing) -> Column:
-        def in_block(*also_by: str) -> Column:
-            block = Window.partitionBy("block_key", *hub_day, "size", "block", *also_by)
-            frame = block.orderBy("actual").rangeBetween(Window.unboundedPreceding, up_to)
-            return F.sum(F.expr(departures)).over(frame)
-
-        return F.col("arrivals") * (in_block() - in_block("other_end"))
-
-    timed, has_delay = "if(delay IS NULL, 0, departures)", F.isnotnull("delay").cast("int")
-    counts = {
-        "connections": onward("departures"),
-        "measured": has_delay * onward(timed),
-        "missed": has_delay * onward(timed, up_to=Window.currentRow),
-    }
+    movements = _movements(flights, min_wait, max_wait, "delay")
     return (
-        # A hash as the leading key makes the sorts much faster.
-        blocks.withColumn("block_key", F.xxhash64(*hub_day, "size", "block"))
-        .withColumns(counts)
+        _counts_per_arrival(movements, min_wait, max_wait)
         .groupBy(*_HUB)
-        .agg(*(F.sum(name).alias(name) for name in counts))
+        .agg(*(F.sum(name).alias(name) for name in _COUNTS))
         .where("connections > 0")
         .withColumn("missed_share", F.try_divide("missed", "measured"))
     )
 
 
-def _in_blocks(movements: DataFrame, min_wait: int, max_wait: int) -> DataFrame:
-    """Departures in their block of each ``size``; arrivals in the fewest that tile their span."""
-    sizes = [2**power for power in range((max_wait - min_wait + 1).bit_length())]
-    return (
-        movements.withColumn("size", F.explode(F.lit(sizes)))
-        .selectExpr(
-            "*",
-            f"(minute + {min_wait} + size - 1) DIV size AS first",
-            f"(minute + {max_wait + 1}) DIV size AS end",
-        )
-        .selectExpr(
-            *movements.drop("arrivals", "departures").columns,
-            "size",
-            """stack(3, if(departures > 0, minute DIV size, NULL), 0L, departures,
-                        if(first < end AND first % 2 = 1, first, NULL), arrivals, 0L,
-                        if(first < end AND end % 2 = 1, end - 1, NULL), arrivals, 0L)
-               AS (block, arrivals, departures)""",
-        )
-        .where("block IS NOT NULL AND arrivals + departures > 0")
-    )
+def _counts_per_arrival(movements: DataFrame, min_wait: int, max_wait: int) -> DataFrame:
+    """The hub and the three counts of each row of arrivals. No hub's day may span two partitions.
+
+    The blocks are worked through in arrays, one size at a time. As rows for a window, they would be
+    many times the flights. The helpers are nested so that executors need not import this package.
+    """
+
+    def between(keys: np.ndarray, weights: np.ndarray, first: np.ndarray, end: np.ndarray):
+        """The summed weights of the keys from each ``first`` to just before its ``end``."""
+        order = np.argsort(keys)
+        keys, so_far = keys[order], np.append(0, np.cumsum(weights[order]))
+        return so_far[np.searchsorted(keys, end)] - so_far[np.searchsorted(keys, first)]
+
+    def group_numbers(rows: pa.Table, group: list[str]) -> np.ndarray:
+        numbers = np.zeros(len(rows), np.int64)
+        for name in group:
+            codes = rows[name].combine_chunks().dictionary_encode().indices.to_numpy()
+            numbers = np.unique(numbers * len(rows) + codes, return_inverse=True)[1]
+        return numbers
+
+    def departures_in_reach(rows: pa.Table, group: list[str]) -> np.ndarray:
+        """Per row of arrivals and within its group: all of them, those measured, those missed."""
+        minute, departures = rows["minute"].to_numpy(), rows["departures"].to_numpy()
+        lands, leaves = rows["arrivals"].to_numpy() > 0, departures > 0
+        has_delay = rows["delay"].is_valid().to_numpy()
+        timed = (departures * has_delay)[leaves]
+
+        # The groups follow each other on one clock, too far apart for any wait to bridge.
+        clock = group_numbers(rows, group) * 2 * MINUTES_PER_DAY + minute
+        block, first, end = clock[leaves], clock[lands] + min_wait, clock[lands] + max_wait + 1
+        connections = between(block, departures[leaves], first, end)
+        measured = between(block, timed, first, end)
+
+        # Actual times go by their rank, so that a block and any delay fit into one sort key.
+        actual = minute + rows["delay"].fill_null(0).to_numpy()
+        times, gone = np.unique(actual[leaves], return_inverse=True)
+        ready = np.searchsorted(times, actual[lands] + min_wait)
+        missed = np.zeros_like(measured)
+        while (open_span := first < end).any():
+            # The blocks at either end of a span that are not half of a larger one within it.
+            side, arrival = np.nonzero([open_span & (first % 2 == 1), open_span & (end % 2 == 1)])
+            start = np.where(side == 0, first[arrival], end[arrival] - 1) * len(times)
+            too_soon = between(block * len(times) + gone, timed, start, start + ready[arrival])
+            np.add.at(missed, arrival, too_soon)
+            block, first, end = block // 2, (first + 1) // 2, end // 2
+        return np.stack([connections, measured * has_delay[lands], missed * has_delay[lands]])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (partition := list(batches)):
+            return
+        rows = pa.Table.from_batches(partition)
+        anywhere = departures_in_reach(rows, _HUB_DAY)
+        onward = anywhere - departures_in_reach(rows, [*_HUB_DAY, "other_end"])
+        landed = rows.filter(rows["arrivals"].to_numpy() > 0)
+        counts = onward * landed["arrivals"].to_numpy()
+        yield from pa.table([*landed.select(_HUB).columns, *counts], _HUB + _COUNTS).to_batches()
+
+    counted = movements.select(*_HUB, *(F.col("arrivals").alias(name) for name in _COUNTS))
+    return movements.mapInArrow(count, counted.schema)
 
 
 def _movements(flights: DataFrame, min_wait: int, max_wait: int, *also_by: str) -> DataFrame:
     """Arrivals and departures per hub, ``other_end``, ``day``, ``minute`` and perhaps ``delay``.
 
     An early departure also appears past midnight of the day before, whose arrivals can reach it.
+    Each partition holds whole days of hubs, and their number follows that of the flights.
     """
     if not 0 <= min_wait <= max_wait <= MINUTES_PER_DAY:
         raise ValueError("waits must satisfy 0 <= min_wait <= max_wait <= one day")
@@ -118,11 +144,14 @@ def _movements(flights: DataFrame, min_wait: int, max_wait: int, *also_by: str)
         origin, dest, day, leaves, {depdelay}, false,
         origin, dest, day - 1, leaves + {MINUTES_PER_DAY}, {depdelay}, false
     ) AS (airport, other_end, day, minute, delay, landing)"""
-    return (
+    seen = (
         scheduled_legs(flights.where(all_present("uniquecarrier")), "arrdelay", "depdelay")
         .withColumn("day", F.unix_date("flight_date").cast("bigint"))
         .selectExpr("uniquecarrier", seen_at_hubs)
         .where(F.col("minute") < MINUTES_PER_DAY + max_wait)
-        .groupBy(*_HUB, "day", "other_end", "minute", *also_by)
+    )
+    return (
+        in_bounded_tasks(seen, _HUB_DAY, flights.count())
+        .groupBy(*_HUB_DAY, "other_end", "minute", *also_by)
         .agg(F.expr("count_if(landing) AS arrivals"), F.expr("count_if(NOT landing) AS departures"))
     )
