@@ -14,6 +14,7 @@ from skylag.functions.columns import all_present
 from skylag.operators.filters import dated, where_computed
 from skylag.operators.skew import crowded_groups
 from skylag.plans.lineage import store
+from skylag.plans.sizing import in_bounded_tasks
 
 _DAY = ["tailnum", "flight_date"]
 _SLOT = [*_DAY, "crsdeptime"]
@@ -34,11 +35,12 @@ def delay_chains(flights: DataFrame, *, crowded_rows: int = 100_000) -> DataFram
     """
     tracked = flights.where(~F.col("tailnum").isin("", "NA"))
     crowded = crowded_groups(dated(tracked), _DAY, crowded_rows)
-    legs = _legs(tracked)
+    legs, row_count = _legs(tracked), flights.count()
     if not crowded.row_count:
-        return _chains_of_whole_days(legs)
-    ordinary = _chains_of_whole_days(legs.join(crowded.join_side, _DAY, "left_anti"))
-    return ordinary.union(_chains_of_split_days(legs.join(crowded.join_side, _DAY, "left_semi")))
+        return _chains_of_whole_days(legs, row_count)
+    ordinary = _chains_of_whole_days(legs.join(crowded.join_side, _DAY, "left_anti"), row_count)
+    split = _chains_of_split_days(legs.join(crowded.join_side, _DAY, "left_semi"), row_count)
+    return ordinary.union(split)
 
 
 def _legs(flights: DataFrame) -> DataFrame:
@@ -48,13 +50,13 @@ def _legs(flights: DataFrame) -> DataFrame:
     return complete.select(*_SLOT, "origin", "dest", *delays).toDF(*_DAY, *_LEG_ORDER)
 
 
-def _chains_of_whole_days(legs: DataFrame) -> DataFrame:
-    linked = _link(_as_runs(legs.repartition(*_DAY).distinct()), _DAY, _LEG_ORDER)
+def _chains_of_whole_days(legs: DataFrame, row_count: int) -> DataFrame:
+    linked = _link(_as_runs(in_bounded_tasks(legs, _DAY, row_count).distinct()), _DAY, _LEG_ORDER)
     chains = _merge(linked.where("continues OR continued"), _DAY, _LEG_ORDER)
     return chains.withColumnRenamed("run_no", "chain_no").select(*_DAY, *_CHAIN)
 
 
-def _chains_of_split_days(legs: DataFrame) -> DataFrame:
+def _chains_of_split_days(legs: DataFrame, row_count: int) -> DataFrame:
     """Find the runs of each slot of equal departure time, then join up the slots.
 
     Only a slot's first and last run can reach into another slot. All others are stood in for by one
@@ -64,8 +66,9 @@ def _chains_of_split_days(legs: DataFrame) -> DataFrame:
     is_last = F.lead("run_no").over(slot).isNull()
     part = F.when(F.col("run_no") == 1, _HEAD).when(is_last, _TAIL).otherwise(_MIDDLE)
     is_inner_chain = (F.col("part") == _MIDDLE) & (F.col("legs") > 1)
+    by_slot = in_bounded_tasks(legs.distinct(), _SLOT, row_count)
     runs = store(
-        _merge(_link(_as_runs(legs.distinct()), _SLOT, _LEG_ORDER), _SLOT, _LEG_ORDER)
+        _merge(_link(_as_runs(by_slot), _SLOT, _LEG_ORDER), _SLOT, _LEG_ORDER)
         .withColumn("part", part)
         .withColumn("inner_no", F.count_if(is_inner_chain).over(slot)),
         "delay-runs",

@@ -4,8 +4,10 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from skylag.plans import sizing
+from skylag.timetable.delay_chains import delay_chains
 from skylag.timetable.hubs import connection_counts, missed_connections
 from tests.support import assert_rows, flight, tuples, typed_flights
 
@@ -80,3 +82,14 @@ def test_missed_connections_with_the_longest_waits_and_delays(spark, min_wait, m
 @pytest.mark.parametrize("legs", [0, 1])
 def test_nothing_connects_without_both_arrivals_and_departures(spark, legs):
     assert_rows(missed_connections(typed_flights(spark, [flight()] * legs)), [])
+
+
+@pytest.mark.parametrize("aircraft", [200, 2000])
+def test_a_larger_fleet_gives_no_task_more_delay_chains(spark, monkeypatch, aircraft):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
+    day = [flight(arrdelay=9), flight(crsdeptime=1200, origin="SFO", dest="RNO", depdelay=7)]
+    records = [leg | {"tailnum": f"N{number}"} for number in range(aircraft) for leg in day]
+    chains = delay_chains(typed_flights(spark, records))
+    found = chains.withColumn("task", F.spark_partition_id()).collect()
+    assert [(chain.legs, chain.knock_on_minutes) for chain in found] == [(2, 7)] * aircraft
+    assert max(Counter(chain.task for chain in found).values()) <= 100
