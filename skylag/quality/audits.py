@@ -4,13 +4,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skylag.functions.numbers import lenient_integer
+from skylag.plans.lineage import checkpoint
+from skylag.plans.sizing import in_bounded_tasks
 from skylag.schema import NUMBER_TEXT_COLUMNS
 from skylag.sources.tables import FlightTables
 
+# The 64-bit words of the bitmap of repeated fingerprints: few enough to broadcast for any input.
+_BITMAP_WORDS = 2**19
+
 
 def distinct_with_copies(records: DataFrame) -> DataFrame:
-    """Each distinct row once, with the number of its ``copies``. Nothing is typed or trimmed."""
-    return records.groupBy(*records.columns).agg(F.count("*").alias("copies"))
+    """Each distinct row once, with the number of its ``copies``. Nothing is typed or trimmed.
+
+    A first pass shuffles only a fingerprint of each row and marks the repeated ones in a bitmap.
+    An unmarked row has no copy and is not shuffled. Marked rows are compared on all columns, so a
+    mark shared by chance changes no result. ``records`` must give the same rows at every reading.
+    """
+    # Maps cannot be hashed, and collated texts can be equal without hashing alike.
+    hashed = [name for name, kind in records.dtypes if "map<" not in kind and "collate" not in kind]
+    rows = records.withColumn("_fingerprint", F.xxhash64(F.lit(0), *hashed))
+    word = F.expr(f"pmod(shiftright(_fingerprint, 6), {_BITMAP_WORDS})")
+    bit = F.expr("shiftleft(1L, int(_fingerprint & 63))")
+    bitmap = checkpoint(
+        in_bounded_tasks(rows.select("_fingerprint"), ["_fingerprint"], records.count())
+        .groupBy("_fingerprint")
+        .count()
+        .where("count > 1")
+        .groupBy(word.alias("_word"))
+        .agg(F.bit_or(bit).alias("_bits"))
+    )
+    looked_up = rows.join(F.broadcast(bitmap.frame), word == F.col("_word"), "left")
+    marked = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    single = looked_up.where(~marked).select(*records.columns, F.expr("1L AS copies"))
+    return single.union(looked_up.where(marked).groupBy(*records.columns).count())
 
 
 def profile_number_cells(raw_flights: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from skylag.plans import sizing
+from skylag.quality import audits
 from skylag.timetable.delay_chains import delay_chains
 from skylag.timetable.hubs import connection_counts, missed_connections
-from tests.support import assert_rows, flight, tuples, typed_flights
+from tests.support import assert_rows, flight, raw_flights, tuples, typed_flights
 
 
 def measured(result, metric):
@@ -93,3 +94,29 @@ def test_a_larger_fleet_gives_no_task_more_delay_chains(spark, monkeypatch, airc
     found = chains.withColumn("task", F.spark_partition_id()).collect()
     assert [(chain.legs, chain.knock_on_minutes) for chain in found] == [(2, 7)] * aircraft
     assert max(Counter(chain.task for chain in found).values()) <= 100
+
+
+def test_records_without_copies_are_not_shuffled(spark):
+    records = [flight(flightnum=number) for number in [*range(1000), 7, 7, 8]]
+    flights = raw_flights(spark, records)
+    result = audits.distinct_with_copies(flights)
+    assert_rows(result, tuples(flights.groupBy(*flights.columns).count()))
+    assert sum(measured(result, "shuffleRecordsWritten")) <= 5
+
+
+@pytest.mark.parametrize("numbers", [0, 300])
+def test_records_that_share_a_fingerprint_or_a_mark_stay_apart(spark, monkeypatch, numbers):
+    monkeypatch.setattr(audits, "_BITMAP_WORDS", 1)
+    # Hashing skips nulls, so the same text in either of two neighbouring columns hashes alike.
+    records = [{name: number} for number in range(numbers) for name in ("taxiin", "taxiout")][:40]
+    records += [flight(flightnum=number % 290) for number in range(numbers)] + [{}] * numbers
+    flights = raw_flights(spark, records)
+    expected = tuples(flights.groupBy(*flights.columns).count())
+    assert_rows(audits.distinct_with_copies(flights), expected)
+
+
+def test_copies_are_found_among_maps_and_collated_texts(spark):
+    records = spark.range(3).selectExpr(
+        "map('k', id DIV 2) AS tags", "collate(if(id = 0, 'a', 'A'), 'UTF8_LCASE') AS code"
+    )
+    assert_rows(audits.distinct_with_copies(records).select("copies"), [(2,), (1,)])
