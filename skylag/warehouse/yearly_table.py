@@ -7,8 +7,15 @@ from pyspark.sql import functions as F
 
 from skylag.operators.casts import normalize_flights
 from skylag.operators.filters import in_year
+from skylag.plans.sessions import changed_setting
 from skylag.schema import TYPED_FLIGHTS, ddl
 
+# A task keeps a file open for each year that it meets, and each file buffers one row group. Should
+# it meet more years than this, Spark sorts the rest of its rows.
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 64
+_ROW_GROUP_BYTES = 16 * 2**20
+
 
 @dataclass(frozen=True)
 class YearlyFlightTable:
@@ -19,7 +26,7 @@ class YearlyFlightTable:
 
     def create(self, raw_flights: DataFrame) -> None:
         """Store every flight, also those without a year. Fails if the table exists."""
-        normalize_flights(raw_flights).write.partitionBy("year").parquet(self.path)
+        self._write(raw_flights, "errorifexists")
 
     def reload_year(self, raw_flights: DataFrame, year: int) -> None:
         """Replace one year by that year's rows of ``raw_flights``; other years' files stay.
@@ -27,9 +34,7 @@ class YearlyFlightTable:
         The old files go only after all new ones are written. If there are no such rows, as after a
         mistaken or empty delivery, the stored year is kept.
         """
-        reloaded = normalize_flights(in_year(raw_flights, year))
-        writer = reloaded.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("year").parquet(self.path)
+        self._write(in_year(raw_flights, year), "overwrite", partitionOverwriteMode="dynamic")
 
     def read(self) -> DataFrame:
         """The stored flights."""
@@ -47,3 +52,10 @@ class YearlyFlightTable:
                 F.expr("coalesce(sum(depdelay), 0) AS depdelay_sum"),
             )
         )
+
+    def _write(self, raw_flights: DataFrame, mode: str, **options: str) -> None:
+        """Pass rows straight to their year's file; by default a task would hold and sort all."""
+        writer = normalize_flights(raw_flights).write.mode(mode).options(**options)
+        writer = writer.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy("year")
+        with changed_setting(raw_flights.sparkSession, _OPEN_FILES_SETTING, str(_OPEN_FILES)):
+            writer.parquet(self.path)

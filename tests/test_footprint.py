@@ -1,6 +1,7 @@
 """What the jobs hold in one task and move between tasks, as the flights grow."""
 
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 
 from skylag.plans import sizing
 from skylag.quality import audits
+from skylag.schema import RAW_FLIGHTS, ddl
 from skylag.timetable.delay_chains import delay_chains
 from skylag.timetable.hubs import connection_counts, missed_connections
-from tests.support import assert_rows, flight, raw_flights, tuples, typed_flights
+from skylag.warehouse.yearly_table import YearlyFlightTable
+from tests.support import arrow_table, assert_rows, flight, raw_flights, tuples, typed_flights
 
 
 def measured(result, metric):
@@ -120,3 +123,33 @@ def test_copies_are_found_among_maps_and_collated_texts(spark):
         "map('k', id DIV 2) AS tags", "collate(if(id = 0, 'a', 'A'), 'UTF8_LCASE') AS code"
     )
     assert_rows(audits.distinct_with_copies(records).select("copies"), [(2,), (1,)])
+
+
+def test_years_are_written_while_their_flights_are_still_being_read(spark, tmp_path):
+    folder = tmp_path / "by-year"
+    mixed = arrow_table([flight(year=year) for year in (2008, None, 2007)] * 1000, RAW_FLIGHTS)
+
+    def deliver(_):
+        def files():
+            return len(list(folder.rglob("*.parquet")))
+
+        earlier_files, deadline = files(), time.monotonic() + 20
+        yield from mixed.to_batches() * 5
+        while files() == earlier_files:
+            if time.monotonic() > deadline:
+                raise TimeoutError("the task holds its rows back")
+            time.sleep(0.05)
+
+    flights = spark.range(1, numPartitions=1).mapInArrow(deliver, ddl(RAW_FLIGHTS))
+    table = YearlyFlightTable(spark, str(folder))
+    table.create(flights)
+    table.reload_year(flights, 2008)
+    assert_rows(table.read().groupBy("year").count(), [(None, 5000), (2007, 5000), (2008, 5000)])
+
+
+def test_a_task_may_meet_more_years_than_it_keeps_files_open(spark, tmp_path):
+    years = [None, *range(1940, 2010)]
+    table = YearlyFlightTable(spark, str(tmp_path / "by-year"))
+    table.create(raw_flights(spark, [flight(year=year) for year in years] * 2).coalesce(1))
+    assert_rows(table.read().groupBy("year").count(), [(year, 2) for year in years])
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
