Store the flights of merge_flight_updates without a shuffle

Symptom: merge_flight_updates shuffled 632 MB for 0.07 GB of input (3.6 million flights).
Evidence: 353 MB came from one stage, which moved all 29 columns of every flight only to group the stored files by month.
Fix: Each task now writes straight to one open file per month. A pass over year and month keeps the shuffle for input that is spread too thinly over too many months.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2029 -> 1743 s, shuffle 6.67 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.42 GB, longest task 60 -> 76 s, peak JVM execution memory of a task 738 -> 168 MB; at 6 GB of input CPU 11210 -> 5373 s, shuffle 40.25 -> 10.93 GB, spill 0.00 -> 0.00 GB, read 8.12 -> 8.48 GB, longest task 60 -> 83 s, peak JVM execution memory of a task 805 -> 319 MB; with hot keys, at 1 GB of input CPU 2838 -> 1546 s, shuffle 6.57 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.43 GB, longest task 74 -> 68 s, peak JVM execution memory of a task 503 -> 168 MB.

@@ -37,7 +37,7 @@ class CorrectedFlights:
         """Store typed flights as the starting point. Without this the table starts empty."""
         if self.table.version:
             raise FileExistsError("the flight table has been created already")
-        self.table.commit(self.table.compacted(rules.as_filed(flights)))
+        self.table.load(rules.as_filed(flights))
 
     def merge(self, updates: DataFrame) -> None:
         """Apply updates, as received, and quarantine the unusable ones with the reason.

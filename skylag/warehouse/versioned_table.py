@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from skylag.operators.joins import join_on_values
 from skylag.plans.lineage import Checkpoint, checkpoint
+from skylag.plans.sessions import changed_setting
 from skylag.schema import ddl
 from skylag.sources.filesystem import Folder
 from skylag.sources.tables import empty_table
@@ -25,6 +26,13 @@ Partition = tuple[int | str | None, ...]
 
 _NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+# While loading, a task keeps a file open for each partition that it meets, so each buffers little.
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 128
+_SMALL_BUFFERS = {"parquet.block.size": 16 * 2**20, "parquet.page.size": 64 * 2**10}
+# An open file takes about as much memory as sorting several thousand rows.
+_ROWS_PER_FILE = 10_000
+
 
 class VersionedTable:
     """A table with the given ``columns`` at ``path``. It is empty until its first commit."""
@@ -85,10 +93,24 @@ class VersionedTable:
         return self.read(staged.metrics["partitions"])
 
     def commit(
-        self, rows: DataFrame, *, replacing: Collection[Partition] = (), batch_id: int | None = None
+        self,
+        rows: DataFrame,
+        *,
+        replacing: Collection[Partition] = (),
+        batch_id: int | None = None,
+        write_options: Mapping[str, int] | None = None,
     ) -> None:
         """Add ``rows`` and, in the same step, let go of what the partitions ``replacing`` held."""
-        self._commit(rows, self._folders_of(replacing), batch_id)
+        self._commit(rows, self._folders_of(replacing), batch_id, **(write_options or {}))
+
+    def load(self, rows: DataFrame) -> None:
+        """Add a large delivery, each task passing its rows straight on to their partitions' files.
+
+        Nothing is sorted. The rows are shuffled only if a task would have too many files open.
+        """
+        laid_out = self.compacted(rows, file_limit=_OPEN_FILES)
+        with changed_setting(rows.sparkSession, _OPEN_FILES_SETTING, str(_OPEN_FILES)):
+            self.commit(laid_out, write_options=_SMALL_BUFFERS)
 
     def append(
         self,
@@ -126,10 +148,29 @@ class VersionedTable:
         merged = self.compacted(kept.unionByName(staged.frame))
         self.commit(merged, replacing=staged.metrics["partitions"], batch_id=batch_id)
 
-    def compacted(self, rows: DataFrame) -> DataFrame:
-        """``rows`` laid out for few, even files: small partitions whole, large ones split."""
+    def compacted(self, rows: DataFrame, file_limit: int | None = None) -> DataFrame:
+        """``rows`` laid out for few, even files: small partitions whole, large ones split.
+
+        Given a ``file_limit`` per task, a pass over the partition columns first finds out whether
+        the rows make few files where they are. If so, they are not shuffled.
+        """
+        if file_limit and self._make_few_files(rows, file_limit):
+            return rows
         return rows.hint("rebalance", *self._partition_by)
 
+    def _make_few_files(self, rows: DataFrame, file_limit: int) -> bool:
+        """A task may use over half of the limit only if it has the rows to fill so many files."""
+        tasks = (
+            rows.select(*self._partition_by, F.spark_partition_id().alias("_task"))
+            .groupBy("_task", *self._partition_by)
+            .count()
+            .groupBy("_task")
+            .agg(F.count("*").alias("files"), F.avg("count").alias("rows_per_file"))
+        )
+        filled = F.col("rows_per_file") >= _ROWS_PER_FILE
+        allowed = F.when(filled, file_limit).otherwise(file_limit // 2)
+        return not tasks.where(F.col("files") >= allowed).count()
+
     def _current(self) -> dict:
         """Versions have no gaps, so doubling steps from the last one seen need no listing."""
         version, step = self._latest["version"], 1
@@ -164,9 +205,11 @@ class VersionedTable:
         reader = self._spark.read.schema(ddl({**self._columns, "write_id": "string"}))
         return reader.option("basePath", self._data_path).parquet(*paths).select(*self._columns)
 
-    def _commit(self, rows: DataFrame, dropped: Sequence[str], batch_id: int | None) -> None:
+    def _commit(
+        self, rows: DataFrame, dropped: Sequence[str], batch_id: int | None, **options: int
+    ) -> None:
         current = self._current()
-        folders = current["folders"] | self._write(rows)
+        folders = current["folders"] | self._write(rows, **options)
         for folder in dropped:
             del folders[folder]
         if folders == current["folders"] and batch_id is None:
@@ -180,13 +223,14 @@ class VersionedTable:
         casts = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self._columns.items()]
         return rows.selectExpr(*casts)
 
-    def _write(self, rows: DataFrame) -> dict[str, list]:
+    def _write(self, rows: DataFrame, **options: int) -> dict[str, list]:
         root = f"write_id={uuid.uuid4().hex}"
         observation = Observation()
         observed = self._typed(rows).observe(
             observation, self._partitions_present().alias("partitions")
         )
-        observed.write.partitionBy(*self._partition_by).parquet(f"{self._data_path}/{root}")
+        writer = observed.write.options(**options).partitionBy(*self._partition_by)
+        writer.parquet(f"{self._data_path}/{root}")
         written = {}
         for values in observation.get["partitions"]:
             steps = [

@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import itertools
+import json
 import math
 from contextlib import contextmanager
 from datetime import datetime
@@ -154,6 +155,32 @@ def stop_at_commit(commit_no):
         yield
 
 
+@contextmanager
+def logged_tasks(spark, folder):
+    """A list that is filled, when the block ends, with the metrics of the tasks that ran in it."""
+    jvm, context, tasks = spark._jvm, spark.sparkContext._jsc.sc(), []
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    settings.set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield tasks
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "events").read_text().splitlines())
+    tasks += [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+
+def shuffled_rows(tasks):
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
 def tuples(result):
     return [tuple(row) for row in result.collect()]
 
