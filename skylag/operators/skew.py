Shuffle each flight once when reading merge_flight_updates

Symptom: merge_flight_updates still shuffled 279 MB for 0.07 GB of input (3.6 million flights).
Evidence: The salted join listed every distinct flight key to learn where corrections must go. Flight keys are nearly unique, so that list cost two more shuffles of all flights (48 and 60 MB).
Fix: Where each key has one fact, the salted join counts rows in a few hash buckets per task and salts only the crowded ones. Only those counts are broadcast. Tasks hash their corrections and stream the flights, and their number grows with the corrections.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2029 -> 1743 s, shuffle 6.67 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.42 GB, longest task 60 -> 76 s, peak JVM execution memory of a task 738 -> 168 MB; at 6 GB of input CPU 11210 -> 5373 s, shuffle 40.25 -> 10.93 GB, spill 0.00 -> 0.00 GB, read 8.12 -> 8.48 GB, longest task 60 -> 83 s, peak JVM execution memory of a task 805 -> 319 MB; with hot keys, at 1 GB of input CPU 2838 -> 1546 s, shuffle 6.57 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.43 GB, longest task 74 -> 68 s, peak JVM execution memory of a task 503 -> 168 MB.

@@ -1,10 +1,12 @@
 """Finding and splitting the groups that are too large for one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skylag.plans import sizing
 from skylag.plans.lineage import Checkpoint, checkpoint
 
 # A group at the limit expects this many hits, and gets under half as many once in 10^8 times.
@@ -25,23 +27,41 @@ def crowded_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> Checkpoi
 
 
 def salted_join(
-    rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    *,
+    unique_facts: int | None = None,
 ) -> DataFrame:
     """An inner or left join in which no task gets all ``rows`` of one key.
 
     A key's rows are dealt out by the column ``spread_by``. Its facts are copied only to the shares
-    that have rows, so a rare key costs no more than in a plain join.
+    that have rows. Finding those shuffles the distinct keys of ``rows`` twice.
+
+    If no key has two facts, give their number as ``unique_facts`` to save those shuffles. The key
+    columns must then have the same types on both sides.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_task_count(rows))))
-    copies = salted.select(*keys, "_salt").distinct().join(facts, list(keys))
+    if unique_facts is None:
+        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_task_count(rows))))
+        copies = salted.select(*keys, "_salt").distinct().join(facts, list(keys))
+    else:
+        salted, copies = _salted_where_crowded(rows, facts, keys, spread_by, unique_facts)
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def look_up(rows: DataFrame, facts: Checkpoint, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """A left join that no common key can slow: broadcast if the facts are small, else salted."""
+def look_up(
+    rows: DataFrame, facts: Checkpoint, keys: Sequence[str], spread_by: str, *, unique: bool = False
+) -> DataFrame:
+    """A left join that no common key can slow: broadcast if the facts are small, else salted.
+
+    ``unique`` promises at most one fact per key, and the same key types on both sides.
+    """
     if facts.is_small:
         return rows.join(facts.join_side, list(keys), "left")
-    return salted_join(rows, facts.frame, keys, spread_by, "left")
+    unique_facts = facts.row_count if unique else None
+    return salted_join(rows, facts.frame, keys, spread_by, "left", unique_facts=unique_facts)
 
 
 def join_groups(
@@ -65,5 +85,30 @@ def join_groups(
     return salted.join(copies, [*keys, "_salt"]).drop("_salt", "_parts")
 
 
+def _salted_where_crowded(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: str, fact_count: int
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a hash join on ``keys`` and ``_salt``, in which a task holds only its facts.
+
+    Rows are counted in a few buckets of keys per task, so the counts can always be broadcast. A
+    bucket with several times the mean is cut into so many parts, and its facts are copied to each.
+    That about doubles the facts at worst, and the number of tasks follows theirs.
+    """
+    tasks = max(_task_count(rows), math.ceil(fact_count / sizing.ROWS_PER_TASK))
+    buckets = _PARTS_PER_TASK * tasks
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    sizes = checkpoint(rows.groupBy(bucket.alias("_bucket")).count(), total=F.sum("count"))
+    part_size = max(1, (sizes.metrics["total"] or 0) / buckets)
+    cut = sizes.frame.select("_bucket", F.floor(F.col("count") / part_size).alias("_parts"))
+    crowded, parts = F.broadcast(cut.where("_parts > 1")), F.coalesce("_parts", F.lit(1))
+
+    def dealt_out(side: DataFrame, salt: Column) -> DataFrame:
+        salted = side.join(crowded, bucket == F.col("_bucket"), "left").withColumn("_salt", salt)
+        return salted.drop("_bucket", "_parts").repartition(tasks, *keys, "_salt")
+
+    copies = dealt_out(facts, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt_out(rows, F.pmod(F.xxhash64(spread_by), parts)), copies.hint("shuffle_hash")
+
+
 def _task_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

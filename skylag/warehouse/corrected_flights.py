@@ -82,7 +82,8 @@ def _resolved(stored: DataFrame) -> DataFrame:
     """The rows of keys without a correction, and the latest correction of every other key."""
     latest = checkpoint(rules.latest_per_key(stored.where(all_present("update_id"))))
     marks = latest.subset(latest.frame.select(*_KEY, F.lit(True).alias("corrected")))
-    marked = look_up(stored.withColumn("lane", F.spark_partition_id()), marks, _KEY, "lane")
+    in_lanes = stored.withColumn("lane", F.spark_partition_id())
+    marked = look_up(in_lanes, marks, _KEY, "lane", unique=True)
     untouched, corrected = marked.where("corrected IS NULL"), latest.frame
     if set(_DETAILS) <= set(stored.columns):
         fullest = F.max(F.struct(*_DETAILS)).alias("details")

@@ -1,8 +1,13 @@
 """What the stored flight tables hold in one task and move between tasks."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
+from skylag.operators.skew import look_up
+from skylag.plans import sizing
+from skylag.plans.lineage import checkpoint
 from skylag.warehouse.corrected_flights import CorrectedFlights
 from tests.support import (
     assert_rows,
@@ -11,6 +16,8 @@ from tests.support import (
     shuffled_rows,
     tuples,
     typed_flights,
+    update,
+    updates,
 )
 
 
@@ -50,3 +57,37 @@ def test_tasks_that_mix_very_many_months_still_write_one_file_for_each(spark, tm
     stored.create(numbered_flights(spark, 1000, year="1990 + id % 7", month="1 + id % 12"))
     assert len(list(tmp_path.rglob("*.parquet"))) == 7 * 12
     assert stored.table.read().count() == 1000
+
+
+def test_reading_corrected_flights_shuffles_each_once(spark, tmp_path, without_broadcast):
+    stored = CorrectedFlights(spark, str(tmp_path))
+    odd = [flight(flightnum=number) for number in (None, None, 1, 2, 3)]
+    stored.create(numbered_flights(spark, 2000).union(typed_flights(spark, odd)))
+    feed = [update(1), update(2, flightnum=2, change_kind="D"), update(3, flightnum=None)]
+    stored.merge(updates(spark, [*feed, *feed, update(4, flightnum=-1, reported_at=None)]))
+    with logged_tasks(spark, tmp_path) as tasks:
+        current = tuples(stored.read().select("flightnum", "update_id"))
+    kept = [(number, None) for number in (None, None, 0, 3, *range(3, 2000))]
+    assert Counter(current) == Counter([*kept, (1, 1), (-1, 4)])
+    assert shuffled_rows(tasks) < 1.5 * 2000
+
+
+@pytest.mark.parametrize("common_key", ["7", "NULL"])
+def test_a_look_up_of_unique_facts_splits_a_common_key(spark, without_broadcast, common_key):
+    rows = spark.range(4000).selectExpr("id", f"if(id % 2 = 0, {common_key}, id) AS key")
+    facts = spark.range(1000).selectExpr("nullif(id, 0) AS key", "-id AS fact")
+    joined = look_up(rows, checkpoint(facts), ["key"], "id", unique=True)
+    assert_rows(joined, tuples(rows.join(facts, "key", "left")))
+    tasks = Counter(tuples(joined.select(F.spark_partition_id())))
+    assert max(tasks.values()) < 1000
+
+
+@pytest.mark.parametrize("row_count, fact_count", [(0, 10), (10, 0), (2000, 2000)])
+def test_the_tasks_of_a_look_up_follow_its_facts(
+    spark, monkeypatch, without_broadcast, row_count, fact_count
+):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
+    rows, facts = spark.range(row_count), spark.range(fact_count).selectExpr("id", "-id AS fact")
+    joined = look_up(rows, checkpoint(facts), ["id"], "id", unique=True)
+    assert_rows(joined, tuples(rows.join(facts, "id", "left")))
+    assert joined.rdd.getNumPartitions() >= fact_count // 100
