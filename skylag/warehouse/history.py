Stream the filed flights through flight_version_history

Symptom: Tasks of flight_version_history held all of their filed flights in memory, so they spill once the tasks get large.
Evidence: On 3.6 million flights the largest tasks were the list of distinct flight keys (101 MB), the sort for the join to first updates (96 MB) and the sort by month before storing (67 MB).
Fix: The history now writes filed flights straight to their months' files and streams them past a hash table of first updates, so no task sorts or groups them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1076 -> 928 s, shuffle 4.09 -> 1.69 GB, spill 0.07 -> 0.00 GB, read 0.95 -> 0.96 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 906 -> 134 MB; at 6 GB of input CPU 6312 -> 2979 s, shuffle 25.17 -> 10.56 GB, spill 2.00 -> 0.00 GB, read 5.82 -> 5.82 GB, longest task 73 -> 21 s, peak JVM execution memory of a task 1376 -> 453 MB; with hot keys, at 1 GB of input CPU 1607 -> 1227 s, shuffle 3.85 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.96 GB, longest task 24 -> 30 s, peak JVM execution memory of a task 839 -> 134 MB.

@@ -31,7 +31,7 @@ class FlightHistory:
         """Store typed flights as the first versions."""
         if self.table.version:
             raise FileExistsError("the history has been created already")
-        self.table.append(as_filed(flights))
+        self.table.load(as_filed(flights))
 
     def apply(self, updates: DataFrame) -> None:
         """Add the updates, as received, that are usable and not stored yet."""
@@ -57,7 +57,7 @@ class FlightHistory:
         )
         firsts = checkpoint(updates.groupBy(*FLIGHT_KEY).agg(F.min(stamp).alias("successor")))
         filed = stored.where("update_id IS NULL").withColumn("lane", F.spark_partition_id())
-        originals = look_up(filed, firsts, FLIGHT_KEY, spread_by="lane").drop("lane")
+        originals = look_up(filed, firsts, FLIGHT_KEY, spread_by="lane", unique=True).drop("lane")
         return originals.unionByName(later_ones.where("NOT withdrawn")).selectExpr(
             *CORE_COLUMNS,
             "update_id",

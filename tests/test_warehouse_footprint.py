@@ -9,6 +9,7 @@ from skylag.operators.skew import look_up
 from skylag.plans import sizing
 from skylag.plans.lineage import checkpoint
 from skylag.warehouse.corrected_flights import CorrectedFlights
+from skylag.warehouse.history import FlightHistory
 from tests.support import (
     assert_rows,
     flight,
@@ -31,7 +32,7 @@ def numbered_flights(spark, count, **changes):
     return spark.range(count, numPartitions=4).select(*typed)
 
 
-@pytest.mark.parametrize("table_class", [CorrectedFlights])
+@pytest.mark.parametrize("table_class", [CorrectedFlights, FlightHistory])
 def test_flights_are_stored_without_being_shuffled(spark, tmp_path, table_class):
     stored = table_class(spark, str(tmp_path))
     flights = numbered_flights(
@@ -45,7 +46,7 @@ def test_flights_are_stored_without_being_shuffled(spark, tmp_path, table_class)
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
 
 
-@pytest.mark.parametrize("table_class", [CorrectedFlights])
+@pytest.mark.parametrize("table_class", [CorrectedFlights, FlightHistory])
 def test_no_flights_make_an_empty_table(spark, tmp_path, table_class):
     stored = table_class(spark, str(tmp_path))
     stored.create(typed_flights(spark, []))
@@ -91,3 +92,30 @@ def test_the_tasks_of_a_look_up_follow_its_facts(
     joined = look_up(rows, checkpoint(facts), ["id"], "id", unique=True)
     assert_rows(joined, tuples(rows.join(facts, "id", "left")))
     assert joined.rdd.getNumPartitions() >= fact_count // 100
+
+
+def test_no_task_of_the_history_holds_the_filed_flights(
+    spark, tmp_path, setting, without_broadcast
+):
+    def tasks_with(carrier):
+        folder = tmp_path / str(len(carrier))
+        folder.mkdir()
+        history = FlightHistory(spark, str(folder))
+        numbers = "if(id < 4, nullif(id % 2, 0), id)"
+        flights = numbered_flights(spark, 8000, flightnum=numbers, uniquecarrier=f"'{carrier}'")
+        with logged_tasks(spark, folder) as tasks:
+            history.create(flights)
+            history.apply(updates(spark, [update(5, uniquecarrier=carrier)] * 2))
+            history.read().write.parquet(str(folder / "read"))
+        versions = spark.read.parquet(str(folder / "read"))
+        counts = versions.groupBy(F.isnull("flightnum"), "update_id", "replaced_by").count()
+        filed = [(False, None, None, 7996), (False, None, 5, 2), (True, None, None, 2)]
+        assert_rows(counts, [*filed, (False, 5, None, 1)])
+        return tasks
+
+    setting("spark.sql.shuffle.partitions", "1")
+    # A made-up carrier code so long that the flights take 160 MB.
+    small, large = tasks_with("A"), tasks_with("A" * 20_000)
+    peaks = [max(task["Peak Execution Memory"] for task in tasks) for tasks in (small, large)]
+    assert peaks[1] < peaks[0] + 16 * 2**20
+    assert shuffled_rows(large) < 1.5 * 8000
