@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from skylag.functions.calendar import MINUTES_PER_DAY
 from skylag.functions.columns import all_present
+from skylag.operators.skew import crowded_groups
+from skylag.plans import sizing
 from skylag.plans.sizing import in_bounded_tasks
 from skylag.timetable.legs import scheduled_legs
 
@@ -29,7 +31,7 @@ def connection_counts(flights: DataFrame, min_wait: int = 45, max_wait: int = 24
     """
 
     def departures_in_reach(*also_by: str) -> Column:
-        day = Window.partitionBy(*_HUB, "day", *also_by).orderBy("minute")
+        day = Window.partitionBy(*_HUB_DAY, "part", *also_by).orderBy("minute")
         by_last = day.rangeBetween(Window.unboundedPreceding, max_wait)
         too_soon = day.rangeBetween(Window.unboundedPreceding, min_wait - 1)
         departures = F.sum("departures")
@@ -58,7 +60,7 @@ def missed_connections(flights: DataFrame, min_wait: int = 45, max_wait: int = 2
     of 1, 2, 4 and more minutes. All departures of such a block connect, so a running total in order
     of actual time counts those that are gone too soon.
     """
-    movements = _movements(flights, min_wait, max_wait, "delay")
+    movements = _movements(flights, min_wait, max_wait, "delay").drop("part")
     return (
         _counts_per_arrival(movements, min_wait, max_wait)
         .groupBy(*_HUB)
@@ -132,26 +134,56 @@ def _counts_per_arrival(movements: DataFrame, min_wait: int, max_wait: int) -> D
 def _movements(flights: DataFrame, min_wait: int, max_wait: int, *also_by: str) -> DataFrame:
     """Arrivals and departures per hub, ``other_end``, ``day``, ``minute`` and perhaps ``delay``.
 
-    An early departure also appears past midnight of the day before, whose arrivals can reach it.
-    Each partition holds whole days of hubs, and their number follows that of the flights.
+    Each partition holds whole days of hubs, and their number follows that of the flights. A leg
+    becomes an arrival and a departure only after the shuffle, so most legs are shuffled once.
+    Grouping by ``part`` as well splits no hub's day, and tells Spark that it need not shuffle.
     """
     if not 0 <= min_wait <= max_wait <= MINUTES_PER_DAY:
         raise ValueError("waits must satisfy 0 <= min_wait <= max_wait <= one day")
     arrdelay, depdelay = ("arrdelay", "depdelay") if "delay" in also_by else ("0", "0")
-    seen_at_hubs = f"""stack(3,
-        dest, origin, day + lands DIV {MINUTES_PER_DAY}, lands % {MINUTES_PER_DAY},
-            {arrdelay}, true,
-        origin, dest, day, leaves, {depdelay}, false,
-        origin, dest, day - 1, leaves + {MINUTES_PER_DAY}, {depdelay}, false
-    ) AS (airport, other_end, day, minute, delay, landing)"""
-    seen = (
-        scheduled_legs(flights.where(all_present("uniquecarrier")), "arrdelay", "depdelay")
-        .withColumn("day", F.unix_date("flight_date").cast("bigint"))
-        .selectExpr("uniquecarrier", seen_at_hubs)
-        .where(F.col("minute") < MINUTES_PER_DAY + max_wait)
-    )
+    seen_at_hubs = f"""stack(2,
+        dest, origin, lands, {arrdelay}, true,
+        origin, dest, leaves, {depdelay}, false
+    ) AS (airport, other_end, minute, delay, landing)"""
+    legs = _legs_by_day(flights.where(all_present("uniquecarrier")), max_wait)
+    together = ["uniquecarrier", "day", "part"]
+    # A quarter more tasks leave room for ``part`` in every key, and for days of uneven size.
+    row_count = flights.count() * 5 // 4
     return (
-        in_bounded_tasks(seen, _HUB_DAY, flights.count())
-        .groupBy(*_HUB_DAY, "other_end", "minute", *also_by)
+        in_bounded_tasks(legs, together, row_count)
+        .selectExpr(*together, seen_at_hubs)
+        .where(all_present("minute"))
+        .groupBy(*_HUB_DAY, "part", "other_end", "minute", *also_by)
         .agg(F.expr("count_if(landing) AS arrivals"), F.expr("count_if(NOT landing) AS departures"))
     )
+
+
+def _legs_by_day(flights: DataFrame, max_wait: int) -> DataFrame:
+    """Each leg once per ``day`` and ``part`` in which it ``leaves``, ``lands`` or does both.
+
+    An early departure also appears past midnight of the day before, whose arrivals can reach it.
+    A carrier's day is one part, unless the carrier is so busy that each airport needs its own.
+    """
+    split = F.col("uniquecarrier").isin(_crowded_carriers(flights))
+    appearances = f"""stack(3,
+        day, origin_part, leaves, if(whole, lands, NULL), depdelay, if(whole, arrdelay, NULL),
+        day + lands DIV {MINUTES_PER_DAY}, dest_part,
+            NULL, if(whole, NULL, lands % {MINUTES_PER_DAY}), NULL, arrdelay,
+        day - 1, origin_part, leaves + {MINUTES_PER_DAY}, NULL, depdelay, NULL
+    ) AS (day, part, leaves, lands, depdelay, arrdelay)"""
+    return (
+        scheduled_legs(flights, "arrdelay", "depdelay")
+        .withColumn("day", F.unix_date("flight_date").cast("bigint"))
+        .withColumn("origin_part", F.when(split, F.hash("origin")).otherwise(0))
+        .withColumn("dest_part", F.when(split, F.hash("dest")).otherwise(0))
+        .withColumn("whole", F.expr(f"origin_part = dest_part AND lands < {MINUTES_PER_DAY}"))
+        .selectExpr("uniquecarrier", "origin", "dest", appearances)
+        .where(all_present("lands") | (F.col("leaves") < MINUTES_PER_DAY + max_wait))
+    )
+
+
+def _crowded_carriers(flights: DataFrame) -> list[str]:
+    """The carriers with a day that alone would take up a good share of a task."""
+    carrier_day = ["uniquecarrier", "year", "month", "dayofmonth"]
+    crowded = crowded_groups(flights, carrier_day, sizing.ROWS_PER_TASK // 4)
+    return [row.uniquecarrier for row in crowded.frame.select("uniquecarrier").distinct().collect()]

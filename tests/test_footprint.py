@@ -11,7 +11,7 @@ from skylag.plans import sizing
 from skylag.quality import audits
 from skylag.schema import RAW_FLIGHTS, ddl
 from skylag.timetable.delay_chains import delay_chains
-from skylag.timetable.hubs import connection_counts, missed_connections
+from skylag.timetable.hubs import _movements, connection_counts, missed_connections
 from skylag.warehouse.yearly_table import YearlyFlightTable
 from tests.support import arrow_table, assert_rows, flight, raw_flights, tuples, typed_flights
 
@@ -60,6 +60,30 @@ def test_hubs_are_shuffled_once_into_any_number_of_tasks(spark, monkeypatch, ana
     assert sum(measured(result, "shuffleRecordsWritten")) < 2.5 * 1000
 
 
+@pytest.mark.parametrize("analysis", [connection_counts, missed_connections])
+def test_most_legs_reach_both_their_airports_in_one_shuffled_row(spark, analysis):
+    result = analysis(typed_flights(spark, busy_days(1000)))
+    assert len(result.collect()) == 4
+    assert sum(measured(result, "shuffleRecordsWritten")) < 1.5 * 1000
+
+
+@pytest.mark.parametrize("rows_per_task", [4, sizing.ROWS_PER_TASK])
+def test_odd_legs_connect_alike_in_split_and_whole_days(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", rows_per_task)
+    onward = flight(dayofmonth=3, crsdeptime=30, origin="SFO", dest="RNO")
+    legs = [flight(crsdeptime=2300, crselapsedtime=1440, arrdelay=60)] * 2
+    legs += [flight(dayofmonth=2, crsdeptime=2200, origin="SFO", arrdelay=None), onward]
+    legs += [onward | {name: None} for name in ("uniquecarrier", "dest", "month", "depdelay")]
+    assert_rows(missed_connections(typed_flights(spark, legs)), [("SFO", "AA", 6, 2, 2, 1.0)])
+
+
+def test_a_crowded_day_of_one_carrier_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
+    legs = [flight(origin=f"A{number}", dest=f"B{number}") for number in range(1000)]
+    movements = _movements(typed_flights(spark, legs), 45, 240)
+    assert max(Counter(tuples(movements.select(F.spark_partition_id()))).values()) < 300
+
+
 @pytest.mark.parametrize("min_wait, max_wait", [(0, 1440), (1400, 1440)])
 def test_missed_connections_with_the_longest_waits_and_delays(spark, min_wait, max_wait):
     def leaves(leg):
